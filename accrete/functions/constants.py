@@ -1,0 +1,14 @@
+"""Lookup lists carried inside a plan."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_literal(values: Iterable, element_type: str) -> Column:
+    """A typed constant array. It is sent as one JSON text, which the optimizer parses once."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
