@@ -1,0 +1,20 @@
+"""Every job whose result is stated in SQL returns just that, with the same names and types."""
+
+import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from accrete.jobs import all_jobs
+from tests.support import assert_same_rows, run_sql, stated_results
+
+JOBS = all_jobs()
+STATED = stated_results()
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name in STATED])
+def test_job_returns_what_its_sql_states(spark, data_dir, name):
+    actual = JOBS[name](spark, data_dir)
+    expected = run_sql(STATED[name], data_dir)
+    expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert actual.schema.simpleString() == expected_schema.simpleString()
+    assert expected.num_rows > 0
+    assert_same_rows(actual, expected)
