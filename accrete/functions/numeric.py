@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from accrete.functions.constants import array_literal
+from accrete.functions.planning import array_literal
 
 SCORE_DECIMALS = 9
 ZERO_DIVISOR = "Cannot divide by zero"

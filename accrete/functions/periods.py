@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# YYYY-MM-DD HH:MM:SS with up to six decimals. Casting the date part settles whether it exists.
+# YYYY-MM-DD HH:MM:SS with up to six decimals. The cast settles whether the date exists.
 _TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
 
 # Minutes, then optional seconds; either may have decimals.
@@ -19,12 +19,7 @@ def period_range(first: Column, last: Column) -> Column:
 
 def parse_day(text: Column) -> Column:
     """The date of a strictly formatted time, or null. No time zone applies."""
-    return F.when(text.rlike(_TIME_PATTERN), F.substring(text, 1, 10).try_cast("date"))
-
-
-def parse_time(text: Column) -> Column:
-    """A strictly formatted time as a zoneless timestamp, or null."""
-    return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_TIME_PATTERN), text.try_cast("date"))
 
 
 def month_start(day: Column) -> Column:

@@ -9,8 +9,10 @@ in number and each works on a smaller graph. The order affects the time taken, n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,35 +22,33 @@ from accrete.sources.folders import materialize
 
 def link_groups(members: DataFrame, by: Sequence[str], member: str) -> DataFrame:
     """Edges that connect each group: one from every member to the least, rather than all pairs."""
-    anchored = with_group_aggregates(members, by, member, _anchor=(F.min, member))
-    return anchored.select(F.col(member).alias("source"), F.col("_anchor").alias("target"))
+    anchored = with_group_aggregates(members.where(F.isnotnull(member)), by, target=F.min(member))
+    return anchored.select(F.col(member).alias("source"), "target")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str) -> DataFrame:
+def connected_components(
+    vertices: DataFrame, edges: DataFrame, vertex: str, remainder: int = 200_000
+) -> DataFrame:
     """Each vertex with its ``component_id``, the least vertex in it, and ``component_size``.
 
     ``vertices`` holds one row per ``vertex``. ``edges`` join ``source`` and ``target`` either way.
-    Every pass is stored, so that losing an executor repeats no earlier pass.
+    Passes go on for as long as more than ``remainder`` edges are left. Those few megabytes are then
+    contracted in one step, because further passes would be all overhead. Every pass is stored, so
+    losing an executor repeats no earlier one.
     """
-    passes: list[DataFrame] = []
+    passes = [vertices.withColumn("chosen", F.col(vertex))]
     edges = materialize(_simplified(edges))
-    while not edges.isEmpty():
+    while edges.count() > remainder:
         moves = materialize(_moves(edges, seed=len(passes)))
         edges = materialize(_simplified(_follow(_follow(edges, "source", moves), "target", moves)))
         passes.append(moves)
 
-    # Later passes are smaller, so composing them from the last keeps every join as small as it can be.
-    labelled = vertices.withColumn("chosen", F.col(vertex))
-    destinations = None
-    for moves in reversed([labelled, *passes]):
-        destinations = moves if destinations is None else _follow(moves, "chosen", destinations)
-
+    # Later passes are smaller, so composing from the last keeps the joins small.
+    labelled = reduce(
+        lambda later, moves: _follow(moves, "chosen", later), reversed(passes), _last_moves(edges)
+    )
     return with_group_aggregates(
-        destinations,
-        ["chosen"],
-        vertex,
-        component_id=(F.min, vertex),
-        component_size=(F.sum, F.lit(1)),
+        materialize(labelled), ["chosen"], component_id=F.min(vertex), component_size=F.count("*")
     ).drop("chosen")
 
 
@@ -69,6 +69,27 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _last_moves(edges: DataFrame) -> DataFrame:
+    """Moves that contract all of a counted, small set of edges, by union-find."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(vertex):
+            while (parent := parents.setdefault(vertex, vertex)) != vertex:
+                parents[vertex] = parents[parent]
+                vertex = parent
+            return vertex
+
+        for batch in batches:
+            for source, target in zip(*batch.to_pydict().values()):
+                parents[root(source)] = root(target)
+        if parents:
+            yield pa.record_batch([list(parents), list(map(root, parents))], batch.schema)
+
+    return edges.coalesce(1).mapInArrow(contract, edges.schema).toDF("mover", "chosen")
+
+
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the vertices in a column by where they moved, if they did."""
     moved = moves.select(F.col("mover").alias(column), F.col("chosen").alias("_moved"))

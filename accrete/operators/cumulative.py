@@ -28,6 +28,10 @@ class Timeline:
     period: str
     as_of: str
 
+    def state_at(self, states: DataFrame, period: int) -> DataFrame:
+        """From one row per entity and active period, the row in force then, with ``is_active``."""
+        return self._stamped(self._latest(states, period), period)
+
     def carry_forward(self, states: DataFrame, through: int | Column) -> DataFrame:
         """From one row per entity and active period, a row for every period, with ``is_active``."""
         periods = period_range(F.col(self.period), F.col("_until"))
@@ -60,6 +64,16 @@ class Timeline:
         until = F.coalesce(following - 1, F.lit(through))
         return self._up_to(states, through).withColumn("_until", until)
 
+    def _latest(self, rows: DataFrame, period: int) -> DataFrame:
+        # Spark applies a limit on rank before the shuffle too, so most older rows never move.
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(self.period)))
+        ranked = self._up_to(rows, period).withColumn("_age", age)
+        return ranked.where(F.col("_age") == 1).drop("_age")
+
+    def _stamped(self, states: DataFrame, period: int) -> DataFrame:
+        stamps = {"is_active": F.col(self.period) == period, self.as_of: F.lit(period)}
+        return states.withColumns(stamps).drop(self.period)
+
     def _up_to(self, rows: DataFrame, period: int | Column) -> DataFrame:
         return rows.where(F.col(self.period) <= period)
 
@@ -181,11 +195,7 @@ class LatestSummary(Timeline):
         return items.groupBy(*self.keys, self.period).agg(*self.summary())
 
     def snapshot(self, items: DataFrame, period: int) -> DataFrame:
-        # Spark applies a limit on rank before the shuffle too, so most older items never move.
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(self.period)))
-        latest = self._up_to(items, period).withColumn("_age", age).where(F.col("_age") == 1)
-        stamps = {"is_active": F.col(self.period) == period, self.as_of: F.lit(period)}
-        return self.states(latest).withColumns(stamps).drop(self.period)
+        return self._stamped(self.states(self._latest(items, period)), period)
 
     def step(self, previous: DataFrame, items: DataFrame, period: int) -> DataFrame:
         current = items.where(F.col(self.period) == period).groupBy(*self.keys).agg(*self.summary())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,39 @@ from accrete.functions.periods import period_range
 from accrete.sources.literals import period_spine
 
 
+_BLOCK_BITS = 6
+_BLOCK_DAYS = 2**_BLOCK_BITS
+
+
+def pack_days(activity: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Each key's distinct days as bits, one row for each block of 64 days in which it has any.
+
+    This is the form in which days should cross a shuffle. Bits combine in a plain hash aggregate,
+    so the busiest key leaves each task as a row or two. Rows with a null key or day are ignored.
+    """
+    number = F.unix_date(day)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(_BLOCK_DAYS)))
+    return (
+        activity.where(reduce(Column.__and__, map(F.isnotnull, [*keys, day])))
+        .groupBy(*keys, F.shiftright(number, _BLOCK_BITS).alias("_block"))
+        .agg(F.bit_or(bit).alias("_bits"))
+    )
+
+
+def packed_days() -> Column:
+    """The days in a row of ``pack_days``, as an array."""
+    places = F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))
+    taken = F.filter(places, lambda place: F.bit_get("_bits", place) == 1)
+    first = F.shiftleft("_block", _BLOCK_BITS)
+    return F.transform(taken, lambda place: F.date_from_unix_date(first + place))
+
+
 @dataclass(frozen=True)
 class DateLists:
     """Lists named ``column``, made from activity rows that hold ``keys`` and a ``day``.
 
-    Rows with a null key or day are ignored. Activity is reduced to distinct days before it is
-    shuffled, so the busiest key weighs no more than its calendar. Snapshots are dated by ``as_of``.
+    Rows with a null key or day are ignored. A list is bounded by the calendar, however many rows
+    its key has. Snapshots are dated by ``as_of``.
     """
 
     keys: Sequence[str]
@@ -29,8 +57,8 @@ class DateLists:
 
     def collect(self, activity: DataFrame) -> DataFrame:
         """One list per key, of all its days."""
-        days = self._sorted(F.collect_list(self.day))
-        return self._distinct_days(activity).groupBy(*self.keys).agg(days)
+        days = self._sorted(F.flatten(F.collect_list(packed_days())))
+        return pack_days(activity, self.keys, self.day).groupBy(*self.keys).agg(days)
 
     def snapshot(self, activity: DataFrame, day: date) -> DataFrame:
         """The lists as they stood at the end of ``day``."""
@@ -52,9 +80,10 @@ class DateLists:
         return lists.withColumn(self.as_of, F.explode(known)).withColumn(self.column, so_far)
 
     def merge(self, lists: DataFrame, others: DataFrame) -> DataFrame:
-        """The union of two sets of lists. Their days may overlap or interleave."""
+        """The union of two sets of lists, keyed in the types of the first. Days may overlap."""
+        same_keys = (F.col(key).cast(lists.schema[key].dataType) for key in self.keys)
         left = lists.select(*self.keys, F.col(self.column).alias("_left"))
-        right = others.select(*self.keys, F.col(self.column).alias("_right"))
+        right = others.select(*same_keys, F.col(self.column).alias("_right"))
         days = F.coalesce(F.array_union("_left", "_right"), "_left", "_right")
         return left.join(right, list(self.keys), "full").select(*self.keys, self._sorted(days))
 
@@ -114,8 +143,5 @@ class DateLists:
             .agg(*(keys_within(span).alias(name) for name, span in spans.items()))
         )
 
-    def _distinct_days(self, activity: DataFrame) -> DataFrame:
-        return activity.select(*self.keys, self.day).dropna().distinct()
-
     def _sorted(self, days: Column) -> Column:
         return F.sort_array(days, asc=not self.newest_first).alias(self.column)

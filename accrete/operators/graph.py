@@ -48,6 +48,7 @@ def meetings(members: DataFrame, event: str, member: str, block_size: int = 256)
     paired in a task of its own. No task holds more than two blocks of an event, and no pair is
     lost. An ordinary event is one block.
     """
+    members = members.where(F.isnotnull(event))
     crowded = (
         members.groupBy(event)
         .agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
@@ -78,15 +79,12 @@ def meetings(members: DataFrame, event: str, member: str, block_size: int = 256)
     )
 
 
-def dangling_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The vertices that edges point at but that don't exist, with ``n_edges`` by edge type."""
-    ends = [
-        F.struct(F.col(f"{end}_identifier").alias("identifier"), F.col(f"{end}_type").alias("type"))
-        for end in ("subject", "object")
-    ]
+def missing_objects(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The vertices that edges point at but that don't exist, each with its ``n_edges``."""
     return (
-        edges.select("edge_type", F.inline(F.array(*ends)))
-        .groupBy(*VERTEX_KEY, "edge_type")
+        edges.select("object_identifier", "object_type")
+        .toDF(*VERTEX_KEY)
+        .groupBy(*VERTEX_KEY)
         .agg(F.count("*").alias("n_edges"))
         .join(vertices, list(VERTEX_KEY), "left_anti")
     )

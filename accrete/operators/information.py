@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accrete.functions.constants import array_literal
 from accrete.functions.entropy import (
     BITS,
     NATS,
@@ -23,6 +22,7 @@ from accrete.functions.entropy import (
     entropy_of_probabilities,
 )
 from accrete.functions.numeric import SCORE_DECIMALS, is_finite, rounded, x_log_x
+from accrete.functions.planning import array_literal
 from accrete.functions.text import character_counts
 from accrete.operators.skew import with_group_aggregates
 
@@ -37,7 +37,7 @@ def value_distribution(
 ) -> DataFrame:
     """Each value's count ``n`` and its ``share`` of the group."""
     counts = value_counts(rows, [*by, column], weight)
-    totalled = with_group_aggregates(counts, by, column, _total=(F.sum, "n"))
+    totalled = with_group_aggregates(counts, by, _total=F.sum("n"))
     return totalled.select(*counts.columns, (F.col("n") / F.col("_total")).alias("share"))
 
 
@@ -118,7 +118,9 @@ def mix_drift(
     )
 
 
-def feature_counts(samples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+def feature_counts(
+    samples: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()
+) -> DataFrame:
     """The count ``n`` of each ``feature``, ``value`` (as text) and label. Works on streams too.
 
     Features of one type share a scan and are counted in that type; only the counts become text.
@@ -128,8 +130,9 @@ def feature_counts(samples: DataFrame, features: Sequence[str], label: str) -> D
         by_type[samples.schema[name].dataType].append(name)
 
     def count(names: Sequence[str]) -> DataFrame:
-        cells = samples.select(label, F.posexplode(F.array(*names)).alias("_at", "value"))
-        return value_counts(cells, ["_at", "value", label]).select(
+        cells = samples.select(*by, label, F.posexplode(F.array(*names)).alias("_at", "value"))
+        return value_counts(cells, [*by, "_at", "value", label]).select(
+            *by,
             F.get(array_literal(names, "string"), "_at").alias("feature"),
             F.col("value").cast("string"),
             label,
@@ -190,9 +193,9 @@ def mutual_information(
     )
 
 
-def information_gain(counts: DataFrame, label: str) -> DataFrame:
+def information_gain(counts: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """``mutual_information`` of ``feature_counts`` in bits, under its usual name of ``gain``."""
-    scores = mutual_information(counts, "value", label, ["feature"], BITS)
+    scores = mutual_information(counts, "value", label, [*by, "feature"], BITS)
     return scores.withColumnRenamed("mutual_information", "gain")
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accrete.functions.planning import evaluated_once
 from accrete.functions.text import normalize_line
 
 
 def search_lines(lines: DataFrame, word: str, column: str = "line") -> DataFrame:
     """The normalised lines that contain ``word``, in any case and also inside longer words."""
-    normalised = lines.withColumn(column, normalize_line(F.col(column)))
+    normalised = lines.withColumn(column, evaluated_once(normalize_line(F.col(column))))
     return normalised.where(F.col(column).contains(F.upper(F.lit(word))))

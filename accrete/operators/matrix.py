@@ -39,7 +39,7 @@ def shape_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def mask_rows(
     rows: DataFrame, row_id: str, selections: Mapping[str, tuple[Column, Column]]
 ) -> DataFrame:
-    """Apply named ``(condition, vector)`` selections in one scan, giving ``selection`` and ``vec``."""
+    """For each named ``(condition, vector)``, its rows as ``selection`` and ``vec``; one scan."""
     picks = [
         F.when(condition, F.struct(F.lit(name).alias("selection"), vector.alias("vec")))
         for name, (condition, vector) in selections.items()
@@ -53,7 +53,8 @@ def take_rows(rows: DataFrame, row_id: str, positions: Sequence[int]) -> DataFra
 
     Positions count from 0, or from the end if negative. One outside the table finds no row.
     """
-    asked = literal_rows(rows.sparkSession, enumerate(positions), "request_no int, row_position int")
+    columns = "request_no int, row_position int"
+    asked = literal_rows(rows.sparkSession, enumerate(positions), columns)
     found = _addressable(rows, row_id, positions).join(asked, "row_position")
     return found.select("request_no", F.col("row_position").cast("int"), *rows.columns)
 

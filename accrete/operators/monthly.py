@@ -66,6 +66,15 @@ class MonthlyArrays:
             .agg(F.sum(measure).alias(measure))
         )
 
+    def monthly_totals(self, stored: DataFrame, array: str, by: Sequence[str] = ()) -> DataFrame:
+        """The same sums as ``daily_totals``, kept as one array per group and month."""
+        days = F.sort_array(F.collect_list(F.struct(self.day, self.arrays[array])))
+        return (
+            self.daily_totals(stored, array, by)
+            .groupBy(*by, month_start(F.col(self.day)).alias(self.month))
+            .agg(days[self.arrays[array]].alias(array))
+        )
+
     def _by_month(self, daily: DataFrame, through: date | None) -> DataFrame:
         """Each key and month with ``_days``, a map from day of the month to that day's measures."""
         if through is not None:

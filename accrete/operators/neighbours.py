@@ -33,9 +33,9 @@ def neighbour_mutual_information(
         .withColumn("x", F.col("x").cast("double"))
         .where(is_finite(F.col("x")))
     )
-    bucket_of = range_buckets(cells, "x")
+    bucket_of = range_buckets(cells, "x", samples.count())
     points = cells.groupBy("feature_index", "label", "x").agg(F.count("*").alias("copies"))
-    points = materialize(_with_radius(points, bucket_of(F.col("x")), neighbours))
+    points = _with_radius(points, bucket_of(F.col("x")), neighbours)
 
     marks = with_total_before(
         _marks(points),
@@ -77,34 +77,32 @@ def _with_radius(points: DataFrame, bucket: Column, neighbours: int) -> DataFram
         below, above = (F.lag("x", offset).over(in_bucket) for offset in (steps, -steps))
         return below.isNull() | above.isNull()
 
-    placed = points.withColumn("bucket", bucket).withColumns(
-        {
-            "distances": _nearest_distances(in_bucket, neighbours),
-            "at_edge": near_an_end(neighbours),
-            "in_rim": near_an_end(2 * neighbours),
-        }
+    placed = materialize(
+        points.withColumn("bucket", bucket).select(
+            *points.columns,
+            _nearest_distances(in_bucket, neighbours),
+            near_an_end(neighbours).alias("at_edge"),
+            near_an_end(2 * neighbours).alias("in_rim"),
+        )
     )
-    rims = placed.where("in_rim").withColumn("distances", _nearest_distances(in_class, neighbours))
-    k = F.least(F.array_size("distances"), F.lit(neighbours))
+    rims = placed.where("in_rim").withColumn("nearest", _nearest_distances(in_class, neighbours))
+    k = F.array_size("nearest")
     return (
         placed.where(~F.col("at_edge"))
         .union(rims.where(F.col("at_edge") & (k > 0)))
-        .select(*points.columns, k.alias("k"), F.get("distances", k - 1).alias("radius"))
+        .select(*points.columns, k.alias("k"), F.array_max("nearest").alias("radius"))
     )
 
 
 def _nearest_distances(by_value: WindowSpec, neighbours: int) -> Column:
-    """Sorted distances to a point's own copies and to those of the next values on either side."""
-
-    def repeated(distance: Column, copies: Column) -> Column:
-        times = F.least(F.zeroifnull(copies), F.lit(neighbours))
-        return F.array_repeat(distance, times.cast("int"))
-
-    distances = [repeated(F.lit(0.0), F.col("copies") - 1)]
+    """The least distances to a point's own copies and to those of the next values on each side."""
+    x, most = F.col("x"), F.lit(neighbours)
+    copies = F.least("copies", most).cast("int")
+    distances = [F.array_repeat(F.lit(0.0), F.least(F.col("copies") - 1, most).cast("int"))]
     for offset in (*range(-neighbours, 0), *range(1, neighbours + 1)):
-        other, copies = (F.lag(name, offset).over(by_value) for name in ("x", "copies"))
-        distances.append(repeated(F.abs(other - F.col("x")), copies))
-    return F.sort_array(F.concat(*distances))
+        other = F.lag(x, offset).over(by_value)
+        distances.append(F.array_repeat(F.abs(other - x), F.lag(copies, offset, 0).over(by_value)))
+    return F.slice(F.sort_array(F.concat(*distances)), 1, most).alias("nearest")
 
 
 def _marks(points: DataFrame) -> DataFrame:

@@ -11,21 +11,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accrete.functions.constants import array_literal
+from accrete.functions.planning import array_literal
 from accrete.operators.skew import shuffle_width
 
+_MIN_BUCKET_ROWS = 50_000
 _BUCKETS_PER_TASK = 4
 _SCORE_BUCKET_BITS = 12
 
 
-def range_buckets(rows: DataFrame, column: str) -> Callable[[Column], Column]:
+def range_buckets(rows: DataFrame, column: str, group_size: int) -> Callable[[Column], Column]:
     """A function that gives a value's bucket, such that a numeric column fills all about evenly.
 
-    The bounds are fixed now, in one pass, so every later use and every retried task agrees on them.
+    ``group_size``, the most rows that have to be put in one order, decides how many buckets are
+    worth having. The bounds are fixed now, so every later use and retried task agrees on them.
     """
-    buckets = _BUCKETS_PER_TASK * shuffle_width(rows)
+    buckets = min(group_size // _MIN_BUCKET_ROWS + 1, _BUCKETS_PER_TASK * shuffle_width(rows))
+    if buckets == 1:
+        return lambda _: F.lit(0)
     shares = array_literal((number / buckets for number in range(1, buckets)), "double")
-    quantiles = rows.agg(F.percentile_approx(column, shares, 4 * buckets)).first()[0]
+    quantiles = rows.agg(F.percentile_approx(column, shares, 8 * buckets)).first()[0]
     bounds = array_literal(sorted(set(quantiles or [])), "double")
     steps = array_literal((2**power for power in reversed(range(buckets.bit_length()))), "int")
 
@@ -71,7 +75,7 @@ def with_total_before(
 
 def with_positions(rows: DataFrame, order: str, name: str) -> DataFrame:
     """Number the rows from 0, without gaps, by a numeric column that is unique and never null."""
-    bucket = range_buckets(rows, order)(F.col(order))
+    bucket = range_buckets(rows, order, rows.count())(F.col(order))
     return with_total_before(rows, name, F.lit(1), [order], bucket)
 
 

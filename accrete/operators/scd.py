@@ -52,7 +52,7 @@ class Type2History:
     def from_spans(
         self, spans: DataFrame, period: int, first: str = "first", last: str = "last"
     ) -> DataFrame:
-        """The history from rows that each hold a state for a stretch of periods up to ``period``."""
+        """The history from rows that each hold a state for some periods, up to ``period``."""
         entity = Window.partitionBy(*self.keys).orderBy(first)
         so_far = entity.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
@@ -66,8 +66,8 @@ class Type2History:
     def changes(self, history: DataFrame, snapshots: DataFrame, period: int) -> DataFrame:
         """Compare the runs that were open in the period before with the snapshot of ``period``.
 
-        ``change_type`` is ``new``, ``unchanged``, ``changed``, or ``missing`` for an entity that the
-        snapshot lacks. ``old_`` columns give the open run's state and start.
+        ``change_type`` is ``new``, ``unchanged``, ``changed``, or ``missing`` for an entity that
+        the snapshot lacks. ``old_`` columns give the open run's state and start.
         """
         open_runs = history.where(F.col(self.end) == period - 1).select(
             *self.keys, self._state().alias("old"), self.start
@@ -135,6 +135,21 @@ class Type2History:
             .withColumn("share", F.col("n_moves") / from_same_state)
         )
 
+    def audit(self, history: DataFrame) -> DataFrame:
+        """``n_broken``, the number of runs that break it, for each ``rule`` of a sound history."""
+        entity = Window.partitionBy(*self.keys).orderBy(self.start, self.end)
+        start, end = F.col(self.start), F.col(self.end)
+        next_start = F.lead(start).over(entity)
+        broken = {
+            "ends_after_start": end < start,
+            "no_overlap": next_start <= end,
+            "no_gap": next_start > end + 1,
+            "neighbours_differ": F.lead(self._state()).over(entity) == self._state(),
+            "last_run_is_open": next_start.isNull() & (end != F.col(self.as_of)),
+        }
+        counts = history.withColumns(broken).agg(*(F.count_if(rule).alias(rule) for rule in broken))
+        return counts.unpivot([], list(broken), "rule", "n_broken")
+
     def _state(self) -> Column:
         return F.struct(*self.tracked)
 

@@ -1,10 +1,16 @@
-"""Work on groups that may be too large for one task."""
+"""Joins for groups that may be too large for one task.
+
+Both join rows to an aggregate with one row per group. Spark broadcasts that side if it measures
+small, and otherwise splits a hot group's rows over many tasks. But it splits only joins whose sides
+come straight from a shuffle and whose partitioning nothing later relies on. Joining on a struct of
+the keys ensures both, and also makes null a group like any other.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,26 +19,15 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_group_aggregates(
-    rows: DataFrame,
-    by: Sequence[str],
-    spread_by: str,
-    **aggregates: tuple[Callable[[Column | str], Column], Column | str],
-) -> DataFrame:
-    """Every row with aggregates of its whole group, such as ``total=(F.sum, "hits")``.
-
-    A window would send each group to one task. Here groups are salted by ``spread_by``, a column
-    that varies within them, and only the partial results of a group meet. The functions must
-    therefore apply to their own results, as ``sum``, ``min`` and ``max`` do.
-    """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_width(rows)))
-    salted = rows.withColumns({"_group": F.struct(*by), "_salt": salt})
-    whole_group = Window.partitionBy("_group")
-    totals = (
-        salted.groupBy("_group", "_salt")
-        .agg(*(combine(value).alias(name) for name, (combine, value) in aggregates.items()))
-        .withColumns(
-            {name: combine(name).over(whole_group) for name, (combine, _) in aggregates.items()}
-        )
-    )
-    return salted.join(totals, ["_group", "_salt"]).drop("_group", "_salt")
+def with_group_aggregates(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Every row with the named aggregates of its whole group."""
+    group = F.struct(*by).alias("_group")
+    totals = rows.groupBy(*by).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return rows.select("*", group).join(totals.select(group, *aggregates), "_group").drop("_group")
+
+
+def in_groups_of(rows: DataFrame, others: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows whose group also occurs in ``others``."""
+    group = F.struct(*by).alias("_group")
+    wanted = others.select(*by).distinct().select(group)
+    return rows.select("*", group).join(wanted, "_group", "left_semi").drop("_group")

@@ -13,9 +13,9 @@ from dataclasses import astuple, dataclass, replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from accrete.functions.constants import array_literal
 from accrete.functions.entropy import binary_class_gain
 from accrete.functions.numeric import rounded
+from accrete.functions.planning import array_literal
 from accrete.sources.folders import materialize
 from accrete.sources.literals import literal_rows, period_spine
 
@@ -63,19 +63,21 @@ class DecisionTree:
     def grow(
         cls, samples: DataFrame, features: Sequence[str], label: str, max_depth: int
     ) -> DecisionTree:
-        """Split each node on its best feature, ties to the smaller name, while there is any gain."""
+        """Split each node on its best feature, ties to the smaller name, while that gains."""
         if not 1 <= max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must be from 1 to {MAX_DEPTH}, not {max_depth}")
-        distinct_samples = materialize(
-            samples.groupBy(*features).agg(F.count("*").alias("_n"), F.sum(label).alias("_positive"))
-        )
+        counts = [F.count("*").alias("_n"), F.sum(label).alias("_positive")]
+        distinct_samples = materialize(samples.groupBy(*features).agg(*counts))
+        best_splits = _split_finder(features)
         tree = cls()
         for depth in range(max_depth):
-            nodes = list(tree.nodes.values())
-            if not any(_may_split(node, depth) for node in nodes):
+            open_nodes = [node for node in tree.nodes.values() if _may_split(node, depth)]
+            if not open_nodes:
                 break
-            for split in tree._best_splits(distinct_samples, features, depth):
-                tree._apply(nodes[split.node], split)
+            number = {node: at for at, node in enumerate(open_nodes)}
+            reached = tree.describe(tree.locate(), number.get, "int")
+            for split in best_splits(distinct_samples.withColumn("node", reached)).collect():
+                tree._apply(open_nodes[split.node], split)
         return tree
 
     @classmethod
@@ -150,34 +152,6 @@ class DecisionTree:
         padded = outcomes.unionByName(every_depth, allowMissingColumns=True)
         return padded.groupBy("max_depth").agg(*totals)
 
-    def _best_splits(self, samples: DataFrame, features: Sequence[str], depth: int) -> list[Row]:
-        """One row for each open node of a level: its best feature, and the counts on each side."""
-        n, positive = F.col("_n"), F.col("_positive")
-
-        def counts(condition: Column) -> Column:
-            return F.array(F.sum(F.when(condition, n)), F.sum(F.when(condition, positive)))
-
-        is_open = self.describe(F.col("node"), lambda node: _may_split(node, depth), "boolean")
-        values = F.posexplode(F.when(is_open, F.array(*features))).alias("at", "value")
-        feature = F.get(array_literal(features, "string"), "at").alias("feature")
-        split = F.struct(-F.col("gain"), feature, "gain", "all", *_BRANCHES)
-        return (
-            samples.withColumn("node", self.locate())
-            .select("node", n, positive, values)
-            .groupBy("node", "at", "value")
-            .agg(F.sum(n).alias("_n"), F.sum(positive).alias("_positive"))
-            .groupBy("node", "at")
-            .agg(
-                rounded(binary_class_gain(n, positive)).alias("gain"),
-                counts(F.lit(True)).alias("all"),
-                *(counts(F.col("value") == value).alias(side) for side, value in _BRANCHES.items()),
-            )
-            .groupBy("node")
-            .agg(F.min(split).alias("split"))
-            .select("node", "split.*")
-            .collect()
-        )
-
     def _apply(self, node: Node, split: Row) -> None:
         node = Node(node.path, *split.all)
         if split.gain > 0:
@@ -189,6 +163,39 @@ class DecisionTree:
         self.nodes[node.path] = node
 
 
+def _split_finder(features: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function from counted samples, placed at a ``node`` or at none, to each node's best split.
+
+    A split gives its ``feature`` and ``gain``, and the samples and positives of ``all`` and of each
+    side. The expressions are the same on every level, so they are built once.
+    """
+    n, positive = F.col("_n"), F.col("_positive")
+
+    def counts(condition: Column) -> Column:
+        return F.array(F.sum(F.when(condition, n)), F.sum(F.when(condition, positive)))
+
+    values = F.posexplode(F.when(F.isnotnull("node"), F.array(*features))).alias("at", "value")
+    per_value = [F.sum(n).alias("_n"), F.sum(positive).alias("_positive")]
+    per_feature = [
+        rounded(binary_class_gain(n, positive)).alias("gain"),
+        counts(F.lit(True)).alias("all"),
+        *(counts(F.col("value") == value).alias(side) for side, value in _BRANCHES.items()),
+    ]
+    feature = F.get(array_literal(features, "string"), "at").alias("feature")
+    best = F.min(F.struct(-F.col("gain"), feature, "gain", "all", *_BRANCHES)).alias("split")
+
+    return lambda samples: (
+        samples.select("node", n, positive, values)
+        .groupBy("node", "at", "value")
+        .agg(*per_value)
+        .groupBy("node", "at")
+        .agg(*per_feature)
+        .groupBy("node")
+        .agg(best)
+        .select("node", "split.*")
+    )
+
+
 def _may_split(node: Node, depth: int) -> bool:
     """Whether a node lies on that level and is not yet known to be pure."""
     return len(node.path) == depth and (depth == 0 or 0 < node.n_positive < node.n_samples)

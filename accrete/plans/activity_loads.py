@@ -14,13 +14,14 @@ from accrete.jobs import job
 from accrete.operators.quality import array_lengths
 from accrete.plans.activity_tables import (
     ACTIVITY_TABLES,
-    HOST_ACTIVITY_REDUCED,
     HOSTS_CUMULATED,
+    HOST_ACTIVITY_REDUCED,
     LONG_ARRAY_METRICS,
     ONE_DAY,
-    USER_DEVICES_CUMULATED,
     USERS_CUMULATED,
+    USER_DEVICES_CUMULATED,
     ActivityTable,
+    DateListTable,
     TrafficSource,
 )
 from accrete.plans.traffic import FIRST_DAY, LAST_DAY, Traffic, tally
@@ -96,11 +97,31 @@ def users_cumulated_backfill(
     last: date = SNAPSHOT_DAY,
 ) -> DataFrame:
     """Store the users' snapshots for a range of days from one pass over the hits."""
-    activity = Traffic.read(spark, data_dir, last=last).user_days()
-    table = USERS_CUMULATED.spec.open(spark, warehouse)
-    days = _days(first, last)
-    table.overwrite(USERS_CUMULATED.lists.backfill(activity, first, last), days)
-    return table.read(days)
+    return _backfill(USERS_CUMULATED, spark, data_dir, warehouse, first, last)
+
+
+@job
+def user_devices_cumulated_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    first: date = FIRST_DAY,
+    last: date = LAST_DAY,
+) -> DataFrame:
+    """Store the snapshots per user and browser for a range of days from one pass over the hits."""
+    return _backfill(USER_DEVICES_CUMULATED, spark, data_dir, warehouse, first, last)
+
+
+@job
+def hosts_cumulated_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    first: date = FIRST_DAY,
+    last: date = SNAPSHOT_DAY,
+) -> DataFrame:
+    """Store the hosts' snapshots for a range of days from one pass over the hits."""
+    return _backfill(HOSTS_CUMULATED, spark, data_dir, warehouse, first, last)
 
 
 @job
@@ -110,25 +131,37 @@ def activity_tables_catch_up(
     warehouse: str | None = None,
     first: date = date(2023, 1, 30),
     last: date = SNAPSHOT_DAY,
+    reload: bool = False,
+    from_stored_events: bool = False,
 ) -> DataFrame:
     """Load a range of days into all five tables, and report each table as each day left it.
 
     Loads that are already published are skipped, so a stopped run goes on where it was and a
-    finished one changes nothing. The tables don't depend on one another and advance side by side.
+    finished one changes nothing; ``reload`` repeats them, to take in late hits. The tables don't
+    depend on one another and advance side by side. With ``from_stored_events`` the hits come from
+    the warehouse's table of events by day, and the raw input isn't scanned at all.
     """
     warehouse = warehouse or new_folder(spark)
     days = _days(first, last)
     tables = [(kind, kind.spec.open(spark, warehouse)) for kind in ACTIVITY_TABLES]
+    pending = [
+        (kind, table, todo)
+        for kind, table in tables
+        if (todo := [day for day in days if reload or not kind.is_loaded(table, day)])
+    ]
 
-    if not all(kind.is_loaded(table, day) for kind, table in tables for day in days):
-        traffic = _staged_traffic(spark, data_dir, first, last, all(t.exists() for _, t in tables))
+    if pending:
+        if from_stored_events:
+            traffic = Traffic.stored(spark, data_dir, warehouse).between
+        else:
+            are_seeded = all(table.exists() for _, table in tables)
+            traffic = _staged_traffic(spark, data_dir, first, last, are_seeded)
 
-        def catch_up(kind: ActivityTable, table: Table) -> None:
-            for day in days:
-                if not kind.is_loaded(table, day):
-                    kind.load(table, traffic, day)
+        def catch_up(kind: ActivityTable, table: Table, todo: list[date]) -> None:
+            for day in todo:
+                kind.load(table, traffic, day)
 
-        run_together(spark, *(partial(catch_up, *pair) for pair in tables))
+        run_together(spark, *(partial(catch_up, *work) for work in pending))
 
     every_day = period_spine(spark, first, last, "load_date")
     totals = (
@@ -214,12 +247,21 @@ def site_hits_daily_rollup(
     )
 
 
+@job
+def site_hits_monthly_totals(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, day: date = METRICS_DAY
+) -> DataFrame:
+    """One array per metric and month: the users' stored arrays summed position by position."""
+    stored = _stored_user_metrics(spark, data_dir, warehouse, day).read()
+    return LONG_ARRAY_METRICS.arrays.monthly_totals(stored, "metric_array", ["metric_name"])
+
+
 @job
 def hosts_table_reset_and_reload(
     spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY
 ) -> DataFrame:
     """Rehearse a reset of the hosts' table in a sandbox, and report its size after each stage."""
-    activity = Traffic.read(spark, data_dir, last=day).host_days()
+    activity = Traffic.read(spark, data_dir, last=day).signed_in()
     snapshots = HOSTS_CUMULATED.lists.backfill(activity, day - ONE_DAY, day).persist()
     report = []
     try:
@@ -249,6 +291,21 @@ def _load(
     return table
 
 
+def _backfill(
+    kind: DateListTable,
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None,
+    first: date,
+    last: date,
+) -> DataFrame:
+    activity = kind.daily(Traffic.read(spark, data_dir, last=last))
+    snapshots = kind.lists.backfill(activity, first, last).hint("rebalance", kind.lists.as_of)
+    table, days = kind.spec.open(spark, warehouse), _days(first, last)
+    table.overwrite(snapshots, days)
+    return table.read(days)
+
+
 def _stored_user_metrics(
     spark: SparkSession, data_dir: str, warehouse: str | None, day: date
 ) -> Table:
@@ -267,11 +324,11 @@ def _staged_traffic(
     """
     raw = Traffic.read(spark, data_dir, first if are_seeded else None, last)
     visits = tally(raw.events, ["user_id", "device_id", "host", "event_date"])
-    table = _VISITS.open(spark)
-    table.overwrite(visits.withColumn("load_date", F.greatest("event_date", F.lit(first - ONE_DAY))))
+    table, seed_day = _VISITS.open(spark), first - ONE_DAY
+    table.overwrite(visits.withColumn("load_date", F.greatest("event_date", F.lit(seed_day))))
 
     def between(start: date | None, end: date) -> Traffic:
-        return Traffic(table.read(_days(start or first - ONE_DAY, end)), raw.devices)
+        return Traffic(table.read(_days(start or seed_day, end)), raw.devices)
 
     return between
 

@@ -8,11 +8,13 @@ USER_BROWSER_DAYS = f"""
     SELECT DISTINCT user_id::TEXT AS user_id, browser_type, day
     FROM ({BROWSER_HITS}) WHERE user_id IS NOT NULL"""
 
-_HOST_DAYS = f"SELECT DISTINCT host, day FROM ({HITS}) WHERE user_id IS NOT NULL AND host IS NOT NULL"
+_HOST_DAYS = f"""
+    SELECT DISTINCT host, day FROM ({HITS}) WHERE user_id IS NOT NULL AND host IS NOT NULL"""
 
 
 def dates(first: str, last: str) -> str:
-    return f"SELECT unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY))::DATE AS d"
+    return f"""
+    SELECT unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY))::DATE AS d"""
 
 
 def month_grid(key: str, through: str) -> str:
@@ -56,6 +58,17 @@ SELECT host, list(day ORDER BY day) AS active_days, DATE '2023-02-01' AS snapsho
 FROM ({_HOST_DAYS}) WHERE day <= DATE '2023-02-01' GROUP BY host
 """
 
+USER_DEVICES_CUMULATED_BACKFILL = f"""
+SELECT user_id, browser_type, list(day ORDER BY day) AS active_days, d AS snapshot_date
+FROM ({USER_BROWSER_DAYS}) JOIN ({dates("2023-01-01", "2023-01-31")}) ON day <= d
+GROUP BY user_id, browser_type, d
+"""
+
+HOSTS_CUMULATED_BACKFILL = f"""
+SELECT host, list(day ORDER BY day) AS active_days, d AS snapshot_date
+FROM ({_HOST_DAYS}) JOIN ({dates("2023-01-01", "2023-02-01")}) ON day <= d GROUP BY host, d
+"""
+
 USER_METRIC_ARRAYS_UPSERT = f"""
 SELECT user_id, month_start, 'site_hits' AS metric_name,
        list(hits::DOUBLE ORDER BY day) AS metric_array
@@ -74,6 +87,12 @@ SELECT 'site_hits' AS metric_name, day AS metric_date, sum(hits)::DOUBLE AS metr
 FROM ({month_grid("user_id", "2023-02-03")}) GROUP BY day
 """
 
+SITE_HITS_MONTHLY_TOTALS = f"""
+SELECT metric_name, date_trunc('month', metric_date)::DATE AS month_start,
+       list(metric_value ORDER BY metric_date) AS metric_array
+FROM ({SITE_HITS_DAILY_ROLLUP}) GROUP BY 1, 2
+"""
+
 
 def _after_each_load(table: str, rows: str, key: str, since: str) -> str:
     return f"""

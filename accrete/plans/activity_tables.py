@@ -67,7 +67,8 @@ class DateListTable(ActivityTable):
         table.overwrite(self.snapshot(traffic, through), [through])
 
     def snapshot(self, traffic: Traffic, day: date) -> DataFrame:
-        return self.lists.snapshot(self.daily(traffic), day)
+        """A day's snapshot as it would be stored, straight from the traffic."""
+        return self.spec.conform(self.lists.snapshot(self.daily(traffic), day))
 
     def is_loaded(self, table: Table, day: date) -> bool:
         return table.has_partition(day)
@@ -92,7 +93,8 @@ class MonthlyTable(ActivityTable):
     owned: Mapping[str, str] = field(default_factory=dict)
 
     def seed(self, table: Table, traffic: Traffic, through: date) -> None:
-        table.overwrite(self._claimed(self.arrays.build(self.daily(traffic), through)), mark=through)
+        months = self.arrays.build(self.daily(traffic), through)
+        table.overwrite(self._claimed(months), mark=through)
 
     def loaded_through(self, table: Table) -> date:
         return date.fromisoformat(mark) if (mark := table.mark()) else date.min
@@ -135,7 +137,7 @@ USERS_CUMULATED = DateListTable(
         key=["user_id", "snapshot_date"],
         partition="snapshot_date",
     ),
-    Traffic.user_days,
+    Traffic.signed_in,
     DateLists(["user_id"], "dates_active", newest_first=True),
 )
 USER_DEVICES_CUMULATED = DateListTable(
@@ -155,7 +157,7 @@ HOSTS_CUMULATED = DateListTable(
         key=["host", "snapshot_date"],
         partition="snapshot_date",
     ),
-    Traffic.host_days,
+    Traffic.signed_in,
     DateLists(["host"], "active_days"),
 )
 LONG_ARRAY_METRICS = MonthlyTable(

@@ -14,6 +14,7 @@ from accrete.jobs import job
 from accrete.operators.cumulative import LatestSummary, collect_sorted
 from accrete.operators.scd import Type2History
 from accrete.sources.inputs import read_input
+from accrete.sources.literals import period_spine
 from accrete.sources.tables import TableSpec
 
 LAST_YEAR = 2021
@@ -22,12 +23,15 @@ LAST_YEAR = 2021
 QUALITY_CLASSES = Bands({"star": 8, "good": 7, "average": 6}, otherwise="bad")
 
 
-def _year_in_films() -> list[Column]:
+def _mean_rating() -> Column:
     # Whole tenths add up exactly, so a mean on a class boundary can't tip with the row order.
-    mean_rating = F.avg(F.round(F.col("rating").cast("double") * 10)) / 10
+    return F.avg(F.round(F.col("rating").cast("double") * 10)) / 10
+
+
+def _year_in_films() -> list[Column]:
     return [
         collect_sorted(["film", "votes", "rating", "filmid"], order="filmid").alias("films"),
-        QUALITY_CLASSES.classify(mean_rating).alias("quality_class"),
+        QUALITY_CLASSES.classify(_mean_rating()).alias("quality_class"),
     ]
 
 
@@ -83,8 +87,9 @@ def actors_yearly_load(
 @job
 def actors_backfill(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the snapshots of all the years that the credits span, in one run."""
+    snapshots = FILMOGRAPHIES.backfill(_credits(spark, data_dir))
     table = ACTORS.open(spark, warehouse)
-    table.overwrite(FILMOGRAPHIES.backfill(_credits(spark, data_dir)))
+    table.overwrite(snapshots.hint("rebalance", "current_year"))
     return table.read()
 
 
@@ -110,7 +115,7 @@ def actors_scd_incremental(
     table = ACTORS_HISTORY_SCD.open(spark, warehouse)
     if not table.has_partition(year - 1):
         table.overwrite(_class_history(credits, year - 1), [year - 1])
-    snapshot = FILMOGRAPHIES.snapshot(credits, year)
+    snapshot = _classes(credits, year)
     table.overwrite(CLASS_HISTORY.step(table.read([year - 1]), snapshot, year), [year])
     return table.read([year])
 
@@ -119,7 +124,7 @@ def actors_scd_incremental(
 def actors_scd_changes(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """Preview a year's increment: which actors are unchanged, changed or new."""
     credits = _credits(spark, data_dir)
-    snapshot = FILMOGRAPHIES.snapshot(credits, year)
+    snapshot = _classes(credits, year)
     return CLASS_HISTORY.changes(_class_history(credits, year - 1), snapshot, year)
 
 
@@ -134,6 +139,26 @@ def actor_class_transitions(spark: SparkSession, data_dir: str, year: int = LAST
     )
 
 
+@job
+def actors_snapshot_lookup(spark: SparkSession, data_dir: str, year: int = 2004) -> DataFrame:
+    """Every actor's class and activity as they stood in a past year, in order of name."""
+    return _classes(_credits(spark, data_dir), year).orderBy(*FILMOGRAPHIES.keys)
+
+
+@job
+def film_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year that a backfill has to cover, empty ones too, with its credits and their rating."""
+    credits = _credits(spark, data_dir)
+    first, last = (credits.agg(bound("film_year")).scalar() for bound in (F.min, F.max))
+    yearly = credits.groupBy("film_year").agg(
+        F.count("*").alias("n_credits"),
+        F.count_distinct(*FILMOGRAPHIES.keys).alias("n_actors"),
+        _mean_rating().alias("mean_rating"),
+    )
+    years = period_spine(spark, first, last, "film_year")
+    return years.join(yearly, "film_year", "left").fillna(0, ["n_credits", "n_actors"])
+
+
 def _credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_input(spark, data_dir, "actor_films")
@@ -142,5 +167,10 @@ def _credits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _classes(credits: DataFrame, year: int) -> DataFrame:
+    """A year's snapshot without the films, so that only sums and counts are shuffled."""
+    return FILMOGRAPHIES.state_at(FILMOGRAPHIES.states(credits).drop("films"), year)
+
+
 def _class_history(credits: DataFrame, year: int) -> DataFrame:
     return CLASS_HISTORY.from_spans(FILMOGRAPHIES.spans(FILMOGRAPHIES.states(credits), year), year)

@@ -64,3 +64,16 @@ moves AS (
     GROUP BY ALL)
 SELECT *, n_moves / sum(n_moves) OVER (PARTITION BY from_class, from_active) AS share FROM moves
 """
+
+ACTORS_SNAPSHOT_LOOKUP = f"""
+SELECT * EXCLUDE (films) FROM ({_states(2004)}) WHERE current_year = 2004
+"""
+
+FILM_YEAR_COVERAGE = """
+WITH credits AS (SELECT * FROM actor_films WHERE actor IS NOT NULL),
+years AS (SELECT unnest(generate_series(min(film_year), max(film_year)))::INT AS y FROM credits)
+SELECT y AS film_year, count(filmid) AS n_credits,
+       count(DISTINCT (actor, actorid)) FILTER (filmid IS NOT NULL) AS n_actors,
+       avg(round(rating::DOUBLE, 1)) AS mean_rating
+FROM years LEFT JOIN credits ON credits.film_year = y GROUP BY y
+"""

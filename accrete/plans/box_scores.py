@@ -19,7 +19,7 @@ from accrete.functions.text import has_marker
 from accrete.jobs import job
 from accrete.operators.keyed import deduplicate, enrich
 from accrete.operators.ordering import leaderboard
-from accrete.operators.quality import duplicate_report, key_violations, label_report
+from accrete.operators.quality import count_rows, duplicate_report, key_violations, label_report
 from accrete.plans import players
 from accrete.sources.folders import new_folder
 from accrete.sources.inputs import SCHEMAS, read_input
@@ -71,6 +71,13 @@ def game_details_duplicate_report(spark: SparkSession, data_dir: str) -> DataFra
     return duplicate_report(read_input(spark, data_dir, "game_details"), LINE_KEY)
 
 
+@job
+def player_game_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of raw lines for every player and game, fewest first."""
+    key = ["player_id", "game_id"]
+    return count_rows(read_input(spark, data_dir, "game_details"), key).orderBy("n_rows", *key)
+
+
 @job
 def start_position_enum_check(
     spark: SparkSession, data_dir: str, warehouse: str | None = None

@@ -24,6 +24,10 @@ SELECT game_id, team_id, player_id, count(*) AS n_rows, count(DISTINCT line) AS
 FROM game_details line GROUP BY game_id, team_id, player_id HAVING count(*) > 1
 """
 
+PLAYER_GAME_LINE_COUNTS = """
+SELECT player_id, game_id, count(*) AS n_rows FROM game_details GROUP BY ALL
+"""
+
 START_POSITION_ENUM_CHECK = """
 SELECT start_position,
        CASE WHEN start_position IN ('G', 'F', 'C') THEN 'valid'

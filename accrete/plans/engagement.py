@@ -12,7 +12,7 @@ from accrete.functions.entropy import binary_class_gain
 from accrete.functions.numeric import rounded
 from accrete.jobs import job
 from accrete.operators.ordering import top_rows
-from accrete.plans.activity_tables import ONE_DAY, USER_DEVICES_CUMULATED, USERS_CUMULATED
+from accrete.plans.activity_tables import ONE_DAY, USERS_CUMULATED, USER_DEVICES_CUMULATED
 from accrete.plans.traffic import FIRST_DAY, LAST_DAY, Traffic
 from accrete.sources.literals import period_spine
 

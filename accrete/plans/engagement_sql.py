@@ -44,7 +44,8 @@ FROM ({_JANUARY}) LEFT JOIN ({USER_DAYS}) ON day <= d GROUP BY d
 USER_ACTIVITY_RUNS = f"""
 WITH states AS (
     SELECT user_id, d, max(day) = d AS is_active
-    FROM ({USER_DAYS}) JOIN ({_JANUARY}) ON day BETWEEN DATE '2023-01-01' AND d GROUP BY user_id, d),
+    FROM ({USER_DAYS}) JOIN ({_JANUARY}) ON day BETWEEN DATE '2023-01-01' AND d
+    GROUP BY user_id, d),
 islands AS (
     SELECT *, day(d) - row_number() OVER (PARTITION BY user_id, is_active ORDER BY d) AS island
     FROM states)
@@ -58,7 +59,8 @@ WITH users AS (
     SELECT list(day) AS days FROM ({USER_DAYS}) WHERE day <= DATE '2023-01-31' GROUP BY user_id),
 features AS ({dates("2023-01-01", "2023-01-30")}),
 cells AS (
-    SELECT d, list_contains(days, d) AS x, list_contains(days, DATE '2023-01-31') AS y, count(*) AS n
+    SELECT d, list_contains(days, d) AS x, list_contains(days, DATE '2023-01-31') AS y,
+           count(*) AS n
     FROM users, features GROUP BY ALL),
 terms AS (
     SELECT *, n / sum(n) OVER (PARTITION BY d) * log2(n * sum(n) OVER (PARTITION BY d)

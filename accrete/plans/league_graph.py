@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from accrete.concurrency import run_together
 from accrete.jobs import job
 from accrete.operators.components import connected_components, link_groups
-from accrete.operators.graph import EDGE_KEY, VERTEX_KEY, as_edges, as_vertices, meetings
+from accrete.operators.graph import (
+    EDGE_KEY,
+    VERTEX_KEY,
+    as_edges,
+    as_vertices,
+    meetings,
+    missing_objects,
+)
 from accrete.operators.keyed import deduplicate
 from accrete.operators.quality import count_rows
 from accrete.sources.folders import materialize, new_folder
@@ -85,13 +92,7 @@ def graph_plays_on_edges(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Load an edge from every player to each of their teams, with games and points for it."""
-    stints = (
-        _appearances(spark, data_dir, ["team_id", "pts"])
-        .groupBy("player_id", "team_id")
-        .agg(F.count("*").alias("num_games"), F.sum("pts").alias("total_points"))
-    )
-    properties = ["num_games", "total_points"]
-    edges = as_edges(stints, _PLAYER, "plays_on", ("team_id", "team"), properties)
+    edges = _plays_on_edges(_appearances(spark, data_dir, ["team_id", "pts"]))
     return _load(EDGES, warehouse, edges, ["plays_on"])
 
 
@@ -129,10 +130,22 @@ def property_graph_build(
     return count_rows(stored, stored.columns)
 
 
+@job
+def graph_dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games and teams that players' edges point at but that have no vertex."""
+    columns = ["team_id", "team_abbreviation", "start_position", "pts"]
+    appearances = _appearances(spark, data_dir, columns)
+    edges = _plays_in_edges(appearances).union(_plays_on_edges(appearances))
+    vertices = _game_vertices(spark, data_dir).union(_team_vertices(spark, data_dir))
+    return missing_objects(edges, vertices)
+
+
 @job
 def player_network_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's games, distinct teammates and opponents, and most frequent teammate."""
     appearances = _appearances(spark, data_dir, ["team_abbreviation", "pts"])
+    # Pairing applies this filter too. With it, the game counts can share the same shuffle.
+    appearances = appearances.where(F.isnotnull("game_id"))
     both_ways = F.array(
         F.struct(F.col("subject_id").alias("player_id"), F.col("object_id").alias("other_id")),
         F.struct(F.col("object_id").alias("player_id"), F.col("subject_id").alias("other_id")),
@@ -212,6 +225,13 @@ def _plays_in_edges(appearances: DataFrame) -> DataFrame:
     return as_edges(appearances, _PLAYER, "plays_in", ("game_id", "game"), properties)
 
 
+def _plays_on_edges(appearances: DataFrame) -> DataFrame:
+    stints = appearances.groupBy("player_id", "team_id").agg(
+        F.count("*").alias("num_games"), F.sum("pts").alias("total_points")
+    )
+    return as_edges(stints, _PLAYER, "plays_on", ("team_id", "team"), ["num_games", "total_points"])
+
+
 def _pair_totals(appearances: DataFrame) -> DataFrame:
     """Games and points of every two players who met, once as teammates and once as opponents."""
     rosters = appearances.select("game_id", "player_id", "team_abbreviation", "pts")

@@ -69,7 +69,8 @@ FROM ({GRAPH_PLAYS_IN_EDGES} UNION ALL {GRAPH_PLAYER_PAIR_EDGES}) GROUP BY edge_
 """
 
 PLAYER_NETWORK_DEGREES = f"""
-WITH contacts AS (SELECT player_id, other_id, together, count(*) AS n FROM ({_MEETINGS}) GROUP BY ALL)
+WITH contacts AS (
+    SELECT player_id, other_id, together, count(*) AS n FROM ({_MEETINGS}) GROUP BY ALL)
 SELECT player_id, n_games,
        count(*) FILTER (together) AS n_teammates, count(*) FILTER (NOT together) AS n_opponents,
        first(other_id ORDER BY n DESC, other_id) FILTER (together) AS closest_teammate_id,
@@ -78,3 +79,11 @@ FROM (SELECT player_id, count(*) AS n_games FROM ({_APPEARANCES}) GROUP BY playe
 LEFT JOIN contacts USING (player_id)
 GROUP BY player_id, n_games
 """
+
+GRAPH_DANGLING_EDGES = f"""
+SELECT game_id::TEXT AS identifier, 'game' AS type, count(*) AS n_edges
+FROM ({_APPEARANCES}) WHERE game_id NOT IN (SELECT game_id FROM games) GROUP BY game_id
+UNION ALL
+SELECT team_id::TEXT, 'team', count(DISTINCT player_id)
+FROM ({_APPEARANCES}) WHERE team_id NOT IN (SELECT team_id FROM teams) GROUP BY team_id
+"""

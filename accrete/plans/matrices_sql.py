@@ -1,4 +1,4 @@
-"""The results of the vector and matrix jobs in DuckDB SQL, over views named after the raw inputs."""
+"""The results of the array jobs in DuckDB SQL, over views named after the raw inputs."""
 
 _POSITIONED = """
     SELECT *, row_number() OVER (ORDER BY row_id) - 1 AS place, count(*) OVER () AS height

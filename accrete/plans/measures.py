@@ -35,7 +35,8 @@ def distribution_kl_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     entries = read_input(spark, data_dir, "outcome_probs")
     outcomes = entries.groupBy("pair_id", "outcome").agg(weight("p"), weight("q"))
-    return kl_divergence(outcomes, "p", "q", ["pair_id"]).select("pair_id", rounded("kl_divergence"))
+    divergences = kl_divergence(outcomes, "p", "q", ["pair_id"])
+    return divergences.select("pair_id", rounded("kl_divergence"))
 
 
 @job

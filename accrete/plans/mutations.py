@@ -14,7 +14,7 @@ from accrete.functions.numeric import rounded
 from accrete.jobs import job
 from accrete.operators import information
 from accrete.operators.ordering import top_rows
-from accrete.operators.trees import NODE_COLUMNS, DecisionTree, Node
+from accrete.operators.trees import NODE_COLUMNS, DecisionTree, Node, branch
 from accrete.sources.inputs import read_input
 from accrete.sources.tables import TableSpec
 
@@ -52,7 +52,8 @@ def mutation_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def mutation_gain_ratio_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a split by gain ratio, with the many-valued lab plate among the candidates."""
-    counts = information.feature_counts(_samples(spark, data_dir), [*FEATURES, "plate_code"], "label")
+    candidates = [*FEATURES, "plate_code"]
+    counts = information.feature_counts(_samples(spark, data_dir), candidates, "label")
     return information.select_by_gain_ratio(information.information_gain(counts, "label"))
 
 
@@ -65,6 +66,18 @@ def mutation_pairwise_mutual_information(spark: SparkSession, data_dir: str) ->
     return scores.select(*pair, rounded("mutual_information"))
 
 
+@job
+def mutation_branch_information_gain(
+    spark: SparkSession, data_dir: str, split_feature: str = "m03"
+) -> DataFrame:
+    """Split the samples on a chosen feature, and score the remaining ones on each side, in bits."""
+    samples = _samples(spark, data_dir).withColumn("side", branch(F.col(split_feature)))
+    remaining = [name for name in FEATURES if name != split_feature]
+    counts = information.feature_counts(samples.dropna(subset="side"), remaining, "label", ["side"])
+    gains = information.information_gain(counts, "label", ["side"])
+    return gains.select("side", "feature", "n_samples", rounded("entropy"), rounded("gain"))
+
+
 @job
 def mutation_two_level_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each sample ends up after splitting on the best feature, and once more on each side."""

@@ -70,3 +70,14 @@ MUTATION_PAIRWISE_MUTUAL_INFORMATION = f"""
 SELECT feature_a, feature_b, round(information, 9) AS mutual_information
 FROM ({_scores(_FEATURE_PAIRS, "feature_a, feature_b")})
 """
+
+_SIDES = f"""
+    SELECT if(m03 = 1, 'L', 'R') AS side, feature, value AS x, label AS y
+    FROM ({_MUTATION_CELLS}) JOIN mutations USING (sample_name)
+    WHERE m03 IN (0, 1) AND feature <> 'm03'"""
+
+MUTATION_BRANCH_INFORMATION_GAIN = f"""
+SELECT side, feature, n_samples, round(entropy / ln(2), 9) AS entropy,
+       round(information / ln(2), 9) AS gain
+FROM ({_scores(_SIDES, "side, feature")})
+"""

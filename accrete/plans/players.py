@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accrete.functions.labels import Bands
+from accrete.functions.labels import Bands, ordinal_label
 from accrete.jobs import job
 from accrete.operators.cumulative import GrowingHistory
 from accrete.operators.ordering import top_rows
 from accrete.operators.scd import Type2History
 from accrete.sources.inputs import read_input
+from accrete.sources.literals import period_spine
 from accrete.sources.tables import Table, TableSpec
 
 FIRST_SEASON = 1996
@@ -99,7 +100,7 @@ def players_cumulative_backfill(
         "years_since_last_season": CAREERS.periods_idle(),
     }
     table = PLAYERS_CLASSIFIED.open(spark, warehouse)
-    table.overwrite(snapshots.withColumns(derived))
+    table.overwrite(snapshots.withColumns(derived).hint("rebalance", "current_season"))
     return table.read()
 
 
@@ -164,18 +165,41 @@ def players_scd_incremental(
     The earlier history stays in the table, and is backfilled first if it isn't there.
     """
     table = PLAYERS_SCD.open(spark, warehouse)
-    if not table.has_partition(season - 1):
-        table.overwrite(class_history(spark, data_dir, season - 1), [season - 1])
+    previous = _stored_history(table, data_dir, season - 1)
     snapshot = CAREERS.snapshot(_tracked_seasons(spark, data_dir), season).withColumns(
         {
             "scoring_class": SCORING_CLASSES.classify(CAREERS.latest("pts")),
             "is_active": CAREERS.periods_idle() == 0,
         }
     )
-    table.overwrite(CLASS_HISTORY.step(table.read([season - 1]), snapshot, season), [season])
+    table.overwrite(CLASS_HISTORY.step(previous, snapshot, season), [season])
     return table.read([season])
 
 
+@job
+def players_scd_audit(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, season: int = LAST_SEASON
+) -> DataFrame:
+    """Count the gaps, overlaps and needless splits in the stored history. A sound one has none."""
+    table = PLAYERS_SCD.open(spark, warehouse)
+    return CLASS_HISTORY.audit(_stored_history(table, data_dir, season))
+
+
+@job
+def players_grade_distribution(
+    spark: SparkSession, data_dir: str, season: int = LAST_SEASON
+) -> DataFrame:
+    """Players and active players for every grade, from best to worst, empty grades included."""
+    labels = SCORING_GRADES.labels
+    snapshot = _graded(CAREERS.snapshot(read_input(spark, data_dir, "player_seasons"), season))
+    counts = snapshot.groupBy("scoring_grade").agg(
+        F.count("*").alias("n_players"), F.count_if(CAREERS.periods_idle() == 0).alias("n_active")
+    )
+    grades = period_spine(spark, 1, len(labels), "ordinal")
+    grades = grades.withColumn("scoring_grade", ordinal_label(F.col("ordinal"), labels))
+    return grades.join(counts, "scoring_grade", "left").fillna(0).orderBy("ordinal")
+
+
 @job
 def top_scoring_seasons(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The seasons with the most points per game; ties go by name, then season."""
@@ -218,3 +242,9 @@ def _stored_snapshot(table: Table, seasons: DataFrame, season: int) -> DataFrame
     if not table.has_partition(season):
         table.overwrite(_graded(CAREERS.snapshot(seasons, season)), [season])
     return table.read([season])
+
+
+def _stored_history(table: Table, data_dir: str, season: int) -> DataFrame:
+    if not table.has_partition(season):
+        table.overwrite(class_history(table.spark, data_dir, season), [season])
+    return table.read([season])

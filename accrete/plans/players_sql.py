@@ -98,3 +98,12 @@ SELECT row_number() OVER (ORDER BY pts DESC, player_name, season)::INT AS place,
 FROM (SELECT DISTINCT * FROM player_seasons WHERE NOT isnan(pts))
 QUALIFY place <= 100
 """
+
+PLAYERS_GRADE_DISTRIBUTION = f"""
+SELECT scoring_grade, ordinal, count(player_name) AS n_players,
+       count(*) FILTER (years_since_last_season = 0) AS n_active
+FROM (VALUES ('A', 1), ('B', 2), ('C', 3), ('D', 4), ('E', 5), ('F', 6))
+     grades(scoring_grade, ordinal)
+LEFT JOIN ({_snapshot(2022)}) USING (scoring_grade)
+GROUP BY scoring_grade, ordinal
+"""

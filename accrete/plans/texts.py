@@ -23,7 +23,9 @@ def text_lines_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def text_first_match(spark: SparkSession, data_dir: str, pattern: str = CAPITAL_S_WORD) -> DataFrame:
+def text_first_match(
+    spark: SparkSession, data_dir: str, pattern: str = CAPITAL_S_WORD
+) -> DataFrame:
     """The first match of a pattern in every line, or null."""
     match = first_match(F.col("line_text"), pattern).alias("first_match")
     return read_input(spark, data_dir, "text_lines").select("file_name", "line_no", match)

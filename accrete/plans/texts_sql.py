@@ -12,7 +12,9 @@ def _normalised(text: str) -> str:
     return f"regexp_replace({joined}, '^{_SPACE}|{_SPACE}$', '', 'g')"
 
 
-TEXT_LINES_NORMALIZE = f"SELECT file_name, line_no, {_normalised('line_text')} AS line FROM text_lines"
+TEXT_LINES_NORMALIZE = f"""
+SELECT file_name, line_no, {_normalised("line_text")} AS line FROM text_lines
+"""
 
 TEXT_FIRST_MATCH = r"""
 SELECT file_name, line_no,

@@ -5,22 +5,25 @@ A hit belongs to the day written in its ``event_time``. Hits have no key, so equ
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrete.concurrency import run_together
 from accrete.functions.numeric import rounded
-from accrete.functions.periods import parse_day, parse_time
+from accrete.functions.periods import parse_day
+from accrete.functions.planning import evaluated_once
 from accrete.jobs import job
+from accrete.operators.datelists import pack_days, packed_days
 from accrete.operators.information import column_entropy, mix_drift, value_distribution
 from accrete.operators.sketches import DailySketches
 from accrete.sources.folders import new_folder
 from accrete.sources.inputs import SCHEMAS, read_input
-from accrete.sources.tables import TableSpec
+from accrete.sources.tables import LoadRefused, Table, TableSpec
 
 # The month that reports cover unless they are given another.
 FIRST_DAY = date(2023, 1, 1)
@@ -59,8 +62,8 @@ def read_events(
 
 def dated(events: DataFrame) -> DataFrame:
     """Raw hits with their ``event_date`` and a weight of 1 in ``hits``; invalid times drop out."""
-    columns = {"event_date": parse_day(F.col("event_time")), "hits": F.lit(1)}
-    return events.withColumns(columns).where(F.isnotnull("event_date"))
+    day = evaluated_once(parse_day(F.col("event_time"))).alias("event_date")
+    return events.select("*", day, F.lit(1).alias("hits")).where(F.isnotnull("event_date"))
 
 
 def tally(events: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -68,13 +71,12 @@ def tally(events: DataFrame, by: Sequence[str]) -> DataFrame:
     return events.groupBy(*by).agg(F.sum("hits").alias("hits"))
 
 
-def with_browsers(events: DataFrame, devices: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Hits per ``by`` and device, once for each browser that the device is listed with.
+def with_browsers(rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """Each row once for every browser that its device is listed with; others drop out.
 
-    Hits are tallied first, so a crawler's device reaches the join as a handful of rows.
+    Aggregate the hits by device first, so that a crawler reaches the join as a handful of rows.
     """
-    browsers = devices.where(F.isnotnull("browser_type")).distinct()
-    return tally(events, [*by, "device_id"]).join(browsers, "device_id")
+    return rows.join(devices.where(F.isnotnull("browser_type")).distinct(), "device_id")
 
 
 @dataclass(frozen=True)
@@ -91,25 +93,37 @@ class Traffic:
         events = read_events(spark, data_dir, first, last)
         return cls(events, read_input(spark, data_dir, "devices"))
 
-    def user_days(self) -> DataFrame:
-        return _ids_as_text(self.user_hits())
+    @classmethod
+    def stored(cls, spark: SparkSession, data_dir: str, warehouse: str) -> Traffic:
+        """The hits that have been stored by day. A range of days then reads just its partitions."""
+        table = EVENTS_BY_DAY.open(spark, warehouse)
+        if not table.exists():
+            raise LoadRefused(f"{table.spec.name} has not been loaded")
+        events = table.read().withColumn("hits", F.lit(1))
+        return cls(events, read_input(spark, data_dir, "devices"))
 
-    def user_browser_days(self) -> DataFrame:
-        return _ids_as_text(with_browsers(self._signed_in(), self.devices, ["user_id", "event_date"]))
+    def between(self, first: date | None, last: date) -> Traffic:
+        day = F.col("event_date")
+        in_range = day.between(first, last) if first else day <= last
+        return Traffic(self.events.where(in_range), self.devices)
 
-    def host_days(self) -> DataFrame:
-        """Only signed-in hits make a host active."""
-        return self._signed_in()
+    def signed_in(self) -> DataFrame:
+        return self.events.where(F.isnotnull("user_id"))
+
+    def user_browser_days(self) -> DataFrame:
+        by_device = pack_days(self.events, ["user_id", "device_id"], "event_date")
+        return (
+            with_browsers(by_device, self.devices)
+            .withColumn("user_id", F.col("user_id").cast("string"))
+            .select("user_id", "browser_type", F.explode(packed_days()).alias("event_date"))
+        )
 
     def user_hits(self) -> DataFrame:
-        return tally(self._signed_in(), ["user_id", "event_date"])
+        return tally(self.signed_in(), ["user_id", "event_date"])
 
     def host_hits(self) -> DataFrame:
         return host_hits(self.events)
 
-    def _signed_in(self) -> DataFrame:
-        return self.events.where(F.isnotnull("user_id"))
-
 
 def host_hits(events: DataFrame) -> DataFrame:
     """``hits``, anonymous ones included, and exact distinct ``visitors`` per host and day."""
@@ -128,35 +142,43 @@ def web_events_day_load(
 
     Hits without a valid time are set aside unchanged, and reported under a null date.
     """
-    warehouse = warehouse or new_folder(spark)
-    by_day = EVENTS_BY_DAY.open(spark, warehouse)
-    set_aside = EVENTS_WITH_BAD_TIME.open(spark, warehouse)
     events = read_input(spark, data_dir, "web_events")
-    text = F.col("event_time")
-    run_together(
-        spark,
-        lambda: by_day.overwrite(dated(events).withColumn("event_time", parse_time(text))),
-        lambda: set_aside.overwrite(events.where(parse_day(text).isNull())),
-    )
-    return (
-        by_day.read()
-        .unionByName(set_aside.read().select("user_id"), allowMissingColumns=True)
-        .groupBy("event_date")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull("user_id")).alias("n_anonymous"),
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-        )
-    )
+    routes = _routes(spark, warehouse or new_folder(spark))
+    run_together(spark, *(partial(table.overwrite, pick(events)) for table, pick in routes))
+    return _day_report(*(table.read() for table, _ in routes))
+
+
+@job
+def web_events_daily_ingest(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, received: date = LAST_DAY
+) -> DataFrame:
+    """Add the hits received since the last ingest to the days they belong to, and report those.
+
+    This keeps up the same tables as ``web_events_day_load`` without rewriting them each night. The
+    first ingest starts them from everything received before that day, or at no known date.
+    """
+    events = read_input(spark, data_dir, "web_events")
+    arrival, previous = F.col("received_date"), received - timedelta(days=1)
+
+    def ingest(table: Table, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if table.mark() is None:
+            earlier = events.where(arrival.isNull() | (arrival <= previous))
+            table.overwrite(pick(earlier), mark=previous)
+        if (ingested := date.fromisoformat(table.mark())) < received:
+            fresh = events.where((arrival > ingested) & (arrival <= received))
+            table.append(pick(fresh), mark=received)
+        return table.latest_load()[1]
+
+    routes = _routes(spark, warehouse or new_folder(spark))
+    return _day_report(*run_together(spark, *(partial(ingest, *route) for route in routes)))
 
 
 @job
 def browser_share_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each browser's hits on a host and its share of them, whatever the time of the hits."""
     events = read_input(spark, data_dir, "web_events").withColumn("hits", F.lit(1))
-    devices = read_input(spark, data_dir, "devices")
-    hits = with_browsers(events.where(F.isnotnull("host")), devices, ["host"])
+    by_device = tally(events.where(F.isnotnull("host")), ["host", "device_id"])
+    hits = with_browsers(by_device, read_input(spark, data_dir, "devices"))
     shares = value_distribution(hits, "browser_type", ["host"], weight="hits")
     return shares.withColumnRenamed("n", "n_hits")
 
@@ -165,7 +187,8 @@ def browser_share_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 def browser_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's browsers on a host depart from that host's usual mix."""
     events = read_events(spark, data_dir).where(F.isnotnull("host"))
-    hits = with_browsers(events, read_input(spark, data_dir, "devices"), ["host", "event_date"])
+    by_device = tally(events, ["host", "event_date", "device_id"])
+    hits = with_browsers(by_device, read_input(spark, data_dir, "devices"))
     return mix_drift(hits, "browser_type", ["host"], "event_date", weight="hits").select(
         "host", "event_date", F.col("n").alias("n_hits"), rounded("kl_divergence")
     )
@@ -208,5 +231,32 @@ def rolling_active_users_approx(
     return VISITOR_SKETCHES.rolling(table.read(), first, last, spans)
 
 
-def _ids_as_text(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("user_id", F.col("user_id").cast("string"))
+def _routes(
+    spark: SparkSession, warehouse: str
+) -> list[tuple[Table, Callable[[DataFrame], DataFrame]]]:
+    """The table of valid hits and that of the others, each with what picks its rows."""
+    text = F.col("event_time")
+
+    def valid(events: DataFrame) -> DataFrame:
+        return dated(events).withColumn("event_time", text.cast("timestamp_ntz"))
+
+    def invalid(events: DataFrame) -> DataFrame:
+        return events.where(parse_day(text).isNull())
+
+    return [
+        (EVENTS_BY_DAY.open(spark, warehouse), valid),
+        (EVENTS_WITH_BAD_TIME.open(spark, warehouse), invalid),
+    ]
+
+
+def _day_report(valid: DataFrame, invalid: DataFrame) -> DataFrame:
+    return (
+        valid.unionByName(invalid.select("user_id"), allowMissingColumns=True)
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull("user_id")).alias("n_anonymous"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
+    )

@@ -12,11 +12,14 @@ _BROWSERS = "SELECT DISTINCT * FROM devices WHERE browser_type IS NOT NULL"
 
 BROWSER_HITS = f"SELECT * FROM ({HITS}) JOIN ({_BROWSERS}) USING (device_id)"
 
-WEB_EVENTS_DAY_LOAD = f"""
+_DAY_REPORT = f"""
 SELECT moment::DATE AS event_date, count(*) AS n_rows, count(*) - count(user_id) AS n_anonymous,
        min(moment) AS first_time, max(moment) AS last_time
-FROM ({_TIMED}) GROUP BY 1
-"""
+FROM ({_TIMED})"""
+
+WEB_EVENTS_DAY_LOAD = f"{_DAY_REPORT} GROUP BY 1"
+
+WEB_EVENTS_DAILY_INGEST = f"{_DAY_REPORT} WHERE received_date = DATE '2023-01-31' GROUP BY 1"
 
 BROWSER_SHARE_BY_HOST = f"""
 SELECT host, browser_type, count(*) AS n_hits,

@@ -21,6 +21,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def period_spine(spark: SparkSession, first: int | date, last: int | date, name: str) -> DataFrame:
+def period_spine(
+    spark: SparkSession, first: int | date | Column, last: int | date | Column, name: str
+) -> DataFrame:
     """One row for every year or day from ``first`` to ``last``, inclusive."""
-    return spark.tvf.explode(period_range(F.lit(first), F.lit(last))).toDF(name)
+    periods = period_range(F.lit(first), F.lit(last))
+    return spark.range(1, numPartitions=1).select(F.explode(periods).alias(name))

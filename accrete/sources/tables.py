@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,18 @@ class TableSpec:
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     rows_per_file: int = 0
 
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Rows in the declared columns, matched by name, and held to the declared labels."""
+        checked = {name: require_label(F.col(name), ok) for name, ok in self.labels.items()}
+        declared = rows.withColumns(checked).select(*self.schema.names)
+        # Converting rebuilds nested values one by one, even where only their nullability differs.
+        has_types = declared.schema.simpleString() == self.schema.simpleString()
+        return declared if has_types else declared.to(self.schema)
+
     def open(self, spark: SparkSession, warehouse: str | None = None) -> Table:
         """The table inside ``warehouse``, or inside a new folder if none is given."""
         return Table(spark, self, f"{warehouse or new_folder(spark)}/{self.name}")
@@ -82,7 +95,6 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.path = path
-        self._schema = StructType.fromDDL(spec.columns)
         self._versions = Folder(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
@@ -111,16 +123,16 @@ class Table:
     def overwrite(
         self, rows: DataFrame, partitions: Iterable | None = None, mark: object = None
     ) -> None:
-        """Replace the named partitions, or else the whole table."""
+        """Replace the named partitions, or else the whole table and its mark."""
         current = self._current()
         written = self._write(rows)
-        kept = {}
-        if partitions is not None:
+        if partitions is None:
+            current, replaced = _Version(current.number), written
+        else:
             replaced = {_partition_name(value): [] for value in partitions}
-            if strays := sorted(written.keys() - replaced.keys()):
-                raise LoadRefused(f"{self.spec.name}: rows outside the loaded partitions: {strays}")
-            kept = current.folders | replaced
-        self._publish(current, kept | written, written, mark)
+        if strays := sorted(written.keys() - replaced.keys()):
+            raise LoadRefused(f"{self.spec.name}: rows outside the loaded partitions: {strays}")
+        self._publish(current, current.folders | replaced | written, written, mark)
 
     def append(self, rows: DataFrame, mark: object = None) -> None:
         """Add rows to those already stored."""
@@ -134,16 +146,16 @@ class Table:
         return self._paths(self._current().folders)
 
     def unused_paths(self) -> list[str]:
-        """The folders of replaced or failed loads, for a retention policy to expire between runs."""
+        """Folders of replaced or failed loads, for a retention policy to expire between runs."""
         folders = self._current().folders.values()
         used = {folder.split("/")[0] for partition in folders for folder in partition}
-        writes = [name for name in Folder(self.spark, self.path).names() if name.startswith("write=")]
-        return [f"{self.path}/{name}" for name in writes if name not in used]
+        unused = sorted(set(Folder(self.spark, self.path).names()) - used)
+        return [f"{self.path}/{name}" for name in unused if name.startswith("write=")]
 
     def _write(self, rows: DataFrame) -> _Folders:
         folder = f"write={uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
-        writer = self._conform(rows).write.option("maxRecordsPerFile", self.spec.rows_per_file)
+        writer = self.spec.conform(rows).write.option("maxRecordsPerFile", self.spec.rows_per_file)
         if self.spec.partition is None:
             writer.parquet(path)
             return {_NULL_PARTITION: [folder]}
@@ -155,15 +167,12 @@ class Table:
             if name.startswith(prefix)
         }
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Match columns to the declared ones by name, and hold labelled columns to their labels."""
-        checked = {name: require_label(F.col(name), ok) for name, ok in self.spec.labels.items()}
-        return rows.withColumns(checked).to(self._schema)
-
-    def _publish(self, current: _Version, folders: _Folders, written: _Folders, mark: object) -> None:
+    def _publish(
+        self, current: _Version, folders: _Folders, written: _Folders, mark: object
+    ) -> None:
         if self.spec.key and written:
             touched = self._scan({name: folders[name] for name in written})
-            if broken := key_violations(touched, self.spec.key).take(3):
+            if broken := key_violations(touched, self.spec.key).sort(*self.spec.key).take(3):
                 raise LoadRefused(f"{self.spec.name}: null or repeated keys, such as {broken}")
         mark = current.mark if mark is None else str(mark)
         version = _Version(current.number + 1, mark, folders, written)
@@ -180,7 +189,7 @@ class Table:
         if not (paths := self._paths(folders)):
             return literal_rows(self.spark, [], self.spec.columns)
         reader = self.spark.read.schema(f"{self.spec.columns}, write string")
-        return reader.option("basePath", self.path).parquet(*paths).select(*self._schema.names)
+        return reader.option("basePath", self.path).parquet(*paths).select(*self.spec.schema.names)
 
 
 def _partition_name(value: object) -> str:

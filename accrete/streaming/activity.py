@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from accrete.jobs import job
+from accrete.operators.skew import in_groups_of
 from accrete.plans.activity_tables import HOST_ACTIVITY_REDUCED, USER_DEVICES_CUMULATED
 from accrete.plans.traffic import Traffic, dated, host_hits, tally
 from accrete.sources.folders import new_folder
@@ -36,7 +37,9 @@ HOST_VISITS = TableSpec(
 )
 
 
-def maintain_user_devices(events: DataFrame, devices: DataFrame, warehouse: str) -> DataStreamWriter:
+def maintain_user_devices(
+    events: DataFrame, devices: DataFrame, warehouse: str
+) -> DataStreamWriter:
     """Merge each batch's days into the lists per user and browser, in the shards it touches."""
     table = LIVE_USER_DEVICES.open(events.sparkSession, warehouse)
     lists = USER_DEVICES_CUMULATED.lists
@@ -54,16 +57,15 @@ def maintain_user_devices(events: DataFrame, devices: DataFrame, warehouse: str)
 
 
 def maintain_host_activity(events: DataFrame, warehouse: str) -> DataStreamWriter:
-    """Count again the hosts and days that each batch touches, and set them in the monthly arrays."""
+    """Recount the hosts and days that each batch touches, and set them in the monthly arrays."""
     spark = events.sparkSession
     table = LIVE_HOST_ACTIVITY.open(spark, warehouse)
     host_day = ["host", "event_date"]
     visits = Journal(HOST_VISITS.open(spark, warehouse), partial(tally, by=[*host_day, "user_id"]))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        days, arrived = visits.record(batch, batch_id)
-        touched = arrived.select(*host_day).distinct()
-        recounted = host_hits(visits.table.read(days).join(touched, host_day, "left_semi"))
+        days, arrived = visits.record(visits.merge(batch), batch_id)
+        recounted = host_hits(in_groups_of(visits.table.read(days), arrived, host_day))
         months = {date.fromisoformat(day).replace(day=1) for day in days}
         patched = HOST_ACTIVITY_REDUCED.arrays.patch(table.read(months), recounted)
         table.overwrite(patched, months, mark=batch_id)
@@ -78,7 +80,8 @@ def stream_user_devices_cumulated(
 ) -> DataFrame:
     """Stream the hits into the active dates per user and browser, and return those."""
     warehouse = warehouse or new_folder(spark)
-    events = replay_input(spark, data_dir, "web_events", warehouse, batches)
+    columns = ["user_id", "device_id", "event_time"]
+    events = replay_input(spark, data_dir, "web_events", columns, warehouse, batches)
     devices = read_input(spark, data_dir, "devices")
     run_until_caught_up(maintain_user_devices(events, devices, warehouse))
     return LIVE_USER_DEVICES.open(spark, warehouse).read().drop("shard")
@@ -90,7 +93,8 @@ def stream_host_activity_reduced(
 ) -> DataFrame:
     """Stream the hits into each host's monthly arrays of hits and visitors, and return those."""
     warehouse = warehouse or new_folder(spark)
-    events = replay_input(spark, data_dir, "web_events", warehouse, batches)
+    columns = ["user_id", "host", "event_time"]
+    events = replay_input(spark, data_dir, "web_events", columns, warehouse, batches)
     run_until_caught_up(maintain_host_activity(events, warehouse))
     return LIVE_HOST_ACTIVITY.open(spark, warehouse).read()
 

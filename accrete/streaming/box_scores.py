@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from accrete.jobs import job
 from accrete.operators.keyed import upsert
+from accrete.operators.skew import in_groups_of
 from accrete.plans.box_scores import LINE_KEY, dated_games
 from accrete.sources.folders import new_folder
 from accrete.sources.tables import TableSpec
@@ -25,9 +26,12 @@ FACT_POINTS = TableSpec(
     partition="season",
 )
 
+# Not declared as the table's key, because a null season is a group of its own.
+_TOTALS_KEY = ("player_id", "season")
+
 
 def maintain_season_points(lines: DataFrame, games: DataFrame, warehouse: str) -> DataStreamWriter:
-    """Total again the players that each batch touches, from the best version of each of their facts.
+    """Recount the players that each batch touches, from the best version of each of their facts.
 
     A line that comes again can raise its fact's points, but never adds a second fact. Lines of
     games that ``games`` lacks are ignored.
@@ -39,14 +43,12 @@ def maintain_season_points(lines: DataFrame, games: DataFrame, warehouse: str) -
     def load(batch: DataFrame, batch_id: int) -> None:
         best = batch.groupBy(*LINE_KEY).agg(F.max("pts").alias("pts"))
         seasons, arrived = facts.record(best.join(games, "game_id"), batch_id)
-        touched = arrived.select("player_id").distinct()
         totals = (
-            _best_versions(facts.table.read(seasons).join(touched, "player_id", "left_semi"))
-            .groupBy("player_id", "season")
+            _best_versions(in_groups_of(facts.table.read(seasons), arrived, _TOTALS_KEY))
+            .groupBy(*_TOTALS_KEY)
             .agg(F.count("*").alias("n_facts"), F.sum("pts").alias("total_points"))
         )
-        updated = upsert(table.read(seasons), totals, ["player_id", "season"])
-        table.overwrite(updated, seasons, mark=batch_id)
+        table.overwrite(upsert(table.read(seasons), totals, _TOTALS_KEY), seasons, mark=batch_id)
 
     return to_table(lines.select(*LINE_KEY, "pts"), table, load)
 
@@ -57,7 +59,7 @@ def stream_player_season_points(
 ) -> DataFrame:
     """Stream the box scores into facts and points per player and season, and return those."""
     warehouse = warehouse or new_folder(spark)
-    lines = replay_input(spark, data_dir, "game_details", warehouse, batches)
+    lines = replay_input(spark, data_dir, "game_details", [*LINE_KEY, "pts"], warehouse, batches)
     run_until_caught_up(maintain_season_points(lines, dated_games(spark, data_dir), warehouse))
     return SEASON_POINTS.open(spark, warehouse).read()
 

@@ -38,6 +38,7 @@ def stream_information_gain(
 ) -> DataFrame:
     """Stream the samples into the features' information gain, and return the last scores."""
     warehouse = warehouse or new_folder(spark)
-    samples = replay_input(spark, data_dir, "mutations", warehouse, batches)
+    columns = ["sample_name", *FEATURES]
+    samples = replay_input(spark, data_dir, "mutations", columns, warehouse, batches)
     run_until_caught_up(maintain_information_gain(samples, warehouse))
     return FEATURE_GAINS.open(spark, warehouse).read()

@@ -39,7 +39,7 @@ def stream_even_squares(
 ) -> DataFrame:
     """Square each tick's size and append the even squares to a folder."""
     warehouse = warehouse or new_folder(spark)
-    ticks = replay_input(spark, data_dir, "price_ticks", warehouse, batches)
+    ticks = replay_input(spark, data_dir, "price_ticks", ["tick_id", "shares"], warehouse, batches)
     squares = ticks.transform(square_shares).transform(keep_even)
     folder = f"{warehouse}/even_squares"
     run_until_caught_up(to_folder(squares, folder))
@@ -52,7 +52,7 @@ def price_stream_sink(
 ) -> DataFrame:
     """Log the prices as text under ``price_log``, and return the ticks that were passed on."""
     warehouse = warehouse or new_folder(spark)
-    ticks = replay_input(spark, data_dir, "price_ticks", warehouse, batches)
+    ticks = replay_input(spark, data_dir, "price_ticks", ["tick_id", "price"], warehouse, batches)
     folder = f"{warehouse}/prices"
     run_until_caught_up(*log_prices(ticks, f"{warehouse}/price_log", folder))
     return spark.read.schema("tick_id bigint, price double, line string").parquet(folder)

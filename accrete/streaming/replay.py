@@ -3,37 +3,44 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from accrete.sources.inputs import SCHEMAS, input_path, read_input
+from accrete.sources.inputs import input_path, read_input
 from accrete.sources.tables import TableSpec
 
 DEFAULT_BATCHES = 3
 
 
 def replay_input(
-    spark: SparkSession, data_dir: str, name: str, warehouse: str, batches: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: Sequence[str],
+    warehouse: str,
+    batches: int,
 ) -> DataFrame:
-    """A raw input as a file stream of about that many batches.
+    """Some columns of a raw input as a file stream of about that many batches.
 
     A file stream never splits a file. An input with too few files is therefore copied into more,
     once, inside ``warehouse``; a restarted stream finds the same files there.
     """
-    rows = read_input(spark, data_dir, name)
+    rows = read_input(spark, data_dir, name).select(*columns)
     # Braces make the path a glob, which lets it name a single file as well as a folder.
     path = input_path(data_dir, f"{{{name}}}")
-    copy = TableSpec(f"{name}_replay", SCHEMAS[name]).open(spark, warehouse)
+    spec = TableSpec(f"replay/{name}/{'-'.join(columns)}", rows.schema.toDDL())
+    copy = spec.open(spark, warehouse)
     if len(rows.inputFiles()) < batches and not copy.exists():
-        rows_per_file = math.ceil(rows.count() / batches)
-        spec = TableSpec(copy.spec.name, copy.spec.columns, rows_per_file=rows_per_file)
-        spec.open(spark, warehouse).overwrite(rows)
+        split = replace(spec, rows_per_file=math.ceil(rows.count() / batches))
+        split.open(spark, warehouse).overwrite(rows)
     if copy.exists():
         rows, (path,) = copy.read(), copy.paths()
     files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 

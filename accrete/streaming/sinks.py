@@ -13,8 +13,8 @@ from accrete.sources.tables import Table
 
 def to_folder(stream: DataFrame, folder: str, file_format: str = "parquet") -> DataStreamWriter:
     """Append a stream to a folder with Spark's file sink, which logs the files of each batch."""
-    checkpoint = f"{folder}_checkpoint"
-    return stream.writeStream.format(file_format).options(path=folder, checkpointLocation=checkpoint)
+    writer = stream.writeStream.format(file_format)
+    return writer.options(path=folder, checkpointLocation=f"{folder}_checkpoint")
 
 
 def to_table(
@@ -41,21 +41,21 @@ class Journal:
     """A partitioned table of everything a stream has seen, reduced to the grain that matters.
 
     Totals that can't simply be added to, such as distinct counts, are counted again from it. That
-    needs no watermark, so no row is ever too late, and a batch reads only the partitions it touches.
-    ``reduce`` must also apply to its own output: it merges the small files every so many batches.
+    needs no watermark, so no row is ever too late, and a batch reads only its own partitions.
+    Every so many batches, ``merge`` folds together the rows of the partitions then in use.
     """
 
     table: Table
-    reduce: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
     compact_every: int = 32
 
-    def record(self, batch: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
-        """Store a batch unless it already is. Returns its partitions and its reduced rows."""
+    def record(self, rows: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
+        """Store a batch's rows unless they already are. Returns their partitions, and them."""
         if not _has_batch(self.table, batch_id):
             if batch_id and batch_id % self.compact_every == 0:
                 busy, _ = self.table.latest_load()
-                self.table.overwrite(self.reduce(self.table.read(busy)), busy)
-            self.table.append(self.reduce(batch), mark=batch_id)
+                self.table.overwrite(self.merge(self.table.read(busy)), busy)
+            self.table.append(rows, mark=batch_id)
         return self.table.latest_load()
 
 

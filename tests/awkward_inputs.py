@@ -21,7 +21,8 @@ def _with_copies(rows):
 
 
 def _player_seasons():
-    names = ["Kai", "Kai ", "kai", "Ka", "Éa", "\U0001f3c0", "\uff2b", *(f"P{n}" for n in range(12))]
+    names = ["Kai", "Kai ", "kai", "Ka", "Éa", "\U0001f3c0", "\uff2b"]
+    names += [f"P{number}" for number in range(12)]
     seasons = [1990, 1995, 1996, 1997, 1999, 2000, 2001, 2019, 2020, 2021, 2022, 2023]
     rows = [
         (
@@ -101,8 +102,8 @@ def _game_details():
 
 def _teams():
     rows = [
-        (_pick(1, 2, 3, 4), *(_pick(None, "A", 'é "q"') for _ in range(4)), _pick(None, 1950), coach)
-        for coach in [None, "Coach", "Other"] * 4
+        (_pick(1, 2, 3, 4), *(_pick(None, "A", 'é "q"') for _ in range(4)), _pick(None, 1950), boss)
+        for boss in [None, "Coach", "Other"] * 4
     ]
     return _with_copies(rows)
 
@@ -143,9 +144,10 @@ def _devices():
 
 def _mutations():
     def sample(number):
-        sick = _random.random() < 0.45
-        values = [_pick(0, 1, int(sick), int(sick), int(sick), _pick(None, -1, 1)) for _ in range(6)]
-        values += [_pick(0, 1) for _ in range(5)] + [values[0], 1, None, _pick(0, 2), _pick(1, None)]
+        sick = int(_random.random() < 0.45)
+        values = [_pick(0, 1, sick, sick, sick, _pick(None, -1, 1)) for _ in range(6)]
+        values += [_pick(0, 1) for _ in range(5)]
+        values += [values[0], 1, None, _pick(0, 2), _pick(1, None)]
         name = f"{'C' if sick else _pick('NC', 'c', ' C')}{number}"
         return (name, _pick(None, "null", f"plate {number // 3}"), *values)
 
@@ -200,17 +202,18 @@ def _price_ticks():
 
 
 def _documents():
-    texts = [None, "", "a", "aaaaaaa", "aAbb", "Hello world", "e\u0301é\n\r\0", "\U0001f600" * 2 + "x"]
+    texts = [None, "", "a", "aaaaaaa", "aAbb", "Hello world", "e\u0301é\n\r\0", "\U0001f600xx"]
     return [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
 
 
 def _embeddings():
     def vector(label):
+        mean = float(label or 0)
         values = [
-            _random.gauss(label or 0, 1),
-            _pick(0.0, -0.0, 1.0, float(label or 0)),
+            _random.gauss(mean, 1),
+            _pick(0.0, -0.0, 1.0, mean),
             _pick(None, NAN, INF, _random.random()),
-            _pick(-1.0, 1.0, 1e30) if _random.random() < 0.1 else _random.gauss(label or 0, 1) * 1e-20,
+            _pick(-1.0, 1.0, 1e30) if _random.random() < 0.1 else _random.gauss(mean, 1) * 1e-20,
             5.0,
         ]
         return _pick(None, [], values[:2], *[values] * 9)

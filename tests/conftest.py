@@ -42,7 +42,8 @@ def awkward_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_inputs.TABLES, []))
+    no_rows = dict.fromkeys(awkward_inputs.TABLES, ())
+    return write_inputs(tmp_path_factory.mktemp("empty"), **no_rows)
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -53,3 +54,18 @@ def data_dir(request):
 @pytest.fixture
 def warehouse(tmp_path):
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -53,7 +53,7 @@ def rows_of(result) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
-        result = result.to_pylist()
+        result = zip(*(column.to_pylist() for column in result.columns))
     return sorted(map(_plain, result), key=_sort_key)
 
 

@@ -1,0 +1,66 @@
+"""What holds for every job: reruns change nothing, empty inputs are no error, and all can be run."""
+
+import inspect
+from pathlib import Path
+
+import pytest
+from pyspark.errors import AnalysisException
+
+from accrete import cli
+from accrete.jobs import all_jobs
+from accrete.plans.texts import text_file_search
+from accrete.sources.tables import Table
+from tests.support import assert_same_rows, rows_of, run_sql, stated_results
+
+JOBS, STATED = all_jobs(), stated_results()
+STORING = [name for name, job in JOBS.items() if "warehouse" in inspect.signature(job).parameters]
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", STORING)
+def test_running_again_leaves_the_same_tables(spark, awkward_dir, warehouse, monkeypatch, name):
+    opened, open_table = {}, Table.__init__
+
+    def remember(table, *arguments):
+        open_table(table, *arguments)
+        opened[table.path] = table
+
+    def run():
+        result = rows_of(JOBS[name](spark, awkward_dir, warehouse))
+        tables = [opened[path] for path in sorted(opened) if path.startswith(warehouse)]
+        return [result, *(rows_of(table.read()) for table in tables)]
+
+    monkeypatch.setattr(Table, "__init__", remember)
+    for first, second in zip(run(), run(), strict=True):
+        assert_same_rows(second, first)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_inputs(spark, empty_dir, name):
+    result = rows_of(JOBS[name](spark, empty_dir))
+    if name in STATED:
+        assert_same_rows(result, run_sql(STATED[name], empty_dir))
+
+
+def test_the_command_line_parses_dates_lists_and_text(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+
+    def run(name, *options):
+        cli.main([name, small_dir, "--output", str(tmp_path / name), *options])
+        return spark.read.parquet(str(tmp_path / name))
+
+    assert run("rolling_active_users", "--first", "2023-01-30").count() == 2
+    assert run("matrix_gather_cells", "--cells", "[[0, 0], [-1, 1], [2, 2]]").count() == 3
+    names = run("players_snapshot_lookup", "--name-prefix", "B", "--season", "2022").collect()
+    assert names and all(row.player_name.startswith("B") for row in names)
+
+
+def test_searching_a_given_folder_never_replaces_earlier_matches(spark, tmp_path):
+    folder, matches = tmp_path / "texts", str(tmp_path / "matches")
+    folder.mkdir()
+    Path(folder, "a.txt").write_bytes(" die Straße\r\nnone\rSTRASSE\nstrasse".encode())
+    found = text_file_search(spark, "", "straße", str(folder), matches)
+    assert_same_rows(found, [("DIE STRASSE",), ("STRASSE",), ("STRASSE",)])
+    with pytest.raises(AnalysisException):
+        text_file_search(spark, "", "none", str(folder), matches)

@@ -10,6 +10,7 @@ JOBS = all_jobs()
 STATED = stated_results()
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", [name for name in JOBS if name in STATED])
 def test_job_returns_what_its_sql_states(spark, data_dir, name):
     actual = JOBS[name](spark, data_dir)
