@@ -12,10 +12,15 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Daily loads and tree levels repeat the same plans, and shouldn't compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Batch work on one machine wants throughput from the collector, not short pauses.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master ``spark-submit`` or ``settings`` name."""
@@ -26,12 +31,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def local_session(
     cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A single-machine session with one shuffle partition per core."""
+    """A single-machine session, set to keep all cores busy on inputs of a few megabytes."""
     return build_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
             "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.files.openCostInBytes": "512k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
             **(settings or {}),
         }
     )

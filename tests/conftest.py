@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from accrete.session import local_session
+from accrete.session import LOCAL_JVM_OPTIONS, local_session
 from tests import awkward_inputs
 from tests.support import write_inputs
 
@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.log.level": "ERROR",
+            # Tests run many small jobs, for which the optimizing compiler never pays off.
+            "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1",
             # Far from UTC and with daylight saving, so that any use of the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
