@@ -30,19 +30,15 @@ class Timeline:
 
     def state_at(self, states: DataFrame, period: int) -> DataFrame:
         """From one row per entity and active period, the row in force then, with ``is_active``."""
-        return self._stamped(self._latest(states, period), period)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(self.period)))
+        latest = self._up_to(states, period).withColumn("_age", age).where(F.col("_age") == 1)
+        return self._dated(latest.drop("_age"), F.lit(period))
 
-    def carry_forward(self, states: DataFrame, through: int | Column) -> DataFrame:
+    def carry_forward(self, states: DataFrame, through: int) -> DataFrame:
         """From one row per entity and active period, a row for every period, with ``is_active``."""
-        periods = period_range(F.col(self.period), F.col("_until"))
-        return (
-            self._lasting(states, through)
-            .select(*states.columns, F.explode(periods).alias(self.as_of))
-            .withColumn("is_active", F.col(self.period) == F.col(self.as_of))
-            .drop(self.period)
-        )
+        return self._repeated(self._lasting(states, through))
 
-    def spans(self, states: DataFrame, through: int | Column) -> DataFrame:
+    def spans(self, states: DataFrame, through: int) -> DataFrame:
         """Like ``carry_forward``, but an idle stretch is one row, from ``first`` to ``last``."""
         period = F.col(self.period)
 
@@ -59,22 +55,21 @@ class Timeline:
             .drop(self.period)
         )
 
-    def _lasting(self, states: DataFrame, through: int | Column) -> DataFrame:
+    def _lasting(self, states: DataFrame, through: int) -> DataFrame:
         following = F.lead(self.period).over(Window.partitionBy(*self.keys).orderBy(self.period))
         until = F.coalesce(following - 1, F.lit(through))
         return self._up_to(states, through).withColumn("_until", until)
 
-    def _latest(self, rows: DataFrame, period: int) -> DataFrame:
-        # Spark applies a limit on rank before the shuffle too, so most older rows never move.
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(self.period)))
-        ranked = self._up_to(rows, period).withColumn("_age", age)
-        return ranked.where(F.col("_age") == 1).drop("_age")
+    def _repeated(self, lasting: DataFrame) -> DataFrame:
+        periods = period_range(F.col(self.period), F.col("_until"))
+        return self._dated(lasting, F.explode(periods)).drop("_until")
 
-    def _stamped(self, states: DataFrame, period: int) -> DataFrame:
-        stamps = {"is_active": F.col(self.period) == period, self.as_of: F.lit(period)}
-        return states.withColumns(stamps).drop(self.period)
+    def _dated(self, states: DataFrame, as_of: Column) -> DataFrame:
+        is_active = F.col(self.period) == F.col(self.as_of)
+        dated = states.withColumn(self.as_of, as_of).withColumn("is_active", is_active)
+        return dated.drop(self.period)
 
-    def _up_to(self, rows: DataFrame, period: int | Column) -> DataFrame:
+    def _up_to(self, rows: DataFrame, period: int) -> DataFrame:
         return rows.where(F.col(self.period) <= period)
 
     def _meet(self, previous: DataFrame, current: DataFrame, period: int) -> DataFrame:
@@ -186,6 +181,8 @@ class LatestSummary(Timeline):
 
     The raw rows are items, many to a period. ``summary`` returns the named aggregates over one
     period's items; they are replaced when the entity is active and carried when it is idle.
+    Periods are worked out apart from the items, so that a prolific entity's items meet in one task
+    only as far as a single summary needs them to.
     """
 
     summary: Callable[[], Sequence[Column]]
@@ -195,7 +192,10 @@ class LatestSummary(Timeline):
         return items.groupBy(*self.keys, self.period).agg(*self.summary())
 
     def snapshot(self, items: DataFrame, period: int) -> DataFrame:
-        return self._stamped(self.states(self._latest(items, period)), period)
+        items = self._up_to(items, period)
+        latest = items.groupBy(*self.keys).agg(F.max(self.period).alias(self.period))
+        states = self.states(items.join(latest, [*self.keys, self.period], "left_semi"))
+        return self._dated(states, F.lit(period))
 
     def step(self, previous: DataFrame, items: DataFrame, period: int) -> DataFrame:
         current = items.where(F.col(self.period) == period).groupBy(*self.keys).agg(*self.summary())
@@ -206,14 +206,16 @@ class LatestSummary(Timeline):
             if name not in self.keys
         ]
         return self._meet(previous, current, period).select(
-            *self.keys, *summary, is_active.alias("is_active"), F.lit(period).alias(self.as_of)
+            *self.keys, *summary, F.lit(period).alias(self.as_of), is_active.alias("is_active")
         )
 
     def backfill(self, items: DataFrame, through: int | None = None) -> DataFrame:
         """All snapshots through a period, or through the last one in which anyone was active."""
         if through is None:
             through = items.agg(F.max(self.period)).first()[0]
-        return self.carry_forward(self.states(items), through)
+        grain = [*self.keys, self.period]
+        lasting = self._lasting(items.select(*grain).distinct(), through)
+        return self._repeated(self.states(items).join(lasting, grain))
 
 
 def collect_sorted(columns: Sequence[str], order: str) -> Column:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from accrete.functions.planning import array_literal
 from accrete.operators.skew import shuffle_width
 
-_MIN_BUCKET_ROWS = 50_000
+_MIN_BUCKET_ROWS = 2_000
 _BUCKETS_PER_TASK = 4
+_PROBES_PER_BUCKET = 200
 _SCORE_BUCKET_BITS = 12
 
 
@@ -23,13 +24,13 @@ def range_buckets(rows: DataFrame, column: str, group_size: int) -> Callable[[Co
     """A function that gives a value's bucket, such that a numeric column fills all about evenly.
 
     ``group_size``, the most rows that have to be put in one order, decides how many buckets are
-    worth having. The bounds are fixed now, so every later use and retried task agrees on them.
+    worth having. The bounds come from a random probe, and affect only the balance of the work. They
+    are fixed now, so every later use and every retried task agrees on them.
     """
-    buckets = min(group_size // _MIN_BUCKET_ROWS + 1, _BUCKETS_PER_TASK * shuffle_width(rows))
-    if buckets == 1:
-        return lambda _: F.lit(0)
+    buckets = min(group_size // _MIN_BUCKET_ROWS + 2, _BUCKETS_PER_TASK * shuffle_width(rows))
+    probes = rows.sample(min(1.0, _PROBES_PER_BUCKET * buckets / max(group_size, 1)), seed=0)
     shares = array_literal((number / buckets for number in range(1, buckets)), "double")
-    quantiles = rows.agg(F.percentile_approx(column, shares, 8 * buckets)).first()[0]
+    quantiles = probes.agg(F.percentile_approx(column, shares, 16 * buckets)).first()[0]
     bounds = array_literal(sorted(set(quantiles or [])), "double")
     steps = array_literal((2**power for power in reversed(range(buckets.bit_length()))), "int")
 

@@ -66,7 +66,8 @@ SELECT *, n_moves / sum(n_moves) OVER (PARTITION BY from_class, from_active) AS
 """
 
 ACTORS_SNAPSHOT_LOOKUP = f"""
-SELECT * EXCLUDE (films) FROM ({_states(2004)}) WHERE current_year = 2004
+SELECT actor_name, actor_id, quality_class, current_year, is_active
+FROM ({_states(2004)}) WHERE current_year = 2004
 """
 
 FILM_YEAR_COVERAGE = """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import atexit
-import re
 import shutil
 import tempfile
 import uuid
@@ -58,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _temporary_folder()
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,14 +21,10 @@ from accrete.sources.tables import TableSpec
 from accrete.streaming.replay import DEFAULT_BATCHES, replay_input, run_until_caught_up
 from accrete.streaming.sinks import Journal, to_table
 
-# Stored rows are found by their shard, so this can't change for an existing table.
-USER_SHARDS = 8
-
 LIVE_USER_DEVICES = TableSpec(
     "user_devices_cumulated_live",
-    "user_id string, browser_type string, active_days array<date>, shard int",
-    key=["user_id", "browser_type"],
-    partition="shard",
+    "user_id string, browser_type string, active_days array<date>, part string",
+    partition="part",
 )
 LIVE_HOST_ACTIVITY = replace(HOST_ACTIVITY_REDUCED.spec, name="host_activity_reduced_live")
 HOST_VISITS = TableSpec(
@@ -38,24 +35,39 @@ HOST_VISITS = TableSpec(
 
 
 def maintain_user_devices(
-    events: DataFrame, devices: DataFrame, warehouse: str
+    events: DataFrame, devices: DataFrame, warehouse: str, merge_at: float = 0.2
 ) -> DataStreamWriter:
-    """Merge each batch's days into the lists per user and browser, in the shards it touches."""
-    table = LIVE_USER_DEVICES.open(events.sparkSession, warehouse)
-    lists = USER_DEVICES_CUMULATED.lists
+    """Add each batch's days to the stored lists per user and browser; see ``read_user_devices``.
+
+    A batch touches users all over the table, so merging means rewriting it. A batch's lists are
+    therefore appended as ``recent``, and folded into the ``merged`` ones once they number at least
+    ``merge_at`` of those. The work per batch then follows the batch, not the table.
+    """
+    spark = events.sparkSession
+    table = LIVE_USER_DEVICES.open(spark, warehouse)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        arrived = lists.collect(Traffic(dated(batch), devices).user_browser_days()).persist()
-        try:
-            shards = arrived.agg(F.collect_set(_shard())).first()[0]
-            merged = lists.merge(table.read(shards), arrived).withColumn("shard", _shard())
-            table.overwrite(merged, shards, mark=batch_id)
-        finally:
-            arrived.unpersist()
+        activity = Traffic(dated(batch), devices).user_browser_days()
+        arrived = USER_DEVICES_CUMULATED.lists.collect(activity)
+        table.append(arrived.withColumn("part", F.lit("recent")), mark=batch_id)
+        sizes = Counter(dict(table.read().groupBy("part").count().collect()))
+        if sizes["recent"] >= merge_at * sizes["merged"]:
+            merged = read_user_devices(spark, warehouse).withColumn("part", F.lit("merged"))
+            table.overwrite(merged, mark=batch_id)
 
     return to_table(events.select("user_id", "device_id", "event_time"), table, load)
 
 
+def read_user_devices(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The complete list of each user and browser, as of the last batch."""
+    table, lists = LIVE_USER_DEVICES.open(spark, warehouse), USER_DEVICES_CUMULATED.lists
+    merged = table.read(["merged"]).drop("part")
+    if not table.has_partition("recent"):
+        return merged
+    recent_days = table.read(["recent"]).withColumn(lists.day, F.explode(lists.column))
+    return lists.merge(merged, lists.collect(recent_days))
+
+
 def maintain_host_activity(events: DataFrame, warehouse: str) -> DataStreamWriter:
     """Recount the hosts and days that each batch touches, and set them in the monthly arrays."""
     spark = events.sparkSession
@@ -84,7 +96,7 @@ def stream_user_devices_cumulated(
     events = replay_input(spark, data_dir, "web_events", columns, warehouse, batches)
     devices = read_input(spark, data_dir, "devices")
     run_until_caught_up(maintain_user_devices(events, devices, warehouse))
-    return LIVE_USER_DEVICES.open(spark, warehouse).read().drop("shard")
+    return read_user_devices(spark, warehouse)
 
 
 @job
@@ -97,7 +109,3 @@ def stream_host_activity_reduced(
     events = replay_input(spark, data_dir, "web_events", columns, warehouse, batches)
     run_until_caught_up(maintain_host_activity(events, warehouse))
     return LIVE_HOST_ACTIVITY.open(spark, warehouse).read()
-
-
-def _shard() -> Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARDS)).cast("int")

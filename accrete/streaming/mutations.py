@@ -9,11 +9,16 @@ from accrete.functions.numeric import rounded
 from accrete.jobs import job
 from accrete.operators.information import feature_counts, information_gain
 from accrete.plans.mutations import FEATURES, labelled
+from accrete.session import session_setting
 from accrete.sources.folders import new_folder
 from accrete.sources.tables import TableSpec
 from accrete.streaming.replay import DEFAULT_BATCHES, replay_input, run_until_caught_up
 from accrete.streaming.sinks import to_table
 
+# Every shuffle partition commits a state store after every batch, and there are only a few hundred
+# counts to keep. Reading and counting the samples is as parallel as ever.
+STATE_PARTITIONS = 4
+
 FEATURE_GAINS = TableSpec("feature_gains", "feature string, n_samples bigint, gain double")
 
 
@@ -40,5 +45,6 @@ def stream_information_gain(
     warehouse = warehouse or new_folder(spark)
     columns = ["sample_name", *FEATURES]
     samples = replay_input(spark, data_dir, "mutations", columns, warehouse, batches)
-    run_until_caught_up(maintain_information_gain(samples, warehouse))
+    with session_setting(spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+        run_until_caught_up(maintain_information_gain(samples, warehouse))
     return FEATURE_GAINS.open(spark, warehouse).read()

@@ -1,8 +1,9 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from accrete.session import LOCAL_JVM_OPTIONS, local_session
+from accrete.session import LOCAL_JVM_OPTIONS, local_session, session_setting
 from tests import awkward_inputs
 from tests.support import write_inputs
 
@@ -61,13 +62,10 @@ def warehouse(tmp_path):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
+    with ExitStack() as restore:
 
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
+        def change(settings):
+            for name, value in settings.items():
+                restore.enter_context(session_setting(spark, name, value))
 
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+        yield change

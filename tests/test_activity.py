@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,8 @@ from accrete.operators.monthly import MonthlyArrays
 from accrete.operators.sketches import DailySketches
 from accrete.plans import activity_loads, activity_loads_sql, traffic, traffic_sql
 from accrete.plans.activity_tables import (
-    HOST_ACTIVITY_REDUCED,
     HOSTS_CUMULATED,
+    HOST_ACTIVITY_REDUCED,
     LONG_ARRAY_METRICS,
     USERS_CUMULATED,
 )
@@ -66,6 +67,7 @@ def test_a_day_may_not_be_skipped(spark, awkward_dir, warehouse, load):
 def test_catching_up_resumes_after_a_stop_and_then_changes_nothing(
     spark, awkward_dir, warehouse, monkeypatch
 ):
+    catch_up = partial(activity_loads.activity_tables_catch_up, spark, awkward_dir, warehouse)
     overwrite, loaded = Table.overwrite, []
 
     def stopping(table, rows, partitions=None, mark=None):
@@ -80,15 +82,15 @@ def test_catching_up_resumes_after_a_stop_and_then_changes_nothing(
 
     monkeypatch.setattr(Table, "overwrite", stopping)
     with pytest.raises(InterruptedError):
-        activity_loads.activity_tables_catch_up(spark, awkward_dir, warehouse)
+        catch_up()
 
     monkeypatch.setattr(Table, "overwrite", recording)
     expected = run_sql(activity_loads_sql.ACTIVITY_TABLES_CATCH_UP, awkward_dir)
-    assert_same_rows(activity_loads.activity_tables_catch_up(spark, awkward_dir, warehouse), expected)
+    assert_same_rows(catch_up(), expected)
     assert loaded == [("hosts_cumulated", date(2023, 1, 31)), ("hosts_cumulated", FEBRUARY)]
 
     files = files_in(warehouse)
-    assert_same_rows(activity_loads.activity_tables_catch_up(spark, awkward_dir, warehouse), expected)
+    assert_same_rows(catch_up(), expected)
     assert files_in(warehouse) == files
 
 

@@ -15,13 +15,13 @@ from accrete.sources.literals import literal_rows
 from tests import awkward_inputs
 from tests.support import assert_same_rows, rows_of, write_inputs
 
+
+def items_and_best():
+    return [collect_sorted(["town", "score"], "score").alias("items"), F.max("score").alias("best")]
+
+
 CAREERS = GrowingHistory(["name"], "year", "as_of", "history", ["score"], ["town"])
-BEST = LatestSummary(
-    ["name"],
-    "year",
-    "as_of",
-    lambda: [collect_sorted(["town", "score"], "score").alias("items"), F.max("score").alias("top")],
-)
+BEST = LatestSummary(["name"], "year", "as_of", items_and_best)
 HISTORY = Type2History(["name"], ["score"], "as_of", "start", "end")
 
 ROW_COLUMNS = "name string, year int, town string, score int"

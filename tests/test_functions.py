@@ -90,7 +90,8 @@ def test_two_decimals_equals_printf_for_every_size_of_double(apply):
 
 
 def test_json_keeps_nulls_and_field_order(apply):
-    objects = apply(lambda v: json_object(v.alias("z"), F.lit(1).alias("a")), "string", [None, 'é"'])
+    one = F.lit(1).alias("a")
+    objects = apply(lambda value: json_object(value.alias("z"), one), "string", [None, 'é"'])
     assert objects == ['{"z":null,"a":1}', '{"z":"é\\"","a":1}']
 
 
@@ -107,7 +108,8 @@ def test_digamma_equals_harmonic_sums(apply):
 
 
 def test_lines_are_normalised_as_python_does(apply):
-    lines = [f"{chr(code)} a {chr(code)}" for code in [*range(0x180), *range(0x2000, 0x2070), 0x3000]]
+    codes = [*range(0x180), *range(0x2000, 0x2070), 0x3000]
+    lines = [f"{chr(code)} a {chr(code)}" for code in codes]
     assert apply(normalize_line, "string", lines) == [line.upper().strip() for line in lines]
 
 
@@ -115,7 +117,8 @@ def test_word_pattern_agrees_with_unicode_word_boundaries(apply):
     lines = ["Spain is pretty", "S", "éSkal Sévrin", "\U0001d400Sam Sue", "it's_So S_", "'S9'", ""]
     expected = [match and match.group() for match in (re.search(r"\bS\w+", x) for x in lines)]
     assert apply(lambda v: first_match(v, word_starting_with("S")), "string", lines) == expected
-    assert apply(lambda v: first_match(v, word_starting_with("a.")), "string", ["abc a.c"]) == ["a.c"]
+    with_a_dot = word_starting_with("a.")
+    assert apply(lambda v: first_match(v, with_a_dot), "string", ["abc a.c"]) == ["a.c"]
 
 
 def test_reshape_and_swap_axes_in_three_dimensions(apply):

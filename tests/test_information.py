@@ -72,11 +72,11 @@ def test_divergence_ignores_the_scale_of_either_side(spark):
     outcomes = [(0.2, 0.1), (0.5, 0.4), (0.3, 0.5)]
     rows = [(scale, p * scale, q / scale) for scale in (1.0, 1e200) for p, q in outcomes]
     table = literal_rows(spark, rows, "scale double, p double, q double")
-    divergences = [nats for _, nats in rows_of(information.kl_divergence(table, "p", "q", ["scale"]))]
-    assert divergences == pytest.approx([0.096954] * 2, abs=1e-6)
+    divergences = rows_of(information.kl_divergence(table, "p", "q", ["scale"]))
+    assert [nats for _, nats in divergences] == pytest.approx([0.096954] * 2, abs=1e-6)
 
 
-@pytest.mark.parametrize("bucket_rows", [10, 10**6], ids=["many buckets", "one bucket"])
+@pytest.mark.parametrize("bucket_rows", [10, 10**6], ids=["many buckets", "few buckets"])
 def test_neighbour_estimate_equals_brute_force(spark, data_dir, monkeypatch, bucket_rows):
     monkeypatch.setattr(ordering, "_MIN_BUCKET_ROWS", bucket_rows)
     samples = rows_of(run_sql("SELECT embedding, label FROM embeddings", data_dir))

@@ -59,7 +59,7 @@ def test_places_are_shared_by_ties_across_buckets(spark):
 def test_range_buckets_are_about_even(tall_matrix):
     bucket = range_buckets(tall_matrix, "row_id", TALL)(F.col("row_id"))
     sizes = [size for _, size in rows_of(tall_matrix.groupBy(bucket).count())]
-    assert len(sizes) == 4 and max(sizes) < TALL / 3
+    assert len(sizes) == 16 and max(sizes) < TALL / 12
 
 
 def test_positions_have_no_gaps_across_buckets(tall_matrix):

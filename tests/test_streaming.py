@@ -1,4 +1,4 @@
-"""Streams are current after every batch, and a stop at the worst moment loses or repeats nothing."""
+"""Streams are current after every batch, and no stop makes them lose or repeat a row."""
 
 from pathlib import Path
 
@@ -9,15 +9,10 @@ from accrete.jobs import all_jobs
 from accrete.plans.traffic import tally
 from accrete.sources.literals import literal_rows
 from accrete.sources.tables import Table, TableSpec
+from accrete.streaming.activity import LIVE_USER_DEVICES
 from accrete.streaming.sinks import Journal
 from tests.awkward_inputs import TABLES
-from tests.support import (
-    assert_same_rows,
-    run_sql,
-    stated_results,
-    write_input,
-    write_inputs,
-)
+from tests.support import assert_same_rows, run_sql, stated_results, write_input, write_inputs
 
 JOBS, STATED = all_jobs(), stated_results()
 STREAMED_INPUTS = {
@@ -85,6 +80,17 @@ def test_both_price_outputs_survive_a_batch_delivered_again(spark, awkward_dir,
     assert sorted(logged.splitlines()) == sorted(expected["line"].drop_null().to_pylist())
 
 
+def test_a_small_batch_does_not_rewrite_the_date_lists(spark, tmp_path, warehouse):
+    data_dir = write_inputs(tmp_path / "in", devices=TABLES["devices"])
+    table, merged_files = LIVE_USER_DEVICES.open(spark, warehouse), []
+    for number, arrival in enumerate([TABLES["web_events"][8:], TABLES["web_events"][:8]]):
+        write_input(Path(data_dir, f"web_events.parquet/{number}.parquet"), "web_events", arrival)
+        result = JOBS["stream_user_devices_cumulated"](spark, data_dir, warehouse, batches=1)
+        merged_files.append(table.read(["merged"]).inputFiles())
+    assert merged_files[0] == merged_files[1] and table.has_partition("recent")
+    assert_same_rows(result, run_sql(STATED["stream_user_devices_cumulated"], data_dir))
+
+
 def test_a_journal_merges_its_files_without_changing_its_totals(spark, warehouse):
     spec = TableSpec("journal", "key int, hits bigint, day int", partition="day")
     journal = Journal(spec.open(spark, warehouse), lambda rows: tally(rows, ["key", "day"]), 3)

@@ -64,8 +64,8 @@ def test_a_load_may_read_what_it_replaces_and_earlier_readers_are_unaffected(tab
 
 
 def test_columns_are_matched_by_name(spark, table):
-    shuffled = literal_rows(spark, [(2005, 1, "B", "A")], "year bigint, x int, grade string, name string")
-    table.append(shuffled)
+    shuffled = "year bigint, extra int, grade string, name string"
+    table.append(literal_rows(spark, [(2005, 1, "B", "A")], shuffled))
     partitions, added = table.latest_load()
     assert partitions == ["2005"]
     assert_same_rows(added, [("A", "B", 2005)])
@@ -120,7 +120,7 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in first
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://host"])
 def test_a_cluster_has_to_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
