@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,13 @@ _TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\
 _CLOCK_PATTERN = r"^\d+(?:\.\d+)?(?::\d+(?:\.\d+)?)?\z"
 
 
+def day_range(first: date, last: date) -> list[date]:
+    """The days from ``first`` to ``last`` as a list, for naming partitions and loads."""
+    if last < first:
+        raise ValueError(f"The range ends on {last}, before its first day {first}")
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def period_range(first: Column, last: Column) -> Column:
     """The years or days from ``first`` to ``last``; null, not a countdown, if there are none."""
     return F.when(first <= last, F.sequence(first, last))

@@ -93,16 +93,17 @@ class DateLists:
         owners = [key for key in self.keys if key != category]
         return lists.groupBy(*owners).agg(F.map_from_entries(entries).alias(name))
 
-    def runs(self, lists: DataFrame, through: date) -> DataFrame:
-        """Each key's alternating active and idle stretches, from its first day to ``through``."""
-        days = F.col(self.column)
+    def runs(self, lists: DataFrame, first: date, last: date) -> DataFrame:
+        """Each key's alternating active and idle stretches, from its first day within a range."""
+        days = F.col("_days")
         days_after = F.transform(days, lambda day: F.date_add(day, 1))
         turns = F.concat(F.array_except(days, days_after), F.array_except(days_after, days))
-        starts = F.sort_array(F.filter(turns, lambda day: day <= through))
+        starts = F.sort_array(F.filter(turns, lambda day: day <= last))
         number = F.col("streak_identifier")
-        end = F.coalesce(F.date_sub(F.get("_starts", number + 1), 1), F.lit(through))
+        end = F.coalesce(F.date_sub(F.get("_starts", number + 1), 1), F.lit(last))
         return (
-            lists.select(*self.keys, starts.alias("_starts"))
+            lists.withColumn("_days", F.filter(self.column, lambda day: day >= first))
+            .select(*self.keys, starts.alias("_starts"))
             .select("*", F.posexplode("_starts").alias("streak_identifier", "start_date"))
             .select(
                 *self.keys,

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accrete.functions.formatting import json_object
-from accrete.operators.skew import shuffle_width
 
 VERTEX_KEY = ("identifier", "type")
 EDGE_KEY = ("subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type")
@@ -38,15 +37,16 @@ def as_edges(
     return edges.toDF(*EDGE_KEY, "properties")
 
 
-def meetings(members: DataFrame, event: str, member: str, block_size: int = 256) -> DataFrame:
+def meetings(members: DataFrame, event: str, member: str, block_size: int = 64) -> DataFrame:
     """Every two members of the same event, as structs ``subject`` (the larger id) and ``object``.
 
     ``members`` holds one row per event and member. Use this only where the pairs are the result;
     aggregate them straight away, so that they are combined before they are shuffled.
 
-    A crowded event is cut into blocks of about ``block_size`` members, and each pair of blocks is
-    paired in a task of its own. No task holds more than two blocks of an event, and no pair is
-    lost. An ordinary event is one block.
+    A crowded event is cut into blocks of about ``block_size`` members, and every two blocks form a
+    tile that is paired on its own. Tiles spread over all tasks and no pair is lost. An ordinary
+    event is one block. Small blocks keep a tile's work in proportion to its bytes, which is what
+    Spark sizes tasks by.
     """
     members = members.where(F.isnotnull(event))
     crowded = (
@@ -62,10 +62,10 @@ def meetings(members: DataFrame, event: str, member: str, block_size: int = 256)
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     )
     tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    # The width is stated because Spark would size the tasks by the members, not by their pairs.
+    # Collecting reduces nothing, so the members are moved first and gathered after.
     tiles = (
         placed.withColumns(tile)
-        .repartition(shuffle_width(members), event, *tile)
+        .repartition(event, *tile)
         .groupBy(event, *tile)
         .agg(F.collect_list(F.struct("block", "member")).alias("entries"))
     )

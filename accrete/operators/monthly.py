@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from accrete.functions.periods import month_start
 
+_LONGEST_MONTH = 31
+
 
 @dataclass(frozen=True)
 class MonthlyArrays:
-    """Monthly arrays made from daily rows, which hold one row per ``keys`` and ``day``.
+    """Monthly arrays made from daily rows, whose measures are summed per ``keys`` and ``day``.
 
-    ``arrays`` maps each array column to the daily measure that fills it. An array covers its whole
-    month, or ends at ``through`` if that falls inside it, and holds 0 for days without a row. Days
-    are set by position rather than appended, so a repeated or skipped load shifts nothing.
+    ``arrays`` maps each array column to the measure that fills it. An array covers its whole month,
+    or ends at ``through`` if that falls inside it, and holds 0 for days without a row. Days are set
+    by position rather than appended, so a repeated or skipped load shifts nothing.
     """
 
     keys: Sequence[str]
@@ -28,9 +30,19 @@ class MonthlyArrays:
     month: str = "month_start"
 
     def build(self, daily: DataFrame, through: date | None = None) -> DataFrame:
-        """All months at once."""
-        by_month = self._by_month(daily, through)
-        return self._fill(by_month, through, lambda _, measure, day: F.col("_days")[day][measure])
+        """All months at once. Each position has a sum of its own, so one shuffle does it."""
+        position = F.col("_position")
+        positions = [position == number for number in range(1, _LONGEST_MONTH + 1)]
+
+        def filled(array: str, measure: Column) -> Column:
+            sums = F.array(*(F.zeroifnull(F.sum(F.when(here, measure))) for here in positions))
+            return self._typed(F.slice(sums, 1, self._length(through)), array)
+
+        return (
+            self._placed(daily, through)
+            .groupBy(*self.keys, self.month)
+            .agg(*(filled(array, F.col(measure)) for array, measure in self.arrays.items()))
+        )
 
     def load_day(
         self, stored: DataFrame, daily: DataFrame, day: date, through: date | None = None
@@ -40,7 +52,7 @@ class MonthlyArrays:
         To load a day again after later ones, pass the last loaded day as ``through``.
         """
         month = day.replace(day=1)
-        today = daily.where(F.col(self.day) == day).select(*self.keys, *self.arrays.values())
+        today = self._summed(daily.where(F.col(self.day) == day))
         merged = stored.where(F.col(self.month) == month).join(today, list(self.keys), "full")
 
         def value(array: str, measure: str, position: Column) -> Column:
@@ -50,7 +62,13 @@ class MonthlyArrays:
 
     def patch(self, stored: DataFrame, daily: DataFrame, through: date | None = None) -> DataFrame:
         """``stored`` with just the given keys and days set, and any missing months inserted."""
-        merged = stored.join(self._by_month(daily, through), [*self.keys, self.month], "full")
+        entry = F.struct("_position", F.struct(*self.arrays.values()))
+        changes = (
+            self._placed(self._summed(daily), through)
+            .groupBy(*self.keys, self.month)
+            .agg(F.map_from_entries(F.collect_list(entry)).alias("_days"))
+        )
+        merged = stored.join(changes, [*self.keys, self.month], "full")
 
         def value(array: str, measure: str, position: Column) -> Column:
             return F.coalesce(F.col("_days")[position][measure], F.get(array, position - 1))
@@ -75,23 +93,28 @@ class MonthlyArrays:
             .agg(days[self.arrays[array]].alias(array))
         )
 
-    def _by_month(self, daily: DataFrame, through: date | None) -> DataFrame:
-        """Each key and month with ``_days``, a map from day of the month to that day's measures."""
-        if through is not None:
-            daily = daily.where(F.col(self.day) <= through)
-        entry = F.struct(F.dayofmonth(self.day), F.struct(*self.arrays.values()))
-        return daily.groupBy(*self.keys, month_start(F.col(self.day)).alias(self.month)).agg(
-            F.map_from_entries(F.collect_list(entry)).alias("_days")
-        )
+    def _placed(self, daily: DataFrame, through: date | None) -> DataFrame:
+        day = F.col(self.day)
+        placed = daily.withColumns({self.month: month_start(day), "_position": F.dayofmonth(day)})
+        return placed if through is None else placed.where(day <= through)
+
+    def _summed(self, daily: DataFrame) -> DataFrame:
+        sums = (F.sum(measure).alias(measure) for measure in self.arrays.values())
+        return daily.groupBy(*self.keys, self.day).agg(*sums)
 
     def _fill(
         self, rows: DataFrame, through: date | None, value: Callable[[str, str, Column], Column]
     ) -> DataFrame:
-        last_day = F.least(F.last_day(self.month), F.lit(through).cast("date"))
-        positions = F.sequence(F.lit(1), F.dayofmonth(last_day))
+        positions = F.sequence(F.lit(1), self._length(through))
 
         def filled(array: str, measure: str) -> Column:
             values = F.transform(positions, lambda at: F.zeroifnull(value(array, measure, at)))
-            return values.cast(f"array<{self.element_type}>").alias(array)
+            return self._typed(values, array)
 
         return rows.select(*self.keys, self.month, *(filled(*pair) for pair in self.arrays.items()))
+
+    def _length(self, through: date | None) -> Column:
+        return F.dayofmonth(F.least(F.last_day(self.month), F.lit(through).cast("date")))
+
+    def _typed(self, values: Column, array: str) -> Column:
+        return values.cast(f"array<{self.element_type}>").alias(array)

@@ -29,11 +29,11 @@ class DailySketches:
     precision: int = 12
 
     def build(self, rows: DataFrame) -> DataFrame:
-        """One ``sketch`` and the exact ``n_rows`` for each key and day."""
-        values = rows.groupBy(*self.keys, self.day, self.value).count()
-        return values.groupBy(*self.keys, self.day).agg(
-            F.sum("count").alias("n_rows"),
-            F.hll_sketch_agg(F.col(self.value).cast("string"), self.precision).alias("sketch"),
+        """One ``sketch`` and the exact ``n_rows`` for each key and day. Only those are shuffled."""
+        # Sketches take few types of value, and a hash stands in for any.
+        value = F.when(F.isnotnull(self.value), F.xxhash64(self.value))
+        return rows.groupBy(*self.keys, self.day).agg(
+            F.count("*").alias("n_rows"), F.hll_sketch_agg(value, self.precision).alias("sketch")
         )
 
     def by_day_and_month(self, sketches: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Batch jobs, one module per subject area.
 
-Every job takes a session and the folder of raw inputs, and returns a DataFrame. Jobs that store
-tables also take a ``warehouse`` folder, and use a new one when none is given. Beside each module,
-``<module>_sql`` states the same results in DuckDB SQL for the tests to compare with.
+Every job takes a session and the folder of raw inputs, and returns a DataFrame. Loads store their
+tables in a ``warehouse`` folder, a new one if none is given. Reports that take a ``warehouse``
+answer from its tables where it holds them, and otherwise from the raw inputs.
+
+Beside each module, ``<module>_sql`` states the same results in DuckDB SQL for the tests.
 """

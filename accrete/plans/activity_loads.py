@@ -5,11 +5,11 @@ from __future__ import annotations
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrete.concurrency import run_together
-from accrete.functions.periods import month_start
+from accrete.functions.periods import day_range, month_start
 from accrete.jobs import job
 from accrete.operators.quality import array_lengths
 from accrete.plans.activity_tables import (
@@ -24,9 +24,9 @@ from accrete.plans.activity_tables import (
     DateListTable,
     TrafficSource,
 )
-from accrete.plans.traffic import FIRST_DAY, LAST_DAY, Traffic, tally
+from accrete.plans.traffic import FIRST_DAY, LAST_DAY, Traffic, read_events, tally
 from accrete.sources.catalog import sandbox_table
-from accrete.sources.folders import new_folder
+from accrete.sources.folders import materialize, new_folder
 from accrete.sources.literals import literal_rows, period_spine
 from accrete.sources.tables import Table, TableSpec
 
@@ -142,7 +142,7 @@ def activity_tables_catch_up(
     the warehouse's table of events by day, and the raw input isn't scanned at all.
     """
     warehouse = warehouse or new_folder(spark)
-    days = _days(first, last)
+    days = day_range(first, last)
     tables = [(kind, kind.spec.open(spark, warehouse)) for kind in ACTIVITY_TABLES]
     pending = [
         (kind, table, todo)
@@ -179,42 +179,34 @@ def activity_tables_catch_up(
 
 @job
 def late_events_repair(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, day: date = METRICS_DAY
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    first: date | None = None,
+    last: date = METRICS_DAY,
 ) -> DataFrame:
     """Bring hits that arrived after their day into the hosts' arrays, and report the corrections.
 
-    A table that doesn't exist yet is first stored from the on-time hits through ``day``. Visitors
+    A table that doesn't exist yet is first stored from the on-time hits through ``last``. Visitors
     can't be added up, so each host and day with a late hit is counted again in full; that also
-    makes the repair safe to repeat. Only the months with such days are rewritten.
+    makes the repair safe to repeat. Only the months with such days are rewritten, and days before
+    ``first`` aren't read.
     """
     reduced = HOST_ACTIVITY_REDUCED
     warehouse = warehouse or new_folder(spark)
     table = reduced.spec.open(spark, warehouse)
     corrections = HOST_ACTIVITY_CORRECTIONS.open(spark, warehouse)
-    through = reduced.loaded_through(table) if table.exists() else day
-    traffic = Traffic.read(spark, data_dir, last=min(day, through))
-    on_time = F.isnull("received_date") | (F.col("received_date") <= F.col("event_date"))
+    through = reduced.loaded_through(table) if table.exists() else last
 
     def seed() -> None:
         if not table.exists():
-            reduced.seed(table, Traffic(traffic.events.where(on_time), traffic.devices), day)
+            everything = Traffic.read(spark, data_dir, last=last)
+            reduced.seed(table, everything.where(_is_on_time()), last)
 
-    recount = (
-        traffic.events.where(F.isnotnull("host"))
-        .groupBy("host", "event_date", "user_id")
-        .agg(F.count_if(on_time).alias("on_time"), F.count("*").alias("hits"))
-        .groupBy("host", "event_date")
-        .agg(
-            F.sum("on_time").alias("hits_before"),
-            F.sum("hits").alias("hits_after"),
-            F.count_if(F.isnotnull("user_id") & (F.col("on_time") > 0)).alias("visitors_before"),
-            F.count("user_id").alias("visitors_after"),
-        )
-        .where(F.col("hits_after") > F.col("hits_before"))
-        .withColumn("month_start", month_start(F.col("event_date")))
-    )
-    run_together(spark, seed, lambda: corrections.overwrite(recount))
+    def recount() -> None:
+        corrections.overwrite(_late_days(read_events(spark, data_dir, first, min(last, through))))
 
+    run_together(spark, seed, recount)
     months, corrected = corrections.latest_load()
     daily = corrected.withColumnsRenamed({"hits_after": "hits", "visitors_after": "visitors"})
     table.overwrite(reduced.arrays.patch(table.read(months), daily, through), months)
@@ -262,23 +254,20 @@ def hosts_table_reset_and_reload(
 ) -> DataFrame:
     """Rehearse a reset of the hosts' table in a sandbox, and report its size after each stage."""
     activity = Traffic.read(spark, data_dir, last=day).signed_in()
-    snapshots = HOSTS_CUMULATED.lists.backfill(activity, day - ONE_DAY, day).persist()
+    snapshots = materialize(HOSTS_CUMULATED.lists.backfill(activity, day - ONE_DAY, day))
     report = []
-    try:
-        with sandbox_table(spark, HOSTS_CUMULATED.spec) as table:
-            stages = {
-                "created": table.create,
-                "loaded": lambda: table.insert(snapshots),
-                "emptied": table.truncate,
-                "reloaded": lambda: table.insert(snapshots.where(F.col("snapshot_date") == day)),
-                "dropped": table.drop,
-            }
-            for number, (stage, action) in enumerate(stages.items(), start=1):
-                action()
-                exists = table.exists()
-                report.append((number, stage, exists, table.read().count() if exists else None))
-    finally:
-        snapshots.unpersist()
+    with sandbox_table(spark, HOSTS_CUMULATED.spec) as table:
+        stages = {
+            "created": table.create,
+            "loaded": lambda: table.insert(snapshots),
+            "emptied": table.truncate,
+            "reloaded": lambda: table.insert(snapshots.where(F.col("snapshot_date") == day)),
+            "dropped": table.drop,
+        }
+        for number, (stage, action) in enumerate(stages.items(), start=1):
+            action()
+            exists = table.exists()
+            report.append((number, stage, exists, table.read().count() if exists else None))
     columns = "stage_no int, stage string, table_exists boolean, n_rows bigint"
     return literal_rows(spark, report, columns)
 
@@ -301,7 +290,7 @@ def _backfill(
 ) -> DataFrame:
     activity = kind.daily(Traffic.read(spark, data_dir, last=last))
     snapshots = kind.lists.backfill(activity, first, last).hint("rebalance", kind.lists.as_of)
-    table, days = kind.spec.open(spark, warehouse), _days(first, last)
+    table, days = kind.spec.open(spark, warehouse), day_range(first, last)
     table.overwrite(snapshots, days)
     return table.read(days)
 
@@ -328,12 +317,29 @@ def _staged_traffic(
     table.overwrite(visits.withColumn("load_date", F.greatest("event_date", F.lit(seed_day))))
 
     def between(start: date | None, end: date) -> Traffic:
-        return Traffic(table.read(_days(start or seed_day, end)), raw.devices)
+        return Traffic(table.read(day_range(start or seed_day, end)), raw.devices)
 
     return between
 
 
-def _days(first: date, last: date) -> list[date]:
-    if last < first:
-        raise ValueError(f"The range ends on {last}, before its first day {first}")
-    return [first + ONE_DAY * offset for offset in range((last - first).days + 1)]
+def _is_on_time() -> Column:
+    return F.isnull("received_date") | (F.col("received_date") <= F.col("event_date"))
+
+
+def _late_days(events: DataFrame) -> DataFrame:
+    """The hosts and days that have a late hit, counted without the late hits and with them."""
+    on_time = F.col("on_time")
+    return (
+        events.where(F.isnotnull("host"))
+        .groupBy("host", "event_date", "user_id")
+        .agg(F.count_if(_is_on_time()).alias("on_time"), F.count("*").alias("hits"))
+        .groupBy("host", "event_date")
+        .agg(
+            F.sum(on_time).alias("hits_before"),
+            F.sum("hits").alias("hits_after"),
+            F.count_if(F.isnotnull("user_id") & (on_time > 0)).alias("visitors_before"),
+            F.count("user_id").alias("visitors_after"),
+        )
+        .where(F.col("hits_after") > F.col("hits_before"))
+        .withColumn("month_start", month_start(F.col("event_date")))
+    )

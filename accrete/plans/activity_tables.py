@@ -167,7 +167,7 @@ LONG_ARRAY_METRICS = MonthlyTable(
         key=["user_id", "month_start", "metric_name"],
         partition="month_start",
     ),
-    Traffic.user_hits,
+    Traffic.signed_in,
     MonthlyArrays(["user_id"], {"metric_array": "hits"}, "double"),
     owned={"metric_name": "site_hits"},
 )

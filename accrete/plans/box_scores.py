@@ -110,7 +110,8 @@ def fact_game_details_load(
     table = FACT_GAME_DETAILS.open(spark, warehouse)
 
     def load_facts() -> None:
-        table.overwrite(_dated_lines(spark, data_dir).select(*_fact_columns()))
+        texts = ["player_name", "start_position", "comment_text", "min_played"]
+        table.overwrite(_build_facts(spark, data_dir, [*texts, *COUNTING_STATS]))
         FACT_KEY_REPORT.open(spark, warehouse).overwrite(key_violations(table.read(), CALENDAR_KEY))
 
     def set_aside_undated() -> None:
@@ -132,44 +133,49 @@ def fact_primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def fact_team_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_team_enrichment(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """The facts of known teams, with each team's abbreviation and head coach."""
-    facts = _dated_lines(spark, data_dir, ["player_name", "pts"]).select(
-        F.col("game_date_est").alias("dim_game_date"),
-        *_prefixed("dim_", *LINE_KEY, "player_name"),
-        *_prefixed("m_", "pts"),
+    facts = _facts(spark, data_dir, warehouse, ["player_name", "pts"]).select(
+        "dim_game_date", *FACT_GAME_DETAILS.key, "dim_player_name", "m_pts"
     )
     teams = read_input(spark, data_dir, "teams")
     return enrich(facts, teams, "dim_team_id", "team_id", ["abbreviation", "headcoach"])
 
 
 @job
-def fact_points_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_points_leaderboard(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Total points per player name, at home and away, each with its place among all of them."""
-    facts = _dated_lines(spark, data_dir, ["player_name", "pts"]).select(
-        *_prefixed("dim_", "player_name"), _is_playing_home(), "pts"
-    )
-    return leaderboard(facts, ["dim_player_name", "dim_is_playing_home"], "pts", "most_pts")
+    facts = _facts(spark, data_dir, warehouse, ["player_name", "pts"])
+    return leaderboard(facts, ["dim_player_name", "dim_is_playing_home"], "m_pts", "most_pts")
 
 
 @job
-def fact_absence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_absence_counts(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """How often each player was listed, and how often absent for each reason."""
-    absences = [
-        F.count_if(has_marker(F.col("comment_text"), marker)).alias(f"n_{name}")
-        for name, marker in ABSENCE_MARKERS.items()
-    ]
-    facts = _dated_lines(spark, data_dir, ["comment_text"])
-    return facts.groupBy("player_id").agg(F.count("*").alias("n_listed"), *absences)
+    absences = (F.count_if(f"dim_{name}").alias(f"n_{name}") for name in ABSENCE_MARKERS)
+    return (
+        _facts(spark, data_dir, warehouse, ["comment_text"])
+        .groupBy(F.col("dim_player_id").alias("player_id"))
+        .agg(F.count("*").alias("n_listed"), *absences)
+    )
 
 
 @job
-def fact_points_by_scoring_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_points_by_scoring_class(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Facts, players and points per season and the scoring class that players had at the time."""
+    grain = (F.col(f"dim_{name}").alias(name) for name in ("season", "player_name", "player_id"))
     player_totals = (
-        _dated_lines(spark, data_dir, ["player_name", "pts"])
-        .groupBy("season", "player_name", "player_id")
-        .agg(F.count("*").alias("n_facts"), F.sum("pts").alias("total_points"))
+        _facts(spark, data_dir, warehouse, ["player_name", "pts"])
+        .groupBy(*grain)
+        .agg(F.count("*").alias("n_facts"), F.sum("m_pts").alias("total_points"))
     )
     history = players.class_history(spark, data_dir, _NO_END)
     return (
@@ -194,27 +200,29 @@ def _counted_lines(
     return deduplicate(lines, LINE_KEY, highest=["pts"], columns=columns)
 
 
-def _dated_lines(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
+def _facts(
+    spark: SparkSession, data_dir: str, warehouse: str | None, line_columns: Sequence[str]
 ) -> DataFrame:
-    return _counted_lines(spark, data_dir, columns).join(dated_games(spark, data_dir), "game_id")
+    if (stored := FACT_GAME_DETAILS.find(spark, warehouse)) is not None:
+        return stored
+    return _build_facts(spark, data_dir, line_columns)
 
 
-def _fact_columns() -> list[Column]:
-    comment = F.col("comment_text")
-    return [
+def _build_facts(spark: SparkSession, data_dir: str, line_columns: Sequence[str]) -> DataFrame:
+    """The facts' keys and game columns, and whatever derives from the given raw columns."""
+    lines = _counted_lines(spark, data_dir, line_columns)
+    return lines.join(dated_games(spark, data_dir), "game_id").select(
         F.col("game_date_est").alias("dim_game_date"),
-        *_prefixed("dim_", "season", *LINE_KEY, "player_name", "start_position"),
-        _is_playing_home(),
-        *(has_marker(comment, text).alias(f"dim_{name}") for name, text in ABSENCE_MARKERS.items()),
-        clock_minutes(F.col("min_played")).alias("m_minutes"),
-        *_prefixed("m_", *COUNTING_STATS),
-    ]
-
-
-def _is_playing_home() -> Column:
-    return (F.col("team_id") == F.col("home_team_id")).alias("dim_is_playing_home")
+        *(F.col(name).alias(f"dim_{name}") for name in ("season", *LINE_KEY)),
+        (F.col("team_id") == F.col("home_team_id")).alias("dim_is_playing_home"),
+        *(column for name in line_columns for column in _derived_from(name)),
+    )
 
 
-def _prefixed(prefix: str, *names: str) -> list[Column]:
-    return [F.col(name).alias(prefix + name) for name in names]
+def _derived_from(name: str) -> list[Column]:
+    raw = F.col(name)
+    if name == "comment_text":
+        return [has_marker(raw, mark).alias(f"dim_{why}") for why, mark in ABSENCE_MARKERS.items()]
+    if name == "min_played":
+        return [clock_minutes(raw).alias("m_minutes")]
+    return [raw.alias(f"m_{name}" if name in COUNTING_STATS else f"dim_{name}")]

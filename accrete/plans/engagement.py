@@ -12,7 +12,12 @@ from accrete.functions.entropy import binary_class_gain
 from accrete.functions.numeric import rounded
 from accrete.jobs import job
 from accrete.operators.ordering import top_rows
-from accrete.plans.activity_tables import ONE_DAY, USERS_CUMULATED, USER_DEVICES_CUMULATED
+from accrete.plans.activity_tables import (
+    ONE_DAY,
+    USERS_CUMULATED,
+    USER_DEVICES_CUMULATED,
+    DateListTable,
+)
 from accrete.plans.traffic import FIRST_DAY, LAST_DAY, Traffic
 from accrete.sources.literals import period_spine
 
@@ -26,12 +31,14 @@ ACTIVE_USER_SPANS = {
 
 
 @job
-def user_activity_bitmap(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
+def user_activity_bitmap(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, day: date = LAST_DAY
+) -> DataFrame:
     """Each known user's last 31 days as bits, newest highest, and whether they were active.
 
     ``prior_bits`` holds the 30 completed days only, for reports made before ``day`` is over.
     """
-    users = USERS_CUMULATED.snapshot(Traffic.read(spark, data_dir, last=day), day)
+    users = _snapshot(USERS_CUMULATED, spark, data_dir, warehouse, day)
     dates, bits = F.col("dates_active"), F.col("activity_bits")
     return users.withColumn("activity_bits", recency_bitmap(dates, F.lit(day))).select(
         "user_id",
@@ -45,10 +52,10 @@ def user_activity_bitmap(spark: SparkSession, data_dir: str, day: date = LAST_DA
 
 @job
 def user_devices_datelist_int(
-    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, day: date = LAST_DAY
 ) -> DataFrame:
     """Each user's and browser's activity in the month of ``day`` as bits, the first day lowest."""
-    pairs = USER_DEVICES_CUMULATED.snapshot(Traffic.read(spark, data_dir, last=day), day)
+    pairs = _snapshot(USER_DEVICES_CUMULATED, spark, data_dir, warehouse, day)
     bits = calendar_bitmap(F.col("active_days"), F.lit(day.replace(day=1)))
     packed = pairs.select("user_id", "browser_type", bits.alias("datelist_int"))
     return packed.withColumn("datelist_bits", bit_string(F.col("datelist_int")))
@@ -56,40 +63,48 @@ def user_devices_datelist_int(
 
 @job
 def user_devices_datelist_map(
-    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, day: date = LAST_DAY
 ) -> DataFrame:
     """One row per user, with a map from each of their browsers to the days they used it."""
-    pairs = USER_DEVICES_CUMULATED.snapshot(Traffic.read(spark, data_dir, last=day), day)
+    pairs = _snapshot(USER_DEVICES_CUMULATED, spark, data_dir, warehouse, day)
     users = USER_DEVICES_CUMULATED.lists.as_map(pairs, "browser_type", "device_activity_datelist")
     return users.withColumn("snapshot_date", F.lit(day))
 
 
 @job
 def rolling_active_users(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    first: date = FIRST_DAY,
+    last: date = LAST_DAY,
 ) -> DataFrame:
     """Exact daily, weekly, monthly and all-time user counts for every day of a range."""
-    users = USERS_CUMULATED.snapshot(Traffic.read(spark, data_dir, last=last), last)
+    users = _snapshot(USERS_CUMULATED, spark, data_dir, warehouse, last)
     return USERS_CUMULATED.lists.rolling_counts(users, first, last, ACTIVE_USER_SPANS)
 
 
 @job
 def user_activity_runs(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    first: date = FIRST_DAY,
+    last: date = LAST_DAY,
 ) -> DataFrame:
     """Each user's active and idle stretches within a range, from their first active day in it."""
-    users = USERS_CUMULATED.snapshot(Traffic.read(spark, data_dir, first, last), last)
-    return USERS_CUMULATED.lists.runs(users, last)
+    users = _snapshot(USERS_CUMULATED, spark, data_dir, warehouse, last, needed_from=first)
+    return USERS_CUMULATED.lists.runs(users, first, last)
 
 
 @job
 def activity_day_information_gain(
-    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, day: date = LAST_DAY
 ) -> DataFrame:
     """Rank the 30 days before ``day`` by what activity on them tells about activity on it."""
     earlier_days = DAYS_IN_MONTH - 1
     first = F.lit(day - ONE_DAY * earlier_days)
-    users = USERS_CUMULATED.snapshot(Traffic.read(spark, data_dir, last=day), day)
+    users = _snapshot(USERS_CUMULATED, spark, data_dir, warehouse, day)
     counts = (
         users.select(calendar_bitmap(F.col("dates_active"), first).alias("bits"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(earlier_days - 1))))
@@ -108,3 +123,16 @@ def activity_day_information_gain(
         )
     )
     return top_rows(gains, [F.desc("gain"), "feature_date"], earlier_days)
+
+
+def _snapshot(
+    kind: DateListTable,
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None,
+    day: date,
+    needed_from: date | None = None,
+) -> DataFrame:
+    if (stored := kind.spec.find(spark, warehouse, day)) is not None:
+        return stored
+    return kind.snapshot(Traffic.read(spark, data_dir, needed_from, day), day)

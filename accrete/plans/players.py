@@ -106,10 +106,14 @@ def players_cumulative_backfill(
 
 @job
 def players_snapshot_lookup(
-    spark: SparkSession, data_dir: str, season: int = 2000, name_prefix: str | None = "Ka"
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    season: int = 2000,
+    name_prefix: str | None = "Ka",
 ) -> DataFrame:
     """The careers of all players, or those with a name prefix, as they stood in a past season."""
-    snapshot = _graded(CAREERS.snapshot(read_input(spark, data_dir, "player_seasons"), season))
+    snapshot = _snapshot(spark, data_dir, warehouse, season)
     if name_prefix:
         snapshot = snapshot.where(F.col("player_name").startswith(name_prefix))
     return snapshot.select(
@@ -119,10 +123,10 @@ def players_snapshot_lookup(
 
 @job
 def players_improvement_ratio(
-    spark: SparkSession, data_dir: str, season: int = LAST_SEASON
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, season: int = LAST_SEASON
 ) -> DataFrame:
     """How the scoring of players graded A or B compares with their first season."""
-    snapshot = _graded(CAREERS.snapshot(read_input(spark, data_dir, "player_seasons"), season))
+    snapshot = _snapshot(spark, data_dir, warehouse, season)
     return snapshot.where(F.col("scoring_grade").isin("A", "B")).select(
         "player_name",
         CAREERS.first("pts").alias("first_season_pts"),
@@ -187,11 +191,11 @@ def players_scd_audit(
 
 @job
 def players_grade_distribution(
-    spark: SparkSession, data_dir: str, season: int = LAST_SEASON
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, season: int = LAST_SEASON
 ) -> DataFrame:
     """Players and active players for every grade, from best to worst, empty grades included."""
     labels = SCORING_GRADES.labels
-    snapshot = _graded(CAREERS.snapshot(read_input(spark, data_dir, "player_seasons"), season))
+    snapshot = _snapshot(spark, data_dir, warehouse, season)
     counts = snapshot.groupBy("scoring_grade").agg(
         F.count("*").alias("n_players"), F.count_if(CAREERS.periods_idle() == 0).alias("n_active")
     )
@@ -238,6 +242,12 @@ def _graded(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def _snapshot(spark: SparkSession, data_dir: str, warehouse: str | None, season: int) -> DataFrame:
+    if (stored := PLAYERS.find(spark, warehouse, season)) is not None:
+        return stored
+    return _graded(CAREERS.snapshot(read_input(spark, data_dir, "player_seasons"), season))
+
+
 def _stored_snapshot(table: Table, seasons: DataFrame, season: int) -> DataFrame:
     if not table.has_partition(season):
         table.overwrite(_graded(CAREERS.snapshot(seasons, season)), [season])

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrete.concurrency import run_together
 from accrete.functions.numeric import rounded
-from accrete.functions.periods import parse_day
+from accrete.functions.periods import day_range, parse_day
 from accrete.functions.planning import evaluated_once
 from accrete.jobs import job
 from accrete.operators.datelists import pack_days, packed_days
@@ -42,6 +42,7 @@ HOST_VISITOR_SKETCHES = TableSpec(
     "host_visitor_sketches",
     "host string, event_date date, sketch binary",
     key=["host", "event_date"],
+    partition="event_date",
 )
 
 
@@ -102,10 +103,12 @@ class Traffic:
         events = table.read().withColumn("hits", F.lit(1))
         return cls(events, read_input(spark, data_dir, "devices"))
 
+    def where(self, condition: Column) -> Traffic:
+        return Traffic(self.events.where(condition), self.devices)
+
     def between(self, first: date | None, last: date) -> Traffic:
         day = F.col("event_date")
-        in_range = day.between(first, last) if first else day <= last
-        return Traffic(self.events.where(in_range), self.devices)
+        return self.where(day.between(first, last) if first else day <= last)
 
     def signed_in(self) -> DataFrame:
         return self.events.where(F.isnotnull("user_id"))
@@ -118,9 +121,6 @@ class Traffic:
             .select("user_id", "browser_type", F.explode(packed_days()).alias("event_date"))
         )
 
-    def user_hits(self) -> DataFrame:
-        return tally(self.signed_in(), ["user_id", "event_date"])
-
     def host_hits(self) -> DataFrame:
         return host_hits(self.events)
 
@@ -222,13 +222,19 @@ def rolling_active_users_approx(
     first: date = FIRST_DAY,
     last: date = LAST_DAY,
 ) -> DataFrame:
-    """Store a visitor sketch per host and day, and estimate weekly and monthly users from them."""
-    events = read_events(spark, data_dir, last=last)
-    signed_in = events.where(F.isnotnull("host") & F.isnotnull("user_id"))
-    table = HOST_VISITOR_SKETCHES.open(spark, warehouse)
-    table.overwrite(VISITOR_SKETCHES.build(signed_in))
+    """Estimate each host's weekly and monthly users from a stored visitor sketch per day.
+
+    Only the days that the warehouse has no sketches for yet are read from the hits.
+    """
     spans = {"weekly_users": 7, "monthly_users": 31}
-    return VISITOR_SKETCHES.rolling(table.read(), first, last, spans)
+    days = day_range(first - timedelta(days=max(spans.values()) - 1), last)
+    table = HOST_VISITOR_SKETCHES.open(spark, warehouse)
+    if missing := [day for day in days if not table.has_partition(day)]:
+        events = read_events(spark, data_dir, missing[0], missing[-1])
+        wanted = F.isnotnull("host") & F.isnotnull("user_id") & F.col("event_date").isin(missing)
+        sketches = VISITOR_SKETCHES.build(events.where(wanted))
+        table.overwrite(sketches.hint("rebalance", "event_date"), missing)
+    return VISITOR_SKETCHES.rolling(table.read(days), first, last, spans)
 
 
 def _routes(

@@ -27,6 +27,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def contains(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))
         try:
@@ -43,7 +46,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.contains(name) or not self._files.rename(draft, target):
             self._files.delete(draft, False)
             raise FileExistsError(target.toString())
 

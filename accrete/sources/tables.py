@@ -73,6 +73,17 @@ class TableSpec:
         """The table inside ``warehouse``, or inside a new folder if none is given."""
         return Table(spark, self, f"{warehouse or new_folder(spark)}/{self.name}")
 
+    def find(
+        self, spark: SparkSession, warehouse: str | None, partition: object = None
+    ) -> DataFrame | None:
+        """The table's rows, or one partition's, if there is a warehouse and it holds them."""
+        if warehouse is None:
+            return None
+        table = self.open(spark, warehouse)
+        if partition is None:
+            return table.read() if table.exists() else None
+        return table.read([partition]) if table.has_partition(partition) else None
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -96,6 +107,7 @@ class Table:
         self.spec = spec
         self.path = path
         self._versions = Folder(spark, f"{path}/_versions")
+        self._seen: _Version | None = None
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -176,11 +188,19 @@ class Table:
                 raise LoadRefused(f"{self.spec.name}: null or repeated keys, such as {broken}")
         mark = current.mark if mark is None else str(mark)
         version = _Version(current.number + 1, mark, folders, written)
-        self._versions.publish_text(f"{version.number:010}.json", json.dumps(asdict(version)))
+        self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
     def _current(self) -> _Version:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        """The newest version. After one listing, newer ones are found by their number."""
+        if self._seen is None:
+            names = [name for name in self._versions.names() if name.endswith(".json")]
+            self._seen = self._read_version(names[-1]) if names else _Version()
+        while self._versions.contains(following := _version_file(self._seen.number + 1)):
+            self._seen = self._read_version(following)
+        return self._seen
+
+    def _read_version(self, name: str) -> _Version:
+        return _Version(**json.loads(self._versions.read_text(name)))
 
     def _paths(self, folders: _Folders) -> list[str]:
         return [f"{self.path}/{folder}" for partition in folders.values() for folder in partition]
@@ -194,3 +214,7 @@ class Table:
 
 def _partition_name(value: object) -> str:
     return _NULL_PARTITION if value is None else str(value)
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010}.json"

@@ -117,9 +117,11 @@ def _web_events():
     broken += ["2023-01-31 10:00:00.", "2023-01-31 10:00:00.1234567", "2023-02-01 10:00:00\n"]
     broken += [" 2023-01-17 10:00:00", "0000-01-01 00:00:00"]
     far_off = [date(1970, 1, 1), date(2000, 2, 29), date(2023, 3, 12), date(2031, 5, 5)]
+    far_off += [date.min, date(1582, 10, 10), date.max]
     days = [date(2023, 2, 5) - timedelta(days=n) for n in [*range(9)] * 4 + [*range(9, 72, 2)]]
 
     def hit(day):
+        near = day if day in days else date(2023, 1, 20)
         time = f"{day} {_pick('00:00:00', '02:30:00', '23:59:59.999999', '12:00:00.5')}"
         return (
             _pick(None, None, None, *_IDS, *_IDS[:5]),
@@ -127,7 +129,7 @@ def _web_events():
             _pick(None, "a.test", "a.test", "A.TEST", "", "b.test"),
             _pick(None, "/", "/", "/A", "/a?x=1"),
             _pick(*broken) if _random.random() < 0.2 else time,
-            _pick(None, day, day, day + timedelta(days=3), day - timedelta(days=1)),
+            _pick(None, day, day, *(near + timedelta(days=shift) for shift in (3, -1))),
         )
 
     rows = [hit(_pick(*days, *far_off)) for _ in range(520)]

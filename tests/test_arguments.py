@@ -1,13 +1,17 @@
 """Running jobs with arguments of one's own."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from accrete import cli
+from accrete.jobs import all_jobs
 from accrete.plans.texts import text_file_search
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql, stated_results
+
+JOBS = all_jobs()
 
 
 def test_the_command_line_parses_dates_lists_and_text(spark, small_dir, tmp_path, monkeypatch):
@@ -31,3 +35,28 @@ def test_searching_a_given_folder_never_replaces_earlier_matches(spark, tmp_path
     assert_same_rows(found, [("DIE STRASSE",), ("STRASSE",), ("STRASSE",)])
     with pytest.raises(AnalysisException):
         text_file_search(spark, "", "none", str(folder), matches)
+
+
+@pytest.mark.parametrize(
+    "load, reports",
+    [
+        ("players_cumulative_load", ["players_improvement_ratio", "players_grade_distribution"]),
+        ("fact_game_details_load", ["fact_points_leaderboard", "fact_absence_counts"]),
+        ("users_cumulated_load", ["user_activity_bitmap", "user_activity_runs"]),
+        ("user_devices_cumulated_load", ["user_devices_datelist_int"]),
+    ],
+)
+def test_reports_answer_from_a_warehouse_without_the_raw_rows(
+    spark, awkward_dir, empty_dir, warehouse, load, reports
+):
+    JOBS[load](spark, awkward_dir, warehouse)
+    for name in reports:
+        expected = run_sql(stated_results()[name], awkward_dir)
+        assert_same_rows(JOBS[name](spark, empty_dir, warehouse), expected)
+
+
+def test_stored_sketches_are_extended_by_the_missing_days(spark, awkward_dir, empty_dir, warehouse):
+    estimate = JOBS["rolling_active_users_approx"]
+    estimate(spark, awkward_dir, warehouse, date(2023, 1, 20), date(2023, 1, 20))
+    estimate(spark, awkward_dir, warehouse)
+    assert_same_rows(estimate(spark, empty_dir, warehouse), estimate(spark, awkward_dir))

@@ -23,12 +23,12 @@ STREAMED_INPUTS = {
     "stream_player_season_points": "game_details",
     "stream_information_gain": "mutations",
 }
-MAINTAINED_TABLES = {
-    "stream_user_devices_cumulated": "user_devices_cumulated_live",
-    "stream_host_activity_reduced": "host_activity_reduced_live",
-    "stream_player_season_points": "player_season_points",
-    "stream_information_gain": "feature_gains",
-}
+MAINTAINED_TABLES = [
+    ("stream_user_devices_cumulated", "user_devices_cumulated_live", "append"),
+    ("stream_host_activity_reduced", "host_activity_reduced_live", "overwrite"),
+    ("stream_player_season_points", "player_season_points", "overwrite"),
+    ("stream_information_gain", "feature_gains", "overwrite"),
+]
 
 
 @pytest.mark.parametrize("name, streamed", STREAMED_INPUTS.items())
@@ -41,24 +41,24 @@ def test_the_result_follows_files_as_they_arrive(spark, tmp_path, warehouse, nam
         assert_same_rows(result, run_sql(STATED[name], data_dir))
 
 
-@pytest.mark.parametrize("name, table_name", MAINTAINED_TABLES.items())
+@pytest.mark.parametrize("name, table_name, method", MAINTAINED_TABLES)
 def test_stops_just_before_and_just_after_publishing(
-    spark, awkward_dir, warehouse, monkeypatch, name, table_name
+    spark, awkward_dir, warehouse, monkeypatch, name, table_name, method
 ):
-    overwrite, published = Table.overwrite, []
+    publish, published = getattr(Table, method), []
     stops = [("before", 1), ("after", 1)]
 
     def stop_if_due(moment, table, batch_id):
         if table.spec.name == table_name and stops[:1] == [(moment, batch_id)]:
             raise InterruptedError(stops.pop(0))
 
-    def unreliable(table, rows, partitions=None, mark=None):
+    def unreliable(table, *arguments, mark=None):
         stop_if_due("before", table, mark)
-        overwrite(table, rows, partitions, mark)
+        publish(table, *arguments, mark=mark)
         published.extend([mark] if table.spec.name == table_name else [])
         stop_if_due("after", table, mark)
 
-    monkeypatch.setattr(Table, "overwrite", unreliable)
+    monkeypatch.setattr(Table, method, unreliable)
     for _ in range(len(stops)):
         with pytest.raises(StreamingQueryException):
             JOBS[name](spark, awkward_dir, warehouse)
