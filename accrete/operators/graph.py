@@ -12,6 +12,9 @@ from accrete.functions.formatting import json_object
 VERTEX_KEY = ("identifier", "type")
 EDGE_KEY = ("subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type")
 
+# The most members that an event can have and still be paired in one piece.
+BLOCK_SIZE = 64
+
 
 def as_vertices(
     rows: DataFrame, identifier: str, vertex_type: str, properties: Sequence[str | Column]
@@ -37,7 +40,9 @@ def as_edges(
     return edges.toDF(*EDGE_KEY, "properties")
 
 
-def meetings(members: DataFrame, event: str, member: str, block_size: int = 64) -> DataFrame:
+def meetings(
+    members: DataFrame, event: str, member: str, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Every two members of the same event, as structs ``subject`` (the larger id) and ``object``.
 
     ``members`` holds one row per event and member. Use this only where the pairs are the result;

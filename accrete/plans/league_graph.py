@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from accrete.concurrency import run_together
 from accrete.jobs import job
 from accrete.operators.components import connected_components, link_groups
+from accrete.operators.contacts import contact_summary
 from accrete.operators.graph import (
     EDGE_KEY,
     VERTEX_KEY,
@@ -143,33 +144,16 @@ def graph_dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def player_network_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's games, distinct teammates and opponents, and most frequent teammate."""
-    appearances = _appearances(spark, data_dir, ["team_abbreviation", "pts"])
-    # Pairing applies this filter too. With it, the game counts can share the same shuffle.
-    appearances = appearances.where(F.isnotnull("game_id"))
-    both_ways = F.array(
-        F.struct(F.col("subject_id").alias("player_id"), F.col("object_id").alias("other_id")),
-        F.struct(F.col("object_id").alias("player_id"), F.col("subject_id").alias("other_id")),
-    )
-    together = F.when(F.col("are_teammates"), F.col("num_games")).alias("together")
-    contacts = (
-        _pair_totals(appearances)
-        .select(F.inline(both_ways), together)
-        .groupBy("player_id", "together")
-        .agg(F.count("*").alias("n_others"), F.min("other_id").alias("other_id"))
-    )
-    games = appearances.groupBy("player_id").agg(F.count("*").alias("n_games"))
-    as_teammates = F.when(F.isnotnull("together"), F.col("n_others"))
-    as_opponents = F.when(F.isnull("together"), F.col("n_others"))
-    return (
-        contacts.unionByName(games, allowMissingColumns=True)
-        .groupBy("player_id")
-        .agg(
-            F.sum("n_games").alias("n_games"),
-            F.zeroifnull(F.sum(as_teammates)).alias("n_teammates"),
-            F.zeroifnull(F.sum(as_opponents)).alias("n_opponents"),
-            F.max_by("other_id", "together").alias("closest_teammate_id"),
-            F.zeroifnull(F.max("together")).alias("games_together"),
-        )
+    appearances = _appearances(spark, data_dir, ["team_abbreviation"])
+    summary = contact_summary(appearances, "game_id", "player_id", "team_abbreviation")
+    return summary.withColumnsRenamed(
+        {
+            "n_events": "n_games",
+            "n_allies": "n_teammates",
+            "n_rivals": "n_opponents",
+            "closest_ally": "closest_teammate_id",
+            "together": "games_together",
+        }
     )
 
 
@@ -232,11 +216,10 @@ def _plays_on_edges(appearances: DataFrame) -> DataFrame:
     return as_edges(stints, _PLAYER, "plays_on", ("team_id", "team"), ["num_games", "total_points"])
 
 
-def _pair_totals(appearances: DataFrame) -> DataFrame:
-    """Games and points of every two players who met, once as teammates and once as opponents."""
+def _pair_edges(appearances: DataFrame) -> DataFrame:
     rosters = appearances.select("game_id", "player_id", "team_abbreviation", "pts")
     same_team = F.col("subject.team_abbreviation") == F.col("object.team_abbreviation")
-    return (
+    totals = (
         meetings(rosters, "game_id", "player_id")
         .groupBy(
             F.col("subject.player_id").alias("subject_id"),
@@ -249,11 +232,8 @@ def _pair_totals(appearances: DataFrame) -> DataFrame:
             F.sum("object.pts").alias("object_points"),
         )
     )
-
-
-def _pair_edges(appearances: DataFrame) -> DataFrame:
     return as_edges(
-        _pair_totals(appearances),
+        totals,
         ("subject_id", "player"),
         F.when(F.col("are_teammates"), "shares_team").otherwise("plays_against"),
         ("object_id", "player"),

@@ -3,13 +3,15 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from accrete.operators.components import connected_components
+from accrete.operators.contacts import contact_summary
 from accrete.operators.graph import meetings
 from accrete.plans import league_graph
-from accrete.plans.league_graph_sql import GRAPH_PLAYER_PAIR_EDGES
+from accrete.plans.league_graph_sql import GRAPH_PLAYER_PAIR_EDGES, PLAYER_NETWORK_DEGREES
 from accrete.sources.literals import literal_rows
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, write_inputs
 
 
 def components_by_search(vertices, edges):
@@ -40,6 +42,35 @@ def test_every_pair_meets_exactly_once_however_an_event_is_split(spark, block_si
     )
 
 
+def test_edges_and_degrees_are_exact_with_crowded_games(spark, tmp_path):
+    chance = random.Random(8)
+    lines = [
+        {
+            "game_id": game,
+            "team_id": 1,
+            "player_id": player,
+            "team_abbreviation": chance.choice([None, "A", "A", "B", "B", f"alone {player}"]),
+        }
+        for game, size in enumerate([150, 70, *[5] * 40])
+        for player in chance.sample(range(200), size)
+    ]
+    data_dir = write_inputs(tmp_path, game_details=lines)
+    for job, sql in [
+        (league_graph.graph_player_pair_edges, GRAPH_PLAYER_PAIR_EDGES),
+        (league_graph.player_network_degrees, PLAYER_NETWORK_DEGREES),
+    ]:
+        assert_same_rows(job(spark, data_dir), run_sql(sql, data_dir))
+
+
+def test_an_event_far_too_large_to_pair_is_summarised(spark):
+    crowd = spark.range(200_000).select(F.lit(1).alias("event"), "id", F.col("id") % 2)
+    summary = contact_summary(crowd.toDF("event", "id", "side"), "event", "id", "side")
+    assert rows_of(summary.where(F.col("id").isin(0, 7))) == [
+        (0, 1, 99_999, 100_000, 2, 1),
+        (7, 1, 99_999, 100_000, 1, 1),
+    ]
+
+
 @pytest.mark.parametrize("remainder", [0, 100, 10_000])
 def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, remainder):
     chance = random.Random(4)

@@ -6,17 +6,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from accrete.jobs import all_jobs
-from accrete.operators.keyed import enrich
+from accrete.operators.graph import meetings
+from accrete.operators.keyed import deduplicate, enrich
 from accrete.operators.skew import in_groups_of, with_group_aggregates
 from accrete.plans.traffic import with_browsers
+from accrete.sources.inputs import read_input
 from tests.support import physical_plan
 
 JOBS = all_jobs()
 
 
-@pytest.fixture
-def plan_of(spark, small_dir, configure):
+@pytest.fixture(autouse=True)
+def unabridged_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
+
+
+@pytest.fixture
+def plan_of(spark, small_dir):
     return lambda name: physical_plan(JOBS[name](spark, small_dir))
 
 
@@ -67,9 +73,15 @@ def test_copies_are_dropped_before_the_shuffle(plan_of):
     assert "WindowGroupLimit" in before_shuffle
 
 
-@pytest.mark.parametrize("name", ["player_network_degrees", "fact_points_leaderboard"])
-def test_branches_share_one_scan_of_the_box_scores(spark, small_dir, name):
-    assert final_plan(JOBS[name](spark, small_dir)).count("game_details.parquet") == 1
+def test_ranking_shares_one_scan_of_the_box_scores(spark, small_dir):
+    leaderboard = JOBS["fact_points_leaderboard"](spark, small_dir)
+    assert final_plan(leaderboard).count("game_details.parquet") == 1
+
+
+def test_sizing_events_and_pairing_them_share_one_scan(spark, small_dir):
+    key = ["game_id", "player_id"]
+    members = deduplicate(read_input(spark, small_dir, "game_details"), key, columns=["team_id"])
+    assert final_plan(meetings(members, *key)).count("game_details.parquet") == 1
 
 
 @pytest.mark.parametrize(
