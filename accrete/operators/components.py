@@ -32,16 +32,18 @@ def connected_components(
     """Each vertex with its ``component_id``, the least vertex in it, and ``component_size``.
 
     ``vertices`` holds one row per ``vertex``. ``edges`` join ``source`` and ``target`` either way.
-    Passes go on for as long as more than ``remainder`` edges are left. Those few megabytes are then
-    contracted in one step, because further passes would be all overhead. Every pass is stored, so
-    losing an executor repeats no earlier one.
+    Passes go on until at most ``remainder`` edges are left. Those few megabytes are then merged in
+    one step, because further passes would be all overhead. Every pass is stored, so losing an
+    executor repeats no earlier one.
     """
     passes = [vertices.withColumn("chosen", F.col(vertex))]
     edges = materialize(_simplified(edges))
-    while edges.count() > remainder:
+    while True:
         moves = materialize(_moves(edges, seed=len(passes)))
         edges = materialize(_simplified(_follow(_follow(edges, "source", moves), "target", moves)))
         passes.append(moves)
+        if edges.count() <= remainder:
+            break
 
     # Later passes are smaller, so composing from the last keeps the joins small.
     labelled = reduce(
@@ -70,9 +72,9 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _last_moves(edges: DataFrame) -> DataFrame:
-    """Moves that contract all of a counted, small set of edges, by union-find."""
+    """Moves that merge the ends of all of a counted, small set of edges."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents = {}
 
         def root(vertex):
@@ -87,7 +89,7 @@ def _last_moves(edges: DataFrame) -> DataFrame:
         if parents:
             yield pa.record_batch([list(parents), list(map(root, parents))], batch.schema)
 
-    return edges.coalesce(1).mapInArrow(contract, edges.schema).toDF("mover", "chosen")
+    return edges.coalesce(1).mapInArrow(union_find, edges.schema).toDF("mover", "chosen")
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from accrete.plans.activity_tables import (
     DateListTable,
     TrafficSource,
 )
-from accrete.plans.traffic import FIRST_DAY, LAST_DAY, Traffic, read_events, tally
+from accrete.plans.traffic import FIRST_DAY, LAST_DAY, Traffic, read_events
 from accrete.sources.catalog import sandbox_table
 from accrete.sources.folders import materialize, new_folder
 from accrete.sources.literals import literal_rows, period_spine
@@ -40,11 +40,10 @@ HOST_ACTIVITY_CORRECTIONS = TableSpec(
     visitors_before bigint, visitors_after bigint, month_start date""",
     partition="month_start",
 )
-_VISITS = TableSpec(
-    "visits",
-    """user_id decimal(20,0), device_id decimal(20,0), host string, event_date date,
-    hits bigint, load_date date""",
-    partition="load_date",
+_STAGED_HITS = TableSpec(
+    "staged_hits",
+    "user_id decimal(20,0), device_id decimal(20,0), host string, hits int, event_date date",
+    partition="event_date",
 )
 
 
@@ -154,8 +153,7 @@ def activity_tables_catch_up(
         if from_stored_events:
             traffic = Traffic.stored(spark, data_dir, warehouse).between
         else:
-            are_seeded = all(table.exists() for _, table in tables)
-            traffic = _staged_traffic(spark, data_dir, first, last, are_seeded)
+            traffic = _staged_traffic(spark, data_dir, first, last)
 
         def catch_up(kind: ActivityTable, table: Table, todo: list[date]) -> None:
             for day in todo:
@@ -304,20 +302,15 @@ def _stored_user_metrics(
     return table
 
 
-def _staged_traffic(
-    spark: SparkSession, data_dir: str, first: date, last: date, are_seeded: bool
-) -> TrafficSource:
-    """Tally the raw hits once, by day, so that each load reads only its own small part.
-
-    Days before ``first`` are needed only to seed tables, and share one partition.
-    """
-    raw = Traffic.read(spark, data_dir, first if are_seeded else None, last)
-    visits = tally(raw.events, ["user_id", "device_id", "host", "event_date"])
-    table, seed_day = _VISITS.open(spark), first - ONE_DAY
-    table.overwrite(visits.withColumn("load_date", F.greatest("event_date", F.lit(seed_day))))
+def _staged_traffic(spark: SparkSession, data_dir: str, first: date, last: date) -> TrafficSource:
+    """Set a range of raw hits aside by day, so that no daily load has to scan them all again."""
+    table = _STAGED_HITS.open(spark)
+    in_range = Traffic.read(spark, data_dir, first, last)
+    table.overwrite(in_range.events)
+    staged = Traffic(table.read(), in_range.devices)
 
     def between(start: date | None, end: date) -> Traffic:
-        return Traffic(table.read(day_range(start or seed_day, end)), raw.devices)
+        return staged.between(start, end) if start else Traffic.read(spark, data_dir, last=end)
 
     return between
 

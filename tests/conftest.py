@@ -12,11 +12,12 @@ from tests.support import write_inputs
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = local_session(
-        cores=4,
+        cores=8,
         memory="4g",
         settings={
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
+            "spark.sql.shuffle.partitions": "4",
             "spark.log.level": "ERROR",
             # Tests run many small jobs, for which the optimizing compiler never pays off.
             "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1",

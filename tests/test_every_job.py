@@ -1,6 +1,6 @@
 """What holds for every job: it returns what its SQL states, and running it again changes nothing.
 
-Small jobs mostly wait on Spark's scheduling, so the selected ones are run ahead, a few at a time.
+Small jobs mostly wait on Spark's scheduling, so the selected ones are run ahead, several at a time.
 """
 
 import inspect
@@ -53,7 +53,7 @@ def runs(request, spark, tmp_path_factory):
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["inputs"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {case: submit(*case) for case in dict.fromkeys(cases)}
     pool.shutdown(cancel_futures=True)
 
