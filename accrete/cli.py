@@ -9,14 +9,15 @@ import typing
 from collections.abc import Sequence
 from datetime import date
 
+from accrete import views
 from accrete.jobs import Job, all_jobs
-from accrete.session import build_session
+from accrete.session import build_session, local_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    job, output = options.pop("job"), options.pop("output")
-    result = job(build_session(), **options)
+    job, output, cores = (options.pop(name) for name in ("job", "output", "local"))
+    result = job(local_session(cores) if cores else build_session(), **options)
     if output:
         result.write.parquet(output)
     else:
@@ -26,24 +27,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("accrete", description="Run a job on a folder of raw inputs.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
-        purpose = inspect.getdoc(job)
+    for name, job in {**all_jobs(), "sql": views.sql}.items():
+        purpose = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of raw Parquet inputs")
+        _add_parameters(command, job)
         command.add_argument("--output", help="a new folder for the result; without it, a preview")
-        _add_options(command, job)
+        command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
-    """One option for each of the job's optional parameters. Numbers and lists are given as JSON."""
+def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
+    """One argument for each parameter after the session. Numbers and lists are given as JSON."""
     hints = typing.get_type_hints(job)
-    for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.default is parameter.empty:
-            continue
+    _, *parameters = inspect.signature(job).parameters.items()
+    for name, parameter in parameters:
         flag, kinds = f"--{name.replace('_', '-')}", {hints[name], *typing.get_args(hints[name])}
-        if bool in kinds:
+        if parameter.default is parameter.empty:
+            command.add_argument(name)
+        elif bool in kinds:
             command.add_argument(flag, action="store_true")
         else:
             parse = date.fromisoformat if date in kinds else str if str in kinds else json.loads

@@ -287,9 +287,8 @@ def _backfill(
     last: date,
 ) -> DataFrame:
     activity = kind.daily(Traffic.read(spark, data_dir, last=last))
-    snapshots = kind.lists.backfill(activity, first, last).hint("rebalance", kind.lists.as_of)
     table, days = kind.spec.open(spark, warehouse), day_range(first, last)
-    table.overwrite(snapshots, days)
+    table.overwrite(table.regrouped(kind.lists.backfill(activity, first, last)), days)
     return table.read(days)
 
 

@@ -87,9 +87,8 @@ def actors_yearly_load(
 @job
 def actors_backfill(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the snapshots of all the years that the credits span, in one run."""
-    snapshots = FILMOGRAPHIES.backfill(_credits(spark, data_dir))
     table = ACTORS.open(spark, warehouse)
-    table.overwrite(snapshots.hint("rebalance", "current_year"))
+    table.overwrite(table.regrouped(FILMOGRAPHIES.backfill(_credits(spark, data_dir))))
     return table.read()
 
 

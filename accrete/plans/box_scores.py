@@ -111,7 +111,7 @@ def fact_game_details_load(
 
     def load_facts() -> None:
         texts = ["player_name", "start_position", "comment_text", "min_played"]
-        table.overwrite(_build_facts(spark, data_dir, [*texts, *COUNTING_STATS]))
+        table.overwrite(table.regrouped(_build_facts(spark, data_dir, [*texts, *COUNTING_STATS])))
         FACT_KEY_REPORT.open(spark, warehouse).overwrite(key_violations(table.read(), CALENDAR_KEY))
 
     def set_aside_undated() -> None:

@@ -100,7 +100,7 @@ def players_cumulative_backfill(
         "years_since_last_season": CAREERS.periods_idle(),
     }
     table = PLAYERS_CLASSIFIED.open(spark, warehouse)
-    table.overwrite(snapshots.withColumns(derived).hint("rebalance", "current_season"))
+    table.overwrite(table.regrouped(snapshots.withColumns(derived)))
     return table.read()
 
 

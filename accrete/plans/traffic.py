@@ -233,7 +233,7 @@ def rolling_active_users_approx(
         events = read_events(spark, data_dir, missing[0], missing[-1])
         wanted = F.isnotnull("host") & F.isnotnull("user_id") & F.col("event_date").isin(missing)
         sketches = VISITOR_SKETCHES.build(events.where(wanted))
-        table.overwrite(sketches.hint("rebalance", "event_date"), missing)
+        table.overwrite(table.regrouped(sketches), missing)
     return VISITOR_SKETCHES.rolling(table.read(days), first, last, spans)
 
 

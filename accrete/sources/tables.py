@@ -153,6 +153,13 @@ class Table:
         grown = {name: current.folders.get(name, []) + added for name, added in written.items()}
         self._publish(current, current.folders | grown, written, mark)
 
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """Rows brought together by partition, for a load whose every task would write to them all.
+
+        Spark splits the partitions that are large, so files come out few and of even size.
+        """
+        return rows.hint("rebalance", self.spec.partition)
+
     def paths(self) -> list[str]:
         """The folders that hold the table's rows now, for tools that read plain Parquet."""
         return self._paths(self._current().folders)

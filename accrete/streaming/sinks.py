@@ -55,7 +55,7 @@ class Journal:
             if batch_id and batch_id % self.compact_every == 0:
                 busy, _ = self.table.latest_load()
                 self.table.overwrite(self.merge(self.table.read(busy)), busy)
-            self.table.append(rows, mark=batch_id)
+            self.table.append(self.table.regrouped(rows), mark=batch_id)
         return self.table.latest_load()
 
 

@@ -9,6 +9,9 @@ from pyspark.errors import AnalysisException
 from accrete import cli
 from accrete.jobs import all_jobs
 from accrete.plans.texts import text_file_search
+from accrete.sources.inputs import SCHEMAS
+from accrete.views import register_views
+from tests.awkward_inputs import TABLES
 from tests.support import assert_same_rows, run_sql, stated_results
 
 JOBS = all_jobs()
@@ -27,6 +30,16 @@ def test_the_command_line_parses_dates_lists_and_text(spark, small_dir, tmp_path
     assert names and all(row.player_name.startswith("B") for row in names)
 
 
+def test_sql_sees_raw_inputs_and_stored_tables(spark, awkward_dir, warehouse, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    JOBS["graph_game_vertices"](spark, awkward_dir, warehouse)
+    assert set(register_views(spark, awkward_dir, warehouse)) == {*SCHEMAS, "vertices"}
+
+    query = "SELECT count(*) AS n FROM vertices JOIN games ON identifier = string(game_id)"
+    cli.main(["sql", awkward_dir, "--warehouse", warehouse, query])
+    assert f" {len(TABLES['games'])}|" in capsys.readouterr().out
+
+
 def test_searching_a_given_folder_never_replaces_earlier_matches(spark, tmp_path):
     folder, matches = tmp_path / "texts", str(tmp_path / "matches")
     folder.mkdir()

@@ -68,6 +68,11 @@ def test_costly_expressions_are_evaluated_once(plan_of):
     assert plan_of("document_character_entropy").count("count_characters") == 1
 
 
+@pytest.mark.parametrize("name", ["mutation_two_level_split", "matrix_transpose"])
+def test_lookup_lists_are_parsed_once_and_not_for_every_row(plan_of, name):
+    assert "from_json" not in plan_of(name)
+
+
 def test_copies_are_dropped_before_the_shuffle(plan_of):
     _, before_shuffle = plan_of("game_details_dedup").split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
