@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from accrete.functions.planning import array_literal
 
 SCORE_DECIMALS = 9
+
+# The text that marks a division by zero.
 ZERO_DIVISOR = "Cannot divide by zero"
 
 _EULER_GAMMA = 0.5772156649015329

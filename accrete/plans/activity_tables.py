@@ -2,6 +2,7 @@
 
 A table is seeded once from all the traffic up to some day. From then on a load reads only the
 stored state and one day's traffic. Any loaded day may be loaded again, but none may be skipped.
+Each date-list snapshot builds on the one before, so reload the days after a changed one too.
 """
 
 from __future__ import annotations

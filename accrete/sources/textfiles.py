@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_lines(spark: SparkSession, folder: str, name: str = "line") -> DataFrame:
-    """Every line of every file. CR, LF and CRLF all end a line, and large files are split."""
+    """Every line of every file. CR, LF and CRLF all end a line, and large files are split.
+
+    A byte-order mark at the start of a file is not part of its first line.
+    """
     return spark.read.text(folder).toDF(name)
 
 
