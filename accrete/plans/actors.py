@@ -108,13 +108,16 @@ def actors_scd_incremental(
 ) -> DataFrame:
     """Store the history as of a year, from that of the year before and one snapshot.
 
-    The earlier history stays in the table, and is backfilled first if it isn't there.
+    The earlier history stays in the table. It and the snapshot are built from the credits only if
+    the warehouse doesn't hold them.
     """
     credits = _credits(spark, data_dir)
     table = ACTORS_HISTORY_SCD.open(spark, warehouse)
     if not table.has_partition(year - 1):
         table.overwrite(_class_history(credits, year - 1), [year - 1])
-    snapshot = _classes(credits, year)
+    snapshot = ACTORS.find(spark, warehouse, year)
+    if snapshot is None:
+        snapshot = _classes(credits, year)
     table.overwrite(CLASS_HISTORY.step(table.read([year - 1]), snapshot, year), [year])
     return table.read([year])
 

@@ -95,12 +95,8 @@ def players_cumulative_backfill(
     Attributes are treated as fixed for a career: each is its greatest value over all seasons.
     """
     snapshots = CAREERS.backfill(_tracked_seasons(spark, data_dir), season, attributes="greatest")
-    derived = {
-        "scoring_class": SCORING_CLASSES.classify(CAREERS.latest("pts")),
-        "years_since_last_season": CAREERS.periods_idle(),
-    }
     table = PLAYERS_CLASSIFIED.open(spark, warehouse)
-    table.overwrite(table.regrouped(snapshots.withColumns(derived)))
+    table.overwrite(table.regrouped(_classified(snapshots)))
     return table.read()
 
 
@@ -166,16 +162,14 @@ def players_scd_incremental(
 ) -> DataFrame:
     """Store the history as of a season, from that of the season before and one snapshot.
 
-    The earlier history stays in the table, and is backfilled first if it isn't there.
+    The earlier history stays in the table. It and the snapshot are built from the raw rows only if
+    the warehouse doesn't hold them.
     """
     table = PLAYERS_SCD.open(spark, warehouse)
     previous = _stored_history(table, data_dir, season - 1)
-    snapshot = CAREERS.snapshot(_tracked_seasons(spark, data_dir), season).withColumns(
-        {
-            "scoring_class": SCORING_CLASSES.classify(CAREERS.latest("pts")),
-            "is_active": CAREERS.periods_idle() == 0,
-        }
-    )
+    snapshot = PLAYERS_CLASSIFIED.find(spark, warehouse, season)
+    if snapshot is None:
+        snapshot = _classified(CAREERS.snapshot(_tracked_seasons(spark, data_dir), season))
     table.overwrite(CLASS_HISTORY.step(previous, snapshot, season), [season])
     return table.read([season])
 
@@ -242,6 +236,16 @@ def _graded(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def _classified(snapshot: DataFrame) -> DataFrame:
+    return snapshot.withColumns(
+        {
+            "scoring_class": SCORING_CLASSES.classify(CAREERS.latest("pts")),
+            "years_since_last_season": CAREERS.periods_idle(),
+            "is_active": CAREERS.periods_idle() == 0,
+        }
+    )
+
+
 def _snapshot(spark: SparkSession, data_dir: str, warehouse: str | None, season: int) -> DataFrame:
     if (stored := PLAYERS.find(spark, warehouse, season)) is not None:
         return stored

@@ -123,3 +123,23 @@ def test_a_yearly_load_needs_only_the_stored_snapshot_and_that_year(
     data_dir = write_inputs(tmp_path / "one_year", actor_films=one_year)
     assert_same_rows(actors.actors_yearly_load(spark, data_dir, warehouse, year=2021), expected)
     assert_same_rows(actors.ACTORS.open(spark, warehouse).read([2019, 2020]), earlier)
+
+
+@pytest.mark.parametrize(
+    "snapshots, earlier_history, increment",
+    [
+        (
+            players.players_cumulative_backfill,
+            players.players_scd_backfill,
+            players.players_scd_incremental,
+        ),
+        (actors.actors_yearly_load, actors.actors_scd_backfill, actors.actors_scd_incremental),
+    ],
+    ids=["players", "actors"],
+)
+def test_an_increment_needs_only_the_stored_history_and_snapshot(
+    spark, awkward_dir, empty_dir, warehouse, snapshots, earlier_history, increment
+):
+    snapshots(spark, awkward_dir, warehouse)
+    earlier_history(spark, awkward_dir, warehouse)
+    assert_same_rows(increment(spark, empty_dir, warehouse), increment(spark, awkward_dir))
