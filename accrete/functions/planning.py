@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,8 @@ def evaluated_once(value: Column) -> Column:
     the output of a generator, while filters on other columns still reach the scan.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` and its lambdas use it."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)

@@ -31,16 +31,18 @@ def range_buckets(rows: DataFrame, column: str, group_size: int) -> Callable[[Co
     probes = rows.sample(min(1.0, _PROBES_PER_BUCKET * buckets / max(group_size, 1)), seed=0)
     shares = array_literal((number / buckets for number in range(1, buckets)), "double")
     quantiles = probes.agg(F.percentile_approx(column, shares, 16 * buckets)).first()[0]
-    bounds = array_literal(sorted(set(quantiles or [])), "double")
-    steps = array_literal((2**power for power in reversed(range(buckets.bit_length()))), "int")
+    return lambda value: bounds_passed(value, sorted(set(quantiles or [])), "double")
 
-    def binary_search(value: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.get(bounds, passed + step - 1) <= value, step).otherwise(0)
 
-        return F.aggregate(steps, F.lit(0), advance)
+def bounds_passed(value: Column, bounds: Sequence[float], bound_type: str) -> Column:
+    """How many of the ascending ``bounds`` are at most the value, by binary search."""
+    table = array_literal(bounds, bound_type)
+    steps = array_literal((2**power for power in reversed(range(len(bounds).bit_length()))), "int")
 
-    return binary_search
+    def advance(passed: Column, step: Column) -> Column:
+        return passed + F.when(F.get(table, passed + step - 1) <= value, step).otherwise(0)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def with_total_before(

@@ -6,11 +6,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accrete.session import session_setting
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Folder:
@@ -21,6 +26,14 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names inside the folder; none if it doesn't exist."""
         if not self._files.exists(self._path):
@@ -75,10 +88,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result has no lineage, survives the loss of executors, and gives the planner its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "rows")
+    return _stored(rows, new_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for large intermediate results, which last only to the end of the block.
+
+    They go into a folder that is made for this block alone. Spark also releases each step's shuffle
+    files as soon as the step is stored, so a job needs disk for its largest step and not for all.
+    """
+    path = new_folder(spark, "scratch")
+    folder = Folder(spark, path)
+    folder.create()
+    try:
+        with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+            yield lambda rows: _stored(rows, f"{path}/{uuid.uuid4().hex}")
+    finally:
+        folder._files.delete(folder._path, True)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @cache
