@@ -1,19 +1,20 @@
 """Connected components by randomised contraction.
 
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). In
-each pass every vertex moves to whichever of itself and its neighbours comes first in a fresh
-pseudo-random order, and the edges are rewritten between the chosen vertices. A constant share of
-the vertices is expected to disappear each time, even along a chain, so the passes are logarithmic
-in number and each works on a smaller graph. The order affects the time taken, never the result.
+each pass every vertex moves to whichever of itself and its neighbours comes first in some order,
+and the edges are rewritten between the chosen vertices. Under a fresh pseudo-random order a
+constant share of the vertices is expected to disappear, even along a chain, so the passes are
+logarithmic in number and each works on a smaller graph. Every other pass uses the vertices' own
+order instead, which merges a whole group around its least member at once. The order affects the
+time taken, never the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accrete.operators.skew import with_group_aggregates
@@ -27,31 +28,25 @@ def link_groups(members: DataFrame, by: Sequence[str], member: str) -> DataFrame
 
 
 def connected_components(
-    vertices: DataFrame, edges: DataFrame, vertex: str, remainder: int = 200_000
+    vertices: DataFrame, edges: DataFrame, vertex: str, **aggregates: Column
 ) -> DataFrame:
-    """Each vertex with its ``component_id``, the least vertex in it, and ``component_size``.
+    """Each vertex with the named ``aggregates`` over the vertices of its component.
 
-    ``vertices`` holds one row per ``vertex``. ``edges`` join ``source`` and ``target`` either way.
-    Passes go on until at most ``remainder`` edges are left. Those few megabytes are then merged in
-    one step, because further passes would be all overhead. Every pass is stored, so losing an
-    executor repeats no earlier one.
+    By default these are ``component_id``, the least vertex, and ``component_size``. ``vertices``
+    holds one row per ``vertex``. ``edges`` join ``source`` and ``target`` either way. Passes go on
+    until no edge is left, and each is stored, so losing an executor repeats no earlier one.
     """
     passes = [vertices.withColumn("chosen", F.col(vertex))]
     edges = materialize(_simplified(edges))
-    while True:
-        moves = materialize(_moves(edges, seed=len(passes)))
+    while not edges.isEmpty():
+        moves = materialize(_moves(edges, len(passes)))
         edges = materialize(_simplified(_follow(_follow(edges, "source", moves), "target", moves)))
         passes.append(moves)
-        if edges.count() <= remainder:
-            break
 
     # Later passes are smaller, so composing from the last keeps the joins small.
-    labelled = reduce(
-        lambda later, moves: _follow(moves, "chosen", later), reversed(passes), _last_moves(edges)
-    )
-    return with_group_aggregates(
-        materialize(labelled), ["chosen"], component_id=F.min(vertex), component_size=F.count("*")
-    ).drop("chosen")
+    labelled = reduce(lambda later, moves: _follow(moves, "chosen", later), reversed(passes))
+    aggregates = aggregates or {"component_id": F.min(vertex), "component_size": F.count("*")}
+    return with_group_aggregates(materialize(labelled), ["chosen"], **aggregates).drop("chosen")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -60,9 +55,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(*ends).toDF("source", "target").distinct()
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
+def _moves(edges: DataFrame, pass_number: int) -> DataFrame:
     """For each ``mover`` with an edge, the ``chosen`` vertex that it merges into."""
-    source_rank, target_rank = (F.xxhash64(F.lit(seed), end) for end in ("source", "target"))
+    source_rank, target_rank = (
+        F.col(end) if pass_number % 2 else F.xxhash64(F.lit(pass_number), end)
+        for end in ("source", "target")
+    )
     first_end = F.when(source_rank < target_rank, F.col("source")).otherwise(F.col("target"))
     return (
         edges.withColumn("mover", F.explode(F.array("source", "target")))
@@ -71,27 +69,6 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _last_moves(edges: DataFrame) -> DataFrame:
-    """Moves that merge the ends of all of a counted, small set of edges."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(vertex):
-            while (parent := parents.setdefault(vertex, vertex)) != vertex:
-                parents[vertex] = parents[parent]
-                vertex = parent
-            return vertex
-
-        for batch in batches:
-            for source, target in zip(*batch.to_pydict().values()):
-                parents[root(source)] = root(target)
-        if parents:
-            yield pa.record_batch([list(parents), list(map(root, parents))], batch.schema)
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.schema).toDF("mover", "chosen")
-
-
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the vertices in a column by where they moved, if they did."""
     moved = moves.select(F.col("mover").alias(column), F.col("chosen").alias("_moved"))

@@ -71,8 +71,7 @@ def test_an_event_far_too_large_to_pair_is_summarised(spark):
     ]
 
 
-@pytest.mark.parametrize("remainder", [0, 100, 10_000])
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, remainder):
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     chance = random.Random(4)
     edges = [(n, n + 1) for n in range(-100, 100)] + [(300, n) for n in range(200, 301)]
     edges += [(chance.randrange(400, 600), chance.randrange(400, 600)) for _ in range(90)]
@@ -81,7 +80,6 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, remainder):
         literal_rows(spark, zip(vertices), "id bigint"),
         literal_rows(spark, edges + edges[:9], "source bigint, target bigint"),
         "id",
-        remainder,
     )
     assert_same_rows(found, components_by_search(vertices, edges))
 
