@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrete.llm.byte_pairs import BytePairCodec
+from accrete.llm.extraction import BlockLabeller
 from accrete.llm.language import LanguageFilters
 from accrete.llm.near_duplicates import JaccardJoin
 from accrete.llm.packing import cut_into_pieces, place_pieces
+from accrete.llm.page_samples import labelled_pages
 from accrete.llm.quality import SIGNALS, QualityRules, domain, measure
 from accrete.llm.secret_samples import labelled_samples
 from accrete.llm.secret_scan import BASE_KINDS, SecretScanner
@@ -21,10 +23,11 @@ from accrete.llm.token_files import read_token_files, write_token_files
 from accrete.llm.tokens import token_count, token_ids, vocabulary_file
 from accrete.llm.vector_search import VectorIndex
 from accrete.sources.folders import materialize, new_folder
-from accrete.sources.inputs import read_input
+from accrete.sources.inputs import input_path, read_input
 
 END_ID = 2
 WINDOW = 4096
+PAGE_COLUMNS = "page_id bigint, url string, html string"
 
 _RECORD_OVERHEAD_BYTES = 16
 
@@ -103,6 +106,14 @@ def stored_token_ids(
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts, comments and other furniture."""
+    pages = spark.read.schema(PAGE_COLUMNS).parquet(input_path(data_dir, "pages"))
+    labeller = BlockLabeller.fit(materialize(labelled_pages(pages)))
+    texts = pages.select("page_id", "url", labeller.main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from accrete.functions.planning import evaluated_once
 from accrete.llm.batches import whole_text
+from accrete.llm.sampling import sample_by_hash
 
 # Words that identifiers, paths and settings are commonly made of.
 _PROGRAMMING_TERMS = """
@@ -47,11 +48,8 @@ def labelled_samples(
     ``sample_documents`` texts. Without texts, the programming terms alone are used.
     """
     texts = documents.select(whole_text("text").alias("text"))
-    draw = F.xxhash64("text")
-    candidates = texts.where(F.pmod(draw, F.lit(max(texts.count(), 1))) < sample_documents)
-    sample = candidates.distinct().orderBy(draw).limit(sample_documents)
-    from_corpus = sample.select(
-        draw.alias("draw"),
+    from_corpus = sample_by_hash(texts, "text", sample_documents).select(
+        F.xxhash64("text").alias("draw"),
         evaluated_once(F.regexp_extract_all("text", F.lit(_PLAIN_WORD))).alias("words"),
     ).where(F.size("words") > 0)
     turns = F.explode(F.sequence(F.lit(1), F.lit(phrases_per_document)))

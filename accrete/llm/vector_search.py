@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from accrete.functions.planning import array_literal
 from accrete.llm.batches import owners, pack, ranges, run_starts, to_batch, unpack
 from accrete.llm.kmeans_tree import KMeansTree
+from accrete.llm.sampling import sample_by_hash
 from accrete.operators.keyed import deduplicate
 from accrete.sources.folders import materialize
 from accrete.sources.literals import literal_rows
@@ -60,7 +61,7 @@ class VectorIndex:
         if not count:
             return cls(usable.withColumn("leaf", F.lit(0)), 0, None, np.zeros(0, np.int64))
         usable = usable.where(F.size("vector") == dimension)
-        sample = _sample(usable, count, sample_rows)
+        sample = sample_by_hash(usable, "vec_id", sample_rows).toArrow()
         tree = KMeansTree(_matrix(sample["vector"]), branching, leaf_rows)
 
         @F.arrow_udf("int")
@@ -86,9 +87,10 @@ class VectorIndex:
         true neighbours to be found, as measured on at most ``calibration_queries``.
         """
         queries = materialize(_usable(queries).where(F.size("vector") == self.dimension))
-        if not (count := queries.count()):
+        if queries.isEmpty():
             return _ranked(literal_rows(queries.sparkSession, [], _FOUND), neighbours).drop("leaf")
-        visits = self.calibrate(_sample(queries, count, calibration_queries), neighbours, recall)
+        sample = sample_by_hash(queries, "vec_id", calibration_queries).toArrow()
+        visits = self.calibrate(sample, neighbours, recall)
 
         bin_of_leaf = _bins(self.leaf_sizes, block_rows)
         routed = materialize(self._route(queries, visits, neighbours, bin_of_leaf))
@@ -170,13 +172,6 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return deduplicate(rows.where(F.isnotnull("vec_id") & is_finite & has_direction), ["vec_id"])
 
 
-def _sample(rows: DataFrame, count: int, most: int) -> pa.Table:
-    """At most ``most`` of ``count`` rows, chosen by a hash of the id."""
-    draw = F.xxhash64("vec_id")
-    chosen = rows if count <= most else rows.where(F.pmod(draw, F.lit(count)) < most)
-    return chosen.orderBy(draw).limit(most).toArrow()
-
-
 def _counts(rows: DataFrame, column: str, size: int) -> np.ndarray:
     numbers, counts = (values.to_numpy() for values in rows.groupBy(column).count().toArrow())
     return np.bincount(numbers, counts, size).astype(np.int64)

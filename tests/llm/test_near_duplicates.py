@@ -101,7 +101,7 @@ def test_any_allocation_finds_the_least_similar_partner(members, similarity, cha
 
 def test_allocation_avoids_crowded_segments_by_probing_others_more_widely():
     segments = Segments(Shingles(pa.array([" ".join(map(str, range(1000)))]), 1), 75)
-    crowded = segments.sizes <= 2
+    crowded = ~np.isin(segments.sizes, [2, 3])
     levels = segments.allocate(np.where(crowded, 10_000, 1))
     assert levels.sum() == 2000 // 7 + 1
     assert not levels[crowded].any()
