@@ -7,6 +7,7 @@ total, so Spark combines partial results before the shuffle however large a grou
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from accrete.functions.numeric import x_log_x
 BITS = 2.0
 NATS = math.e
 
+_SCALE = 2.0**200
+
 
 def entropy_of_counts(count: Column, base: float = BITS) -> Column:
     """Entropy over rows that each count one value. Null counts are skipped."""
@@ -37,12 +40,31 @@ def binary_class_gain(count: Column, positives: Column, base: float = BITS) -> C
     return _per_sample(removed, F.sum(count), base)
 
 
-def divergence_term(observed: Column, expected: Column) -> Column:
-    """``p ln(p / q)`` for two weights: 0 without ``p``, and infinite with ``p`` but no ``q``."""
+def divergence_of_weights(observed: Column, expected: Column, base: float = NATS) -> Column:
+    """Kullback-Leibler divergence over rows that each hold an outcome's two weights, of any size.
+
+    Every sum is formed both scaled up and scaled down by a power of two, which is exact. The side's
+    largest weight then tells which of the two can have neither overflowed nor lost precision.
+    """
+
+    def scaled_sum(weight: Column, term: Callable[[float], Column]) -> Column:
+        return F.when(F.max(weight) > 1, F.sum(term(1 / _SCALE))).otherwise(F.sum(term(_SCALE)))
+
+    def log_scale(weight: Column) -> Column:
+        return F.when(F.max(weight) > 1, -1).otherwise(1) * math.log(_SCALE)
+
+    p = scaled_sum(observed, lambda scale: observed * scale)
+    q = scaled_sum(expected, lambda scale: expected * scale)
+    terms = scaled_sum(observed, lambda scale: divergence_term(observed, expected, scale))
+    return divergence_of_sums(terms + p * (log_scale(observed) - log_scale(expected)), p, q, base)
+
+
+def divergence_term(observed: Column, expected: Column, scale: float = 1.0) -> Column:
+    """``scale * p ln(p / q)``: 0 without ``p``, and infinite with ``p`` but no ``q``."""
     return (
         F.when(observed <= 0, 0.0)
         .when(expected <= 0, math.inf)
-        .otherwise(observed * (F.ln(observed) - F.ln(expected)))
+        .otherwise(observed * scale * (F.ln(observed) - F.ln(expected)))
     )
 
 

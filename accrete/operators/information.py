@@ -17,6 +17,7 @@ from accrete.functions.entropy import (
     BITS,
     NATS,
     divergence_of_sums,
+    divergence_of_weights,
     divergence_term,
     entropy_of_counts,
     entropy_of_probabilities,
@@ -93,8 +94,7 @@ def kl_divergence(
     outcomes: DataFrame, observed: str, expected: str, by: Sequence[str] = (), base: float = NATS
 ) -> DataFrame:
     """``kl_divergence`` per group, from one row per outcome with two weights of at least 0."""
-    terms = F.sum(divergence_term(F.col(observed), F.col(expected)))
-    divergence = divergence_of_sums(terms, F.sum(observed), F.sum(expected), base)
+    divergence = divergence_of_weights(F.col(observed), F.col(expected), base)
     return outcomes.groupBy(*by).agg(divergence.alias("kl_divergence"))
 
 

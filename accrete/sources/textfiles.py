@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_BYTE_ORDER_MARK = "\ufeff"
+_ROWS_PER_TASK = 2**33
 
 
 def read_lines(spark: SparkSession, folder: str, name: str = "line") -> DataFrame:
@@ -14,5 +18,11 @@ def read_lines(spark: SparkSession, folder: str, name: str = "line") -> DataFram
 
 
 def write_lines(rows: DataFrame, column: str, folder: str) -> None:
-    """Write one line per row, in no particular order. A folder that already exists is an error."""
-    rows.select(column).write.text(folder)
+    """Write one line per row, in no particular order. A folder that already exists is an error.
+
+    A file whose first line starts with U+FEFF gets a byte-order mark, so that the line keeps it.
+    """
+    line = F.col(column)
+    starts_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
+    mark = F.when(starts_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    rows.select(F.concat(mark, line)).write.option("maxRecordsPerFile", 0).text(folder)

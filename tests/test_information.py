@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -103,3 +104,16 @@ def test_neighbour_estimate_is_exact_where_differences_round(spark, monkeypatch,
     expected = list(neighbour_estimates(samples, neighbours))
     assert all(estimate > 0 for _, _, estimate in expected)
     assert_same_rows(neighbour_mutual_information(rows, "features", "label", neighbours), expected)
+
+
+def test_divergence_is_the_same_at_every_scale(spark):
+    scales = list(product([1e-300, 1e-30, 1.0, 7.0, 1e306], repeat=2))
+    rows = [
+        (pair, p * p_scale, q * q_scale)
+        for pair, (p_scale, q_scale) in enumerate(scales)
+        for p, q in [(100, 170), (100, 85), (100, 85)]
+    ]
+    expected = (math.log(2 / 3) + 2 * math.log(4 / 3)) / 3
+    outcomes = literal_rows(spark, rows, "pair int, p double, q double")
+    found = information.kl_divergence(outcomes, "p", "q", ["pair"])
+    assert_same_rows(found, [(pair, expected) for pair in range(len(scales))])
