@@ -1,100 +1,151 @@
 """Who each member has met: exact counts of distinct allies and rivals, and the closest ally.
 
 Two members of an event are allies there if they are on the same, known side, and rivals otherwise.
-Counting distinct contacts takes their pairs. The largest event, though, may hold a large share of
-all rows, so it is never paired: what it contributes follows from the sizes of its sides, and the
-pairs from the other events only have to be checked against it.
+Counting distinct contacts takes their pairs. But members with the same seats, that is events and
+sides, are interchangeable, so only groups of such twins are paired, and weighed by their size.
+
+Events are taken in tiers of size, the largest first, and twins in a tier need only agree in it and
+in the tiers before. The members of a few huge events thus fall into a few groups, however their
+small events differ. A contact counts in the first tier in which the two meet in that role.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accrete.operators.graph import BLOCK_SIZE, meetings
+from accrete.operators.graph import meetings
 from accrete.operators.skew import with_group_aggregates
 from accrete.sources.folders import materialize
 
+_TIER_RATIO = 100.0
 
-def contact_summary(
-    members: DataFrame, event: str, member: str, side: str, crowd_above: int = BLOCK_SIZE
-) -> DataFrame:
+
+def contact_summary(members: DataFrame, event: str, member: str, side: str) -> DataFrame:
     """Each member's ``n_events``, ``n_allies``, ``n_rivals``, ``closest_ally`` and ``together``.
 
     ``members`` holds one row per event and member. The closest ally is the one in the most events,
-    ties to the least, and ``together`` is that number. The largest event is set apart only if it
-    has more than ``crowd_above`` members.
+    ties to the least, and ``together`` is that number.
     """
-    members = materialize(members.select(event, member, side).toDF("event", "member", "side"))
-    sizes = members.groupBy("event").agg(F.count("*").alias("size"))
-    largest = sizes.where(F.col("size") > crowd_above).orderBy(F.desc("size"), "event").first()
-
-    tallies = members.groupBy("member").agg(F.count("*").alias("n_events"))
-    if largest is None:
-        pairs = _pairs(members)
-    else:
-        in_crowd = F.col("event") == largest.event
-        crowd = members.where(in_crowd)
-        within, links = _within_crowd(crowd, largest.size)
-        tallies = tallies.unionByName(within, allowMissingColumns=True)
-        pairs = _beyond_crowd(_pairs(members.where(~in_crowd)), crowd)
-        pairs = pairs.unionByName(links, allowMissingColumns=True)
-
-    swapped = F.struct(F.col("other").alias("member"), F.col("member").alias("other"))
-    both_ways = F.inline(F.array(F.struct("member", "other"), swapped))
-    counts = [F.zeroifnull(F.sum(n)).alias(n) for n in ("n_events", "n_allies", "n_rivals")]
+    seats = members.select(event, member, side).toDF("event", "member", "side")
+    tier = F.floor(F.log(_TIER_RATIO, F.count("*")))
+    seats = materialize(with_group_aggregates(seats, ["event"], tier=tier))
+    tiers = sorted({0, *(row.tier for row in seats.select("tier").distinct().collect())})[::-1]
+    twins = materialize(_twins(seats, tiers))
+
+    parts, pairs = [twins.select("member", "n_events")], {}
+    for number in tiers:
+        pairs[number] = materialize(_group_pairs(seats, twins, number, pairs))
+        parts.append(_contacts(pairs[number], twins.select("member", f"twins{number}.group")))
+
+    closeness = F.when(F.col("together") > 0, F.struct(-F.col("together"), "ally"))
     return (
-        pairs.select(both_ways, "n_allies", "n_rivals", F.nullifzero("together").alias("together"))
-        .unionByName(tallies, allowMissingColumns=True)
-        .groupBy("member", "together")
-        .agg(*counts, F.min("other").alias("other"))
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         .groupBy(F.col("member").alias(member))
         .agg(
-            *counts,
-            F.max_by("other", "together").alias("closest_ally"),
+            *(F.zeroifnull(F.sum(n)).alias(n) for n in ("n_events", "n_allies", "n_rivals")),
+            F.min(closeness)["ally"].alias("closest_ally"),
             F.zeroifnull(F.max("together")).alias("together"),
         )
     )
 
 
-def _pairs(members: DataFrame) -> DataFrame:
-    """Every two members who met, their events ``together``, and 1 or 0 for each role they had."""
-    allied = F.count_if(F.col("subject.side") == F.col("object.side"))
-    return (
-        meetings(members, "event", "member")
-        .groupBy(F.col("subject.member").alias("member"), F.col("object.member").alias("other"))
-        .agg(
-            allied.alias("together"),
-            (allied > 0).cast("int").alias("n_allies"),
-            (allied < F.count("*")).cast("int").alias("n_rivals"),
-        )
-    )
+def _twins(seats: DataFrame, tiers: list[int]) -> DataFrame:
+    """Each member's ``group`` in every tier, named by its least member, and its ``size``."""
 
+    def digest(tier: int) -> Column:
+        held = F.collect_list(F.when(F.col("tier") >= tier, F.struct("event", "side")))
+        return F.sha2(F.to_json(F.sort_array(held)), 256).alias(f"seats{tier}")
 
-def _within_crowd(crowd: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """Each member's contacts in the one event, and a pair that links them to their side's least.
+    digests = map(digest, tiers)
+    twins = materialize(seats.groupBy("member").agg(F.count("*").alias("n_events"), *digests))
+    group = F.struct(F.min("member").alias("group"), F.count("*").alias("size"))
+    for tier in tiers:
+        twins = with_group_aggregates(twins, [f"seats{tier}"], **{f"twins{tier}": group})
+    return twins
+
+
+def _group_pairs(
+    seats: DataFrame, twins: DataFrame, tier: int, earlier: Mapping[int, DataFrame]
+) -> DataFrame:
+    """Every two groups that meet in a tier, and each group with itself.
 
-    Those links are the only pairs of the event that can be anyone's closest on its strength alone.
+    ``allied`` and ``opposed`` count their events in the tier, and ``..._before`` in earlier ones.
     """
-    placed = with_group_aggregates(crowd, ["side"], on_side=F.count("side"), other=F.min("member"))
-    allies = F.greatest(F.col("on_side") - 1, F.lit(0))
-    rivals = size - 1 - allies
-    counts = placed.select("member", allies.alias("n_allies"), rivals.alias("n_rivals"))
-    links = placed.where(F.isnotnull("side") & (F.col("member") != F.col("other")))
-    return counts, links.select("member", "other", F.lit(1).alias("together"))
-
-
-def _beyond_crowd(pairs: DataFrame, crowd: DataFrame) -> DataFrame:
-    """Pairs with the crowded event added to ``together``, and without the roles it has counted."""
-    for end in ("member", "other"):
-        seats = crowd.select(F.col("member").alias(end), F.struct("side").alias(f"{end}_seat"))
-        pairs = pairs.join(seats, end, "left")
-    allies = (F.col("member_seat.side") == F.col("other_seat.side")).eqNullSafe(True)
-    rivals = F.isnotnull("member_seat") & F.isnotnull("other_seat") & ~allies
-    return pairs.select(
-        "member",
-        "other",
-        (F.col("together") + allies.cast("int")).alias("together"),
-        F.when(~allies, F.col("n_allies")).alias("n_allies"),
-        F.when(~rivals, F.col("n_rivals")).alias("n_rivals"),
+    ancestors = (F.col(f"twins{number}.group").alias(f"group{number}") for number in earlier)
+    leaders = twins.where(F.col("member") == F.col(f"twins{tier}.group")).select(
+        "member", f"twins{tier}.size", *ancestors
+    )
+    seated = seats.where(F.col("tier") == tier).drop("tier").join(leaders, "member")
+    seat = F.struct(*seated.drop("event").columns)
+    among_twins = seated.where("size > 1").select(seat.alias("subject"), seat.alias("object"))
+    ends = [
+        F.col(f"{end}.{name}").alias(f"{end}_{name}")
+        for end in ("subject", "object")
+        for name in leaders.columns
+    ]
+    allied = F.count_if(F.col("subject.side") == F.col("object.side"))
+    pairs = (
+        meetings(seated, "event", "member")
+        .union(among_twins)
+        .groupBy(*ends)
+        .agg(allied.alias("allied"), (F.count("*") - allied).alias("opposed"))
+        .withColumns({"allied_before": F.lit(0), "opposed_before": F.lit(0)})
+    )
+    for number, met in earlier.items():
+        groups = [f"{end}_group{number}" for end in ("subject", "object")]
+        then = met.select(
+            F.array("subject_member", "object_member").alias("groups"),
+            F.struct("allied", "opposed").alias("then"),
+        )
+        so_far = {
+            f"{role}_before": F.col(f"{role}_before") + F.zeroifnull(f"then.{role}")
+            for role in ("allied", "opposed")
+        }
+        pairs = pairs.withColumn("groups", F.array(F.greatest(*groups), F.least(*groups)))
+        pairs = pairs.join(then, "groups", "left").withColumns(so_far).drop("groups", "then")
+    return pairs
+
+
+def _contacts(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each member, the contacts that are new in a tier, and candidates for the closest ally."""
+    is_self = F.col("subject_member") == F.col("object_member")
+
+    def view(own: str, other: str) -> Column:
+        return F.struct(
+            F.col(f"{own}_member").alias("group"),
+            F.col(f"{other}_member").alias("ally"),
+            (F.col(f"{other}_size") - is_self.cast("int")).alias("others"),
+        )
+
+    def newly(role: str) -> Column:
+        return F.sum(F.when(F.expr(f"{role} > 0 AND {role}_before = 0"), F.col("others")))
+
+    views = F.array_distinct(F.array(view("subject", "object"), view("object", "subject")))
+    together = F.col("allied") + F.col("allied_before")
+    per_group = (
+        pairs.select("*", F.inline(views))
+        .groupBy("group", is_self.alias("is_self"), together.alias("together"))
+        .agg(
+            newly("allied").alias("n_allies"),
+            newly("opposed").alias("n_rivals"),
+            F.min("ally").alias("ally"),
+        )
+        .groupBy("group", "is_self")
+        .agg(
+            F.sum("n_allies").alias("n_allies"),
+            F.sum("n_rivals").alias("n_rivals"),
+            F.max_by("ally", "together").alias("ally"),
+            F.max("together").alias("together"),
+        )
+    )
+    contacts = groups.join(per_group, "group")
+    is_other = F.col("ally") != F.col("member")
+    # Among twins, the least member is everyone's candidate, and all the others are its own.
+    of_leaders = contacts.where(F.col("is_self") & is_other).select("ally", "member", "together")
+    return contacts.withColumn("together", F.when(is_other, F.col("together"))).unionByName(
+        of_leaders.toDF("member", "ally", "together"), allowMissingColumns=True
     )

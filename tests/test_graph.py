@@ -62,12 +62,16 @@ def test_edges_and_degrees_are_exact_with_crowded_games(spark, tmp_path):
         assert_same_rows(job(spark, data_dir), run_sql(sql, data_dir))
 
 
-def test_an_event_far_too_large_to_pair_is_summarised(spark):
-    crowd = spark.range(200_000).select(F.lit(1).alias("event"), "id", F.col("id") % 2)
-    summary = contact_summary(crowd.toDF("event", "id", "side"), "event", "id", "side")
-    assert rows_of(summary.where(F.col("id").isin(0, 7))) == [
-        (0, 1, 99_999, 100_000, 2, 1),
-        (7, 1, 99_999, 100_000, 1, 1),
+def test_three_events_far_too_large_to_pair_are_summarised(spark):
+    """Everyone is in all three, on the side that a bit of their id gives, and in a duel besides."""
+    seats = spark.range(50_000).selectExpr(
+        "id", "stack(4, -1L, id % 2, -2L, id DIV 2 % 2, -3L, id DIV 4 % 2, id DIV 2, 0L)"
+    )
+    summary = contact_summary(seats.toDF("id", "event", "side"), "event", "id", "side")
+    assert rows_of(summary.where(F.col("id").isin(0, 7, 49_999))) == [
+        (0, 4, 43_749, 43_750, 1, 3),
+        (7, 4, 43_749, 43_750, 6, 3),
+        (49_999, 4, 43_749, 43_750, 7, 3),
     ]
 
 
