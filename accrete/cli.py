@@ -11,6 +11,7 @@ from datetime import date
 
 from accrete import views
 from accrete.jobs import Job, all_jobs
+from accrete.plans.activity_upkeep import rewind
 from accrete.session import build_session, local_session
 
 
@@ -27,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("accrete", description="Run a job on a folder of raw inputs.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in {**all_jobs(), "sql": views.sql}.items():
+    for name, job in {**all_jobs(), "rewind": rewind, "sql": views.sql}.items():
         purpose = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)

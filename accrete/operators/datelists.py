@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrete.functions.periods import period_range
+from accrete.functions.planning import array_literal, evaluated_once
 from accrete.sources.literals import period_spine
 
-
 _BLOCK_BITS = 6
 _BLOCK_DAYS = 2**_BLOCK_BITS
 
@@ -79,6 +79,23 @@ class DateLists:
         so_far = F.filter(self.column, lambda day: day <= F.col(self.as_of))
         return lists.withColumn(self.as_of, F.explode(known)).withColumn(self.column, so_far)
 
+    def as_they_stood(self, lists: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The snapshots of earlier days, cut from later lists."""
+        so_far = F.filter(self.column, lambda day: day <= F.col(self.as_of))
+        each_day = F.explode(array_literal(map(str, days), "date"))
+        snapshots = lists.withColumn(self.as_of, each_day).withColumn(self.column, so_far)
+        return snapshots.where(F.size(self.column) > 0)
+
+    def amend(self, snapshots: DataFrame, gained: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The snapshots of ``days``, with each ``gained`` day added to all from that day on.
+
+        Only the keys that gain are merged, so the others need no shuffle if those are few.
+        """
+        keys, by_snapshot = list(self.keys), replace(self, keys=[*self.keys, self.as_of])
+        gaining = snapshots.join(gained, keys, "left_semi")
+        amended = by_snapshot.merge(gaining, self.as_they_stood(gained, days))
+        return snapshots.join(gained, keys, "left_anti").unionByName(amended)
+
     def merge(self, lists: DataFrame, others: DataFrame) -> DataFrame:
         """The union of two sets of lists, keyed in the types of the first. Days may overlap."""
         same_keys = (F.col(key).cast(lists.schema[key].dataType) for key in self.keys)
@@ -144,5 +161,35 @@ class DateLists:
             .agg(*(keys_within(span).alias(name) for name, span in spans.items()))
         )
 
+    def growth(self, lists: DataFrame, first: date, last: date) -> DataFrame:
+        """For each date, the keys that are ``new``, ``retained``, ``resurrected`` and ``churned``.
+
+        A key's list tells all of that about each of its days, so only counts per day are shuffled.
+        """
+        day, before, after = F.col("day"), *(F.get("days", F.col("at") + n) for n in (-1, 1))
+        arrival = F.when(F.isnull(before), "new").when(F.datediff(day, before) == 1, "retained")
+        departure = F.when(~F.datediff(after, day).eqNullSafe(1), "churned")
+        states = F.create_map(day, arrival.otherwise("resurrected"), day + 1, departure)
+        state_names = ("new", "retained", "resurrected", "churned")
+        return (
+            lists.select(evaluated_once(F.sort_array(self.column)).alias("days"))
+            .select("days", F.posexplode("days").alias("at", "day"))
+            .select(F.explode(states).alias(self.as_of, "state"))
+            .where(F.col(self.as_of).between(first, last))
+            .unionByName(period_spine(lists.sparkSession, first, last, self.as_of), True)
+            .groupBy(self.as_of)
+            .agg(*(F.count_if(F.col("state") == name).alias(name) for name in state_names))
+        )
+
+    def cohorts(self, lists: DataFrame) -> DataFrame:
+        """``n_active`` keys for each ``cohort_date``, their first day, and each ``active_date``."""
+        cohort, day = F.array_min(self.column), F.explode(self.column)
+        return (
+            lists.select(cohort.alias("cohort_date"), day.alias("active_date"))
+            .groupBy("cohort_date", "active_date")
+            .agg(F.count("*").alias("n_active"))
+            .withColumn("cohort_size", F.max("n_active").over(Window.partitionBy("cohort_date")))
+        )
+
     def _sorted(self, days: Column) -> Column:
         return F.sort_array(days, asc=not self.newest_first).alias(self.column)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -75,6 +75,17 @@ class MonthlyArrays:
 
         return self._fill(merged, through, value)
 
+    def until(self, stored: DataFrame, day: date) -> DataFrame:
+        """The arrays cut off after ``day``, without the rows that had nothing to show by then."""
+        length = F.greatest(F.datediff(F.lit(day), self.month) + 1, F.lit(0))
+        cut = {array: F.slice(array, 1, length) for array in self.arrays}
+
+        def has_values(arrays: Iterable[Column | str]) -> Column:
+            return F.exists(F.concat(*arrays), lambda value: ~value.eqNullSafe(0))
+
+        starts_later = has_values(self.arrays) & ~has_values(cut.values())
+        return stored.where((F.col(self.month) <= day) & ~starts_later).withColumns(cut)
+
     def daily_totals(self, stored: DataFrame, array: str, by: Sequence[str] = ()) -> DataFrame:
         """Sum arrays of any length position by position, into one row per group and day."""
         measure = self.arrays[array]

@@ -63,11 +63,15 @@ class Type2History:
             .select(*self._stamped(period))
         )
 
-    def changes(self, history: DataFrame, snapshots: DataFrame, period: int) -> DataFrame:
+    def changes(
+        self, history: DataFrame, snapshots: DataFrame, period: int, **if_absent: object
+    ) -> DataFrame:
         """Compare the runs that were open in the period before with the snapshot of ``period``.
 
         ``change_type`` is ``new``, ``unchanged``, ``changed``, or ``missing`` for an entity that
-        the snapshot lacks. ``old_`` columns give the open run's state and start.
+        the snapshot lacks. ``old_`` columns give the open run's state and start. Given
+        ``if_absent``, such an entity instead keeps its state with those values changed, so that the
+        snapshot need only hold the entities that were active.
         """
         open_runs = history.where(F.col(self.end) == period - 1).select(
             *self.keys, self._state().alias("old"), self.start
@@ -76,6 +80,9 @@ class Type2History:
             *self.keys, self._state().alias("new")
         )
         old, new = F.col("old"), F.col("new")
+        if if_absent:
+            idle = (F.lit(if_absent.get(name, old[name])).alias(name) for name in self.tracked)
+            new = F.coalesce(new, F.struct(*idle))
         change_type = (
             F.when(old.isNull(), "new")
             .when(new.isNull(), "missing")
@@ -90,7 +97,9 @@ class Type2History:
             *(new[name].alias(name) for name in self.tracked),
         )
 
-    def step(self, history: DataFrame, snapshots: DataFrame, period: int) -> DataFrame:
+    def step(
+        self, history: DataFrame, snapshots: DataFrame, period: int, **if_absent: object
+    ) -> DataFrame:
         """Advance the history of the period before. Closed runs pass through without a shuffle."""
         change_type = F.col("change_type")
 
@@ -104,7 +113,7 @@ class Type2History:
             F.when(change_type.isin("new", "changed"), run("", F.lit(period), F.lit(period))),
         )
         touched = (
-            self.changes(history, snapshots, period)
+            self.changes(history, snapshots, period, **if_absent)
             .select(*self.keys, F.inline(runs))
             .where(F.isnotnull(self.start))
         )

@@ -36,6 +36,11 @@ class DailySketches:
             F.count("*").alias("n_rows"), F.hll_sketch_agg(value, self.precision).alias("sketch")
         )
 
+    def merge(self, sketches: DataFrame, others: DataFrame) -> DataFrame:
+        """One ``sketch`` per key and day of what either side has seen. Repeats change nothing."""
+        both = sketches.unionByName(others, allowMissingColumns=True)
+        return both.groupBy(*self.keys, self.day).agg(F.hll_union_agg("sketch").alias("sketch"))
+
     def by_day_and_month(self, sketches: DataFrame) -> DataFrame:
         """``n_rows`` and ``n_distinct`` for each ``grain`` and ``period_start``."""
         day = F.col(self.day)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrete.concurrency import run_together
 from accrete.functions.periods import day_range, month_start
 from accrete.jobs import job
 from accrete.operators.quality import array_lengths
+from accrete.operators.skew import in_groups_of
+from accrete.plans.activity_inputs import loaded_table, traffic_for_loads, traffic_source
 from accrete.plans.activity_tables import (
     ACTIVITY_TABLES,
     HOSTS_CUMULATED,
@@ -22,9 +24,8 @@ from accrete.plans.activity_tables import (
     USER_DEVICES_CUMULATED,
     ActivityTable,
     DateListTable,
-    TrafficSource,
 )
-from accrete.plans.traffic import FIRST_DAY, LAST_DAY, Traffic, read_events
+from accrete.plans.traffic import FIRST_DAY, LAST_DAY, Traffic, is_on_time, may_share_day_with
 from accrete.sources.catalog import sandbox_table
 from accrete.sources.folders import materialize, new_folder
 from accrete.sources.literals import literal_rows, period_spine
@@ -40,11 +41,6 @@ HOST_ACTIVITY_CORRECTIONS = TableSpec(
     visitors_before bigint, visitors_after bigint, month_start date""",
     partition="month_start",
 )
-_STAGED_HITS = TableSpec(
-    "staged_hits",
-    "user_id decimal(20,0), device_id decimal(20,0), host string, hits int, event_date date",
-    partition="event_date",
-)
 
 
 @job
@@ -131,14 +127,12 @@ def activity_tables_catch_up(
     first: date = date(2023, 1, 30),
     last: date = SNAPSHOT_DAY,
     reload: bool = False,
-    from_stored_events: bool = False,
 ) -> DataFrame:
     """Load a range of days into all five tables, and report each table as each day left it.
 
     Loads that are already published are skipped, so a stopped run goes on where it was and a
     finished one changes nothing; ``reload`` repeats them, to take in late hits. The tables don't
-    depend on one another and advance side by side. With ``from_stored_events`` the hits come from
-    the warehouse's table of events by day, and the raw input isn't scanned at all.
+    depend on one another and advance side by side.
     """
     warehouse = warehouse or new_folder(spark)
     days = day_range(first, last)
@@ -150,10 +144,7 @@ def activity_tables_catch_up(
     ]
 
     if pending:
-        if from_stored_events:
-            traffic = Traffic.stored(spark, data_dir, warehouse).between
-        else:
-            traffic = _staged_traffic(spark, data_dir, first, last)
+        traffic = traffic_for_loads(data_dir, warehouse, [work[:2] for work in pending], days)
 
         def catch_up(kind: ActivityTable, table: Table, todo: list[date]) -> None:
             for day in todo:
@@ -194,15 +185,16 @@ def late_events_repair(
     warehouse = warehouse or new_folder(spark)
     table = reduced.spec.open(spark, warehouse)
     corrections = HOST_ACTIVITY_CORRECTIONS.open(spark, warehouse)
-    through = reduced.loaded_through(table) if table.exists() else last
+    reduced.refuse_if_behind(table, last)
+    through = reduced.loaded_through(table) or last
+    traffic = traffic_source(spark, data_dir, warehouse)
 
     def seed() -> None:
-        if not table.exists():
-            everything = Traffic.read(spark, data_dir, last=last)
-            reduced.seed(table, everything.where(_is_on_time()), last)
+        if not reduced.loaded_through(table):
+            reduced.seed(table, traffic(None, last).where(is_on_time()), last)
 
     def recount() -> None:
-        corrections.overwrite(_late_days(read_events(spark, data_dir, first, min(last, through))))
+        corrections.overwrite(_late_days(traffic(first, last).events))
 
     run_together(spark, seed, recount)
     months, corrected = corrections.latest_load()
@@ -219,8 +211,12 @@ def metric_array_length_audit(
 
     A healthy table has one length per month.
     """
-    table = _stored_user_metrics(spark, data_dir, warehouse, day)
-    LONG_ARRAY_METRICS.load(table, partial(Traffic.read, spark, data_dir), day)
+    kind = LONG_ARRAY_METRICS
+    table = kind.spec.open(spark, warehouse)
+    traffic = traffic_for_loads(data_dir, warehouse, [(kind, table)], [day])
+    if not kind.loaded_through(table):
+        kind.seed(table, traffic(None, day), day)
+    kind.load(table, traffic, day)
     return array_lengths(table.read(), "metric_array", ["month_start"])
 
 
@@ -228,21 +224,21 @@ def metric_array_length_audit(
 def site_hits_daily_rollup(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, day: date = METRICS_DAY
 ) -> DataFrame:
-    """Daily totals of each metric up to ``day``, from the users' stored monthly arrays."""
-    stored = _stored_user_metrics(spark, data_dir, warehouse, day).read()
-    return (
-        LONG_ARRAY_METRICS.arrays.daily_totals(stored, "metric_array", ["metric_name"])
-        .toDF("metric_name", "metric_date", "metric_value")
-        .where(F.col("metric_date") <= day)
-    )
+    """Daily totals of each metric up to ``day``, from the users' stored monthly arrays.
+
+    A table that has not been loaded that far is refused, rather than reported short.
+    """
+    stored = _user_metrics_until(spark, data_dir, warehouse, day)
+    totals = LONG_ARRAY_METRICS.arrays.daily_totals(stored, "metric_array", ["metric_name"])
+    return totals.toDF("metric_name", "metric_date", "metric_value")
 
 
 @job
 def site_hits_monthly_totals(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, day: date = METRICS_DAY
 ) -> DataFrame:
-    """One array per metric and month: the users' stored arrays summed position by position."""
-    stored = _stored_user_metrics(spark, data_dir, warehouse, day).read()
+    """The totals of ``site_hits_daily_rollup`` as one array per metric and month."""
+    stored = _user_metrics_until(spark, data_dir, warehouse, day)
     return LONG_ARRAY_METRICS.arrays.monthly_totals(stored, "metric_array", ["metric_name"])
 
 
@@ -274,7 +270,7 @@ def _load(
     kind: ActivityTable, spark: SparkSession, data_dir: str, warehouse: str | None, day: date
 ) -> Table:
     table = kind.spec.open(spark, warehouse)
-    kind.load(table, partial(Traffic.read, spark, data_dir), day)
+    kind.load(table, traffic_for_loads(data_dir, warehouse, [(kind, table)], [day]), day)
     return table
 
 
@@ -286,52 +282,38 @@ def _backfill(
     first: date,
     last: date,
 ) -> DataFrame:
-    activity = kind.daily(Traffic.read(spark, data_dir, last=last))
+    activity = kind.daily(traffic_source(spark, data_dir, warehouse)(None, last))
     table, days = kind.spec.open(spark, warehouse), day_range(first, last)
-    table.overwrite(table.regrouped(kind.lists.backfill(activity, first, last)), days)
+    # Tasks are sized by their lists, so each writes one well-filled file per day without a shuffle.
+    table.overwrite(kind.lists.backfill(activity, first, last), days)
     return table.read(days)
 
 
-def _stored_user_metrics(
+def _user_metrics_until(
     spark: SparkSession, data_dir: str, warehouse: str | None, day: date
-) -> Table:
-    table = LONG_ARRAY_METRICS.spec.open(spark, warehouse)
-    if not table.exists():
-        LONG_ARRAY_METRICS.seed(table, Traffic.read(spark, data_dir, last=day), day)
-    return table
-
-
-def _staged_traffic(spark: SparkSession, data_dir: str, first: date, last: date) -> TrafficSource:
-    """Set a range of raw hits aside by day, so that no daily load has to scan them all again."""
-    table = _STAGED_HITS.open(spark)
-    in_range = Traffic.read(spark, data_dir, first, last)
-    table.overwrite(in_range.events)
-    staged = Traffic(table.read(), in_range.devices)
-
-    def between(start: date | None, end: date) -> Traffic:
-        return staged.between(start, end) if start else Traffic.read(spark, data_dir, last=end)
-
-    return between
-
-
-def _is_on_time() -> Column:
-    return F.isnull("received_date") | (F.col("received_date") <= F.col("event_date"))
+) -> DataFrame:
+    table = loaded_table(LONG_ARRAY_METRICS, spark, data_dir, warehouse, day)
+    return LONG_ARRAY_METRICS.arrays.until(table.read(), day)
 
 
 def _late_days(events: DataFrame) -> DataFrame:
-    """The hosts and days that have a late hit, counted without the late hits and with them."""
-    on_time = F.col("on_time")
+    """The hosts and days that have a late hit, counted without the late hits and with them.
+
+    Those are found first, so that no other host's or day's visitors are counted.
+    """
+    host_day, on_time = ["host", "event_date"], F.col("on_time")
+    late_hits = events.where(F.isnotnull("host") & ~is_on_time())
+    late = materialize(late_hits.select(host_day).distinct())
     return (
-        events.where(F.isnotnull("host"))
-        .groupBy("host", "event_date", "user_id")
-        .agg(F.count_if(_is_on_time()).alias("on_time"), F.count("*").alias("hits"))
-        .groupBy("host", "event_date")
+        in_groups_of(events.where(may_share_day_with(late)), late, host_day)
+        .groupBy(*host_day, "user_id")
+        .agg(F.count_if(is_on_time()).alias("on_time"), F.count("*").alias("hits"))
+        .groupBy(*host_day)
         .agg(
             F.sum(on_time).alias("hits_before"),
             F.sum("hits").alias("hits_after"),
             F.count_if(F.isnotnull("user_id") & (on_time > 0)).alias("visitors_before"),
             F.count("user_id").alias("visitors_after"),
         )
-        .where(F.col("hits_after") > F.col("hits_before"))
         .withColumn("month_start", month_start(F.col("event_date")))
     )

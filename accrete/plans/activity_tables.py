@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accrete.functions.periods import month_start
@@ -29,24 +29,48 @@ TrafficSource = Callable[[date | None, date], Traffic]
 
 @dataclass(frozen=True)
 class ActivityTable(ABC):
-    """A table loaded day by day from the rows that ``daily`` draws from the traffic."""
+    """A table loaded day by day from the rows that ``daily`` draws from the traffic.
+
+    ``grain`` names the columns of a hit, besides its day, that make a difference to the table.
+    """
 
     spec: TableSpec
     daily: Callable[[Traffic], DataFrame]
+    grain: Sequence[str]
 
     def load(self, table: Table, traffic: TrafficSource, day: date) -> None:
-        """Load a day. A table that doesn't exist yet is first seeded through the day before."""
+        """Load a day. A table without any loaded day is first seeded through the day before."""
         previous = day - ONE_DAY
-        if not table.exists():
+        if not self.loaded_through(table):
             self.seed(table, traffic(None, previous), previous)
         elif not self.is_loaded(table, previous):
             raise LoadRefused(f"{self.spec.name}: cannot load {day} before {previous}")
         self._advance(table, self.daily(traffic(day, day)), day)
 
+    def refuse_if_behind(self, table: Table, day: date) -> None:
+        if (through := self.loaded_through(table) or day) < day:
+            raise LoadRefused(f"{self.spec.name}: loaded through {through}, which is before {day}")
+
+    def rewind(self, table: Table, day: date | None) -> None:
+        """Undo the loads after ``day``, or all of them, from the stored rows alone."""
+        if not (through := self.loaded_through(table)):
+            return
+        if day is None:
+            table.overwrite(table.read([]))
+        elif day < through:
+            self._cut_back(table, day)
+
     @abstractmethod
     def seed(self, table: Table, traffic: Traffic, through: date) -> None:
         """Store what loading every day up to ``through`` would have left."""
 
+    @abstractmethod
+    def take_in_late(self, table: Table, traffic: Traffic, days: Sequence[date]) -> None:
+        """Bring the latest state in line with the whole ``traffic`` of some earlier ``days``."""
+
+    @abstractmethod
+    def loaded_through(self, table: Table) -> date | None: ...
+
     @abstractmethod
     def is_loaded(self, table: Table, day: date) -> bool: ...
 
@@ -54,9 +78,20 @@ class ActivityTable(ABC):
     def totals(self, table: Table, days: Sequence[date]) -> DataFrame:
         """For each ``load_date``, a row with the ``total`` of every key that its load covered."""
 
+    @abstractmethod
+    def arrays_of(self, table: Table) -> DataFrame:
+        """The main array of every stored row, as ``entries``."""
+
+    @abstractmethod
+    def latest_totals(self, table: Table) -> DataFrame:
+        """The ``total`` of every key in the latest state: its days, or its hits in a month."""
+
     @abstractmethod
     def _advance(self, table: Table, rows: DataFrame, day: date) -> None: ...
 
+    @abstractmethod
+    def _cut_back(self, table: Table, day: date) -> None: ...
+
 
 @dataclass(frozen=True)
 class DateListTable(ActivityTable):
@@ -71,6 +106,14 @@ class DateListTable(ActivityTable):
         """A day's snapshot as it would be stored, straight from the traffic."""
         return self.spec.conform(self.lists.snapshot(self.daily(traffic), day))
 
+    def take_in_late(self, table: Table, traffic: Traffic, days: Sequence[date]) -> None:
+        latest = self.loaded_through(table)
+        merged = self.lists.merge(table.read([latest]), self.lists.collect(self.daily(traffic)))
+        table.overwrite(merged.withColumn(self.lists.as_of, F.lit(latest)), [latest])
+
+    def loaded_through(self, table: Table) -> date | None:
+        return max(stored_days(table), default=None)
+
     def is_loaded(self, table: Table, day: date) -> bool:
         return table.has_partition(day)
 
@@ -78,9 +121,21 @@ class DateListTable(ActivityTable):
         length = F.array_size(self.lists.column).cast("bigint")
         return table.read(days).select(self.lists.as_of, length).toDF("load_date", "total")
 
+    def arrays_of(self, table: Table) -> DataFrame:
+        return table.read().select(F.col(self.lists.column).alias("entries"))
+
+    def latest_totals(self, table: Table) -> DataFrame:
+        return self.totals(table, stored_days(table)[-1:]).select("total")
+
     def _advance(self, table: Table, rows: DataFrame, day: date) -> None:
         table.overwrite(self.lists.step(table.read([day - ONE_DAY]), rows, day), [day])
 
+    def _cut_back(self, table: Table, day: date) -> None:
+        later = [stored for stored in stored_days(table) if stored > day]
+        if not table.has_partition(day):
+            table.overwrite(self.lists.as_they_stood(table.read(later[:1]), [day]), [day])
+        table.append(table.read([]), dropping=later)
+
 
 @dataclass(frozen=True)
 class MonthlyTable(ActivityTable):
@@ -97,16 +152,27 @@ class MonthlyTable(ActivityTable):
         months = self.arrays.build(self.daily(traffic), through)
         table.overwrite(self._claimed(months), mark=through)
 
-    def loaded_through(self, table: Table) -> date:
-        return date.fromisoformat(mark) if (mark := table.mark()) else date.min
+    def take_in_late(self, table: Table, traffic: Traffic, days: Sequence[date]) -> None:
+        months = {day.replace(day=1) for day in days}
+        own_rows, other_rows = self._split(table.read(months))
+        patched = self.arrays.patch(own_rows, self.daily(traffic), self.loaded_through(table))
+        table.overwrite(self._claimed(patched).unionByName(other_rows), months)
+
+    def loaded_through(self, table: Table) -> date | None:
+        return date.fromisoformat(mark) if (mark := table.mark()) else None
 
     def is_loaded(self, table: Table, day: date) -> bool:
-        return day <= self.loaded_through(table)
+        return day <= (self.loaded_through(table) or date.min)
+
+    def arrays_of(self, table: Table) -> DataFrame:
+        return self._split(table.read())[0].select(self._main_array().alias("entries"))
+
+    def latest_totals(self, table: Table) -> DataFrame:
+        return self.arrays_of(table).select(_sum_of(F.col("entries")).alias("total"))
 
     def totals(self, table: Table, days: Sequence[date]) -> DataFrame:
         load_date = F.col("load_date")
-        so_far = F.slice(next(iter(self.arrays.arrays)), 1, F.dayofmonth(load_date))
-        total = F.aggregate(so_far, F.lit(0.0), F.try_add).cast("bigint")
+        total = _sum_of(F.slice(self._main_array(), 1, F.dayofmonth(load_date)))
         own_rows, _ = self._split(table.read({day.replace(day=1) for day in days}))
         return (
             own_rows.withColumn("load_date", F.explode(F.lit(list(days))))
@@ -121,6 +187,15 @@ class MonthlyTable(ActivityTable):
         updated = self._claimed(self.arrays.load_day(own_rows, rows, day, through))
         table.overwrite(updated.unionByName(other_rows), [month], mark=through)
 
+    def _cut_back(self, table: Table, day: date) -> None:
+        months = [month for month in stored_days(table) if month >= day.replace(day=1)]
+        own_rows, other_rows = self._split(table.read(months))
+        kept = self.arrays.until(own_rows, day).unionByName(other_rows)
+        table.append(kept, mark=day, dropping=months)
+
+    def _main_array(self) -> Column:
+        return F.col(next(iter(self.arrays.arrays)))
+
     def _claimed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.lit(value) for name, value in self.owned.items()})
 
@@ -131,6 +206,15 @@ class MonthlyTable(ActivityTable):
         return stored.where(is_own), stored.where(~is_own)
 
 
+def stored_days(table: Table) -> list[date]:
+    """The partitions of a table that is stored by day or by month, in order."""
+    return list(map(date.fromisoformat, table.partitions()))
+
+
+def _sum_of(array: Column) -> Column:
+    return F.aggregate(array, F.lit(0.0), F.try_add).cast("bigint")
+
+
 USERS_CUMULATED = DateListTable(
     TableSpec(
         "users_cumulated",
@@ -139,6 +223,7 @@ USERS_CUMULATED = DateListTable(
         partition="snapshot_date",
     ),
     Traffic.signed_in,
+    ["user_id"],
     DateLists(["user_id"], "dates_active", newest_first=True),
 )
 USER_DEVICES_CUMULATED = DateListTable(
@@ -149,6 +234,7 @@ USER_DEVICES_CUMULATED = DateListTable(
         partition="snapshot_date",
     ),
     Traffic.user_browser_days,
+    ["user_id", "device_id"],
     DateLists(["user_id", "browser_type"], "active_days"),
 )
 HOSTS_CUMULATED = DateListTable(
@@ -159,6 +245,7 @@ HOSTS_CUMULATED = DateListTable(
         partition="snapshot_date",
     ),
     Traffic.signed_in,
+    ["host", "user_id"],
     DateLists(["host"], "active_days"),
 )
 LONG_ARRAY_METRICS = MonthlyTable(
@@ -169,6 +256,7 @@ LONG_ARRAY_METRICS = MonthlyTable(
         partition="month_start",
     ),
     Traffic.signed_in,
+    ["user_id"],
     MonthlyArrays(["user_id"], {"metric_array": "hits"}, "double"),
     owned={"metric_name": "site_hits"},
 )
@@ -180,6 +268,7 @@ HOST_ACTIVITY_REDUCED = MonthlyTable(
         partition="month_start",
     ),
     Traffic.host_hits,
+    ["host", "user_id"],
     MonthlyArrays(["host"], {"hit_array": "hits", "unique_visitors_array": "visitors"}, "int"),
 )
 

@@ -74,13 +74,13 @@ def actors_yearly_load(
 ) -> DataFrame:
     """Add one year's snapshot to the actors table, from the last one and that year's films.
 
-    If the snapshot of the year before isn't stored yet, it is first built from the credits.
+    An empty table first gets the snapshot of the year before from the credits. After that, a year
+    may not be skipped.
     """
     credits = _credits(spark, data_dir)
     table = ACTORS.open(spark, warehouse)
-    if not table.has_partition(year - 1):
-        table.overwrite(FILMOGRAPHIES.snapshot(credits, year - 1), [year - 1])
-    table.overwrite(FILMOGRAPHIES.step(table.read([year - 1]), credits, year), [year])
+    previous = table.read_or_seed(year - 1, lambda: FILMOGRAPHIES.snapshot(credits, year - 1))
+    table.overwrite(FILMOGRAPHIES.step(previous, credits, year), [year])
     return table.read([year])
 
 
@@ -106,19 +106,18 @@ def actors_scd_backfill(
 def actors_scd_incremental(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, year: int = LAST_YEAR
 ) -> DataFrame:
-    """Store the history as of a year, from that of the year before and one snapshot.
+    """Store the history as of a year, from that of the year before and that year alone.
 
-    The earlier history stays in the table. It and the snapshot are built from the credits only if
-    the warehouse doesn't hold them.
+    The year comes from its stored snapshot, or else from its credits. The earlier history stays in
+    the table. An empty table first gets it from the credits; after that, no year is skipped.
     """
     credits = _credits(spark, data_dir)
     table = ACTORS_HISTORY_SCD.open(spark, warehouse)
-    if not table.has_partition(year - 1):
-        table.overwrite(_class_history(credits, year - 1), [year - 1])
+    previous = table.read_or_seed(year - 1, lambda: _class_history(credits, year - 1))
     snapshot = ACTORS.find(spark, warehouse, year)
     if snapshot is None:
-        snapshot = _classes(credits, year)
-    table.overwrite(CLASS_HISTORY.step(table.read([year - 1]), snapshot, year), [year])
+        snapshot = _classes(credits.where(F.col("film_year") == year), year)
+    table.overwrite(CLASS_HISTORY.step(previous, snapshot, year, is_active=False), [year])
     return table.read([year])
 
 
@@ -142,9 +141,15 @@ def actor_class_transitions(spark: SparkSession, data_dir: str, year: int = LAST
 
 
 @job
-def actors_snapshot_lookup(spark: SparkSession, data_dir: str, year: int = 2004) -> DataFrame:
+def actors_snapshot_lookup(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, year: int = 2004
+) -> DataFrame:
     """Every actor's class and activity as they stood in a past year, in order of name."""
-    return _classes(_credits(spark, data_dir), year).orderBy(*FILMOGRAPHIES.keys)
+    snapshot = ACTORS.find(spark, warehouse, year)
+    if snapshot is None:
+        snapshot = _classes(_credits(spark, data_dir), year)
+    actors = snapshot.select(*FILMOGRAPHIES.keys, "quality_class", "current_year", "is_active")
+    return actors.orderBy(*FILMOGRAPHIES.keys)
 
 
 @job

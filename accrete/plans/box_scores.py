@@ -38,6 +38,7 @@ START_POSITIONS = ("G", "F", "C")
 
 COUNTING_STATS = "fgm fga fg3m fg3a oreb dreb reb ast stl blk turnovers pts plus_minus".split()
 
+# No key is declared, since the load has just deduplicated on it and an audit would shuffle again.
 FACT_GAME_DETAILS = TableSpec(
     "fact_game_details",
     """dim_game_date date, dim_season int, dim_team_id bigint, dim_game_id bigint,
@@ -45,7 +46,6 @@ FACT_GAME_DETAILS = TableSpec(
     dim_start_position string, dim_did_not_play boolean, dim_did_not_dress boolean,
     dim_not_with_team boolean, m_minutes double, """
     + ", ".join(f"m_{name} int" for name in COUNTING_STATS),
-    key=["dim_game_id", "dim_team_id", "dim_player_id"],
     partition="dim_season",
 )
 LINES_WITHOUT_DATED_GAME = TableSpec("game_details_without_dated_game", SCHEMAS["game_details"])
@@ -138,7 +138,7 @@ def fact_team_enrichment(
 ) -> DataFrame:
     """The facts of known teams, with each team's abbreviation and head coach."""
     facts = _facts(spark, data_dir, warehouse, ["player_name", "pts"]).select(
-        "dim_game_date", *FACT_GAME_DETAILS.key, "dim_player_name", "m_pts"
+        "dim_game_date", "dim_game_id", "dim_team_id", "dim_player_id", "dim_player_name", "m_pts"
     )
     teams = read_input(spark, data_dir, "teams")
     return enrich(facts, teams, "dim_team_id", "team_id", ["abbreviation", "headcoach"])

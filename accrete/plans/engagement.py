@@ -12,6 +12,7 @@ from accrete.functions.entropy import binary_class_gain
 from accrete.functions.numeric import rounded
 from accrete.jobs import job
 from accrete.operators.ordering import top_rows
+from accrete.plans.activity_inputs import loaded_table
 from accrete.plans.activity_tables import (
     ONE_DAY,
     USERS_CUMULATED,
@@ -84,6 +85,39 @@ def rolling_active_users(
     return USERS_CUMULATED.lists.rolling_counts(users, first, last, ACTIVE_USER_SPANS)
 
 
+@job
+def user_growth_accounting(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    first: date = FIRST_DAY,
+    last: date = LAST_DAY,
+) -> DataFrame:
+    """New, retained, resurrected and churned users for every day, from the stored date lists.
+
+    Retained users were also active the day before, and churned ones only then.
+    """
+    users = _stored_users(spark, data_dir, warehouse, last)
+    counts = USERS_CUMULATED.lists.growth(users, first, last)
+    counts = counts.withColumn("active", F.expr("new + retained + resurrected"))
+    return counts.withColumnsRenamed({state: f"{state}_users" for state in counts.columns[1:]})
+
+
+@job
+def user_retention_cohorts(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, day: date = LAST_DAY
+) -> DataFrame:
+    """The share of each day's first-time users who came back on each later day, up to ``day``."""
+    return USERS_CUMULATED.lists.cohorts(_stored_users(spark, data_dir, warehouse, day)).select(
+        "cohort_date",
+        "active_date",
+        F.datediff("active_date", "cohort_date").alias("days_since_first"),
+        "cohort_size",
+        "n_active",
+        (F.col("n_active") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 @job
 def user_activity_runs(
     spark: SparkSession,
@@ -125,6 +159,15 @@ def activity_day_information_gain(
     return top_rows(gains, [F.desc("gain"), "feature_date"], earlier_days)
 
 
+def _stored_users(
+    spark: SparkSession, data_dir: str, warehouse: str | None, day: date
+) -> DataFrame:
+    """The lists up to a day, from the latest snapshot, which has seen the most late hits."""
+    table = loaded_table(USERS_CUMULATED, spark, data_dir, warehouse, day)
+    latest = table.read([USERS_CUMULATED.loaded_through(table)])
+    return USERS_CUMULATED.lists.as_they_stood(latest, [day])
+
+
 def _snapshot(
     kind: DateListTable,
     spark: SparkSession,

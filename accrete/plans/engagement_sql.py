@@ -73,3 +73,26 @@ gains AS (
     FROM features LEFT JOIN terms USING (d) GROUP BY d)
 SELECT *, row_number() OVER (ORDER BY gain DESC, feature_date)::INT AS place FROM gains
 """
+
+USER_GROWTH_ACCOUNTING = f"""
+WITH states AS (
+    SELECT d, bool_or(day = d) AS today, bool_or(day = d - 1) AS yesterday, min(day) < d AS before
+    FROM ({dates("2023-01-01", "2023-01-31")}) LEFT JOIN ({USER_DAYS}) ON day <= d
+    GROUP BY d, user_id)
+SELECT d AS snapshot_date, count(*) FILTER (today AND NOT before) AS new_users,
+       count(*) FILTER (today AND yesterday) AS retained_users,
+       count(*) FILTER (today AND before AND NOT yesterday) AS resurrected_users,
+       count(*) FILTER (yesterday AND NOT today) AS churned_users,
+       count(*) FILTER (today) AS active_users
+FROM states GROUP BY d
+"""
+
+USER_RETENTION_COHORTS = f"""
+WITH days AS (
+    SELECT user_id, day AS active_date, min(day) OVER (PARTITION BY user_id) AS cohort_date
+    FROM ({USER_DAYS}) WHERE day <= DATE '2023-01-31'),
+sizes AS (SELECT cohort_date, count(DISTINCT user_id) AS cohort_size FROM days GROUP BY cohort_date)
+SELECT cohort_date, active_date, (active_date - cohort_date)::INT AS days_since_first, cohort_size,
+       count(*) AS n_active, count(*) / cohort_size AS retention
+FROM days JOIN sizes USING (cohort_date) GROUP BY cohort_date, active_date, cohort_size
+"""

@@ -19,6 +19,7 @@ from accrete.operators.contacts import contact_summary
 from accrete.operators.graph import (
     EDGE_KEY,
     VERTEX_KEY,
+    add_up,
     as_edges,
     as_vertices,
     meetings,
@@ -51,6 +52,14 @@ EDGES = TableSpec(
 )
 
 _PLAYER = ("player_id", "player")
+_LINE_COLUMNS = ["team_id", "team_abbreviation", "player_name", "start_position", "pts"]
+_PAIR_TYPES = ("shares_team", "plays_against")
+_GAME_EDGE_TYPES = ("plays_in", *_PAIR_TYPES)
+_PAIR_TOTALS = ("num_games", "subject_points", "object_points")
+_PAIR_PROPERTIES = ", ".join(f"{name} bigint" for name in _PAIR_TOTALS)
+_CAREER_PROPERTIES = (
+    "player_name string, number_of_games bigint, total_points bigint, teams array<bigint>"
+)
 
 
 @job
@@ -58,7 +67,8 @@ def graph_game_vertices(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Load a vertex for every game, with its scores and winner."""
-    return _load(VERTICES, warehouse, _game_vertices(spark, data_dir), ["game"])
+    games = read_input(spark, data_dir, "games")
+    return _load(VERTICES, warehouse, _game_vertices(games), ["game"])
 
 
 @job
@@ -103,7 +113,7 @@ def graph_player_pair_edges(
 ) -> DataFrame:
     """Load the teammate and opponent edges between players, with games and points in that role."""
     edges = _pair_edges(_appearances(spark, data_dir, ["team_abbreviation", "pts"]))
-    return _load(EDGES, warehouse, edges, ["shares_team", "plays_against"])
+    return _load(EDGES, warehouse, edges, _PAIR_TYPES)
 
 
 @job
@@ -113,32 +123,81 @@ def property_graph_build(
     """Load all vertices and all edges that come from games, and count the stored rows by type."""
     warehouse = warehouse or new_folder(spark)
     vertices, edges = VERTICES.open(spark, warehouse), EDGES.open(spark, warehouse)
-    columns = ["team_id", "team_abbreviation", "player_name", "start_position", "pts"]
-    appearances = materialize(_appearances(spark, data_dir, columns))
+    appearances = materialize(_appearances(spark, data_dir, _LINE_COLUMNS))
+    games = read_input(spark, data_dir, "games")
+    run_together(
+        spark,
+        lambda: vertices.overwrite(_all_vertices(data_dir, games, appearances)),
+        lambda: edges.overwrite(_game_edges(appearances), _GAME_EDGE_TYPES),
+    )
+    vertex_types = vertices.read().select(F.lit("vertex"), "type")
+    edge_types = edges.read().select(F.lit("edge"), "edge_type")
+    stored = vertex_types.union(edge_types).toDF("element", "type_name")
+    return count_rows(stored, stored.columns)
+
+
+@job
+def property_graph_season_load(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, season: int = 2022
+) -> DataFrame:
+    """Merge a season's games into the stored graph, and report the pair edges that they add to.
+
+    A graph that doesn't exist yet is first built from all other games. Each of the two tables takes
+    only the games that it lacks, so no stop or repeat counts a game twice.
+    """
+    warehouse = warehouse or new_folder(spark)
+    vertices, edges = VERTICES.open(spark, warehouse), EDGES.open(spark, warehouse)
+    games, lines = (read_input(spark, data_dir, name) for name in ("games", "game_details"))
+    new_games = games.where(F.col("season") == season)
+    new_lines = lines.join(new_games, "game_id", "left_semi")
+    appearances = materialize(_counted(new_lines, _LINE_COLUMNS))
+    earlier = _counted(lines.join(new_games, "game_id", "left_anti"), _LINE_COLUMNS)
+
+    def not_among(rows: DataFrame, stored: DataFrame, identifier: str) -> DataFrame:
+        known = stored.select(F.col(identifier).cast("bigint").alias("game_id")).distinct()
+        return rows.join(known, "game_id", "left_anti")
 
     def load_vertices() -> None:
-        fixtures = _game_vertices(spark, data_dir).union(_team_vertices(spark, data_dir))
-        vertices.overwrite(fixtures.union(_player_vertices(appearances)))
+        if not vertices.exists():
+            other_games = games.join(new_games, "game_id", "left_anti")
+            vertices.overwrite(_all_vertices(data_dir, other_games, earlier), VERTEX_TYPES)
+        known, players = (VERTICES.require(spark, warehouse, name) for name in ("game", "player"))
+        careers = materialize(_player_vertices(not_among(appearances, known, "identifier")))
+        rows = add_up(players, careers, VERTEX_KEY, _CAREER_PROPERTIES, _career_totals())
+        added_games = _game_vertices(not_among(new_games, known, "identifier"))
+        vertices.append(rows.unionByName(added_games), dropping=["player"])
 
     def load_edges() -> None:
-        rows = _plays_in_edges(appearances).union(_pair_edges(appearances))
-        edges.overwrite(rows, ["plays_in", "shares_team", "plays_against"])
+        if not edges.exists():
+            edges.overwrite(_game_edges(earlier), _GAME_EDGE_TYPES)
+        plays_in, *_ = (EDGES.require(spark, warehouse, name) for name in _GAME_EDGE_TYPES)
+        unseen = materialize(not_among(appearances, plays_in, "object_identifier"))
+        totals = [F.sum(name).alias(name) for name in _PAIR_TOTALS]
+        pairs = materialize(_pair_edges(unseen))
+        rows = add_up(edges.read(_PAIR_TYPES), pairs, EDGE_KEY, _PAIR_PROPERTIES, totals)
+        edges.append(rows.unionByName(_plays_in_edges(unseen)), dropping=_PAIR_TYPES)
 
     run_together(spark, load_vertices, load_edges)
-    vertex_types = vertices.read().select(F.lit("vertex"), "type")
-    edge_types = edges.read().select(F.lit("edge"), "edge_type")
-    stored = vertex_types.union(edge_types).toDF("element", "type_name")
-    return count_rows(stored, stored.columns)
+    totals = F.from_json("properties", _PAIR_PROPERTIES)
+    in_season = _pair_edges(appearances).select(*EDGE_KEY, totals["num_games"].alias("new_games"))
+    met = edges.read(_PAIR_TYPES).join(in_season, list(EDGE_KEY)).withColumn("totals", totals)
+    before = (F.col("totals.num_games") - F.col("new_games")).alias("games_before")
+    return met.select("subject_identifier", "object_identifier", "edge_type", before, "totals.*")
 
 
 @job
-def graph_dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The games and teams that players' edges point at but that have no vertex."""
-    columns = ["team_id", "team_abbreviation", "start_position", "pts"]
-    appearances = _appearances(spark, data_dir, columns)
+def graph_dangling_edges(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """The vertices that the stored edges point at but that don't exist.
+
+    Nothing is written. Without a warehouse, the graph that the raw rows would give is audited.
+    """
+    if warehouse is not None:
+        return missing_objects(EDGES.require(spark, warehouse), VERTICES.require(spark, warehouse))
+    appearances = _appearances(spark, data_dir, _LINE_COLUMNS)
     edges = _plays_in_edges(appearances).union(_plays_on_edges(appearances))
-    vertices = _game_vertices(spark, data_dir).union(_team_vertices(spark, data_dir))
-    return missing_objects(edges, vertices)
+    return missing_objects(edges, _fixture_vertices(data_dir, read_input(spark, data_dir, "games")))
 
 
 @job
@@ -176,15 +235,30 @@ def _load(
 
 
 def _appearances(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    lines = read_input(spark, data_dir, "game_details")
+    return _counted(read_input(spark, data_dir, "game_details"), columns)
+
+
+def _counted(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return deduplicate(lines, ["game_id", "player_id"], highest=["pts"], columns=columns)
 
 
-def _game_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+def _all_vertices(data_dir: str, games: DataFrame, appearances: DataFrame) -> DataFrame:
+    return _fixture_vertices(data_dir, games).union(_player_vertices(appearances))
+
+
+def _fixture_vertices(data_dir: str, games: DataFrame) -> DataFrame:
+    return _game_vertices(games).union(_team_vertices(games.sparkSession, data_dir))
+
+
+def _game_edges(appearances: DataFrame) -> DataFrame:
+    return _plays_in_edges(appearances).union(_pair_edges(appearances))
+
+
+def _game_vertices(games: DataFrame) -> DataFrame:
     home_won = F.col("home_team_wins") == 1
     winner = F.when(home_won, F.col("home_team_id")).otherwise(F.col("visitor_team_id"))
     properties = ["pts_home", "pts_away", winner.alias("winning_team")]
-    return as_vertices(read_input(spark, data_dir, "games"), "game_id", "game", properties)
+    return as_vertices(games, "game_id", "game", properties)
 
 
 def _team_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +278,16 @@ def _player_vertices(appearances: DataFrame) -> DataFrame:
     return as_vertices(careers, *_PLAYER, careers.columns[1:])
 
 
+def _career_totals() -> list[Column]:
+    """A player's properties from those of several parts of their career."""
+    return [
+        F.max("player_name").alias("player_name"),
+        F.sum("number_of_games").alias("number_of_games"),
+        F.sum("total_points").alias("total_points"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("teams")))).alias("teams"),
+    ]
+
+
 def _plays_in_edges(appearances: DataFrame) -> DataFrame:
     properties = ["start_position", "pts", "team_id", "team_abbreviation"]
     return as_edges(appearances, _PLAYER, "plays_in", ("game_id", "game"), properties)
@@ -237,5 +321,5 @@ def _pair_edges(appearances: DataFrame) -> DataFrame:
         ("subject_id", "player"),
         F.when(F.col("are_teammates"), "shares_team").otherwise("plays_against"),
         ("object_id", "player"),
-        ["num_games", "subject_points", "object_points"],
+        _PAIR_TOTALS,
     )

@@ -6,7 +6,7 @@ _APPEARANCES = counted_lines("game_id, player_id")
 
 _MEETINGS = f"""
     WITH listed AS ({_APPEARANCES})
-    SELECT me.player_id, other.player_id AS other_id, me.pts, other.pts AS other_pts,
+    SELECT game_id, me.player_id, other.player_id AS other_id, me.pts, other.pts AS other_pts,
            (me.team_abbreviation = other.team_abbreviation) IS TRUE AS together
     FROM listed me JOIN listed other USING (game_id) WHERE me.player_id <> other.player_id"""
 
@@ -87,3 +87,12 @@ UNION ALL
 SELECT team_id::TEXT, 'team', count(DISTINCT player_id)
 FROM ({_APPEARANCES}) WHERE team_id NOT IN (SELECT team_id FROM teams) GROUP BY team_id
 """
+
+PROPERTY_GRAPH_SEASON_LOAD = f"""
+SELECT player_id::TEXT AS subject_identifier, other_id::TEXT AS object_identifier,
+       if(together, 'shares_team', 'plays_against') AS edge_type,
+       count(*) FILTER (season IS DISTINCT FROM 2022) AS games_before, count(*) AS num_games,
+       sum(pts)::BIGINT AS subject_points, sum(other_pts)::BIGINT AS object_points
+FROM ({_MEETINGS}) LEFT JOIN games USING (game_id)
+WHERE player_id > other_id GROUP BY player_id, other_id, together HAVING games_before < num_games
+"""

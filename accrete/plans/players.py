@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from accrete.functions.labels import Bands, ordinal_label
 from accrete.jobs import job
 from accrete.operators.cumulative import GrowingHistory
+from accrete.operators.keyed import deduplicate
 from accrete.operators.ordering import top_rows
 from accrete.operators.scd import Type2History
+from accrete.sources.folders import materialize
 from accrete.sources.inputs import read_input
 from accrete.sources.literals import period_spine
-from accrete.sources.tables import Table, TableSpec
+from accrete.sources.tables import LoadRefused, Table, TableSpec
 
 FIRST_SEASON = 1996
 LAST_SEASON = 2022
@@ -77,7 +79,8 @@ def players_cumulative_load(
 ) -> DataFrame:
     """Add one season's snapshot to the players table, from the last one and that season's rows.
 
-    If the snapshot of the season before isn't stored yet, it is first built from the raw rows.
+    An empty table first gets the snapshot of the season before from the raw rows. After that, a
+    season may not be skipped.
     """
     seasons = read_input(spark, data_dir, "player_seasons")
     table = PLAYERS.open(spark, warehouse)
@@ -143,7 +146,8 @@ def players_history_unnest(
 @job
 def players_streaks(spark: SparkSession, data_dir: str, season: int = LAST_SEASON - 1) -> DataFrame:
     """Each player's seasons, flagged where class or activity changed and numbered by streak."""
-    return CLASS_HISTORY.streaks(CAREERS.carry_forward(_classes(spark, data_dir), season))
+    classes = _classes(_tracked_seasons(spark, data_dir))
+    return CLASS_HISTORY.streaks(CAREERS.carry_forward(classes, season))
 
 
 @job
@@ -160,27 +164,68 @@ def players_scd_backfill(
 def players_scd_incremental(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, season: int = LAST_SEASON
 ) -> DataFrame:
-    """Store the history as of a season, from that of the season before and one snapshot.
+    """Store the history as of a season, from that of the season before and that season alone.
 
-    The earlier history stays in the table. It and the snapshot are built from the raw rows only if
-    the warehouse doesn't hold them.
+    The season comes from its stored snapshot, or else from its raw rows. The earlier history stays
+    in the table. An empty table first gets it from the raw rows; after that, no season is skipped.
     """
     table = PLAYERS_SCD.open(spark, warehouse)
     previous = _stored_history(table, data_dir, season - 1)
     snapshot = PLAYERS_CLASSIFIED.find(spark, warehouse, season)
     if snapshot is None:
-        snapshot = _classified(CAREERS.snapshot(_tracked_seasons(spark, data_dir), season))
-    table.overwrite(CLASS_HISTORY.step(previous, snapshot, season), [season])
+        played = _tracked_seasons(spark, data_dir).where(F.col("season") == season)
+        snapshot = _classified(CAREERS.snapshot(played, season))
+    table.overwrite(CLASS_HISTORY.step(previous, snapshot, season, is_active=False), [season])
     return table.read([season])
 
 
+@job
+def players_scd_restatement(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, season: int = LAST_SEASON
+) -> DataFrame:
+    """Apply corrected past seasons to the stored history, and flag the runs that they changed.
+
+    The latest delivery for a player and season replaces it, adds it or withdraws it. Only players
+    with a correction are rebuilt, and the raw rows must still hold their whole careers.
+    """
+    table, key = PLAYERS_SCD.open(spark, warehouse), ["player_name", "season"]
+    stored = _stored_history(table, data_dir, season)
+    delivered = read_input(spark, data_dir, "player_season_corrections")
+    delivered = delivered.where(F.col("season").between(FIRST_SEASON, season))
+    corrections = materialize(
+        deduplicate(delivered, key, ["delivered_date", "correction_id"], ["pts", "is_withdrawn"])
+    )
+
+    def of_corrected(rows: DataFrame) -> DataFrame:
+        return rows.join(corrections, "player_name", "left_semi")
+
+    original = materialize(of_corrected(_tracked_seasons(spark, data_dir)).select(*key, "pts"))
+    known = original.join(corrections, key, "left_anti")
+    known = known.unionByName(corrections, allowMissingColumns=True)
+    each_season = F.explode(F.sequence("start_season", "end_season"))
+    played = of_corrected(stored.where("is_active")).withColumn("season", each_season)
+    if lacking := played.join(known, key, "left_anti").select(*key).take(3):
+        raise LoadRefused(f"{table.spec.name}: the raw rows lack seasons such as {lacking}")
+
+    rebuilt = _history_of(known.where("is_withdrawn IS NOT TRUE"), season)
+    table.overwrite(stored.join(corrections, "player_name", "left_anti").union(rebuilt), [season])
+    restated = rebuilt.subtract(_history_of(original, season))
+    flags = restated.select("player_name", "start_season", F.lit(True).alias("is_restated"))
+    flagged = table.read([season]).join(flags, ["player_name", "start_season"], "left")
+    return flagged.select(*stored.columns, F.isnotnull("is_restated").alias("is_restated"))
+
+
 @job
 def players_scd_audit(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, season: int = LAST_SEASON
 ) -> DataFrame:
-    """Count the gaps, overlaps and needless splits in the stored history. A sound one has none."""
-    table = PLAYERS_SCD.open(spark, warehouse)
-    return CLASS_HISTORY.audit(_stored_history(table, data_dir, season))
+    """Count the gaps, overlaps and needless splits in the stored history. A sound one has none.
+
+    Nothing is written. Without a warehouse, the history that the raw rows would give is audited.
+    """
+    if warehouse is None:
+        return CLASS_HISTORY.audit(class_history(spark, data_dir, season))
+    return CLASS_HISTORY.audit(PLAYERS_SCD.require(spark, warehouse, season))
 
 
 @job
@@ -213,17 +258,21 @@ def top_scoring_seasons(spark: SparkSession, data_dir: str, count: int = 100) ->
 
 def class_history(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
     """The type-2 history as of a season, straight from the raw rows."""
-    return CLASS_HISTORY.from_spans(CAREERS.spans(_classes(spark, data_dir), season), season)
+    return _history_of(_tracked_seasons(spark, data_dir), season)
+
+
+def _history_of(seasons: DataFrame, season: int) -> DataFrame:
+    return CLASS_HISTORY.from_spans(CAREERS.spans(_classes(seasons), season), season)
 
 
 def _tracked_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "player_seasons").where(F.col("season") >= FIRST_SEASON)
 
 
-def _classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _classes(seasons: DataFrame) -> DataFrame:
     """The scoring class of every player and season played."""
     scoring_class = SCORING_CLASSES.classify(F.col("pts")).alias("scoring_class")
-    played = CAREERS.distinct_periods(_tracked_seasons(spark, data_dir), ["pts"])
+    played = CAREERS.distinct_periods(seasons, ["pts"])
     return played.select("player_name", "season", scoring_class)
 
 
@@ -253,12 +302,8 @@ def _snapshot(spark: SparkSession, data_dir: str, warehouse: str | None, season:
 
 
 def _stored_snapshot(table: Table, seasons: DataFrame, season: int) -> DataFrame:
-    if not table.has_partition(season):
-        table.overwrite(_graded(CAREERS.snapshot(seasons, season)), [season])
-    return table.read([season])
+    return table.read_or_seed(season, lambda: _graded(CAREERS.snapshot(seasons, season)))
 
 
 def _stored_history(table: Table, data_dir: str, season: int) -> DataFrame:
-    if not table.has_partition(season):
-        table.overwrite(class_history(table.spark, data_dir, season), [season])
-    return table.read([season])
+    return table.read_or_seed(season, lambda: class_history(table.spark, data_dir, season))

@@ -25,24 +25,24 @@ def _snapshot(season: int) -> str:
           GROUP BY player_name)"""
 
 
-def _states(through: int) -> str:
+def _states(through: int, seasons: str = "player_seasons") -> str:
     return f"""
     SELECT player_name, y::INT AS current_season, {_SEASON_STATS} AS season_stats,
            {scoring_class("last(pts ORDER BY season)")} AS scoring_class,
            (y - max(season))::INT AS years_since_last_season, max(season) = y AS is_active
-    FROM (SELECT DISTINCT * FROM player_seasons WHERE season >= 1996)
+    FROM (SELECT DISTINCT * FROM {seasons} WHERE season >= 1996)
     JOIN generate_series(1996, {through}) years(y) ON season <= y
     GROUP BY player_name, y"""
 
 
-def _history(through: int) -> str:
+def _history(through: int, seasons: str = "player_seasons") -> str:
     return f"""
     SELECT player_name, scoring_class, is_active, min(y) AS start_season, max(y) AS end_season,
            {through} AS current_season
     FROM (SELECT *, current_season AS y, current_season - row_number() OVER (
                      PARTITION BY player_name, scoring_class, is_active ORDER BY current_season
                  ) AS island
-          FROM ({_states(through)}))
+          FROM ({_states(through, seasons)}))
     GROUP BY player_name, scoring_class, is_active, island"""
 
 
@@ -92,6 +92,19 @@ PLAYERS_SCD_BACKFILL = _history(2021)
 
 PLAYERS_SCD_INCREMENTAL = _history(2022)
 
+PLAYERS_SCD_RESTATEMENT = f"""
+WITH winners AS (
+    FROM player_season_corrections QUALIFY row_number() OVER (
+        PARTITION BY player_name, season
+        ORDER BY delivered_date DESC NULLS LAST, correction_id DESC) = 1),
+corrected AS (
+    FROM player_seasons ANTI JOIN winners USING (player_name, season)
+    UNION ALL BY NAME FROM winners WHERE is_withdrawn IS NOT TRUE),
+was AS ({_history(2022)}), now AS ({_history(2022, "corrected")})
+SELECT *, false AS is_restated FROM (FROM now INTERSECT FROM was)
+UNION ALL SELECT *, true FROM (FROM now EXCEPT FROM was)
+"""
+
 TOP_SCORING_SEASONS = """
 SELECT row_number() OVER (ORDER BY pts DESC, player_name, season)::INT AS place,
        player_name, season, gp, pts

@@ -5,15 +5,13 @@ A hit belongs to the day written in its ``event_time``. Hits have no key, so equ
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accrete.concurrency import run_together
 from accrete.functions.numeric import rounded
 from accrete.functions.periods import day_range, parse_day
 from accrete.functions.planning import evaluated_once
@@ -21,9 +19,10 @@ from accrete.jobs import job
 from accrete.operators.datelists import pack_days, packed_days
 from accrete.operators.information import column_entropy, mix_drift, value_distribution
 from accrete.operators.sketches import DailySketches
-from accrete.sources.folders import new_folder
-from accrete.sources.inputs import SCHEMAS, read_input
-from accrete.sources.tables import LoadRefused, Table, TableSpec
+from accrete.sources.deliveries import Deliveries
+from accrete.sources.folders import materialize
+from accrete.sources.inputs import read_input
+from accrete.sources.tables import Table, TableSpec
 
 # The month that reports cover unless they are given another.
 FIRST_DAY = date(2023, 1, 1)
@@ -31,13 +30,13 @@ LAST_DAY = date(2023, 1, 31)
 
 VISITOR_SKETCHES = DailySketches(keys=["host"], value="user_id")
 
+# Hits without a valid time lie under the null date, with the text of their time in ``bad_time``.
 EVENTS_BY_DAY = TableSpec(
     "web_events_by_day",
     """user_id decimal(20,0), device_id decimal(20,0), host string, url string,
-    event_time timestamp_ntz, received_date date, event_date date""",
+    event_time timestamp_ntz, received_date date, bad_time string, event_date date""",
     partition="event_date",
 )
-EVENTS_WITH_BAD_TIME = TableSpec("web_events_with_bad_time", SCHEMAS["web_events"])
 HOST_VISITOR_SKETCHES = TableSpec(
     "host_visitor_sketches",
     "host string, event_date date, sketch binary",
@@ -49,11 +48,12 @@ HOST_VISITOR_SKETCHES = TableSpec(
 def read_events(
     spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
-    """The raw hits with a valid time, and its ``event_date``, optionally within a range of days.
+    """The raw hits with a valid time, and its ``event_date``, optionally within a range of days."""
+    return dated_between(read_input(spark, data_dir, "web_events"), first, last)
 
-    Valid times sort as text, so the range is put on the text and reaches the Parquet scan.
-    """
-    events = read_input(spark, data_dir, "web_events")
+
+def dated_between(events: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """Valid times sort as text, so the range is put on the text and reaches the Parquet scan."""
     if first:
         events = events.where(F.col("event_time") >= first.isoformat())
     if last:
@@ -67,6 +67,40 @@ def dated(events: DataFrame) -> DataFrame:
     return events.select("*", day, F.lit(1).alias("hits")).where(F.isnotnull("event_date"))
 
 
+def by_day(events: DataFrame) -> DataFrame:
+    """Raw hits as they are stored, brought together by day so that each day gets few files."""
+    text, is_valid = F.col("event_time"), F.isnotnull("event_date")
+    return (
+        events.withColumn("event_date", parse_day(text))
+        .withColumn("bad_time", F.when(~is_valid, text))
+        .withColumn("event_time", F.when(is_valid, text.cast("timestamp_ntz")))
+        .hint("rebalance", "event_date")
+    )
+
+
+def hits_with_bad_time(table: Table) -> DataFrame:
+    """The hits that were set aside for want of a valid time, exactly as they came."""
+    set_aside = table.read([None]).withColumn("event_time", F.col("bad_time"))
+    return set_aside.drop("bad_time", "event_date")
+
+
+def is_on_time() -> Column:
+    """Whether a hit was received by the end of its day, or at no known date."""
+    return F.isnull("received_date") | (F.col("received_date") <= F.col("event_date"))
+
+
+def days_of(rows: DataFrame) -> list[date]:
+    """The distinct values of ``event_date``, which the calendar bounds."""
+    return sorted(day for (day,) in rows.select("event_date").distinct().collect())
+
+
+def may_share_day_with(rows: DataFrame) -> Column:
+    """A filter on ``event_date`` that reaches the scan, and passes all the days of the rows."""
+    # Pushed filters use the Julian calendar for early dates, so those are let through as a range.
+    day, modern = F.col("event_date"), date(1600, 1, 1)
+    return (day < modern) | day.isin([each for each in days_of(rows) if each >= modern])
+
+
 def tally(events: DataFrame, by: Sequence[str]) -> DataFrame:
     """Total ``hits`` per group."""
     return events.groupBy(*by).agg(F.sum("hits").alias("hits"))
@@ -95,21 +129,13 @@ class Traffic:
         return cls(events, read_input(spark, data_dir, "devices"))
 
     @classmethod
-    def stored(cls, spark: SparkSession, data_dir: str, warehouse: str) -> Traffic:
-        """The hits that have been stored by day. A range of days then reads just its partitions."""
-        table = EVENTS_BY_DAY.open(spark, warehouse)
-        if not table.exists():
-            raise LoadRefused(f"{table.spec.name} has not been loaded")
-        events = table.read().withColumn("hits", F.lit(1))
-        return cls(events, read_input(spark, data_dir, "devices"))
+    def stored(cls, table: Table, devices: DataFrame, days: Iterable[date]) -> Traffic:
+        """Some days of the table of hits by day. No other day's files are listed or opened."""
+        return cls(table.read(days).withColumn("hits", F.lit(1)), devices)
 
     def where(self, condition: Column) -> Traffic:
         return Traffic(self.events.where(condition), self.devices)
 
-    def between(self, first: date | None, last: date) -> Traffic:
-        day = F.col("event_date")
-        return self.where(day.between(first, last) if first else day <= last)
-
     def signed_in(self) -> DataFrame:
         return self.events.where(F.isnotnull("user_id"))
 
@@ -142,35 +168,26 @@ def web_events_day_load(
 
     Hits without a valid time are set aside unchanged, and reported under a null date.
     """
-    events = read_input(spark, data_dir, "web_events")
-    routes = _routes(spark, warehouse or new_folder(spark))
-    run_together(spark, *(partial(table.overwrite, pick(events)) for table, pick in routes))
-    return _day_report(*(table.read() for table, _ in routes))
+    table = EVENTS_BY_DAY.open(spark, warehouse)
+    events, receipt = Deliveries(table).everything(data_dir, "web_events")
+    table.overwrite(by_day(events), mark=receipt)
+    return _day_report(table.read())
 
 
 @job
 def web_events_daily_ingest(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, received: date = LAST_DAY
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Add the hits received since the last ingest to the days they belong to, and report those.
+    """Add the hits of the files that arrived since the last load to their days, and report those.
 
-    This keeps up the same tables as ``web_events_day_load`` without rewriting them each night. The
-    first ingest starts them from everything received before that day, or at no known date.
+    This keeps up the same table as ``web_events_day_load``, and never rewrites what is stored.
+    Without new files nothing changes, and the latest load is reported again.
     """
-    events = read_input(spark, data_dir, "web_events")
-    arrival, previous = F.col("received_date"), received - timedelta(days=1)
-
-    def ingest(table: Table, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        if table.mark() is None:
-            earlier = events.where(arrival.isNull() | (arrival <= previous))
-            table.overwrite(pick(earlier), mark=previous)
-        if (ingested := date.fromisoformat(table.mark())) < received:
-            fresh = events.where((arrival > ingested) & (arrival <= received))
-            table.append(pick(fresh), mark=received)
-        return table.latest_load()[1]
-
-    routes = _routes(spark, warehouse or new_folder(spark))
-    return _day_report(*run_together(spark, *(partial(ingest, *route) for route in routes)))
+    table = EVENTS_BY_DAY.open(spark, warehouse)
+    deliveries = Deliveries(table)
+    if files := deliveries.new_files(data_dir, "web_events"):
+        table.append(by_day(deliveries.read(files, "web_events")), mark=deliveries.receipt(files))
+    return _day_report(table.latest_load()[1])
 
 
 @job
@@ -224,45 +241,27 @@ def rolling_active_users_approx(
 ) -> DataFrame:
     """Estimate each host's weekly and monthly users from a stored visitor sketch per day.
 
-    Only the days that the warehouse has no sketches for yet are read from the hits.
+    Only files that arrived since the last run are read. Their hits are merged into the sketches of
+    their days, however late they are.
     """
+    table = HOST_VISITOR_SKETCHES.open(spark, warehouse)
+    deliveries = Deliveries(table)
+    if files := deliveries.new_files(data_dir, "web_events", or_rewritten=True):
+        visits = dated(deliveries.read(files, "web_events")).dropna(subset=["host", "user_id"])
+        arrived = materialize(VISITOR_SKETCHES.build(visits))
+        touched = days_of(arrived)
+        merged = VISITOR_SKETCHES.merge(table.read(touched), arrived)
+        table.overwrite(table.regrouped(merged), touched, mark=deliveries.receipt(files))
+
     spans = {"weekly_users": 7, "monthly_users": 31}
     days = day_range(first - timedelta(days=max(spans.values()) - 1), last)
-    table = HOST_VISITOR_SKETCHES.open(spark, warehouse)
-    if missing := [day for day in days if not table.has_partition(day)]:
-        events = read_events(spark, data_dir, missing[0], missing[-1])
-        wanted = F.isnotnull("host") & F.isnotnull("user_id") & F.col("event_date").isin(missing)
-        sketches = VISITOR_SKETCHES.build(events.where(wanted))
-        table.overwrite(table.regrouped(sketches), missing)
     return VISITOR_SKETCHES.rolling(table.read(days), first, last, spans)
 
 
-def _routes(
-    spark: SparkSession, warehouse: str
-) -> list[tuple[Table, Callable[[DataFrame], DataFrame]]]:
-    """The table of valid hits and that of the others, each with what picks its rows."""
-    text = F.col("event_time")
-
-    def valid(events: DataFrame) -> DataFrame:
-        return dated(events).withColumn("event_time", text.cast("timestamp_ntz"))
-
-    def invalid(events: DataFrame) -> DataFrame:
-        return events.where(parse_day(text).isNull())
-
-    return [
-        (EVENTS_BY_DAY.open(spark, warehouse), valid),
-        (EVENTS_WITH_BAD_TIME.open(spark, warehouse), invalid),
-    ]
-
-
-def _day_report(valid: DataFrame, invalid: DataFrame) -> DataFrame:
-    return (
-        valid.unionByName(invalid.select("user_id"), allowMissingColumns=True)
-        .groupBy("event_date")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull("user_id")).alias("n_anonymous"),
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-        )
+def _day_report(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("event_date").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("user_id")).alias("n_anonymous"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
     )

@@ -19,7 +19,7 @@ FROM ({_TIMED})"""
 
 WEB_EVENTS_DAY_LOAD = f"{_DAY_REPORT} GROUP BY 1"
 
-WEB_EVENTS_DAILY_INGEST = f"{_DAY_REPORT} WHERE received_date = DATE '2023-01-31' GROUP BY 1"
+WEB_EVENTS_DAILY_INGEST = WEB_EVENTS_DAY_LOAD
 
 BROWSER_SHARE_BY_HOST = f"""
 SELECT host, browser_type, count(*) AS n_hits,

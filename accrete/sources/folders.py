@@ -31,15 +31,22 @@ class Folder:
         """The full address, which means the same on every machine."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
     def names(self) -> list[str]:
         """The sorted names inside the folder; none if it doesn't exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def contains(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
@@ -63,6 +70,12 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(target.toString())
 
+    def settled(self, name: str, wanted: int) -> int:
+        """A number that the folder's contents depend on: the one wanted when first asked for."""
+        if not self.contains(f"_{name}"):
+            self.publish_text(f"_{name}", str(wanted))
+        return int(self.read_text(f"_{name}"))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -83,12 +96,12 @@ def new_folder(spark: SparkSession, purpose: str = "warehouse") -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     The result has no lineage, survives the loss of executors, and gives the planner its true size.
     """
-    return _stored(rows, new_folder(rows.sparkSession, "rows"))
+    return _stored(rows, new_folder(rows.sparkSession, "rows"), *partition_by)
 
 
 @contextmanager
@@ -108,8 +121,8 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         folder._files.delete(folder._path, True)
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _stored(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,6 +9,11 @@ SCHEMAS = {
         player_name string, height string, college string, country string,
         draft_year string, draft_round string, draft_number string,
         season int, gp int, pts float, reb float, ast float""",
+    "player_season_corrections": """
+        correction_id bigint, player_name string, height string, college string, country string,
+        draft_year string, draft_round string, draft_number string,
+        season int, gp int, pts float, reb float, ast float,
+        is_withdrawn boolean, delivered_date date""",
     "actor_films": """
         actor string, actorid string, film string, film_year int,
         votes int, rating float, filmid string""",

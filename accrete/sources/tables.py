@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from urllib.parse import unquote
@@ -38,7 +38,7 @@ _Folders = dict[str, list[str]]
 
 
 class LoadRefused(ValueError):
-    """A load would break a rule of its table, and was not published."""
+    """A load would break a rule of its table, or a job needs rows that were never loaded."""
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class TableSpec:
 
     ``key`` columns are never null and never repeat together. Only the partitions that a load
     touches are audited, so the key has to determine the ``partition``. ``labels`` lists the only
-    values that a text column may hold. ``rows_per_file`` caps the size of files, unless it is 0.
+    values that a text column may hold.
     """
 
     name: str
@@ -55,7 +55,6 @@ class TableSpec:
     key: Sequence[str] = ()
     partition: str | None = None
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    rows_per_file: int = 0
 
     @cached_property
     def schema(self) -> StructType:
@@ -84,6 +83,12 @@ class TableSpec:
             return table.read() if table.exists() else None
         return table.read([partition]) if table.has_partition(partition) else None
 
+    def require(self, spark: SparkSession, warehouse: str, partition: object = None) -> DataFrame:
+        """Like ``find``, for a job that must not answer from anything else."""
+        if (stored := self.find(spark, warehouse, partition)) is None:
+            raise LoadRefused(f"{self.name}: {partition or 'the table'} has not been loaded")
+        return stored
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -120,6 +125,22 @@ class Table:
         """Whether that partition was loaded, even if with no rows."""
         return _partition_name(value) in self._current().folders
 
+    def partitions(self) -> list[str]:
+        """The loaded partitions other than null, as sorted text."""
+        return sorted(self._current().folders.keys() - {_NULL_PARTITION})
+
+    def read_or_seed(self, partition: object, seed: Callable[[], DataFrame]) -> DataFrame:
+        """A partition that later work builds on. Only an empty table gets it from ``seed``.
+
+        Once a table is kept, the raw input may hold no more than the latest period, and a partition
+        rebuilt from it would silently lack everything else.
+        """
+        if not self.partitions():
+            self.overwrite(seed(), [partition])
+        if not self.has_partition(partition):
+            raise LoadRefused(f"{self.spec.name}: {partition} has not been loaded")
+        return self.read([partition])
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows of some or all partitions. Later loads don't change what the result shows."""
         folders = self._current().folders
@@ -146,12 +167,14 @@ class Table:
             raise LoadRefused(f"{self.spec.name}: rows outside the loaded partitions: {strays}")
         self._publish(current, current.folders | replaced | written, written, mark)
 
-    def append(self, rows: DataFrame, mark: object = None) -> None:
-        """Add rows to those already stored."""
+    def append(self, rows: DataFrame, mark: object = None, dropping: Iterable = ()) -> None:
+        """Add rows to those already stored, after ``dropping`` some partitions, in one step."""
         current = self._current()
         written = self._write(rows)
-        grown = {name: current.folders.get(name, []) + added for name, added in written.items()}
-        self._publish(current, current.folders | grown, written, mark)
+        dropped = set(map(_partition_name, dropping))
+        kept = {name: held for name, held in current.folders.items() if name not in dropped}
+        grown = {name: kept.get(name, []) + added for name, added in written.items()}
+        self._publish(current, kept | grown, written, mark)
 
     def regrouped(self, rows: DataFrame) -> DataFrame:
         """Rows brought together by partition, for a load whose every task would write to them all.
@@ -174,7 +197,7 @@ class Table:
     def _write(self, rows: DataFrame) -> _Folders:
         folder = f"write={uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
-        writer = self.spec.conform(rows).write.option("maxRecordsPerFile", self.spec.rows_per_file)
+        writer = self.spec.conform(rows).write
         if self.spec.partition is None:
             writer.parquet(path)
             return {_NULL_PARTITION: [folder]}

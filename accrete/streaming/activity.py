@@ -2,88 +2,79 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import replace
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from accrete.functions.periods import month_start
 from accrete.jobs import job
 from accrete.operators.skew import in_groups_of
 from accrete.plans.activity_tables import HOST_ACTIVITY_REDUCED, USER_DEVICES_CUMULATED
-from accrete.plans.traffic import Traffic, dated, host_hits, tally
-from accrete.sources.folders import new_folder
+from accrete.plans.traffic import Traffic, dated, host_hits, may_share_day_with, tally
+from accrete.sources.folders import new_folder, scratch
 from accrete.sources.inputs import read_input
 from accrete.sources.tables import TableSpec
 from accrete.streaming.replay import DEFAULT_BATCHES, replay_input, run_until_caught_up
-from accrete.streaming.sinks import Journal, to_table
+from accrete.streaming.sinks import DEFAULT_PARTS, Journal, part_of, to_table
 
 LIVE_USER_DEVICES = TableSpec(
     "user_devices_cumulated_live",
     "user_id string, browser_type string, active_days array<date>, part string",
     partition="part",
 )
-LIVE_HOST_ACTIVITY = replace(HOST_ACTIVITY_REDUCED.spec, name="host_activity_reduced_live")
+LIVE_HOST_ACTIVITY = TableSpec(
+    "host_activity_reduced_live",
+    f"{HOST_ACTIVITY_REDUCED.spec.columns}, part string",
+    partition="part",
+)
 HOST_VISITS = TableSpec(
     "host_visits_journal",
-    "host string, user_id decimal(20,0), hits bigint, event_date date",
-    partition="event_date",
+    "host string, user_id decimal(20,0), hits bigint, event_date date, part string",
+    partition="part",
 )
 
 
 def maintain_user_devices(
-    events: DataFrame, devices: DataFrame, warehouse: str, merge_at: float = 0.2
+    events: DataFrame, devices: DataFrame, warehouse: str, parts: int = DEFAULT_PARTS
 ) -> DataStreamWriter:
-    """Add each batch's days to the stored lists per user and browser; see ``read_user_devices``.
-
-    A batch touches users all over the table, so merging means rewriting it. A batch's lists are
-    therefore appended as ``recent``, and folded into the ``merged`` ones once they number at least
-    ``merge_at`` of those. The work per batch then follows the batch, not the table.
-    """
-    spark = events.sparkSession
-    table = LIVE_USER_DEVICES.open(spark, warehouse)
+    """Merge each batch's days into the stored lists, of which every user and browser has one."""
+    table = LIVE_USER_DEVICES.open(events.sparkSession, warehouse)
+    lists, part = USER_DEVICES_CUMULATED.lists, part_of(table, parts, "user_id")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        activity = Traffic(dated(batch), devices).user_browser_days()
-        arrived = USER_DEVICES_CUMULATED.lists.collect(activity)
-        table.append(arrived.withColumn("part", F.lit("recent")), mark=batch_id)
-        sizes = Counter(dict(table.read().groupBy("part").count().collect()))
-        if sizes["recent"] >= merge_at * sizes["merged"]:
-            merged = read_user_devices(spark, warehouse).withColumn("part", F.lit("merged"))
-            table.overwrite(merged, mark=batch_id)
+        with scratch(batch.sparkSession) as store:
+            arrived = store(lists.collect(Traffic(dated(batch), devices).user_browser_days()))
+            touched = [name for (name,) in arrived.select(part).distinct().collect()]
+            merged = lists.merge(table.read(touched), arrived).select("*", part)
+            table.overwrite(table.regrouped(merged), touched, mark=batch_id)
 
     return to_table(events.select("user_id", "device_id", "event_time"), table, load)
 
 
-def read_user_devices(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The complete list of each user and browser, as of the last batch."""
-    table, lists = LIVE_USER_DEVICES.open(spark, warehouse), USER_DEVICES_CUMULATED.lists
-    merged = table.read(["merged"]).drop("part")
-    if not table.has_partition("recent"):
-        return merged
-    recent_days = table.read(["recent"]).withColumn(lists.day, F.explode(lists.column))
-    return lists.merge(merged, lists.collect(recent_days))
-
-
-def maintain_host_activity(events: DataFrame, warehouse: str) -> DataStreamWriter:
+def maintain_host_activity(
+    events: DataFrame, warehouse: str, parts: int = DEFAULT_PARTS
+) -> DataStreamWriter:
     """Recount the hosts and days that each batch touches, and set them in the monthly arrays."""
     spark = events.sparkSession
     table = LIVE_HOST_ACTIVITY.open(spark, warehouse)
     host_day = ["host", "event_date"]
-    visits = Journal(HOST_VISITS.open(spark, warehouse), partial(tally, by=[*host_day, "user_id"]))
+    by_visit = partial(tally, by=[*host_day, "user_id", "part"])
+    visits = Journal(HOST_VISITS.open(spark, warehouse), by_visit)
+    part = part_of(table, parts, "host", F.col("month_start"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        days, arrived = visits.record(visits.merge(batch), batch_id)
-        recounted = host_hits(in_groups_of(visits.table.read(days), arrived, host_day))
-        months = {date.fromisoformat(day).replace(day=1) for day in days}
-        patched = HOST_ACTIVITY_REDUCED.arrays.patch(table.read(months), recounted)
-        table.overwrite(patched, months, mark=batch_id)
+        touched, arrived = visits.record(visits.merge(batch), batch_id)
+        # Most of the journal's files hold few days, so a filter on the days skips nearly all.
+        on_those_days = visits.table.read(touched).where(may_share_day_with(arrived))
+        recounted = host_hits(in_groups_of(on_those_days, arrived, host_day))
+        patched = HOST_ACTIVITY_REDUCED.arrays.patch(table.read(touched), recounted)
+        table.overwrite(table.regrouped(patched.select("*", part)), touched, mark=batch_id)
 
-    hosted = dated(events).where(F.isnotnull("host")).select(*host_day, "user_id", "hits")
-    return to_table(hosted, table, load)
+    hosted = dated(events).where(F.isnotnull("host"))
+    hosted = hosted.withColumn("month_start", month_start(F.col("event_date")))
+    return to_table(hosted.select(*host_day, "user_id", "hits", part), table, load)
 
 
 @job
@@ -96,7 +87,7 @@ def stream_user_devices_cumulated(
     events = replay_input(spark, data_dir, "web_events", columns, warehouse, batches)
     devices = read_input(spark, data_dir, "devices")
     run_until_caught_up(maintain_user_devices(events, devices, warehouse))
-    return read_user_devices(spark, warehouse)
+    return LIVE_USER_DEVICES.open(spark, warehouse).read().drop("part")
 
 
 @job
@@ -108,4 +99,4 @@ def stream_host_activity_reduced(
     columns = ["user_id", "host", "event_time"]
     events = replay_input(spark, data_dir, "web_events", columns, warehouse, batches)
     run_until_caught_up(maintain_host_activity(events, warehouse))
-    return LIVE_HOST_ACTIVITY.open(spark, warehouse).read()
+    return LIVE_HOST_ACTIVITY.open(spark, warehouse).read().drop("part")

@@ -13,24 +13,26 @@ from accrete.plans.box_scores import LINE_KEY, dated_games
 from accrete.sources.folders import new_folder
 from accrete.sources.tables import TableSpec
 from accrete.streaming.replay import DEFAULT_BATCHES, replay_input, run_until_caught_up
-from accrete.streaming.sinks import Journal, to_table
+from accrete.streaming.sinks import DEFAULT_PARTS, Journal, part_of, to_table
 
 SEASON_POINTS = TableSpec(
     "player_season_points",
-    "player_id bigint, season int, n_facts bigint, total_points bigint",
-    partition="season",
+    "player_id bigint, season int, n_facts bigint, total_points bigint, part string",
+    partition="part",
 )
 FACT_POINTS = TableSpec(
     "fact_points_journal",
-    "game_id bigint, team_id bigint, player_id bigint, pts int, season int",
-    partition="season",
+    "game_id bigint, team_id bigint, player_id bigint, pts int, season int, part string",
+    partition="part",
 )
 
 # Not declared as the table's key, because a null season is a group of its own.
 _TOTALS_KEY = ("player_id", "season")
 
 
-def maintain_season_points(lines: DataFrame, games: DataFrame, warehouse: str) -> DataStreamWriter:
+def maintain_season_points(
+    lines: DataFrame, games: DataFrame, warehouse: str, parts: int = DEFAULT_PARTS
+) -> DataStreamWriter:
     """Recount the players that each batch touches, from the best version of each of their facts.
 
     A line that comes again can raise its fact's points, but never adds a second fact. Lines of
@@ -39,16 +41,18 @@ def maintain_season_points(lines: DataFrame, games: DataFrame, warehouse: str) -
     spark = lines.sparkSession
     table = SEASON_POINTS.open(spark, warehouse)
     facts = Journal(FACT_POINTS.open(spark, warehouse), _best_versions)
+    part = part_of(table, parts, "player_id", F.col("season"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         best = batch.groupBy(*LINE_KEY).agg(F.max("pts").alias("pts"))
-        seasons, arrived = facts.record(best.join(games, "game_id"), batch_id)
+        touched, arrived = facts.record(best.join(games, "game_id").select("*", part), batch_id)
         totals = (
-            _best_versions(in_groups_of(facts.table.read(seasons), arrived, _TOTALS_KEY))
+            _best_versions(in_groups_of(facts.table.read(touched), arrived, _TOTALS_KEY))
             .groupBy(*_TOTALS_KEY)
             .agg(F.count("*").alias("n_facts"), F.sum("pts").alias("total_points"))
         )
-        table.overwrite(upsert(table.read(seasons), totals, _TOTALS_KEY), seasons, mark=batch_id)
+        updated = upsert(table.read(touched), totals.select("*", part), _TOTALS_KEY)
+        table.overwrite(table.regrouped(updated), touched, mark=batch_id)
 
     return to_table(lines.select(*LINE_KEY, "pts"), table, load)
 
@@ -61,8 +65,8 @@ def stream_player_season_points(
     warehouse = warehouse or new_folder(spark)
     lines = replay_input(spark, data_dir, "game_details", [*LINE_KEY, "pts"], warehouse, batches)
     run_until_caught_up(maintain_season_points(lines, dated_games(spark, data_dir), warehouse))
-    return SEASON_POINTS.open(spark, warehouse).read()
+    return SEASON_POINTS.open(spark, warehouse).read().drop("part")
 
 
 def _best_versions(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*LINE_KEY, "season").agg(F.max("pts").alias("pts"))
+    return lines.groupBy(*LINE_KEY, "season", "part").agg(F.max("pts").alias("pts"))

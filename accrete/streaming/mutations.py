@@ -45,6 +45,7 @@ def stream_information_gain(
     warehouse = warehouse or new_folder(spark)
     columns = ["sample_name", *FEATURES]
     samples = replay_input(spark, data_dir, "mutations", columns, warehouse, batches)
-    with session_setting(spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-        run_until_caught_up(maintain_information_gain(samples, warehouse))
+    few_partitions = session_setting(spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    writer = maintain_information_gain(samples, warehouse)
+    run_until_caught_up(writer, while_starting=few_partitions)
     return FEATURE_GAINS.open(spark, warehouse).read()

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from contextlib import ExitStack
-from dataclasses import replace
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from accrete.sources.folders import Folder
 from accrete.sources.inputs import input_path, read_input
-from accrete.sources.tables import TableSpec
+from accrete.streaming.sinks import to_folder
 
 DEFAULT_BATCHES = 3
+MAX_BATCH_BYTES = 8 << 30
 
 
 def replay_input(
@@ -24,32 +25,45 @@ def replay_input(
     warehouse: str,
     batches: int,
 ) -> DataFrame:
-    """Some columns of a raw input as a file stream of about that many batches.
+    """Some columns of a raw input as a file stream, which takes in every file whenever it arrives.
 
-    A file stream never splits a file. An input with too few files is therefore copied into more,
-    once, inside ``warehouse``; a restarted stream finds the same files there.
+    With ``batches=1`` the stream watches the input itself. A file stream never splits a file, so
+    with more, every run first copies the files not yet seen into pieces of at most that share of
+    the input, and the stream watches those. The first run in a ``warehouse`` settles which it is.
+    No batch exceeds ``MAX_BATCH_BYTES``, unless a single file does.
     """
     rows = read_input(spark, data_dir, name).select(*columns)
+
+    def follow(path: str, batch_bytes: int) -> DataFrame:
+        # By default, a file that is dated a week before the newest one would be passed over.
+        options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "100000d"}
+        return spark.readStream.schema(rows.schema).options(**options).parquet(path)
+
     # Braces make the path a glob, which lets it name a single file as well as a folder.
-    path = input_path(data_dir, f"{{{name}}}")
-    spec = TableSpec(f"replay/{name}/{'-'.join(columns)}", rows.schema.toDDL())
-    copy = spec.open(spark, warehouse)
-    if len(rows.inputFiles()) < batches and not copy.exists():
-        split = replace(spec, rows_per_file=math.ceil(rows.count() / batches))
-        split.open(spark, warehouse).overwrite(rows)
-    if copy.exists():
-        rows, (path,) = copy.read(), copy.paths()
-    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
-    reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
-def run_until_caught_up(*writers: DataStreamWriter) -> None:
-    """Run streams side by side over all the input that is there now, then stop them."""
+    arriving = follow(input_path(data_dir, f"{{{name}}}"), MAX_BATCH_BYTES)
+    home = f"{warehouse}/replay/{name}/{'-'.join(columns)}"
+    if Folder(spark, home).settled("batches", batches) == 1:
+        return arriving
+
+    pieces = Folder(spark, f"{home}/pieces")
+    pieces.create()
+    copier = to_folder(arriving, f"{home}/pieces")
+    run_until_caught_up(copier.option("maxRecordsPerFile", math.ceil(rows.count() / batches)))
+    return follow(f"{home}/pieces", min(pieces.size() // batches + 1, MAX_BATCH_BYTES))
+
+
+def run_until_caught_up(
+    *writers: DataStreamWriter, while_starting: AbstractContextManager | None = None
+) -> None:
+    """Run streams side by side over all the input that is there now, then stop them.
+
+    A stream copies the session's settings as it starts, so ``while_starting`` may change them.
+    """
     with ExitStack() as running:
         queries = []
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-            running.callback(queries[-1].stop)
+        with while_starting or nullcontext():
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
+                running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()

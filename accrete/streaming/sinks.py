@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from accrete.sources.folders import Folder
 from accrete.sources.tables import Table
 
+DEFAULT_PARTS = 4
+
 
 def to_folder(stream: DataFrame, folder: str, file_format: str = "parquet") -> DataStreamWriter:
     """Append a stream to a folder with Spark's file sink, which logs the files of each batch."""
@@ -36,6 +40,17 @@ def to_table(
     return writer.option("checkpointLocation", f"{table.path}/_checkpoint")
 
 
+def part_of(table: Table, parts: int, key: str, period: Column | None = None) -> Column:
+    """The partition of a live table that a row lies in: its period, if any, and a hash of its key.
+
+    A batch then rewrites only the parts that it touches. Choose ``parts`` so that each is of a size
+    worth rewriting; the first stream into a table settles their number.
+    """
+    settled = Folder(table.spark, table.path).settled("parts", parts)
+    hashed = F.pmod(F.xxhash64(key), F.lit(settled))
+    return F.concat_ws("_", F.lit(period), F.lit("hash"), hashed).alias("part")
+
+
 @dataclass(frozen=True)
 class Journal:
     """A partitioned table of everything a stream has seen, reduced to the grain that matters.

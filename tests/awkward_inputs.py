@@ -225,6 +225,23 @@ def _embeddings():
     return rows + [(900, [0.5] * 6, 0), (901, [0.5] * 6, 1)]
 
 
+def _corrections():
+    rows = [
+        {
+            "correction_id": number,
+            "player_name": _pick("Kai", "KAI", "P1", "P2", "P3", "Rookie", "Stranger"),
+            "season": _pick(1995, 1996, 2000, 2021, 2022, 2022, 2023),
+            "pts": _pick(None, NAN, 10, 15.5, 20, 31),
+            "is_withdrawn": _pick(None, False, True),
+            "delivered_date": _pick(None, date(2023, 7, 3), date(2023, 7, 10)),
+        }
+        for number in _random.sample(range(100), 60)
+    ]
+    struck = {"player_name": "Rookie", "is_withdrawn": True, "delivered_date": date(2024, 1, 1)}
+    rows += [{"correction_id": year, "season": year, **struck} for year in range(1996, 2023)]
+    return _with_copies(rows)
+
+
 TABLES = {
     "player_seasons": _player_seasons(),
     "actor_films": _actor_films(),
@@ -240,4 +257,5 @@ TABLES = {
     "price_ticks": _price_ticks(),
     "documents": _documents(),
     "embeddings": _embeddings(),
+    "player_season_corrections": _corrections(),
 }

@@ -3,6 +3,7 @@
 import importlib
 import math
 import pkgutil
+from itertools import chain
 from pathlib import Path
 
 import duckdb
@@ -12,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import accrete
+from accrete import plans, streaming
 from accrete.sources.inputs import SCHEMAS
 
 
 def stated_results() -> dict[str, str]:
     """The SQL that the library states beside its jobs, by lower-case name."""
     statements = {}
-    for module in pkgutil.walk_packages(accrete.__path__, "accrete."):
+    packages = (pkgutil.iter_modules(it.__path__, f"{it.__name__}.") for it in (plans, streaming))
+    for module in chain.from_iterable(packages):
         if module.name.endswith("_sql"):
             constants = vars(importlib.import_module(module.name))
             statements |= {name.lower(): sql for name, sql in constants.items() if name.isupper()}
@@ -40,6 +42,10 @@ def write_inputs(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def files_in(folder) -> dict:
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

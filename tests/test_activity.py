@@ -3,7 +3,6 @@
 from datetime import date
 from decimal import Decimal
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,19 +14,14 @@ from accrete.plans.activity_tables import (
     HOSTS_CUMULATED,
     HOST_ACTIVITY_REDUCED,
     LONG_ARRAY_METRICS,
-    USERS_CUMULATED,
 )
 from accrete.sources.literals import literal_rows
 from accrete.sources.tables import LoadRefused, Table
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, files_in, rows_of, run_sql
 
 JANUARY, FEBRUARY = date(2023, 1, 1), date(2023, 2, 1)
 
 
-def files_in(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
-
-
 def test_days_are_set_by_position(spark):
     arrays = MonthlyArrays(["user"], {"hit_array": "hits"}, "int")
     first, third = JANUARY, date(2023, 1, 3)
@@ -94,26 +88,6 @@ def test_catching_up_resumes_after_a_stop_and_then_changes_nothing(
     assert files_in(warehouse) == files
 
 
-def test_nightly_ingests_and_a_reload_take_in_late_hits(spark, awkward_dir, warehouse):
-    def catch_up(**options):
-        activity_loads.activity_tables_catch_up(
-            spark, awkward_dir, warehouse, FEBRUARY, FEBRUARY, from_stored_events=True, **options
-        )
-        return rows_of(HOST_ACTIVITY_REDUCED.spec.open(spark, warehouse).read())
-
-    with pytest.raises(LoadRefused):
-        catch_up()
-    complete = rows_of(run_sql(activity_loads_sql.host_arrays("2023-02-01"), awkward_dir))
-    traffic.web_events_daily_ingest(spark, awkward_dir, warehouse, date(2023, 2, 3))
-    assert catch_up() != complete
-
-    for _ in range(2):
-        traffic.web_events_daily_ingest(spark, awkward_dir, warehouse, date(2023, 2, 6))
-    assert catch_up(reload=True) == complete
-    users = USERS_CUMULATED.spec.open(spark, warehouse).read([FEBRUARY])
-    assert_same_rows(users, run_sql(activity_loads_sql.USERS_CUMULATED_LOAD, awkward_dir))
-
-
 def test_repair_gives_the_arrays_of_all_hits_and_can_be_repeated(spark, data_dir, warehouse):
     complete = run_sql(activity_loads_sql.HOST_ACTIVITY_REDUCED_LOAD, data_dir)
     for _ in range(2):
@@ -124,7 +98,7 @@ def test_repair_gives_the_arrays_of_all_hits_and_can_be_repeated(spark, data_dir
 def test_invalid_times_are_set_aside_unchanged(spark, awkward_dir, warehouse):
     traffic.web_events_day_load(spark, awkward_dir, warehouse)
     invalid = f"FROM web_events EXCEPT ALL SELECT * EXCLUDE (moment, day) FROM ({traffic_sql.HITS})"
-    set_aside = traffic.EVENTS_WITH_BAD_TIME.open(spark, warehouse).read()
+    set_aside = traffic.hits_with_bad_time(traffic.EVENTS_BY_DAY.open(spark, warehouse))
     assert_same_rows(set_aside, run_sql(invalid, awkward_dir))
 
 

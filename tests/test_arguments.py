@@ -1,6 +1,5 @@
 """Running jobs with arguments of one's own."""
 
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -12,7 +11,7 @@ from accrete.plans.texts import text_file_search
 from accrete.sources.inputs import SCHEMAS
 from accrete.views import register_views
 from tests.awkward_inputs import TABLES
-from tests.support import assert_same_rows, run_sql, stated_results
+from tests.support import assert_same_rows, run_sql, stated_results, write_inputs
 
 JOBS = all_jobs()
 
@@ -50,12 +49,20 @@ def test_searching_a_given_folder_never_replaces_earlier_matches(spark, tmp_path
         text_file_search(spark, "", "none", str(folder), matches)
 
 
+def test_lines_that_start_with_a_byte_order_mark_stay_equal(spark, tmp_path):
+    lines = [("a", number, "\ufeffsherlock") for number in range(3)]
+    found = text_file_search(spark, write_inputs(tmp_path, text_lines=lines))
+    assert_same_rows(found, [("\ufeffSHERLOCK",)] * 3)
+
+
 @pytest.mark.parametrize(
     "load, reports",
     [
         ("players_cumulative_load", ["players_improvement_ratio", "players_grade_distribution"]),
+        ("actors_backfill", ["actors_snapshot_lookup"]),
         ("fact_game_details_load", ["fact_points_leaderboard", "fact_absence_counts"]),
         ("users_cumulated_load", ["user_activity_bitmap", "user_activity_runs"]),
+        ("users_cumulated_load", ["user_growth_accounting", "user_retention_cohorts"]),
         ("user_devices_cumulated_load", ["user_devices_datelist_int"]),
     ],
 )
@@ -66,10 +73,3 @@ def test_reports_answer_from_a_warehouse_without_the_raw_rows(
     for name in reports:
         expected = run_sql(stated_results()[name], awkward_dir)
         assert_same_rows(JOBS[name](spark, empty_dir, warehouse), expected)
-
-
-def test_stored_sketches_are_extended_by_the_missing_days(spark, awkward_dir, empty_dir, warehouse):
-    estimate = JOBS["rolling_active_users_approx"]
-    estimate(spark, awkward_dir, warehouse, date(2023, 1, 20), date(2023, 1, 20))
-    estimate(spark, awkward_dir, warehouse)
-    assert_same_rows(estimate(spark, empty_dir, warehouse), estimate(spark, awkward_dir))

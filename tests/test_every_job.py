@@ -17,7 +17,13 @@ from accrete.jobs import all_jobs
 from tests.support import assert_same_rows, rows_of, run_sql, stated_results
 
 JOBS, STATED = all_jobs(), stated_results()
-STORING = [name for name, job in JOBS.items() if "warehouse" in inspect.signature(job).parameters]
+# Audits refuse a warehouse that lacks their tables, and have tests of their own.
+AUDITS = ("players_scd_audit", "graph_dangling_edges")
+STORING = [
+    name
+    for name, job in JOBS.items()
+    if "warehouse" in inspect.signature(job).parameters and name not in AUDITS
+]
 REPEATED_ON = "awkward_dir"
 
 

@@ -1,17 +1,22 @@
 """Streams are current after every batch, and no stop makes them lose or repeat a row."""
 
+import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from accrete.concurrency import run_together
 from accrete.jobs import all_jobs
 from accrete.plans.traffic import tally
 from accrete.sources.literals import literal_rows
 from accrete.sources.tables import Table, TableSpec
-from accrete.streaming.activity import LIVE_USER_DEVICES
-from accrete.streaming.sinks import Journal
+from accrete.streaming.activity import LIVE_HOST_ACTIVITY, LIVE_USER_DEVICES
+from accrete.streaming.box_scores import SEASON_POINTS
+from accrete.streaming.sinks import DEFAULT_PARTS, Journal
 from tests.awkward_inputs import TABLES
+from tests.rows import hit, line
 from tests.support import assert_same_rows, run_sql, stated_results, write_input, write_inputs
 
 JOBS, STATED = all_jobs(), stated_results()
@@ -24,28 +29,46 @@ STREAMED_INPUTS = {
     "stream_information_gain": "mutations",
 }
 MAINTAINED_TABLES = [
-    ("stream_user_devices_cumulated", "user_devices_cumulated_live", "append"),
-    ("stream_host_activity_reduced", "host_activity_reduced_live", "overwrite"),
-    ("stream_player_season_points", "player_season_points", "overwrite"),
-    ("stream_information_gain", "feature_gains", "overwrite"),
+    ("stream_user_devices_cumulated", "user_devices_cumulated_live"),
+    ("stream_host_activity_reduced", "host_activity_reduced_live"),
+    ("stream_player_season_points", "player_season_points"),
+    ("stream_information_gain", "feature_gains"),
 ]
 
 
-@pytest.mark.parametrize("name, streamed", STREAMED_INPUTS.items())
-def test_the_result_follows_files_as_they_arrive(spark, tmp_path, warehouse, name, streamed):
-    data_dir = write_inputs(tmp_path / "in", devices=TABLES["devices"], games=TABLES["games"])
-    rows = TABLES[streamed]
-    for number, arrival in enumerate([rows[:-9], [], rows[-9:] + rows[:2]]):
-        write_input(Path(data_dir, f"{streamed}.parquet", f"{number}.parquet"), streamed, arrival)
-        result = JOBS[name](spark, data_dir, warehouse, batches=1)
+@pytest.mark.parametrize("files_at_first", [0, 1, 3])
+def test_every_stream_takes_in_a_file_that_arrives_between_runs(spark, tmp_path, files_at_first):
+    def check(name, options):
+        streamed, home = STREAMED_INPUTS[name], tmp_path / f"{name}-{len(options)}"
+        data_dir = write_inputs(home / "in", devices=TABLES["devices"], games=TABLES["games"])
+        folder, rows = Path(data_dir, f"{streamed}.parquet"), TABLES[streamed]
+        folder.mkdir()
+        for number in range(files_at_first):
+            write_input(folder / f"{number}.parquet", streamed, rows[number:-9:files_at_first])
+        JOBS[name](spark, data_dir, str(home), **options)
+
+        # The file is dated long before the others, as one that was copied in can be.
+        write_input(folder / "late.parquet", streamed, rows[-9:] + rows[:2])
+        os.utime(folder / "late.parquet", (10**9, 10**9))
+        result = JOBS[name](spark, data_dir, str(home), **options)
         assert_same_rows(result, run_sql(STATED[name], data_dir))
 
+    cases = [(name, {}) for name in STREAMED_INPUTS]
+    cases += [(name, {"batches": 3}) for name in ("stream_even_squares", "price_stream_sink")]
+    run_together(spark, *(partial(check, *case) for case in cases))
 
-@pytest.mark.parametrize("name, table_name, method", MAINTAINED_TABLES)
+
+def test_asking_for_other_batches_later_repeats_no_row(spark, awkward_dir, warehouse):
+    for batches in (1, 3):
+        squares = JOBS["stream_even_squares"](spark, awkward_dir, warehouse, batches)
+    assert_same_rows(squares, run_sql(STATED["stream_even_squares"], awkward_dir))
+
+
+@pytest.mark.parametrize("name, table_name", MAINTAINED_TABLES)
 def test_stops_just_before_and_just_after_publishing(
-    spark, awkward_dir, warehouse, monkeypatch, name, table_name, method
+    spark, awkward_dir, warehouse, monkeypatch, name, table_name
 ):
-    publish, published = getattr(Table, method), []
+    publish, published = Table.overwrite, []
     stops = [("before", 1), ("after", 1)]
 
     def stop_if_due(moment, table, batch_id):
@@ -58,7 +81,7 @@ def test_stops_just_before_and_just_after_publishing(
         published.extend([mark] if table.spec.name == table_name else [])
         stop_if_due("after", table, mark)
 
-    monkeypatch.setattr(Table, method, unreliable)
+    monkeypatch.setattr(Table, "overwrite", unreliable)
     for _ in range(len(stops)):
         with pytest.raises(StreamingQueryException):
             JOBS[name](spark, awkward_dir, warehouse)
@@ -80,15 +103,24 @@ def test_both_price_outputs_survive_a_batch_delivered_again(spark, awkward_dir,
     assert sorted(logged.splitlines()) == sorted(expected["line"].drop_null().to_pylist())
 
 
-def test_a_small_batch_does_not_rewrite_the_date_lists(spark, tmp_path, warehouse):
-    data_dir = write_inputs(tmp_path / "in", devices=TABLES["devices"])
-    table, merged_files = LIVE_USER_DEVICES.open(spark, warehouse), []
-    for number, arrival in enumerate([TABLES["web_events"][8:], TABLES["web_events"][:8]]):
-        write_input(Path(data_dir, f"web_events.parquet/{number}.parquet"), "web_events", arrival)
-        result = JOBS["stream_user_devices_cumulated"](spark, data_dir, warehouse, batches=1)
-        merged_files.append(table.read(["merged"]).inputFiles())
-    assert merged_files[0] == merged_files[1] and table.has_partition("recent")
-    assert_same_rows(result, run_sql(STATED["stream_user_devices_cumulated"], data_dir))
+@pytest.mark.parametrize(
+    "name, spec, row",
+    [
+        ("stream_user_devices_cumulated", LIVE_USER_DEVICES, lambda key: hit(key, "01-05")),
+        ("stream_host_activity_reduced", LIVE_HOST_ACTIVITY, lambda key: hit(1, "01-05", str(key))),
+        ("stream_player_season_points", SEASON_POINTS, lambda key: line(1, key, pts=key)),
+    ],
+)
+def test_a_batch_for_one_key_rewrites_one_part(spark, tmp_path, warehouse, name, spec, row):
+    data_dir = write_inputs(tmp_path / "in", devices=[(1, "Fox")], games=TABLES["games"])
+    streamed, table, files = STREAMED_INPUTS[name], spec.open(spark, warehouse), []
+    for number, keys in enumerate([range(30), [7]]):
+        file = Path(data_dir, f"{streamed}.parquet/{number}.parquet")
+        write_input(file, streamed, map(row, keys))
+        JOBS[name](spark, data_dir, warehouse, batches=1)
+        files.append(set(table.read().inputFiles()))
+    assert len(files[0]) == DEFAULT_PARTS and len(files[0] - files[1]) == 1
+    assert_same_rows(table.read().drop("part"), run_sql(STATED[name], data_dir))
 
 
 def test_a_journal_merges_its_files_without_changing_its_totals(spark, warehouse):

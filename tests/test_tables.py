@@ -1,12 +1,13 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from accrete.sources.catalog import sandbox_table
-from accrete.sources.folders import Folder, materialize, shared_folder
+from accrete.sources.folders import Folder, materialize, scratch, shared_folder
 from accrete.sources.literals import literal_rows, period_spine
 from accrete.sources.tables import LoadRefused, TableSpec
 from tests.support import assert_same_rows, rows_of
@@ -144,3 +145,13 @@ def test_a_spine_is_inclusive_and_never_counts_down(spark):
     days = period_spine(spark, date(2024, 2, 28), date(2024, 3, 1), "day")
     assert [day.day for (day,) in rows_of(days)] == [28, 29, 1]
     assert period_spine(spark, 2001, 2000, "year").isEmpty()
+
+
+def test_scratch_frees_what_it_stored_and_nothing_else(spark):
+    lasting = materialize(spark.range(3))
+    with pytest.raises(InterruptedError), scratch(spark) as store:
+        [file] = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+        raise InterruptedError
+    assert not Path(urlparse(file).path).exists()
+    assert lasting.count() == 3
