@@ -111,7 +111,7 @@ class BytePairCodec:
         return sliced_udf(decode_byte_pairs, "binary")(F.coalesce(ids, F.lit(b"")))
 
     def round_trip(self, text: Column | str) -> Column:
-        """``encode`` and ``decode`` in one pass: the ``ids`` as an array, and the bytes ``decoded``."""
+        """Both in one pass: a struct of the ``ids`` as an array, and of the bytes ``decoded``."""
         database = self._database
 
         def encode_and_decode(texts: pa.Array) -> pa.Array:

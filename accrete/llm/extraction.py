@@ -47,7 +47,8 @@ class BlockLabeller:
     def fit(cls, labelled: DataFrame, sample_pages: int = 3_200, epochs: int = 4) -> BlockLabeller:
         """Learn from at most ``sample_pages`` whose ``html`` marks main text with data-main="1"."""
         rows = labelled.select(whole_text("html").alias("html"))
-        return cls._trained(sample_by_hash(rows, "html", sample_pages).toArrow()[0].to_pylist(), epochs)
+        sample = sample_by_hash(rows, "html", sample_pages).toArrow()
+        return cls._trained(sample["html"].to_pylist(), epochs)
 
     @classmethod
     def _trained(cls, sample: Sequence[str], epochs: int) -> BlockLabeller:
@@ -98,9 +99,10 @@ class BlockLabeller:
         names, weights = self.names, self.weights
 
         def extract_main_text(pages: pa.Array) -> pa.Array:
-            leaves, lengths = _flat([_leaves(*read_page(html), names) for html in pages.to_pylist()])
-            kept = [[] for _ in lengths]
-            for leaf, page, logit in zip(leaves, owners(lengths), _logits(weights, leaves, lengths)):
+            sequences = [_leaves(*read_page(page), names) for page in pages.to_pylist()]
+            leaves, lengths = _flat(sequences)
+            kept, logits = [[] for _ in sequences], _logits(weights, leaves, lengths)
+            for leaf, page, logit in zip(leaves, owners(lengths), logits):
                 if logit > 0:
                     kept[page].append(leaf.text)
             return pa.array(map("\n".join, kept), pa.string())
@@ -118,8 +120,8 @@ class _Leaf(NamedTuple):
 
 def _with_stems(element: Element) -> list[str]:
     """An element's names, and the stems by which compounds such as "commentlist" are recognised."""
-    words = element.names[1:]
-    return element.names + [f"{word[:_STEM_LETTERS]}-" for word in words if len(word) > _STEM_LETTERS]
+    compounds = (word for word in element.names[1:] if len(word) > _STEM_LETTERS)
+    return element.names + [f"{word[:_STEM_LETTERS]}-" for word in compounds]
 
 
 def _leaves(elements: list[Element], blocks: list[Block], names: Mapping[str, int]) -> list[_Leaf]:

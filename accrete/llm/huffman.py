@@ -19,7 +19,7 @@ def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
     """
     used = np.flatnonzero(counts)
     if not 1 <= max_bits <= MAX_BITS or len(used) > 1 << max_bits:
-        raise ValueError(f"{len(used)} ids can't be coded in {max_bits} bits, of {MAX_BITS} at most")
+        raise ValueError(f"{len(used)} ids can't be coded in {max_bits} of at most {MAX_BITS} bits")
     used = used[np.argsort(counts[used], kind="stable")]
     lengths = np.zeros(len(counts), np.uint8)
     if len(used) < 2:

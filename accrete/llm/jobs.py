@@ -33,7 +33,7 @@ _RECORD_OVERHEAD_BYTES = 16
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component of near copies: those with 75% of their 5-word shingles in common."""
+    """Each document's component of near copies: those that share 75% of their 5-word shingles."""
     return JaccardJoin().groups(read_input(spark, data_dir, "documents"))
 
 
@@ -49,9 +49,8 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
         )
     )
     plan = plan_shards(rows, F.col("key"), F.col("size"), shards)
-    return plan.place(rows, F.col("key"), F.col("doc_id")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    placed = plan.place(rows.withColumn("law", F.lit("bytes")), F.col("key"), F.col("doc_id"))
+    return placed.drop("key").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def nearest_embeddings(

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrete.functions.planning import array_literal
@@ -61,7 +61,7 @@ class LanguageFilters:
         min_frequency: float = 2e-7,
         min_share: float = 0.2,
     ) -> LanguageFilters:
-        """Learn from ``text`` and ``lang``, of about ``documents_per_language`` whole texts at most.
+        """Learn from ``text`` and ``lang``, of at most about ``documents_per_language`` texts each.
 
         Rows without a text or a language teach nothing, nor do further copies of a text. A language
         contains an n-gram that makes up ``min_frequency`` of its n-grams, and that it uses at least
@@ -76,7 +76,8 @@ class LanguageFilters:
 
         language = (F.array_position(array_literal(sizes, "string"), F.col("lang")) - 1).cast("int")
         draw = F.pmod(F.xxhash64("text"), F.get(array_literal(sizes.values(), "long"), language))
-        sample = rows.where(draw < documents_per_language).select("text", language.alias("language"))
+        drawn = rows.where(draw < documents_per_language)
+        sample = drawn.select("text", language.alias("language"))
         with scratch(labelled.sparkSession) as store:
             uses = store(
                 sample.distinct()
@@ -99,7 +100,7 @@ class LanguageFilters:
     def identify(self, documents: DataFrame) -> DataFrame:
         """The rows with ``lang_pred`` and ``score``, which replace any columns of those names.
 
-        Only the ``text`` counts, and all of it. The score is the corrected share of its n-grams that
+        Only the whole ``text`` counts. The score is the corrected share of its n-grams that
         the language contains, from 0 to 1. A tie goes to the more frequent language. A text that is
         null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
         """
@@ -185,7 +186,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 uses = np.bincount(words.codes, minlength=len(per_word))[owners(per_word)]
                 counted.append(_summed(pa.table({"ngram": hashes.view(np.int64), "uses": uses})))
             ngrams = _summed(pa.concat_tables(counted))
-            yield from ngrams.append_column("language", pa.repeat(language, len(ngrams))).to_batches()
+            numbers = pa.repeat(language, len(ngrams))
+            yield from ngrams.append_column("language", numbers).to_batches()
 
 
 def _summed(ngrams: pa.Table) -> pa.Table:

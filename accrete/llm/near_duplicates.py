@@ -59,8 +59,8 @@ Store = Callable[[DataFrame], DataFrame]
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words`` words are ``similarity`` percent alike.
 
-    Only ``doc_id`` and ``text`` are read, so other columns may have any name. A null, empty or blank
-    text has no shingles and links with nothing. Texts of any length are taken whole.
+    Only ``doc_id`` and ``text`` are read, so other columns may have any name. A null, empty or
+    blank text has no shingles and links with nothing. Texts of any length are taken whole.
     ``block_shingles`` sizes the blocks that a task compares, and never changes the result.
     """
 
@@ -120,7 +120,7 @@ class JaccardJoin:
             "doc_id",
             "text_key",
             "n_shingles",
-            F.when(is_alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+            F.coalesce("first.doc_id", "doc_id").alias("component_id"),
             F.expr("coalesce(copies - 1, 0) + coalesce(n_links, 0)").alias("n_links"),
             (is_alone | is_first).alias("is_first"),
         )
@@ -215,8 +215,8 @@ class JaccardJoin:
             rows = members.select("block", "text", "levels")
             return rows.mapInArrow(list_keys, f"key long, {name} long")
 
-        index = keys_of(lambda segments, _: segments.postings(), "indexed")
-        probes = keys_of(lambda segments, levels: segments.probes(unpack(levels, "u1")[0]), "probing")
+        index = keys_of(lambda sets, _: sets.postings(), "indexed")
+        probes = keys_of(lambda sets, levels: sets.probes(unpack(levels, "u1")[0]), "probing")
         ends = (F.least("probing", "indexed"), F.greatest("probing", "indexed"))
         return probes.join(index, "key").select(*ends).toDF("one", "other").distinct()
 
@@ -224,7 +224,7 @@ class JaccardJoin:
         """Each pair goes to its heavier block, which travels once per share of its partners."""
         loads = members.groupBy("block").agg(F.sum("weight").alias("load"))
         for end in ("one", "other"):
-            sized = loads.select(F.col("block").alias(end), F.struct("load", "block").alias("sized"))
+            sized = loads.selectExpr(f"block AS {end}", "struct(load, block) AS sized")
             pairs = pairs.join(sized, end).withColumn(end, F.col("sized")).drop("sized")
         partners = pairs.select(
             F.greatest("one", "other")["block"].alias("anchor"), F.least("one", "other").alias("it")

@@ -10,11 +10,11 @@ from html.parser import HTMLParser
 # In a labelled page, this attribute is "1" on main text and "0" on the rest. Children inherit it.
 LABEL_ATTRIBUTE = "data-main"
 
-# HTML elements that stay within a line, that have no end tag, and whose content is not read as text.
+# HTML elements that stay within a line, that have no end tag, and whose content is not text.
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big br button cite code data del dfn em font i img input ins kbd
-    label mark nobr noscript picture q rp rt ruby s samp script small source span strike strong style
-    sub sup svg template time tt u var wbr""".split()
+    label mark nobr noscript picture q rp rt ruby s samp script small source span strike strong
+    style sub sup svg template time tt u var wbr""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
@@ -38,7 +38,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False)
 class Element:
-    """``names`` are its tag and the words of its class, id and role; ``prose`` is its unlinked text."""
+    """``names`` are its tag and its class, id and role words; ``prose`` sizes its unlinked text."""
 
     tag: str
     names: list[str]

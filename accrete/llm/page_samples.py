@@ -15,7 +15,6 @@ from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from accrete.llm.batches import to_batch, whole_text
 from accrete.llm.page_blocks import LABEL_ATTRIBUTE, read_page
@@ -27,17 +26,32 @@ _ONLY_INLINE = re.compile("(?:[^<]|</?(?:a|span)>)+")
 
 # For each part of a page, the tags and the class names that sites commonly give it.
 _MARKUP = {
-    "wrapper": ("div", "wrapper container page site layout row col inner grid wrap app has-sidebar"),
+    "wrapper": (
+        "div",
+        "wrapper container page site layout row col inner grid wrap app has-sidebar",
+    ),
     "main": ("main", "main content primary main-content site-content"),
     "article": ("article article main", "article post entry story content main main-content blog"),
     "text": ("div section", "entry-content post-body article-body story-text prose text body"),
     "title": ("header", "entry-header post-title headline title"),
     "header": ("header", "header site-header masthead topbar top brand logo hdr head"),
-    "menu": ("nav", "menu nav navbar navigation main-menu breadcrumbs crumbs pagination pager links"),
-    "sidebar": ("aside", "sidebar side widget rail secondary aside related recommended popular more"),
+    "menu": (
+        "nav",
+        "menu nav navbar navigation main-menu breadcrumbs crumbs pagination pager links",
+    ),
+    "sidebar": (
+        "aside",
+        "sidebar side widget rail secondary aside related recommended popular more",
+    ),
     "footer": ("footer", "footer site-footer foot bottom copyright legal colophon contentinfo ftr"),
-    "notice": ("", "cookie-banner consent gdpr notice alert popup modal overlay dialog paywall hidden"),
-    "advert": ("", "ad ad ads advert advertisement ad-slot banner sponsor sponsored promo promotion"),
+    "notice": (
+        "",
+        "cookie-banner consent gdpr notice alert popup modal overlay dialog paywall hidden",
+    ),
+    "advert": (
+        "",
+        "ad ad ads advert advertisement ad-slot banner sponsor sponsored promo promotion",
+    ),
     "form": ("form", "newsletter subscribe signup search login form contact"),
     "tools": ("footer aside", "share social sharing tags byline meta post-meta author-bio toolbar"),
     "comments": ("", "comments comment-list discussion responses replies reviews feedback thread"),
@@ -48,9 +62,10 @@ _WORDING = {
     "header": "Skip to content|Log in|Sign up|Welcome to our site|News and stories since 1998",
     "menu": "Home|About|News|Contact|Blog|Shop|Help|Archive|Previous|Next|Privacy|Terms|Log in",
     "sidebar": "Related articles|Popular posts|Most read|Categories|You may also like|About us",
-    "footer": "© 2021 All rights reserved.|Copyright 2019|Privacy policy and terms of use|Powered by",
-    "notice": "We use cookies to improve your experience. By continuing you accept our cookie policy."
-    "|This site uses cookies.|Accept|Please enable JavaScript.|Subscribe to keep reading.",
+    "footer": "© 2021 All rights reserved.|Copyright 2019|Privacy policy and terms of use"
+    "|Powered by",
+    "notice": "We use cookies to improve your experience. By continuing you accept our cookie "
+    "policy.|This site uses cookies.|Accept|Please enable JavaScript.|Subscribe to keep reading.",
     "advert": "Advertisement|Sponsored|Buy now and save 50%!|Click here for a free offer|Ad",
     "form": "Subscribe to our newsletter|Your email address|Search|Sign up for updates.|Name",
     "tools": "Share this article|Share on social media|Tags:|Posted on 3 May 2020 by|5 min read",
@@ -69,8 +84,8 @@ def labelled_pages(pages: DataFrame, count: int = 3_200, sample_pages: int = 200
         for html in (html for batch in batches for html in batch["html"].to_pylist()):
             texts = [block.text for block in read_page(html)[1] if not block.linked]
             picked = random.Random(0).sample(texts, min(len(texts), _PASSAGES_PER_PAGE))
-            cut = [" ".join(text.split()[:_PASSAGE_WORDS])[: 20 * _PASSAGE_WORDS] for text in picked]
-            yield to_batch("passage string", passage=cut)
+            short = (text[: 20 * _PASSAGE_WORDS].split()[:_PASSAGE_WORDS] for text in picked)
+            yield to_batch("passage string", passage=list(map(" ".join, short)))
 
     sample = sample_by_hash(pages.select(whole_text("html").alias("html")), "html", sample_pages)
     passages = sorted(sample.mapInArrow(pick_passages, "passage string").toArrow()[0].to_pylist())
@@ -105,7 +120,8 @@ class _Composer:
         top.append(self._some(0.3, self._advert, self._notice))
         bottom = [self._some(0.1, *around), self._some(0.9, self._footer)]
         if not self._semantic and self._roll(0.25):
-            rows = ["".join(f"<td>{cell}" for cell in row) for row in (*zip(top), columns, *zip(bottom))]
+            cells = (*zip(top), columns, *zip(bottom))
+            rows = ["".join(f"<td>{cell}" for cell in row) for row in cells]
             body = f"<table><tr>{'<tr>'.join(rows)}</table>"
         else:
             body = "".join([*top, self._wrapped("".join(columns)), *bottom])
@@ -117,7 +133,8 @@ class _Composer:
         inserts = inserts if self._is_telling else (self._menu,)
         tag = self._chance.choice(["p"] * 9 + ["div"])
         text = "".join(
-            (self._paragraph(tag) if self._roll(0.8) else self._feature()) + self._some(0.02, *inserts)
+            (self._paragraph(tag) if self._roll(0.8) else self._feature())
+            + self._some(0.02, *inserts)
             for _ in range(self._chance.choice([1, 1, 2, 3, 4, 5, 6, 8, 12, 30]))
         )
         text = self._part("text", text) if self._roll(0.3) else text
@@ -127,7 +144,8 @@ class _Composer:
         return self._part("article", title + text + ending)
 
     def _feature(self) -> str:
-        kind = self._chance.choice("h2 h2 h3 h4 pre ul ol blockquote section table figure dl".split())
+        kinds = "h2 h2 h3 h4 pre ul ol blockquote section table figure dl".split()
+        kind = self._chance.choice(kinds)
         content = {
             "ul": lambda: self._several(5, lambda: self._line("li", 20)),
             "ol": lambda: self._several(5, lambda: self._paragraph("li")),
@@ -150,7 +168,8 @@ class _Composer:
         return self._part("header", f"<{tag}>{name}</{tag}>{rest}{self._some(0.15, self._form)}")
 
     def _menu(self) -> str:
-        return self._part("menu", self._links(3) + self._some(0.1, lambda: self._remark("menu", 30)))
+        links = self._links(3)
+        return self._part("menu", links + self._some(0.1, lambda: self._remark("menu", 30)))
 
     def _sidebar(self) -> str:
         def teaser() -> str:
@@ -170,11 +189,13 @@ class _Composer:
         return self._part("footer", self._some(0.4, lambda: self._links(3)) + remarks)
 
     def _notice(self) -> str:
-        return self._part("notice", self._remark("notice", 40) + self._link("menu") * self._roll(0.4))
+        remark = self._remark("notice", 40)
+        return self._part("notice", remark + self._link("menu") * self._roll(0.4))
 
     def _advert(self) -> str:
         is_plain = self._is_telling and self._roll(0.7) or self._roll(0.3)
-        return self._part("advert", self._remark("advert", 40) if is_plain else self._link("advert"))
+        content = self._remark("advert", 40) if is_plain else self._link("advert")
+        return self._part("advert", content)
 
     def _form(self) -> str:
         content = f"{self._several(2, lambda: self._remark('form', 20))}<input>"
@@ -194,7 +215,8 @@ class _Composer:
 
         heading = self._chance.choice(["h2", "h3", "h4"])
         heading = f"<{heading}>{self._says('comments', 3)}</{heading}>" * self._roll(0.7)
-        return self._part("comments", heading + self._several(5, comment) + self._some(0.3, self._form))
+        content = heading + self._several(5, comment) + self._some(0.3, self._form)
+        return self._part("comments", content)
 
     def _part(self, kind: str, content: str) -> str:
         tags, names = map(str.split, _MARKUP[kind])

@@ -26,7 +26,7 @@ _WINDOW_WORDS = 8
 
 
 def domain(source: Column | str) -> Column:
-    """The lower-case host of a URL or of a bare host name, without "www."; null if there is none."""
+    """The lower-case host of a URL or a bare host name, without "www."; null if there is none."""
     host = F.regexp_extract(F.lower(source), r"^(?:\w+://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)", 1)
     return F.nullif(host, F.lit(""))
 
@@ -78,7 +78,7 @@ class QualityRules:
         }
 
     def host_verdicts(self, measured: DataFrame, host: Column) -> DataFrame:
-        """Per ``host``: its documents, failures by rule, ``host_failure_rate`` and ``host_kept``."""
+        """Per ``host``: documents, failures by rule, ``host_failure_rate`` and ``host_kept``."""
         failures = self.failures()
         hosts = materialize(
             measured.groupBy(host.alias("host"))
@@ -119,8 +119,8 @@ class QualityRules:
     def _prior(self, hosts: DataFrame) -> tuple[float, float]:
         """The beta prior's mean, and its weight in documents, by the method of moments.
 
-        Every host counts once, so that the largest doesn't set the standard. What chance alone would
-        make the rates vary by is taken out of their variance.
+        Every host counts once, so that the largest doesn't set the standard. What chance alone
+        would make the rates vary by is taken out of their variance.
         """
         rate = F.col("failed") / F.col("documents")
         moments = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("documents"))).first()
@@ -152,7 +152,8 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
     lines = split.flatten().dictionary_encode()
     codes = lines.indices.to_numpy().astype(np.int64)
     has_word = pc.binary_length(pc.ascii_trim_whitespace(lines.dictionary)).to_numpy() > 0
-    cells = np.sort((codes * len(texts) + owners(split.value_lengths().to_numpy()))[has_word[codes]])
+    cells = codes * len(texts) + owners(split.value_lengths().to_numpy())
+    cells = np.sort(cells[has_word[codes]])
     return np.bincount(cells[~run_starts(cells)] % len(texts), minlength=len(texts))
 
 

@@ -18,17 +18,17 @@ from accrete.llm.sampling import sample_by_hash
 _PROGRAMMING_TERMS = """
     abstract access account action adapter address api application array async attribute auth backup
     batch buffer build builder button cache callback category change check class click client column
-    command component config connection content context controller count create current customer data
-    database default delete description dialog directory display document download element enable
-    error event exception execute export factory field file filter find format frame function get
-    global group handler header helper http id image impl import index info init input instance
+    command component config connection content context controller count create current customer
+    data database default delete description dialog directory display document download element
+    enable error event exception execute export factory field file filter find format frame function
+    get global group handler header helper http id image impl import index info init input instance
     interface internal item java json key label layout length level library list listener load local
-    log main manager mapping max message method min mode model module name network node number object
-    on option order output package page parameter parse path pool process product project property
-    provider public query queue read record request resource response result row runtime schema
-    search security select server service session set settings size source src start state static
-    status storage stream string style system table target task template test text thread time
-    timeout to type update url user utils validate value version view widget window with worker
+    log main manager mapping max message method min mode model module name network node number
+    object on option order output package page parameter parse path pool process product project
+    property provider public query queue read record request resource response result row runtime
+    schema search security select server service session set settings size source src start state
+    static status storage stream string style system table target task template test text thread
+    time timeout to type update url user utils validate value version view widget window with worker
     write xml zone
 """.split()
 
@@ -53,7 +53,8 @@ def labelled_samples(
         evaluated_once(F.regexp_extract_all("text", F.lit(_PLAIN_WORD))).alias("words"),
     ).where(F.size("words") > 0)
     turns = F.explode(F.sequence(F.lit(1), F.lit(phrases_per_document)))
-    from_corpus = from_corpus.withColumn("turn", turns).withColumn("draw", F.xxhash64("draw", "turn"))
+    from_corpus = from_corpus.withColumn("turn", turns)
+    from_corpus = from_corpus.withColumn("draw", F.xxhash64("draw", "turn"))
     from_terms = documents.sparkSession.range(_TERM_DRAWS).select(
         F.col("id").alias("draw"), F.lit(_PROGRAMMING_TERMS).alias("words")
     )
@@ -77,7 +78,8 @@ def _identifiers() -> list[Column]:
     first, second, third = (F.col("words")[place] for place in range(3))
     number = F.pmod(F.hash("draw"), F.lit(3000))
     separator = F.get(F.lit(["_", "-", "/", "_"]), number % 4)
-    suffix = F.get(F.array(number % 10, number % 100, 1990 + number % 45), number % 3).cast("string")
+    counters_and_years = F.array(number % 10, number % 100, 1990 + number % 45)
+    suffix = F.get(counters_and_years, number % 3).cast("string")
     return [
         F.concat(first, second, third),
         F.concat(first, F.initcap(second), F.initcap(third)),

@@ -111,7 +111,7 @@ class VectorIndex:
         return _ranked(found.applyInArrow(search_block, _FOUND), neighbours).drop("leaf")
 
     def calibrate(self, queries: pa.Table, neighbours: int, recall: float) -> int:
-        """The leaves to visit for ``recall``, with two standard errors to spare on these queries."""
+        """The leaves to visit for ``recall`` on these queries, with two standard errors spare."""
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
@@ -160,7 +160,7 @@ class VectorIndex:
                     per_bin = np.diff(firsts, append=len(leaves))
                     yield entered.append_column("leaves", pack(leaves, per_bin))
 
-        return queries.mapInArrow(route, "vec_id long, vector array<double>, bin int, leaves binary")
+        return queries.mapInArrow(route, f"{queries.schema.toDDL()}, bin int, leaves binary")
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -209,7 +209,8 @@ def _best_rows(queries: pa.Table, rows: pa.Table, neighbours: int) -> pa.Table:
     found = [to_batch(_FOUND, query_id=[])]
     if not len(rows):
         return pa.Table.from_batches(found)
-    ids, leaves, vectors = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy(), _matrix(rows["vector"])
+    ids, leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
+    vectors = _matrix(rows["vector"])
     # Matrix products round in an order of their own, so those within rounding of the last place are
     # summed again from left to right. Equal vectors then tie exactly, in whichever block they lie.
     rounding = 4 * np.finfo(float).eps * vectors.shape[1] * np.linalg.norm(vectors, axis=1).max()

@@ -35,12 +35,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group of copies and near copies, and of a repeated row one."""
+    """Keep the least ``doc_id`` of each group of copies and near copies; of repeated rows, one."""
     return JaccardJoin().deduplicate(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker. All rows stay, and those without one, or null, unchanged."""
+    """Replace every secret by a marker. All rows stay, unchanged if null or without a secret."""
     return SecretScanner.fit(labelled_samples(docs)).redact(docs, length_column="n_chars")
 
 

@@ -55,8 +55,8 @@ def prose(chance: random.Random, count: int, language: str = "aa") -> str:
 def shuffled_fragments(count: int) -> list[str]:
     """Deliberately garbled texts, in which all kinds of characters meet at the ends of words."""
     chance = random.Random(0)
-    fragments = [*set("".join(ODD_TEXTS[1:])), *" \n" * 20, "'s", "'ll", "the", "The", "12"]
-    return ["".join(chance.choices(sorted(fragments), k=chance.randrange(30))) for _ in range(count)]
+    fragments = [*sorted(set("".join(ODD_TEXTS[1:]))), *" \n" * 20, "'s", "'ll", "the", "The", "12"]
+    return ["".join(chance.choices(fragments, k=chance.randrange(30))) for _ in range(count)]
 
 
 @cache

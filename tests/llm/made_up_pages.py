@@ -19,10 +19,12 @@ _OPINION = "I have sailed there for thirty years and have never seen anything as
 _BLURB = "Our reporters cover the whole coast, from the estuary to the cape, every day of the week."
 
 LAYOUTS = {
-    "semantic": f"""<!DOCTYPE html><html><head><title>Coast</title><style>p {{}}</style></head><body>
+    "semantic": f"""<!DOCTYPE html><html><head><title>Coast</title><style>p {{}}</style></head>
+        <body>
         <header><h1>The Coast Paper</h1><nav>{_LINKS}</nav></header>
         <main><article><header>{_HEADING}</header><p>{FIRST}</p>
-        <aside><p>{_BLURB}</p></aside><p>{SECOND}</p><div class="advert">Cheap rope, by the mile.</div>
+        <aside><p>{_BLURB}</p></aside><p>{SECOND}</p>
+        <div class="advert">Cheap rope, by the mile.</div>
         <script>document.write("<p>no</p>")</script><p>{THIRD}</p></article>
         <section id="comments"><h2>2 responses</h2><article><b>Gull</b><p>{_OPINION}</p></article>
         <article><b>Tern</b><p>{_OPINION}</p></article></section></main>

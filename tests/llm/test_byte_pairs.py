@@ -21,7 +21,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 def library():
     entries = map(bytes.split, vocabulary_file(RANKS).read_bytes().splitlines())
     ranks = {b64decode(spelling): int(rank) for spelling, rank in entries}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, library):
@@ -30,7 +30,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, library):
     texts = shuffled_fragments(2000)
     texts += [f"{token}{chance.choice(tokens).strip()}{token.strip()}" for token in tokens]
     texts += ["".join(chance.choices("aab", k=size)) for size in range(200)]
-    texts += [unit * times for unit in ("a", "ha", "abc", "!", " ", "0", "中") for times in range(40)]
+    texts += [unit * n for unit in ("a", "ha", "abc", "!", " ", "0", "中") for n in range(40)]
     texts += ["z" * 200_001, "".join(chance.choices("acgt", k=20_000))]
 
     codec = BytePairCodec(spark, vocabulary_file(RANKS))
@@ -52,7 +52,8 @@ def test_the_job_reports_digests_without_a_shuffle(spark, library, odd_dir, odd_
     expected = []
     for doc_id, text, *_ in odd_rows:
         ids = library.encode_ordinary(text or "")
-        digests = (sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text or ""))
+        listed = ",".join(map(str, ids))
+        digests = (sha256(part.encode()).hexdigest() for part in (listed, text or ""))
         expected.append((doc_id, len(ids), *digests))
     result = jobs.byte_pair_round_trip(spark, odd_dir)
     assert_same_rows(result, expected)

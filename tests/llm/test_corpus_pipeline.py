@@ -37,7 +37,7 @@ def test_each_stage_removes_or_mends_its_own_cases_and_leaves_the_rest(spark):
     for piece in corpus_pipeline.STAGES[-1][1](spark, docs, "").orderBy("start").collect():
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4"))
     assert packed == {
-        doc_id: [*library_ids("word_bpe_49k.json", text), 2] for doc_id, text, *_ in clean + redacted
+        row[0]: [*library_ids("word_bpe_49k.json", row[1]), 2] for row in clean + redacted
     }
 
 

@@ -21,7 +21,8 @@ def labeller(spark, small_dir):
 
 def extracted(spark, labeller, pages):
     rows = with_clashing_columns(literal_rows(spark, enumerate(pages), "page_id long, html string"))
-    return [text for _, text in sorted(rows.select("page_id", labeller.main_text("html")).collect())]
+    texts = rows.select("page_id", labeller.main_text("html"))
+    return [text for _, text in sorted(texts.collect())]
 
 
 def article_text(page):
@@ -51,7 +52,8 @@ def test_odd_pages_have_defined_results(spark, labeller):
 
 
 def test_blocks_are_decoded_and_split_at_block_tags_only():
-    page = """<div>a<b>b</b> &lt;c&#62;&nbsp;\n d<br>e<span hidden>x</span><svg><text>x</text></svg>f
+    page = """<div>a<b>b</b> &lt;c&#62;&nbsp;
+        d<br>e<span hidden>x</span><svg><text>x</text></svg>f
         <ul><li>one<li><a>two</a></ul>tail</div>"""
     assert [(block.text, block.element.tag, block.linked) for block in read_page(page)[1]] == [
         ("ab <c> d ef", "div", 0),
@@ -63,7 +65,7 @@ def test_blocks_are_decoded_and_split_at_block_tags_only():
 
 def test_gradients_equal_finite_differences():
     chance, lengths = np.random.default_rng(0), np.array([3, 0, 5, 1])
-    weights = {name: part.astype(float) for name, part in lstm.initial_weights(6, 4, chance).items()}
+    weights = {name: it.astype(float) for name, it in lstm.initial_weights(6, 4, chance).items()}
     features, labels = 10 * chance.normal(size=(9, 6)), chance.integers(2, size=9)
 
     def loss(changed):

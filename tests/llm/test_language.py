@@ -17,9 +17,9 @@ from tests.support import assert_same_rows, write_inputs
 def filters(spark):
     chance = random.Random(0)
     rows = [
-        row
+        (number, prose(chance, 200, language), language, None, None)
         for count, language in zip((30, 20, 10), SYLLABLES)
-        for row in document_rows([prose(chance, 200, language) for _ in range(count)], lang=language)
+        for number in range(count)
     ]
     return LanguageFilters.fit(with_clashing_columns(documents(spark, rows)))
 
@@ -31,7 +31,12 @@ def predictions(spark, filters, texts):
 
 def ngrams(text):
     marked = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
-    runs = (word[n : n + size] for word in marked for size in range(1, 6) for n in range(len(word) - size + 1))
+    runs = (
+        word[start : start + size]
+        for word in marked
+        for size in range(1, 6)
+        for start in range(len(word) - size + 1)
+    )
     return [run for run in runs if run.strip()]
 
 
@@ -83,7 +88,7 @@ def test_odd_texts_have_defined_results(spark, filters):
 
 
 def test_only_rows_in_a_learned_language_are_kept(spark, filters):
-    rows = document_rows(["kalo mira", "kalo mira", "ไทย", "1234", None], [1, 1, 2, 3, 4], lang=None)
+    rows = document_rows(["kalo mira", "kalo mira", "ไทย", "12", None], [1, 1, 2, 3, 4], lang=None)
     given_rows = with_clashing_columns(documents(spark, rows))
     kept = filters.keep_identified(given_rows)
     assert kept.dtypes == given_rows.dtypes

@@ -26,7 +26,8 @@ def signals_by_hand(text):
 
 
 def host_rows(chance, source, good, bad):
-    return document_rows([prose(chance, 30) for _ in range(good)] + ["too short"] * bad, source=source)
+    texts = [prose(chance, 30) for _ in range(good)] + ["too short"] * bad
+    return document_rows(texts, source=source)
 
 
 def test_signals_equal_a_count_by_hand(spark):

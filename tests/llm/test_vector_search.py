@@ -57,7 +57,8 @@ def test_clusters_of_uneven_length_need_few_leaves_even_beside_a_crowd_of_copies
     assert index.leaf_sizes.sum() == 3000
 
     some = index.rows.where("vec_id % 20 = 0").select("vec_id", "vector").toArrow()
-    assert index.calibrate(some, 10, 0.5) < index.calibrate(some, 10, 0.95) < len(index.leaf_sizes) / 3
+    for_half, for_most = (index.calibrate(some, 10, share) for share in (0.5, 0.95))
+    assert for_half < for_most < len(index.leaf_sizes) / 3
     found = answers(index.search(rows.where("vec_id % 10 = 0"), 10, block_rows=64))
     assert recall(found, vectors, 10) >= 0.9
 
@@ -71,7 +72,7 @@ def test_traversal_yields_every_leaf_once_and_starts_near_the_query():
 
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0, -1.0]), (3, [2.0, -1.0]), (4, [-1.0, 0.0])]
+    usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), *[(3, [2.0, -1.0])] * 2, (4, [-1.0, 0.0])]
     vectors = [None, [], [0.0, -0.0], [None, 9.0], [float("nan"), 9.0], [float("inf"), 9.0], [9.0]]
     rows = table(spark, [*usable, *enumerate(vectors, 20), (None, [9.0, 9.0])])
     rows = with_clashing_columns(rows)
