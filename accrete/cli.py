@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from accrete import views
@@ -16,7 +16,12 @@ from accrete.session import build_session, local_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    run_command({**all_jobs(), "rewind": rewind, "sql": views.sql}, arguments)
+
+
+def run_command(jobs: Mapping[str, Job], arguments: Sequence[str] | None = None) -> None:
+    """Run the one of ``jobs`` that the arguments name."""
+    options = vars(_parser(jobs).parse_args(arguments))
     job, output, cores = (options.pop(name) for name in ("job", "output", "local"))
     result = job(local_session(cores) if cores else build_session(), **options)
     if output:
@@ -25,12 +30,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("accrete", description="Run a job on a folder of raw inputs.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in {**all_jobs(), "rewind": rewind, "sql": views.sql}.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=purpose)
         command.set_defaults(job=job)
         _add_parameters(command, job)
         command.add_argument("--output", help="a new folder for the result; without it, a preview")
