@@ -19,11 +19,6 @@ SLICE_BYTES = 2 << 20
 _ARROW_NAMES = {"long": "int64", "int": "int32"}
 
 
-def whole_text(text: Column | str) -> Column:
-    """A text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole values of about ``size`` bytes, which bound a task's working memory."""
     number = offsets(pc.binary_length(values).to_numpy())[:-1] // size

@@ -20,7 +20,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from accrete.llm.batches import offsets, owners, pack, sliced_udf, totals, unpack, whole_text
+from accrete.llm.batches import offsets, owners, pack, sliced_udf, totals, unpack
+from accrete.llm.columns import whole_text
 from accrete.llm.tokens import per_worker
 from accrete.llm.word_cache import ID_TYPE, Encoded, WordCache
 

@@ -1,4 +1,4 @@
-"""Carrying a caller's columns through an operator, whatever they are named.
+"""Reading a caller's text, and carrying their columns through an operator whatever they are named.
 
 An operator wraps them in one struct, so that none can clash with its working columns.
 """
@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def whole_text(text: Column | str) -> Column:
+    """A text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """All columns in the struct ``row``, beside the named working columns."""
     named = (column.alias(name) for name, column in working.items())

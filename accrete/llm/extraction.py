@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from accrete.llm import lstm
-from accrete.llm.batches import Words, owners, sliced_udf, whole_text
+from accrete.llm.batches import Words, owners, sliced_udf
+from accrete.llm.columns import whole_text
 from accrete.llm.page_blocks import Block, Element, read_page
 from accrete.llm.sampling import sample_by_hash
 

@@ -21,16 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrete.functions.planning import array_literal
-from accrete.llm.batches import (
-    Words,
-    owners,
-    record_slices,
-    scramble,
-    sliced_udf,
-    totals,
-    whole_text,
-)
-from accrete.llm.columns import unwrap, wrap
+from accrete.llm.batches import Words, owners, record_slices, scramble, sliced_udf, totals
+from accrete.llm.columns import unwrap, whole_text, wrap
 from accrete.sources.folders import scratch
 
 UNDETERMINED = "und"

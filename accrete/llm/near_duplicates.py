@@ -31,9 +31,8 @@ from accrete.llm.batches import (
     sliced_udf,
     to_batch,
     unpack,
-    whole_text,
 )
-from accrete.llm.columns import unwrap, wrap
+from accrete.llm.columns import unwrap, whole_text, wrap
 from accrete.llm.segments import Segments, Shingles
 from accrete.operators.components import connected_components
 from accrete.operators.skew import with_group_aggregates

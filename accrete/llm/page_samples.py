@@ -16,7 +16,8 @@ from string import ascii_lowercase
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from accrete.llm.batches import to_batch, whole_text
+from accrete.llm.batches import to_batch
+from accrete.llm.columns import whole_text
 from accrete.llm.page_blocks import LABEL_ATTRIBUTE, read_page
 from accrete.llm.sampling import sample_by_hash
 

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accrete.llm.batches import Words, owners, run_starts, sliced_udf, totals, unpack, whole_text
-from accrete.llm.columns import unwrap, wrap
+from accrete.llm.batches import Words, owners, run_starts, sliced_udf, totals, unpack
+from accrete.llm.columns import unwrap, whole_text, wrap
 from accrete.sources.folders import materialize
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accrete.functions.planning import evaluated_once
-from accrete.llm.batches import whole_text
+from accrete.llm.columns import whole_text
 from accrete.llm.sampling import sample_by_hash
 
 # Words that identifiers, paths and settings are commonly made of.

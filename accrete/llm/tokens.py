@@ -17,7 +17,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from accrete.llm.batches import pack, sliced_udf, whole_text
+from accrete.llm.batches import pack, sliced_udf
+from accrete.llm.columns import whole_text
 from accrete.llm.word_cache import ID_TYPE, Encoded, WordCache
 
 ID_BYTES = np.dtype(ID_TYPE).itemsize

@@ -8,12 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from accrete.llm import jobs
+from accrete.llm import jobs, jobs_sql
 from accrete.llm.near_duplicates import JaccardJoin
 from accrete.llm.segments import Segments, Shingles
-from accrete.sources.inputs import read_input
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, with_clashing_columns, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 
 def shingle_set(text, width=5):
@@ -73,9 +72,9 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, planted, join):
     assert_same_rows(join.groups(rows), expected)
 
 
-def test_the_job_equals_a_comparison_of_all_pairs(spark, small_dir):
-    rows = read_input(spark, small_dir, "documents").collect()
-    assert_same_rows(jobs.near_duplicate_groups(spark, small_dir), groups_by_brute_force(rows))
+def test_the_job_returns_what_its_sql_states(spark, small_dir):
+    expected = run_sql(jobs_sql.NEAR_DUPLICATE_GROUPS, small_dir)
+    assert_same_rows(jobs.near_duplicate_groups(spark, small_dir), expected)
 
 
 @settings(max_examples=300, deadline=None)
