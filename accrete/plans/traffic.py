@@ -186,7 +186,8 @@ def web_events_daily_ingest(
     table = EVENTS_BY_DAY.open(spark, warehouse)
     deliveries = Deliveries(table)
     if files := deliveries.new_files(data_dir, "web_events"):
-        table.append(by_day(deliveries.read(files, "web_events")), mark=deliveries.receipt(files))
+        events = deliveries.read(files, data_dir, "web_events")
+        table.append(by_day(events), mark=deliveries.receipt(files))
     return _day_report(table.latest_load()[1])
 
 
@@ -247,8 +248,8 @@ def rolling_active_users_approx(
     table = HOST_VISITOR_SKETCHES.open(spark, warehouse)
     deliveries = Deliveries(table)
     if files := deliveries.new_files(data_dir, "web_events", or_rewritten=True):
-        visits = dated(deliveries.read(files, "web_events")).dropna(subset=["host", "user_id"])
-        arrived = materialize(VISITOR_SKETCHES.build(visits))
+        events = dated(deliveries.read(files, data_dir, "web_events"))
+        arrived = materialize(VISITOR_SKETCHES.build(events.dropna(subset=["host", "user_id"])))
         touched = days_of(arrived)
         merged = VISITOR_SKETCHES.merge(table.read(touched), arrived)
         table.overwrite(table.regrouped(merged), touched, mark=deliveries.receipt(files))

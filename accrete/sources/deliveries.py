@@ -53,17 +53,19 @@ class Deliveries:
         """The rows of the files that no load has seen as they are now, ``or_in_part`` only."""
         taken, files = self.taken(), self.new_files(data_dir, name, or_rewritten=True)
         waiting = [path for path in files if or_in_part or taken.get(path) != _IN_PART]
-        return self.read(waiting, name)
+        return self.read(waiting, data_dir, name)
 
     def everything(self, data_dir: str, name: str) -> tuple[DataFrame, str]:
         """All rows of a raw input, and the receipt for a table that holds those alone."""
         files = self._listing(input_path(data_dir, name))
-        return self.read(files, name), self._publish(files)
+        return self.read(files, data_dir, name), self._publish(files)
 
-    def read(self, files: Collection[str], name: str) -> DataFrame:
+    def read(self, files: Collection[str], data_dir: str, name: str) -> DataFrame:
+        """Some files of a raw input, with any columns that the names of its subfolders hold."""
         if not files:
             return literal_rows(self._spark, [], SCHEMAS[name])
-        return self._spark.read.schema(SCHEMAS[name]).parquet(*sorted(files))
+        reader = self._spark.read.option("basePath", input_path(data_dir, name))
+        return reader.schema(SCHEMAS[name]).parquet(*sorted(files))
 
     def receipt(self, added: Mapping[str, str]) -> str:
         """The mark for a load that adds these deliveries."""

@@ -146,6 +146,13 @@ def test_a_day_load_and_nightly_ingests_hold_every_row_once(spark, tmp_path, war
         web_events_daily_ingest(spark, add_hits(data_dir, 1, history + nights[1]), warehouse)
 
 
+def test_raw_hits_may_lie_in_a_folder_for_each_day_of_receipt(spark, tmp_path, warehouse):
+    rows = literal_rows(spark, [hit(1, "01-05", received="01-07")], SCHEMAS["web_events"])
+    rows.write.partitionBy("received_date").parquet(str(tmp_path / "web_events.parquet"))
+    web_events_daily_ingest(spark, str(tmp_path), warehouse)
+    assert EVENTS_BY_DAY.open(spark, warehouse).read().first().received_date == day("01-07")
+
+
 def test_the_files_of_a_day_do_not_multiply_with_the_input_files(spark, tmp_path, warehouse):
     for number in range(16):
         add_hits(tmp_path, number, [hit(number, f"01-{n:02}") for n in range(1, 11)])
