@@ -5,6 +5,7 @@
 ``sources``    read the raw inputs and keep the stored tables.
 ``plans``      are the batch jobs, one module per subject area.
 ``streaming``  are the Structured Streaming jobs.
+``llm``        is optional, and prepares a text corpus for training.
 """
 
 __version__ = "0.1.0"
