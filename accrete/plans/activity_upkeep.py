@@ -66,6 +66,8 @@ def run_night(night: date, delivery: DataFrame, devices: DataFrame, warehouse: s
     tables = [(kind, kind.spec.open(spark, warehouse)) for kind in ACTIVITY_TABLES]
     if counts.has_partition(night) and all(kind.is_loaded(table, night) for kind, table in tables):
         return counts.read([night])
+    for kind, table in tables:
+        kind.refuse_if_behind(table, night - ONE_DAY)
     _store_once(events, f"{NIGHT_OF}{night}", delivery)
     late_days = days_of(dated_between(delivery, None, night - ONE_DAY))
 

@@ -64,8 +64,8 @@ class Deliveries:
         """Some files of a raw input, with any columns that the names of its subfolders hold."""
         if not files:
             return literal_rows(self._spark, [], SCHEMAS[name])
-        reader = self._spark.read.option("basePath", input_path(data_dir, name))
-        return reader.schema(SCHEMAS[name]).parquet(*sorted(files))
+        reader = self._spark.read.schema(SCHEMAS[name]).option("basePath", data_dir)
+        return reader.parquet(*sorted(files))
 
     def receipt(self, added: Mapping[str, str]) -> str:
         """The mark for a load that adds these deliveries."""
