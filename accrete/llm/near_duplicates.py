@@ -1,14 +1,16 @@
 """An exact join of documents on the Jaccard similarity of their word shingles.
 
-``segments`` explains the pigeonhole filter that finds the candidates. It is applied in five steps.
+``segments`` explains the pigeonhole filter that finds the candidates. It is applied in six steps.
 
 1. Screen. All documents shuffle their segment signatures. One with more unshared segments than any
    partner could differ in needs no probe, and is finished. That is most of a corpus.
 2. Merge. Equal texts among the rest become one node, so a group of copies costs one document.
 3. Allocate. Each node learns how many others share each of its segments, and chooses its levels.
-4. Probe. Nodes that probe the same lists are put into blocks of bounded size, and the probes join
-   the index block by block. A crowd of near copies thus makes pairs of blocks, not of documents.
-5. Verify. A task compares a block with a bounded share of its partners, on the words themselves,
+4. Block. Nodes that probe the same lists form a crowd, which is cut into blocks of bounded size.
+   Those close enough to the crowd's centre form its core, and need no comparing with one another.
+5. Probe. The probes join the index block by block, with a whole core standing in for its blocks.
+   Near copies thus make pairs of blocks, never pairs of documents.
+6. Verify. A task compares a block with a bounded share of its partners, on the words themselves,
    and passes on a spanning forest of the links and their number. Components follow from that.
 """
 
@@ -33,7 +35,8 @@ from accrete.llm.batches import (
     unpack,
 )
 from accrete.llm.columns import unwrap, whole_text, wrap
-from accrete.llm.segments import Segments, Shingles
+from accrete.llm.segments import Segments
+from accrete.llm.shingles import Shingles, intersections, overlaps
 from accrete.operators.components import connected_components
 from accrete.operators.skew import with_group_aggregates
 from accrete.sources.folders import materialize, scratch
@@ -44,11 +47,11 @@ _MIN_BUCKETS = 256
 _DEPTHS = 8
 # A node weighs its shingles and this much more, which bounds the nodes of a block as well.
 _NODE_WEIGHT = 400
-_MATRIX_COLUMNS = 2048
 
 _SCREENED = """doc_id long, text_key binary, n_shingles long, entry long, spare long,
     bucket long, signatures binary, entries binary"""
-_ALLOCATED = "node long, text string, copies long, weight long, leader long, levels binary"
+_ALLOCATED = """node long, text string, copies long, weight long, unshared double, leader long,
+    levels binary"""
 _VERIFIED = "node long, root long, n_links long"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -78,7 +81,9 @@ class JaccardJoin:
         rows that are linked directly. A repeated row is a copy like any other. A row without an id
         takes part but names no component. An empty table gives no rows.
         """
-        return self._linked(documents).select("doc_id", "n_shingles", "component_id", "n_links")
+        # Jaccard distance is a metric: texts within half the distance of a centre are all linked.
+        linked = self._linked(documents, core_similarity=(100 + self.similarity) / 2)
+        return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """The row with the smallest id of each component, with all its columns.
@@ -86,13 +91,15 @@ class JaccardJoin:
         A null id comes last, and a tie goes to the text with the smaller digest. Of rows with the
         same id and text one stays, chosen by its other columns.
         """
-        kept = self._linked(documents).where("is_first").select(_identity("text_key"))
+        # Links needn't be counted here, so it is enough for a core that its centre connects it.
+        linked = self._linked(documents, core_similarity=self.similarity)
+        kept = linked.where("is_first").select(_identity("text_key"))
         other_columns = F.col("row").dropFields("text").cast("string")
         place = F.row_number().over(Window.partitionBy("identity").orderBy(other_columns))
         rows = wrap(documents, identity=_identity(_text_key())).withColumn("place", place)
         return unwrap(rows.where("place = 1").join(kept, "identity", "left_semi"))
 
-    def _linked(self, documents: DataFrame) -> DataFrame:
+    def _linked(self, documents: DataFrame, core_similarity: float) -> DataFrame:
         texts = documents.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             whole_text("text").alias("text"),
@@ -101,9 +108,10 @@ class JaccardJoin:
         screened = self._screen(texts)
         with scratch(documents.sparkSession) as store:
             nodes = store(_merge_copies(texts, screened.where("may_link")))
-            members = store(self._in_blocks(store(self._allocate(nodes, store))))
-            pairs = store(self._block_pairs(members))
-            found = store(self._verify(members, pairs))
+            allocated = store(self._allocate(nodes, store))
+            members = store(self._in_blocks(store(self._with_cores(allocated, core_similarity))))
+            in_cores = members.where("in_core").selectExpr("node", "root", "all_copies - copies")
+            found = store(self._verify(members, store(self._unit_pairs(members))).union(in_cores))
             link_counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
             components = connected_components(
                 nodes.drop("text").join(link_counts, "node", "left"),
@@ -190,41 +198,70 @@ class JaccardJoin:
         rows = nodes.select("node", "text", "copies").join(shared, "node", "left")
         return rows.mapInArrow(allocate, _ALLOCATED)
 
-    def _in_blocks(self, allocated: DataFrame) -> DataFrame:
-        crowds = with_group_aggregates(allocated, ["leader"], load=F.sum("weight"))
-        blocks = crowds.withColumn("block", F.xxhash64("leader", self._share("node", "load")))
-        return blocks.drop("leader", "load").repartition("block").sortWithinPartitions("block")
+    def _with_cores(self, allocated: DataFrame, core_similarity: float) -> DataFrame:
+        """The nodes, and whether they are ``in_core``: that similar to their crowd's centre.
+
+        The centre is the node with the fewest segments of its own.
+        """
+        width = self.shingle_words
+
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in record_slices(batches, "text"):
+                common, union = overlaps(rows["text"], rows["centre"], width)
+                is_close = pa.array(100 * common >= core_similarity * union)
+                yield rows.drop_columns("centre").append_column("in_core", is_close)
+
+        centre = F.min_by("text", F.struct("unshared", "node"))
+        crowds = with_group_aggregates(allocated, ["leader"], centre=centre)
+        return crowds.mapInArrow(mark, f"{_ALLOCATED}, in_core boolean")
+
+    def _in_blocks(self, nodes: DataFrame) -> DataFrame:
+        """The nodes with their ``block``, and their ``unit``, which is their core or else that."""
+        crowds = with_group_aggregates(
+            nodes,
+            ["leader", "in_core"],
+            load=F.sum("weight"),
+            root=F.min("node"),
+            all_copies=F.sum("copies"),
+        )
+        return (
+            crowds.withColumn("block", F.xxhash64("root", self._share("node", "load")))
+            .withColumn("unit", F.expr("if(in_core, root, block)"))
+            .repartition("block")
+            .sortWithinPartitions("unit")
+        )
 
     def _share(self, item: str, load: str) -> Column:
         """Deal items into as many shares as it takes to bring their load down to a block's."""
         return F.pmod(F.xxhash64(item), F.ceil(F.col(load) / self.block_shingles))
 
-    def _block_pairs(self, members: DataFrame) -> DataFrame:
-        """The pairs of blocks in which a probe of one meets the index of the other."""
+    def _unit_pairs(self, members: DataFrame) -> DataFrame:
+        """The pairs of units in which a probe of one meets the index of the other."""
         cut = self._cutter()
 
         def keys_of(keys: Callable[[Segments, pa.Array], tuple], name: str) -> DataFrame:
             def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for rows in record_slices(batches, "text"):
                     texts, found = keys(cut(rows["text"]), rows["levels"])
-                    listed = pa.table({"key": found, name: rows["block"].take(texts)})
+                    listed = pa.table({"key": found, name: rows["unit"].take(texts)})
                     distinct = listed.group_by(listed.column_names, use_threads=False)
                     yield from distinct.aggregate([]).to_batches()
 
-            rows = members.select("block", "text", "levels")
+            rows = members.select("unit", "text", "levels")
             return rows.mapInArrow(list_keys, f"key long, {name} long")
 
         index = keys_of(lambda sets, _: sets.postings(), "indexed")
         probes = keys_of(lambda sets, levels: sets.probes(unpack(levels, "u1")[0]), "probing")
         ends = (F.least("probing", "indexed"), F.greatest("probing", "indexed"))
-        return probes.join(index, "key").select(*ends).toDF("one", "other").distinct()
+        return probes.distinct().join(index, "key").select(*ends).toDF("low", "high").distinct()
 
     def _verify(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Each pair goes to its heavier block, which travels once per share of its partners."""
-        loads = members.groupBy("block").agg(F.sum("weight").alias("load"))
-        for end in ("one", "other"):
-            sized = loads.selectExpr(f"block AS {end}", "struct(load, block) AS sized")
-            pairs = pairs.join(sized, end).withColumn(end, F.col("sized")).drop("sized")
+        """Two blocks meet at the heavier one, which travels once per share of its partners."""
+        loads = members.groupBy("unit", "block", "in_core").agg(F.sum("weight").alias("load"))
+        for end, unit in (("one", "low"), ("other", "high")):
+            blocks = loads.selectExpr("unit", "in_core", f"struct(load, block) AS {end}")
+            is_needed = F.expr(f"unit = {unit} AND NOT (in_core AND low = high)")
+            pairs = pairs.join(blocks, is_needed).drop("unit", "in_core")
         partners = pairs.select(
             F.greatest("one", "other")["block"].alias("anchor"), F.least("one", "other").alias("it")
         ).select("anchor", "it.*")
@@ -340,6 +377,7 @@ def _allocate_slice(rows: pa.RecordBatch, segments: Segments) -> pa.RecordBatch:
         text=rows["text"],
         copies=rows["copies"],
         weight=segments.set_sizes + _NODE_WEIGHT,
+        unshared=unshared[segments.depth == 0],
         leader=leaders,
         levels=pack(levels, segments.per_text()),
     )
@@ -351,14 +389,19 @@ def _verify_blocks(rows: pa.Table, shingles: Shingles, similarity: int) -> pa.Ta
     nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     in_anchor = rows["block"].to_numpy() == rows["anchor"].to_numpy()
     left, right = np.flatnonzero(in_anchor), np.flatnonzero(rows["is_partner"].to_numpy())
-    sizes, common = _intersections(shingles, left, right)
+    sizes, common = intersections(shingles, left, right)
     unions = sizes[left, None] + sizes[right] - common
     linked = np.zeros((len(nodes), len(nodes)), bool)
     linked[left[:, None], right] = (100 * common >= similarity * unions) & (left[:, None] != right)
     linked |= linked.T
 
     n_links = np.sum(np.broadcast_to(copies, linked.shape), axis=1, where=linked)
-    roots, waiting = nodes.copy(), n_links > 0
+    roots = _least_reachable(linked, nodes)
+    return pa.table({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
+
+
+def _least_reachable(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    roots, waiting = nodes.copy(), linked.any(axis=1)
     while waiting.any():
         frontier = np.arange(len(nodes)) == waiting.argmax()
         reached = frontier.copy()
@@ -367,25 +410,4 @@ def _verify_blocks(rows: pa.Table, shingles: Shingles, similarity: int) -> pa.Ta
             reached |= frontier
         roots[reached] = nodes[reached].min()
         waiting &= ~reached
-    return pa.table({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-
-def _intersections(
-    shingles: Shingles, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The size of each text's set, and how many shingles each left text shares with each right."""
-    text_count = len(shingles.counts)
-    cells = np.sort(shingles.numbered() * text_count + owners(shingles.counts))
-    numbers, texts = np.divmod(cells[run_starts(cells)], text_count)
-    sizes = np.bincount(texts, minlength=text_count)
-    is_shared = np.bincount(numbers)[numbers] > 1
-    columns, texts = np.cumsum(run_starts(numbers[is_shared])) - 1, texts[is_shared]
-
-    common = np.zeros((len(left), len(right)), np.int64)
-    chunk_starts = np.flatnonzero(run_starts(columns // _MATRIX_COLUMNS))[1:]
-    for some, holders in zip(np.split(columns, chunk_starts), np.split(texts, chunk_starts)):
-        some = some % _MATRIX_COLUMNS
-        holds = np.zeros((text_count, some.max(initial=0) + 1), np.float32)
-        holds[holders, some] = 1
-        common += (holds[left] @ holds[right].T).astype(np.int64)
-    return sizes, common
+    return roots

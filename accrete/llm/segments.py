@@ -13,63 +13,17 @@ it that can hold a partner. Similarities are whole percentages, which keeps ever
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from accrete.llm.batches import Words, offsets, owners, ranges, run_starts, scramble, totals
+from accrete.llm.batches import offsets, owners, ranges, scramble, totals
+from accrete.llm.shingles import Shingles
 
-_WORD_FACTOR = 0x9E3779B97F4A7C15
 _ONE_DELETED = 0xD6E8FEB86659FD93
 _LOOKUP_COST = 0.01
 _EMPTY_SUBSET_COST = 1e15
 _SIZES_TOLD_APART = 8
 
 
-class Shingles:
-    """The runs of ``width`` words in some texts, with A to Z in lower case.
-
-    A text with fewer words has its whole sequence as its one shingle, and one without has none.
-    """
-
-    def __init__(self, texts: pa.Array, width: int):
-        words = Words(pc.ascii_lower(texts))
-        starts = offsets(words.counts + width - 1)
-        self._width, self._vocabulary = width, words.vocabulary
-        self._codes = np.zeros(starts[-1], np.int64)
-        self._codes[ranges(starts[:-1], words.counts)] = words.codes + 1
-        self.counts = np.maximum(words.counts - width + 1, words.counts > 0)
-        self._firsts = ranges(starts[:-1], self.counts)
-
-    def numbered(self) -> np.ndarray:
-        """A number from 0 for each shingle, equal exactly where the words are, in these texts."""
-        base = len(self._vocabulary) + 1
-        numbers = np.zeros(len(self._firsts), np.int64)
-        for place in range(self._width):
-            if (int(numbers.max(initial=0)) + 1) * base >= 2**63:
-                numbers = np.unique(numbers, return_inverse=True)[1]
-            numbers = numbers * base + self._codes[self._firsts + place]
-        return np.unique(numbers, return_inverse=True)[1]
-
-    def hashed_sets(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct shingles as ascending 64-bit hashes, and how many each text has."""
-        spellings = self._vocabulary.to_numpy(zero_copy_only=False)
-        word_hashes = np.insert(pd.util.hash_array(spellings, categorize=False), 0, 0)[self._codes]
-        rolling = np.zeros(len(word_hashes) - self._width + 1, np.uint64)
-        for place in range(self._width):
-            rolling *= _WORD_FACTOR
-            rolling += word_hashes[place : place + len(rolling)]
-        hashes, bounds = scramble(rolling[self._firsts]), offsets(self.counts)
-        for start, stop in pairwise(bounds.tolist()):
-            hashes[start:stop].sort()
-        is_first = run_starts(hashes)
-        is_first[bounds[:-1][self.counts > 0]] = True
-        return hashes[is_first], totals(is_first, self.counts)
-
-
 class Segments:
     """The shingle sets of some texts, each cut into the segments of every band it takes part in.
 

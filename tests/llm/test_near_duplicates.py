@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from accrete.llm import jobs, jobs_sql
 from accrete.llm.near_duplicates import JaccardJoin
@@ -72,6 +73,20 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, planted, join):
     assert_same_rows(join.groups(rows), expected)
 
 
+def test_deduplicating_keeps_the_first_of_exactly_those_groups(spark, planted, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 10})
+    rows = [row for row in dict.fromkeys(planted) if row[0] is not None]
+    kept = JaccardJoin(block_shingles=8_000).deduplicate(documents(spark, rows))
+    assert_same_rows(kept.select("doc_id"), {(row[2],) for row in groups_by_brute_force(rows)})
+
+
+def test_a_crowd_far_too_large_to_pair_has_all_its_links_counted(spark):
+    text = F.concat(F.lit(" ".join(map(str, range(40))) + " x"), "id")
+    rows = spark.range(50_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = JaccardJoin().groups(rows).groupBy("n_shingles", "component_id", "n_links").count()
+    assert_same_rows(found, [(37, 0, 49_999, 50_000)])
+
+
 def test_the_job_returns_what_its_sql_states(spark, small_dir):
     expected = run_sql(jobs_sql.NEAR_DUPLICATE_GROUPS, small_dir)
     assert_same_rows(jobs.near_duplicate_groups(spark, small_dir), expected)
