@@ -11,14 +11,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_NAMES = {"long": "int64", "int": "int32"}
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit the size of the Arrow batches that go to Python, unless the session has a limit.
+
+    Spark's default suits numbers. With texts, an executor and its workers would each hold several
+    batches of tens of megabytes outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole values of about ``size`` bytes, which bound a task's working memory."""
     number = offsets(pc.binary_length(values).to_numpy())[:-1] // size
@@ -30,7 +41,9 @@ def record_slices(
     batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches cut into ``slices`` by a text or binary column without nulls."""
-    return (batch[part] for batch in batches for part in slices(batch[column], size))
+    for batch in batches:
+        yield from (batch[part] for part in slices(batch[column], size))
+    _return_free_memory()
 
 
 def to_batch(declared: str, **columns: np.ndarray | pa.Array | list) -> pa.RecordBatch:
@@ -52,7 +65,9 @@ def sliced_udf(
         for values in batches:
             for part in slices(values, size):
                 yield function(values[part])
+        _return_free_memory()
 
+    keep_batches_small(SparkSession.active())
     by_slices.__name__ = function.__name__
     return F.arrow_udf(by_slices, result_type)
 
@@ -130,3 +145,9 @@ class Words:
         self.vocabulary = coded.dictionary
         self.codes = codes[is_word]
         self.counts = totals(is_word, pieces.value_lengths().to_numpy())
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and would otherwise keep the peak of every stage they ran."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -21,13 +21,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrete.functions.planning import array_literal
-from accrete.llm.batches import Words, owners, record_slices, scramble, sliced_udf, totals
+from accrete.llm.batches import (
+    Words,
+    keep_batches_small,
+    owners,
+    record_slices,
+    scramble,
+    sliced_udf,
+    totals,
+)
 from accrete.llm.columns import unwrap, whole_text, wrap
 from accrete.sources.folders import scratch
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
+# The n-grams of a text take nearly a hundred times its bytes.
+_SLICE_BYTES = 1 << 20
 _LONGEST_NGRAM = 5
 _HASHES = 3
 _CELL_BITS = 21
@@ -70,6 +80,7 @@ class LanguageFilters:
         draw = F.pmod(F.xxhash64("text"), F.get(array_literal(sizes.values(), "long"), language))
         drawn = rows.where(draw < documents_per_language)
         sample = drawn.select("text", language.alias("language"))
+        keep_batches_small(labelled.sparkSession)
         with scratch(labelled.sparkSession) as store:
             uses = store(
                 sample.distinct()
@@ -101,7 +112,8 @@ class LanguageFilters:
         def identify_language(texts: pa.Array) -> pa.Array:
             return _predict(texts, *model)
 
-        predict = sliced_udf(identify_language, "struct<lang_pred: string, score: double>")
+        result_type = "struct<lang_pred: string, score: double>"
+        predict = sliced_udf(identify_language, result_type, _SLICE_BYTES)
         # A filter on the result must not be pushed below it, where it would be computed again.
         predicted = wrap(documents, found=predict.asNondeterministic()(whole_text("text")))
         return unwrap(predicted.select("row", "found.*"), "lang_pred", "score")
@@ -172,7 +184,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for language in batch["language"].unique():
             own = batch.filter(pc.equal(batch["language"], language))
             counted = []
-            for rows in record_slices([own], "text"):
+            for rows in record_slices([own], "text", _SLICE_BYTES):
                 words = Words(rows["text"])
                 hashes, per_word = _ngrams(words.vocabulary)
                 uses = np.bincount(words.codes, minlength=len(per_word))[owners(per_word)]

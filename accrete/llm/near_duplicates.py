@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrete.llm.batches import (
+    keep_batches_small,
     offsets,
     owners,
     pack,
@@ -105,6 +106,7 @@ class JaccardJoin:
             whole_text("text").alias("text"),
             _text_key().alias("text_key"),
         )
+        keep_batches_small(documents.sparkSession)
         screened = self._screen(texts)
         with scratch(documents.sparkSession) as store:
             nodes = store(_merge_copies(texts, screened.where("may_link")))
