@@ -30,27 +30,21 @@ from accrete.llm.batches import (
     owners,
     pack,
     record_slices,
-    run_starts,
     sliced_udf,
     to_batch,
     unpack,
 )
 from accrete.llm.columns import unwrap, whole_text, wrap
+from accrete.llm.screening import screen
 from accrete.llm.segments import Segments
 from accrete.llm.shingles import Shingles, intersections, overlaps
 from accrete.operators.components import connected_components
 from accrete.operators.skew import with_group_aggregates
 from accrete.sources.folders import materialize, scratch
 
-_SCREEN_SLICE_BYTES = 4 << 20
-_TEXT_BYTES_PER_BUCKET = 16 << 20
-_MIN_BUCKETS = 256
-_DEPTHS = 8
 # A node weighs its shingles and this much more, which bounds the nodes of a block as well.
 _NODE_WEIGHT = 400
 
-_SCREENED = """doc_id long, text_key binary, n_shingles long, entry long, spare long,
-    bucket long, signatures binary, entries binary"""
 _ALLOCATED = """node long, text string, copies long, weight long, unshared double, leader long,
     levels binary"""
 _VERIFIED = "node long, root long, n_links long"
@@ -107,7 +101,7 @@ class JaccardJoin:
             _text_key().alias("text_key"),
         )
         keep_batches_small(documents.sparkSession)
-        screened = self._screen(texts)
+        screened = screen(texts, self._cutter())
         with scratch(documents.sparkSession) as store:
             nodes = store(_merge_copies(texts, screened.where("may_link")))
             allocated = store(self._allocate(nodes, store))
@@ -138,37 +132,6 @@ class JaccardJoin:
         width, similarity = self.shingle_words, self.similarity
         return lambda texts: Segments(Shingles(texts, width), similarity)
 
-    def _screen(self, texts: DataFrame) -> DataFrame:
-        """Every row with its ``n_shingles``, and whether it ``may_link`` with another."""
-        text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        buckets = max(_MIN_BUCKETS, text_bytes // _TEXT_BYTES_PER_BUCKET)
-        cut = self._cutter()
-
-        def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in record_slices(batches, "text", _SCREEN_SLICE_BYTES):
-                yield from _screen_slice(rows, cut(rows["text"]), buckets)
-
-        with scratch(texts.sparkSession) as store:
-            numbered = texts.withColumn("row", F.monotonically_increasing_id())
-            signed = store(numbered.mapInArrow(sign, _SCREENED))
-            shared = (
-                signed.where(F.isnotnull("bucket"))
-                .select("bucket", "signatures", "entries")
-                .groupBy("bucket")
-                .applyInArrow(_count_shared, "entry long, shared long")
-                .groupBy("entry")
-                .agg(F.sum("shared").alias("shared"))
-            )
-            may_link = F.expr("n_shingles > 0 AND spare <= coalesce(shared, 0)")
-            return materialize(
-                signed.where(F.isnotnull("entry"))
-                .join(shared, "entry", "left")
-                .withColumn("row", F.expr(f"entry DIV {_DEPTHS}"))
-                .groupBy("row", "doc_id", "text_key", "n_shingles")
-                .agg(F.bool_or(may_link).alias("may_link"))
-                .drop("row")
-            )
-
     def _allocate(self, nodes: DataFrame, store: Store) -> DataFrame:
         """The nodes that can still have a partner, with their ``levels``.
 
@@ -300,53 +263,6 @@ def _identity(text_key: Column | str) -> Column:
     return parts.cast("struct<doc_id: long, text_key: binary>").alias("identity")
 
 
-def _screen_slice(
-    rows: pa.RecordBatch, segments: Segments, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """A row for each entry, and the slice's distinct signatures packed into a row for each bucket.
-
-    ``spare`` is by how many an entry's unshared segments exceed its tolerance, as far as this slice
-    shows. A signature that is shared here already leaves once and without an entry, however common
-    it is. Signatures are cut to 32 bits and their bucket, which can only make more seem shared.
-    """
-    filled = np.flatnonzero(segments.sizes)
-    signatures = segments.signatures[filled]
-    keys = (signatures >> 32) * buckets >> 32 << 32 | signatures & 0xFFFFFFFF
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = np.flatnonzero(run_starts(keys))
-    is_single = np.diff(firsts, append=len(keys)) == 1
-    keys, holders = keys[firsts], segments.entry[filled[order[firsts]]]
-
-    entries = rows["row"].to_numpy()[segments.text] * _DEPTHS + segments.depth
-    yield to_batch(
-        _SCREENED,
-        doc_id=rows["doc_id"].take(segments.text),
-        text_key=rows["text_key"].take(segments.text),
-        n_shingles=segments.set_sizes[segments.text],
-        entry=entries,
-        spare=np.bincount(holders[is_single], minlength=len(entries)) - segments.tolerance(),
-    )
-    bucket_starts = np.flatnonzero(run_starts(keys >> 32))
-    per_bucket = np.diff(bucket_starts, append=len(keys))
-    yield to_batch(
-        _SCREENED,
-        bucket=keys[bucket_starts] >> 32,
-        signatures=pack(keys.astype(np.uint32), per_bucket),
-        entries=pack(np.where(is_single, entries[holders], -1), per_bucket),
-    )
-
-
-def _count_shared(packed: pa.Table) -> pa.Table:
-    """How many of each entry's signatures in one bucket also came from another slice."""
-    signatures, _ = unpack(packed["signatures"].combine_chunks(), np.uint32)
-    entries, _ = unpack(packed["entries"].combine_chunks(), np.int64)
-    ordered = np.sort(signatures.astype(np.uint64) << 32 | np.arange(len(entries), dtype=np.uint64))
-    is_first = run_starts(ordered >> 32)
-    sharing = entries[ordered[~(is_first & np.roll(is_first, -1))] & 0xFFFFFFFF]
-    return pa.table(np.unique(sharing[sharing >= 0], return_counts=True), ["entry", "shared"])
-
-
 def _merge_copies(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     """A ``node`` for each distinct text among the chosen rows, with its least id and ``copies``."""
     distinct = chosen.groupBy("text_key").agg(
