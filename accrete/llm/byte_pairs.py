@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from base64 import b64decode
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import duckdb
@@ -48,7 +48,7 @@ CONTRACT_TO_FIXPOINT = """
 WITH RECURSIVE known AS (
     SELECT word, start, token FROM words JOIN vocabulary ON digits = hex(spelling)
 ), tokens(word, start, stop, token, done) AS (
-    SELECT word, start, start + 1, token, false FROM single_bytes ANTI JOIN known USING (word)
+    SELECT stretch, start, start + 1, token, false FROM single_bytes ANTI JOIN known USING (word)
     UNION ALL (
         WITH pairs AS MATERIALIZED (
             SELECT this.*, following.stop AS pair_stop, merged
@@ -74,9 +74,9 @@ WITH RECURSIVE known AS (
         WHERE grows IS NOT FALSE
     )
 )
-SELECT start, word, token FROM tokens WHERE done
+SELECT start, token FROM tokens WHERE done
 UNION ALL
-SELECT start, word, token FROM known
+SELECT start, token FROM known
 ORDER BY start
 """
 
@@ -132,6 +132,9 @@ class _Database:
         entries = (line.split() for line in rank_file.splitlines() if line)
         ranks = {b64decode(spelling): int(rank) for spelling, rank in entries}
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], ID_TYPE)
+        adjacent = {pair for spelling in ranks for pair in pairwise(spelling)}
+        self._never_adjacent = np.ones((256, 256), bool)
+        self._never_adjacent[tuple(zip(*adjacent))] = False
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._connection = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         listed = {"spelling": list(ranks), "token": np.array(list(ranks.values()), ID_TYPE)}
@@ -157,20 +160,26 @@ class _Database:
         matches = list(map(self._split, fragments))
         words = pa.array(chain.from_iterable(matches), pa.binary())
         data, lengths = unpack(words, np.uint8)
+        bounds = offsets(lengths)
+        # No merge joins two bytes that no token has side by side. The stretches between such seams
+        # are contracted as words of their own, which keeps the steps few for a very long word.
+        is_seam = self._never_adjacent[np.roll(data, 1), data]
+        is_seam[bounds[:-1]] = True
         tokens = self._run(
             CONTRACT_TO_FIXPOINT,
             words={
                 "word": np.arange(len(words), dtype=np.int32),
-                "start": offsets(lengths)[:-1].astype(np.int32),
+                "start": bounds[:-1].astype(np.int32),
                 "spelling": words,
             },
             single_bytes={
                 "word": owners(lengths).astype(np.int32),
+                "stretch": np.cumsum(is_seam, dtype=np.int32),
                 "start": np.arange(len(data), dtype=np.int32),
                 "token": self._byte_tokens[data],
             },
         )
-        per_word = np.bincount(tokens["word"].to_numpy(), minlength=len(words))
+        per_word = np.diff(np.searchsorted(tokens["start"].to_numpy(), bounds))
         return tokens["token"].to_numpy(), totals(per_word, np.array(list(map(len, matches))))
 
     def _run(self, statement: str, **tables: dict) -> pa.Table:

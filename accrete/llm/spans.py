@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from accrete.functions.planning import let
 
+_CHUNK = 128
 _MATCHES = "array<struct<start: int, end: int, value: string>>"
 
 
@@ -61,9 +62,9 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     ``spans`` are in order of their start. Without any, the text stays as it is.
     """
 
-    def between(characters: Column) -> Column:
+    def between(chunks: Column) -> Column:
         covered_to = F.concat(F.array(F.lit(0)), running(spans["end"], F.greatest))
-        next_start = F.concat(spans["start"], F.array(F.size(characters)))
+        next_start = F.concat(spans["start"], F.array(F.size(chunks) * _CHUNK))
         gaps = F.zip_with(
             covered_to, next_start, lambda a, b: F.struct(a.alias("start"), b.alias("end"))
         )
@@ -72,9 +73,12 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
         )
 
         def spelled(gap: Column) -> Column:
-            length = F.greatest(gap["end"] - gap["start"], F.lit(0))
-            return F.array_join(F.slice(characters, gap["start"] + 1, length), "")
+            length, skipped = F.greatest(gap["end"] - gap["start"], F.lit(0)), gap["start"] % _CHUNK
+            first, count = ((n / _CHUNK).cast("int") + 1 for n in (gap["start"], skipped + length))
+            return F.substring(F.array_join(F.slice(chunks, first, count), ""), skipped + 1, length)
 
         return F.array_join(F.transform(gaps, spelled), replacement)
 
-    return F.when(F.size(spans) > 0, let(F.split(text, ""), between)).otherwise(text)
+    # Finding a code point means reading the text from its start, so it is cut up once.
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0)
+    return F.when(F.size(spans) > 0, let(chunks, between)).otherwise(text)

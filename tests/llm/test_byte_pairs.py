@@ -1,4 +1,5 @@
 import random
+import string
 from base64 import b64decode
 from hashlib import sha256
 
@@ -32,6 +33,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, library):
     texts += ["".join(chance.choices("aab", k=size)) for size in range(200)]
     texts += [unit * n for unit in ("a", "ha", "abc", "!", " ", "0", "中") for n in range(40)]
     texts += ["z" * 200_001, "".join(chance.choices("acgt", k=20_000))]
+    texts += ["".join(chance.choices(string.ascii_lowercase, k=300_000))]
 
     codec = BytePairCodec(spark, vocabulary_file(RANKS))
     rows = with_clashing_columns(literal_rows(spark, zip(texts), "text string")).coalesce(2)

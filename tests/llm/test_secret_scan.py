@@ -100,6 +100,7 @@ def test_redaction_replaces_overlapping_spans_once_and_changes_nothing_else(spar
         "nothing to hide": "nothing to hide",
         digest: "[SECRET]",
         f'😀 token = "x{digest}y{digest}" é {digest}': '😀 token = "[SECRET]" é [SECRET]',
+        f"{'é😀 ' * 500}{digest}{' z' * 500}": f"{'é😀 ' * 500}[SECRET]{' z' * 500}",
         f"é {digest} " * 20_000: "é [SECRET] " * 20_000,
     }
     given_rows = with_clashing_columns(documents(spark, document_rows(list(redacted))))
