@@ -131,7 +131,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether it and the host in its ``source`` pass."""
     measured = measure(read_input(spark, data_dir, "documents").select("doc_id", "source", "text"))
     signals = materialize(measured.select("doc_id", "source", *SIGNALS))
-    return QualityRules().judge(signals, domain("source")).drop("source")
+    return QualityRules().assess(signals, domain("source")).drop("source")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

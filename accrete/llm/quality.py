@@ -96,7 +96,7 @@ class QualityRules:
         rejected = (rate > self.max_failure_rate) & stands_out
         return hosts.withColumns({"host_failure_rate": rate, "host_kept": ~rejected})
 
-    def judge(self, measured: DataFrame, host: Column) -> DataFrame:
+    def assess(self, measured: DataFrame, host: Column) -> DataFrame:
         """The rows with ``base_failed``, ``kept`` and ``host_failure_rate``.
 
         ``measured`` is read twice, so store it first. Spark broadcasts the verdicts only if they
@@ -104,10 +104,10 @@ class QualityRules:
         """
         verdicts = self.host_verdicts(measured, host)
         rows = wrap(measured, host=host, base_failed=self.base_failed())
-        judged = rows.join(verdicts, "host", "left").withColumn(
+        assessed = rows.join(verdicts, "host", "left").withColumn(
             "kept", F.expr("NOT base_failed AND host_kept IS NOT FALSE")
         )
-        return unwrap(judged, "base_failed", "kept", "host_failure_rate")
+        return unwrap(assessed, "base_failed", "kept", "host_failure_rate")
 
     def keep(self, documents: DataFrame, host: Column) -> DataFrame:
         """The rows that are kept, unchanged. Texts are measured twice rather than stored."""

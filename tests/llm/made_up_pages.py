@@ -7,7 +7,7 @@ FIRST = (
 )
 SECOND = "Not everyone is pleased. The mud was dumped on the flats, where the oysters used to grow."
 THIRD = (
-    "A survey of the beds is planned for the autumn. Until then the council will not say whether "
+    "A count of the beds is planned for the autumn. Until then the council will not say whether "
     "the channel is to be widened further, or who would have to pay for it."
 )
 MAIN_TEXT = "\n".join([TITLE, FIRST, SECOND, THIRD])

@@ -58,14 +58,14 @@ def test_a_bad_host_goes_whole_but_a_small_one_gets_the_benefit_of_the_doubt(spa
     rows += host_rows(chance, "small.org", 1, 3) + host_rows(chance, None, 2, 40)
     given_rows = with_clashing_columns(documents(spark, rows))
 
-    judged = QualityRules().judge(measure(given_rows), domain("source"))
-    rates = dict(judged.select("source", "host_failure_rate").distinct().collect())
+    assessed = QualityRules().assess(measure(given_rows), domain("source"))
+    rates = dict(assessed.select("source", "host_failure_rate").distinct().collect())
     assert 0.1 < rates["good0.org"] < rates["small.org"] < rates["spam.org"] < 0.75
     assert rates[None] is None
 
     kept = QualityRules().keep(given_rows, domain("source"))
     assert kept.dtypes == given_rows.dtypes
-    assert_same_rows(kept.select("source", "text"), judged.where("kept").select("source", "text"))
+    assert_same_rows(kept.select("source", "text"), assessed.where("kept").select("source", "text"))
     by_source = Counter(row.source for row in kept.collect())
     assert by_source == {**{f"good{n}.org": 18 for n in range(20)}, "small.org": 1, None: 2}
 
