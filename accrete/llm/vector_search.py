@@ -24,6 +24,7 @@ from accrete.llm.batches import owners, pack, ranges, run_starts, to_batch, unpa
 from accrete.llm.kmeans_tree import KMeansTree
 from accrete.llm.sampling import sample_by_hash
 from accrete.operators.keyed import deduplicate
+from accrete.operators.skew import shuffle_width
 from accrete.sources.folders import materialize
 from accrete.sources.literals import literal_rows
 
@@ -160,7 +161,9 @@ class VectorIndex:
                     per_bin = np.diff(firsts, append=len(leaves))
                     yield entered.append_column("leaves", pack(leaves, per_bin))
 
-        return queries.mapInArrow(route, f"{queries.schema.toDDL()}, bin int, leaves binary")
+        # A query is few bytes but a long traversal, so files are no guide to the number of tasks.
+        spread = queries.repartition(shuffle_width(queries), "vec_id")
+        return spread.mapInArrow(route, f"{queries.schema.toDDL()}, bin int, leaves binary")
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
