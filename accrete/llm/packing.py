@@ -27,6 +27,9 @@ from accrete.llm.word_cache import ID_TYPE
 from accrete.operators.ordering import with_total_before
 from accrete.sources.literals import literal_rows
 
+# Some ten megabytes. A window of 4096 takes about ten thousand runs.
+_MAX_BROADCAST_RUNS = 200_000
+
 
 def cut_into_pieces(tokenized: DataFrame, window: int) -> DataFrame:
     """Each document's ``ids`` in full windows and a rest. Without ids it has no piece.
@@ -71,9 +74,10 @@ def place_pieces(pieces: DataFrame, window: int) -> DataFrame:
         F.pmod(F.xxhash64("identity"), F.get(sections, F.col("length"))),
         by=["length"],
     )
-    plan = literal_rows(pieces.sparkSession, best_fit_decreasing(histogram, window), _RUN_COLUMNS)
+    runs = list(best_fit_decreasing(histogram, window))
+    plan = literal_rows(pieces.sparkSession, runs, _RUN_COLUMNS)
     placed = (
-        ranked.join(plan, "length")
+        ranked.join(F.broadcast(plan) if len(runs) <= _MAX_BROADCAST_RUNS else plan, "length")
         .withColumn("number", F.col("rank") - F.col("first_rank"))
         .where("number >= 0 AND number < windows * per_window")
         .withColumn("sequence_id", F.expr("first_window + number DIV per_window"))
