@@ -2,6 +2,7 @@ import random
 import string
 from base64 import b64decode
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -19,9 +20,13 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 @pytest.fixture(scope="module")
-def library():
+def ranks():
     entries = map(bytes.split, vocabulary_file(RANKS).read_bytes().splitlines())
-    ranks = {b64decode(spelling): int(rank) for spelling, rank in entries}
+    return {b64decode(spelling): int(rank) for spelling, rank in entries}
+
+
+@pytest.fixture(scope="module")
+def library(ranks):
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -43,6 +48,22 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, library):
         assert decoded == text.encode()
 
 
+def test_a_merge_never_makes_a_pair_of_lower_rank(ranks):
+    """Contracting all occurrences of a pair in one step is exact only in such a vocabulary."""
+
+    def mergeable(parts):
+        pairs = enumerate(map(b"".join, pairwise(parts)))
+        return [(ranks[pair], place) for place, pair in pairs if pair in ranks]
+
+    for spelling in ranks:
+        parts, merged = [bytes([byte]) for byte in spelling], []
+        while found := mergeable(parts):
+            rank, place = min(found)
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+            merged.append(rank)
+        assert merged == sorted(merged), spelling
+
+
 def test_null_ids_decode_to_nothing_and_unknown_ids_to_null(spark):
     codec = BytePairCodec(spark, vocabulary_file(RANKS))
     unknown = F.lit(np.array([64, 99_999], "<u4").tobytes())
