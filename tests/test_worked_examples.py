@@ -37,4 +37,4 @@ def test_a_job_gives_the_rows_worked_out_by_hand(results, name):
 def test_each_side_of_a_split_is_scored_on_its_own(spark, input_dirs):
     scores = JOBS["mutation_branch_information_gain"](spark, input_dirs[measures], "m02")
     useful = scores.where("gain > 0").select("side", "feature", "gain")
-    assert_same_rows(useful, [("left", "m01", 1.0), ("right", "m01", 1.0)])
+    assert_same_rows(useful, [("L", "m01", 1.0), ("R", "m01", 1.0)])
