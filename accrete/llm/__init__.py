@@ -4,12 +4,15 @@
 ``language``         tells each document's language.
 ``quality``          applies quality rules to documents and to the hosts that they come from.
 ``near_duplicates``  finds the documents that share most of their word shingles.
+``repeats``          removes the passages that a document repeats from an earlier one.
+``lexical_search``   ranks the documents for a set of search items, such as a benchmark's.
 ``secret_scan``      finds and redacts credentials.
 ``tokens``           turns text into token ids with a published tokenizer.
 ``byte_pairs``       encodes and decodes by a byte-level rank file.
 ``packing``          fits tokenized documents into sequences of a fixed length.
 ``token_files``      stores token ids in compressed binary files.
 ``sharding``         cuts a corpus into shards of near equal size.
+``manifest``         gives a corpus a Merkle root, and each document a proof.
 ``vector_search``    finds the nearest embeddings.
 ``jobs``             applies each of these to the raw inputs.
 """

@@ -8,11 +8,14 @@ _JOBS = (
     jobs.document_languages,
     jobs.document_quality,
     jobs.near_duplicate_groups,
+    jobs.documents_without_repeats,
+    jobs.benchmark_matches,
     jobs.document_secrets,
     jobs.byte_pair_round_trip,
     jobs.packed_pieces,
     jobs.stored_token_ids,
     jobs.document_shards,
+    jobs.document_manifest,
     jobs.nearest_embeddings,
 )
 

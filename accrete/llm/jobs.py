@@ -6,16 +6,22 @@ themselves return.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accrete.llm.byte_pairs import BytePairCodec
+from accrete.llm.columns import whole_text
 from accrete.llm.extraction import BlockLabeller
 from accrete.llm.language import LanguageFilters
+from accrete.llm.lexical_search import LexicalSearch
+from accrete.llm.manifest import MerkleManifest, leaf_digest, proof_digest
 from accrete.llm.near_duplicates import JaccardJoin
 from accrete.llm.packing import cut_into_pieces, place_pieces
 from accrete.llm.page_samples import labelled_pages
 from accrete.llm.quality import SIGNALS, QualityRules, domain, measure
+from accrete.llm.repeats import SubstringDedup
 from accrete.llm.secret_samples import labelled_samples
 from accrete.llm.secret_scan import BASE_KINDS, SecretScanner
 from accrete.llm.sharding import plan_shards
@@ -28,6 +34,7 @@ from accrete.sources.inputs import input_path, read_input
 END_ID = 2
 WINDOW = 4096
 PAGE_COLUMNS = "page_id bigint, url string, html string"
+BENCHMARK_COLUMNS = "item_id bigint, text string"
 
 _RECORD_OVERHEAD_BYTES = 16
 
@@ -152,3 +159,45 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that an earlier one also holds."""
+    documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    words = F.regexp_extract_all(whole_text("text"), F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    cleaned = SubstringDedup().remove(documents).withColumn("kept", words)
+    return cleaned.select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, results: int = 10) -> DataFrame:
+    """The documents that rank highest by BM25 for each benchmark item, and so may have leaked it."""
+    items = spark.read.schema(BENCHMARK_COLUMNS).parquet(input_path(data_dir, "benchmark"))
+    return LexicalSearch(results).search(items, read_input(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str, tamper_every: int = 5) -> DataFrame:
+    """Each document's place in a Merkle manifest, and a drill of what its proof detects.
+
+    About one document in ``tamper_every`` is presented with A to Z in lower case, and fails to
+    verify if that changed it. The manifest itself is that of the documents as they are.
+    """
+    is_drilled = F.crc32(F.col("doc_id").cast("string")) % tamper_every == 0
+    fields = ("doc_id", "source", "lang", "n_chars")
+    tampered = leaf_digest(*fields, F.translate("text", ascii_uppercase, ascii_lowercase))
+    leaves = read_input(spark, data_dir, "documents").select(
+        "doc_id",
+        "source",
+        leaf_digest(*fields, "text").alias("leaf"),
+        F.when(is_drilled, tampered).alias("tampered"),
+    )
+    checked = MerkleManifest.build(leaves).verify(F.coalesce("tampered", "leaf"))
+    return checked.select(
+        *("doc_id", "leaf", "subroot", "root"),
+        proof_digest("proof").alias("proof_sha256"),
+        *("folded_root", "verified"),
+    )
