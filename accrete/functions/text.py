@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space and the separators U+001C to U+001F. None lies above U+3000.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _WORD_CHARACTERS = r"\p{L}\p{N}_"
+_CODE_POINT_BITS = 21
+_CHARACTERS_AT_ONCE = 1 << 18
 
 
 def normalize_line(line: Column) -> Column:
@@ -38,16 +41,28 @@ def character_counts(text: Column) -> Column:
     """How often each distinct code point occurs in a text, as an array; null for null text.
 
     Each text is counted in the task that reads it. A row per character would multiply the data
-    many times over and then shuffle it.
+    many times over and then shuffle it. A batch's texts are laid end to end and counted together,
+    each code point tagged with its text, in stretches that bound the memory.
     """
 
     @F.arrow_udf("array<bigint>")
     def count_characters(texts: pa.Array) -> pa.Array:
-        def count(value: str) -> np.ndarray:
-            code_points = np.frombuffer(value.encode("utf-32-le"), np.uint32)
-            return np.unique(code_points, return_counts=True)[1]
-
-        counts = [count(value.as_py()) if value.is_valid else None for value in texts]
-        return pa.array(counts, pa.list_(pa.int64()))
+        filled = texts.fill_null("")
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], filled), "")[0].as_py()
+        bounds = np.append(0, np.cumsum(pc.utf8_length(filled)))
+        tags = np.arange(len(bounds)) << _CODE_POINT_BITS
+
+        def count(start: int) -> tuple[np.ndarray, np.ndarray]:
+            end = start + _CHARACTERS_AT_ONCE
+            code_points = np.frombuffer(joined[start:end].encode("utf-32-le"), np.uint32)
+            tagged = np.repeat(tags[:-1], np.diff(bounds.clip(start, end))) + code_points
+            return np.unique(tagged, return_counts=True)
+
+        stretches = map(count, range(0, len(joined) + 1, _CHARACTERS_AT_ONCE))
+        tagged, counts = map(np.concatenate, zip(*stretches))
+        distinct, places = np.unique(tagged, return_inverse=True)
+        totals = np.bincount(places, counts).astype(np.int64)
+        starts = pa.array(np.searchsorted(distinct, tags), pa.int32())
+        return pa.ListArray.from_arrays(starts, totals, mask=texts.is_null())
 
     return count_characters(text)

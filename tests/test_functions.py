@@ -4,6 +4,7 @@ import math
 import random
 import re
 import struct
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -15,8 +16,9 @@ from accrete.functions.formatting import json_object, two_decimals
 from accrete.functions.labels import Bands, label_ordinal, ordinal_label
 from accrete.functions.numeric import checked_divide, digamma
 from accrete.functions.periods import clock_minutes, parse_day
-from accrete.functions.text import first_match, normalize_line, word_starting_with
+from accrete.functions.text import character_counts, first_match, normalize_line, word_starting_with
 from accrete.sources.literals import literal_rows
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -150,3 +152,15 @@ def test_vector_functions_follow_numpy_on_special_values(apply):
     with np.errstate(invalid="ignore"):
         expected = [xs > ys, np.maximum(xs, ys), xs + ys, *np.modf(xs), np.sqrt(xs)]
     np.testing.assert_array_equal(actual, expected)
+
+
+def test_characters_are_counted_per_text_across_stretches(spark):
+    chance = random.Random(3)
+    sizes = (5, 2**18 - 5, 0, 700_000, 1)
+    texts = [None, *("".join(chance.choices("ab\0é\U0010ffff", k=size)) for size in sizes), None]
+    rows = literal_rows(spark, enumerate(texts), "id int, text string").coalesce(1)
+    expected = [
+        (number, None if value is None else [n for _, n in sorted(Counter(value).items())])
+        for number, value in enumerate(texts)
+    ]
+    assert rows_of(rows.select("id", character_counts(F.col("text")))) == expected
