@@ -93,8 +93,8 @@ def _addressable(rows: DataFrame, row_id: str, positions: Sequence[int]) -> Data
     from_start, from_end = max([0, *positions]) + 1, -min([0, *positions])
     position = F.col("row_position")
     if max(from_start, from_end) > _NEAR_AN_END:
-        either_way = F.array(position, position - rows.count())
         numbered = with_positions(rows, row_id, "row_position")
+        either_way = F.array(position, position - numbered.count())
         return numbered.withColumn("row_position", F.explode(either_way))
     ends = [(F.asc(row_id), from_start, position - 1), (F.desc(row_id), from_end, -position)]
     return reduce(

@@ -7,18 +7,23 @@ total per bucket is brought together to find where each bucket starts.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrete.functions.planning import array_literal
 from accrete.operators.skew import shuffle_width
+from accrete.sources.folders import Store, materialize
 
 _MIN_BUCKET_ROWS = 2_000
 _BUCKETS_PER_TASK = 4
 _PROBES_PER_BUCKET = 200
 _SCORE_BUCKET_BITS = 12
 
+# The low bits of a monotonically increasing id count a task's rows, and the others name the task.
+_PLACE_BITS = 33
+
 
 def range_buckets(rows: DataFrame, column: str, group_size: int) -> Callable[[Column], Column]:
     """A function that gives a value's bucket, such that a numeric column fills all about evenly.
@@ -76,10 +81,20 @@ def with_total_before(
     )
 
 
-def with_positions(rows: DataFrame, order: str, name: str) -> DataFrame:
-    """Number the rows from 0, without gaps, by a numeric column that is unique and never null."""
-    bucket = range_buckets(rows, order, rows.count())(F.col(order))
-    return with_total_before(rows, name, F.lit(1), [order], bucket)
+def with_positions(
+    rows: DataFrame, order: str | Sequence[str], name: str, store: Store = materialize
+) -> DataFrame:
+    """Number the rows from 0, without gaps, by one or more columns that are unique together.
+
+    The rows are scanned twice: for the bounds of their ranges, and to sort them. The sorted ranges
+    are stored with each row's place, which no retried task can then change, and a position is that
+    place plus the sizes of the ranges before.
+    """
+    stored = store(rows.orderBy(order).withColumn(name, F.monotonically_increasing_id()))
+    own_range, place = F.shiftright(name, _PLACE_BITS).cast("int"), F.col(name) % 2**_PLACE_BITS
+    sizes = dict(stored.groupBy(own_range).count().collect())
+    starts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
+    return stored.withColumn(name, F.get(array_literal(starts, "bigint"), own_range) + place)
 
 
 def with_places(rows: DataFrame, score: str, name: str = "place") -> DataFrame:

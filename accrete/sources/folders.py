@@ -17,6 +17,9 @@ from accrete.session import session_setting
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Computes rows once, and gives them back from storage.
+Store = Callable[[DataFrame], DataFrame]
+
 
 class Folder:
     """Listing and small-file access through Hadoop, so local, HDFS and object paths all work."""
@@ -37,6 +40,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete what lies at the path. Only for something that this run made itself."""
+        self._files.delete(self._path, True)
+
     def names(self) -> list[str]:
         """The sorted names inside the folder; none if it doesn't exist."""
         if not self.exists():
@@ -105,7 +112,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Store]:
     """A ``materialize`` for large intermediate results, which last only to the end of the block.
 
     They go into a folder that is made for this block alone. Spark also releases each step's shuffle
@@ -118,7 +125,7 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
             yield lambda rows: _stored(rows, f"{path}/{uuid.uuid4().hex}")
     finally:
-        folder._files.delete(folder._path, True)
+        folder.remove()
 
 
 def _stored(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -67,6 +67,21 @@ def test_positions_have_no_gaps_across_buckets(tall_matrix):
     assert numbered.where(F.col("position") == F.col("xs")[0]).count() == TALL
 
 
+def test_a_transpose_scans_its_input_twice_however_often_it_is_read(spark, tall_matrix, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    cells = matrix.transpose(tall_matrix.mapInArrow(counting, tall_matrix.schema), "row_id", "xs")
+    assert cells.count() == 2 * TALL
+    assert cells.where("row_index = 0 AND cell = column_index").count() == TALL
+    assert rows_read.value == 2 * TALL
+
+
 def test_rows_and_cells_far_from_both_ends(tall_matrix):
     positions = [70_000, -70_000, TALL, -TALL, -TALL - 1, 70_000]
     taken = matrix.take_rows(tall_matrix, "row_id", positions).select("request_no", F.col("xs")[0])
