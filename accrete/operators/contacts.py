@@ -57,8 +57,10 @@ def _twins(seats: DataFrame, tiers: list[int]) -> DataFrame:
     """Each member's ``group`` in every tier, named by its least member, and its ``size``."""
 
     def digest(tier: int) -> Column:
-        held = F.collect_list(F.when(F.col("tier") >= tier, F.struct("event", "side")))
-        return F.sha2(F.to_json(F.sort_array(held)), 256).alias(f"seats{tier}")
+        """Two sums of 64-bit hashes, which add up across tasks however many seats a member has."""
+        hashes = (F.xxhash64(F.lit(seed), "event", "side").cast("decimal(20,0)") for seed in (1, 2))
+        sums = (F.sum(F.when(F.col("tier") >= tier, each)) for each in hashes)
+        return F.concat_ws(" ", *sums).alias(f"seats{tier}")
 
     digests = map(digest, tiers)
     twins = materialize(seats.groupBy("member").agg(F.count("*").alias("n_events"), *digests))
