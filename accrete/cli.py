@@ -11,12 +11,18 @@ from datetime import date
 
 from accrete import views
 from accrete.jobs import Job, all_jobs
+from accrete.plans.activity_lookups import look_up_user
 from accrete.plans.activity_upkeep import rewind
+from accrete.plans.box_scores import merge_facts
+from accrete.plans.traffic import compact_events
 from accrete.session import build_session, local_session
 
+# What is done to an existing warehouse, besides the jobs.
+_COMMANDS = (compact_events, look_up_user, merge_facts, rewind, views.sql)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    run_command({**all_jobs(), "rewind": rewind, "sql": views.sql}, arguments)
+    run_command(all_jobs() | {command.__name__: command for command in _COMMANDS}, arguments)
 
 
 def run_command(jobs: Mapping[str, Job], arguments: Sequence[str] | None = None) -> None:

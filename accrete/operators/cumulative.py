@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrete.functions.periods import period_range
+from accrete.operators.keyed import side_by_side
 
 
 @dataclass(frozen=True)
@@ -74,13 +75,8 @@ class Timeline:
 
     def _meet(self, previous: DataFrame, current: DataFrame, period: int) -> DataFrame:
         """Every entity with its ``old`` and ``new`` row as structs, null where it has none."""
-
-        def packed(rows: DataFrame, name: str) -> DataFrame:
-            values = [column for column in rows.columns if column not in (*self.keys, self.as_of)]
-            return rows.select(*self.keys, F.struct(*values).alias(name))
-
         previous = previous.where(F.col(self.as_of) == period - 1)
-        return packed(previous, "old").join(packed(current, "new"), list(self.keys), "full")
+        return side_by_side(previous.drop(self.as_of), current.drop(self.as_of), self.keys)
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from accrete.functions.periods import period_range
 from accrete.functions.planning import array_literal, evaluated_once
+from accrete.operators.keyed import side_by_side
 from accrete.sources.literals import period_spine
 
 _BLOCK_BITS = 6
@@ -86,23 +87,12 @@ class DateLists:
         snapshots = lists.withColumn(self.as_of, each_day).withColumn(self.column, so_far)
         return snapshots.where(F.size(self.column) > 0)
 
-    def amend(self, snapshots: DataFrame, gained: DataFrame, days: Sequence[date]) -> DataFrame:
-        """The snapshots of ``days``, with each ``gained`` day added to all from that day on.
-
-        Only the keys that gain are merged, so the others need no shuffle if those are few.
-        """
-        keys, by_snapshot = list(self.keys), replace(self, keys=[*self.keys, self.as_of])
-        gaining = snapshots.join(gained, keys, "left_semi")
-        amended = by_snapshot.merge(gaining, self.as_they_stood(gained, days))
-        return snapshots.join(gained, keys, "left_anti").unionByName(amended)
-
     def merge(self, lists: DataFrame, others: DataFrame) -> DataFrame:
         """The union of two sets of lists, keyed in the types of the first. Days may overlap."""
-        same_keys = (F.col(key).cast(lists.schema[key].dataType) for key in self.keys)
-        left = lists.select(*self.keys, F.col(self.column).alias("_left"))
-        right = others.select(*same_keys, F.col(self.column).alias("_right"))
-        days = F.coalesce(F.array_union("_left", "_right"), "_left", "_right")
-        return left.join(right, list(self.keys), "full").select(*self.keys, self._sorted(days))
+        sides = (rows.select(*self.keys, self.column) for rows in (lists, others))
+        old, new = F.col("old")[self.column], F.col("new")[self.column]
+        days = F.coalesce(F.array_union(old, new), old, new)
+        return side_by_side(*sides, self.keys).select(*self.keys, self._sorted(days))
 
     def as_map(self, lists: DataFrame, category: str, name: str) -> DataFrame:
         """Fold one of the keys into a map from its values to their lists."""

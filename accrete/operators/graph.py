@@ -40,20 +40,13 @@ def as_edges(
     return edges.toDF(*EDGE_KEY, "properties")
 
 
-def add_up(
-    stored: DataFrame, added: DataFrame, key: Sequence[str], schema: str, totals: Sequence[Column]
-) -> DataFrame:
-    """Vertices or edges with more merged in. Properties of one key are combined by ``totals``.
-
-    ``schema`` declares the properties. Rows whose key is not among the added pass through unread.
-    """
-    touched = stored.join(added, list(key), "left_semi").unionByName(added)
-    combined = (
-        touched.select(*key, F.inline(F.array(F.from_json("properties", schema))))
+def add_up(parts: DataFrame, key: Sequence[str], schema: str, totals: Sequence[Column]) -> DataFrame:
+    """One vertex or edge per key, whose properties, declared by ``schema``, are ``totals``."""
+    return (
+        parts.select(*key, F.inline(F.array(F.from_json("properties", schema))))
         .groupBy(*key)
         .agg(json_object(*totals).alias("properties"))
     )
-    return stored.join(added, list(key), "left_anti").unionByName(combined)
 
 
 def meetings(

@@ -1,4 +1,4 @@
-"""Keeping one row per key: deduplication, upserts and dimension lookups."""
+"""Keeping one row per key: deduplication, outer merges, upserts and dimension lookups."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accrete.operators.skew import bucket_count
+
 
 def deduplicate(
     rows: DataFrame,
@@ -34,6 +36,27 @@ def deduplicate(
     return rows.withColumn("_place", place).where(F.col("_place") == 1).select(*wanted)
 
 
+def side_by_side(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The full outer join of two sides with one row per key, as structs ``old`` and ``new``.
+
+    Keys take the types of ``stored``. If that lies in buckets of the first key, it is not shuffled,
+    and the result is known to lie in them too: it can be audited and stored again without moving.
+    Spark forgets the partitioning after a join of that kind, so this one is a union grouped by key.
+    """
+    # Spark keeps a union's partitioning only if its sides name the keys in exactly the same way.
+    names = [f"_key{number}" for number in range(len(keys))]
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        typed = (F.col(key).cast(stored.schema[key].dataType) for key in keys)
+        values = F.struct(*(name for name in rows.columns if name not in keys))
+        return rows.select(*typed, values).toDF(*names, side)
+
+    dealt = packed(arriving, "new").repartition(bucket_count(stored), names[0])
+    both = packed(stored, "old").unionByName(dealt, allowMissingColumns=True)
+    sides = (F.any_value(side, ignoreNulls=True) for side in ("old", "new"))
+    return both.groupBy(names).agg(*sides).toDF(*keys, "old", "new")
+
+
 def upsert(
     target: DataFrame,
     updates: DataFrame,

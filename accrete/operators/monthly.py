@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accrete.functions.periods import month_start
+from accrete.operators.keyed import side_by_side
 
 _LONGEST_MONTH = 31
 
@@ -52,8 +53,9 @@ class MonthlyArrays:
         To load a day again after later ones, pass the last loaded day as ``through``.
         """
         month = day.replace(day=1)
-        today = self._summed(daily.where(F.col(self.day) == day))
-        merged = stored.where(F.col(self.month) == month).join(today, list(self.keys), "full")
+        today = self._summed(daily.where(F.col(self.day) == day), self.keys)
+        so_far = stored.where(F.col(self.month) == month).select(*self.keys, *self.arrays)
+        merged = side_by_side(so_far, today, self.keys).select(*self.keys, "old.*", "new.*")
 
         def value(array: str, measure: str, position: Column) -> Column:
             return F.when(position == day.day, F.col(measure)).otherwise(F.get(array, position - 1))
@@ -64,7 +66,7 @@ class MonthlyArrays:
         """``stored`` with just the given keys and days set, and any missing months inserted."""
         entry = F.struct("_position", F.struct(*self.arrays.values()))
         changes = (
-            self._placed(self._summed(daily), through)
+            self._placed(self._summed(daily, [*self.keys, self.day]), through)
             .groupBy(*self.keys, self.month)
             .agg(F.map_from_entries(F.collect_list(entry)).alias("_days"))
         )
@@ -109,9 +111,9 @@ class MonthlyArrays:
         placed = daily.withColumns({self.month: month_start(day), "_position": F.dayofmonth(day)})
         return placed if through is None else placed.where(day <= through)
 
-    def _summed(self, daily: DataFrame) -> DataFrame:
+    def _summed(self, daily: DataFrame, by: Sequence[str]) -> DataFrame:
         sums = (F.sum(measure).alias(measure) for measure in self.arrays.values())
-        return daily.groupBy(*self.keys, self.day).agg(*sums)
+        return daily.groupBy(*by).agg(*sums)
 
     def _fill(
         self, rows: DataFrame, through: date | None, value: Callable[[str, str, Column], Column]

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from accrete.functions.formatting import json_object
 from accrete.functions.labels import label_ordinal
 
 
@@ -17,10 +20,7 @@ def count_rows(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
 
 def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The key values that a primary key would reject, with their ``violation`` and ``n_rows``."""
-    has_null = F.lit(False)
-    for key in keys:
-        has_null |= F.isnull(key)
-    violation = F.when(has_null, "null_key").when(F.col("n_rows") > 1, "repeated_key")
+    violation = F.when(_has_null(keys), "null_key").when(F.col("n_rows") > 1, "repeated_key")
     return (
         count_rows(rows, keys)
         .select(*keys, violation.alias("violation"), "n_rows")
@@ -28,6 +28,30 @@ def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+class KeyAudit:
+    """Checks a key inside another action, such as a write, instead of reading the rows again.
+
+    Rows that are partitioned by any of ``keys`` and ``within`` are not shuffled for it. Repeats are
+    looked for among rows that agree in ``within`` too. Without ``keys`` nothing is checked.
+    """
+
+    def __init__(self, keys: Sequence[str], within: Sequence[str] = ()):
+        self._keys, self._group = keys, list(dict.fromkeys([*within, *keys]))
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows, for the one action that is to be audited."""
+        if not self._keys:
+            return rows
+        counted = rows.withColumn("_copies", F.count("*").over(Window.partitionBy(*self._group)))
+        broken = F.when(_has_null(self._keys) | (F.col("_copies") > 1), json_object(*self._keys))
+        return counted.observe(self._observation, F.min(broken).alias("key")).drop("_copies")
+
+    def broken_key(self) -> str | None:
+        """After that action, one of the keys that are null or repeated, as JSON."""
+        return self._observation.get["key"] if self._keys else None
+
+
 def duplicate_report(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The repeated keys, with ``n_rows`` and the number of different rows as ``n_versions``."""
     return (
@@ -53,3 +77,7 @@ def label_report(rows: DataFrame, column: str, labels: Sequence[str]) -> DataFra
 def array_lengths(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` for every ``array_length`` in each group."""
     return count_rows(rows, [*by, F.array_size(column).alias("array_length")])
+
+
+def _has_null(keys: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, keys), F.lit(False))

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accrete.operators.keyed import side_by_side
+
 
 @dataclass(frozen=True)
 class Type2History:
@@ -74,12 +76,10 @@ class Type2History:
         snapshot need only hold the entities that were active.
         """
         open_runs = history.where(F.col(self.end) == period - 1).select(
-            *self.keys, self._state().alias("old"), self.start
-        )
-        current = snapshots.where(F.col(self.as_of) == period).select(
-            *self.keys, self._state().alias("new")
+            *self.keys, self._state().alias("state"), self.start
         )
-        old, new = F.col("old"), F.col("new")
+        current = snapshots.where(F.col(self.as_of) == period).select(*self.keys, *self.tracked)
+        old, new = F.col("old.state"), F.col("new")
         if if_absent:
             idle = (F.lit(if_absent.get(name, old[name])).alias(name) for name in self.tracked)
             new = F.coalesce(new, F.struct(*idle))
@@ -89,11 +89,11 @@ class Type2History:
             .when(old == new, "unchanged")
             .otherwise("changed")
         )
-        return open_runs.join(current, list(self.keys), "full").select(
+        return side_by_side(open_runs, current, self.keys).select(
             *self.keys,
             change_type.alias("change_type"),
             *(old[name].alias(f"old_{name}") for name in self.tracked),
-            F.col(self.start).alias(f"old_{self.start}"),
+            F.col("old")[self.start].alias(f"old_{self.start}"),
             *(new[name].alias(name) for name in self.tracked),
         )
 
@@ -118,7 +118,7 @@ class Type2History:
             .where(F.isnotnull(self.start))
         )
         closed = history.where(F.col(self.end) < period - 1)
-        return closed.select(*self._stamped(period)).union(touched.select(*self._stamped(period)))
+        return touched.select(*self._stamped(period)).union(closed.select(*self._stamped(period)))
 
     def look_up(self, rows: DataFrame, history: DataFrame, period: str) -> DataFrame:
         """Rows with the tracked values in force in their own ``period``; null where none was."""

@@ -19,6 +19,13 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucket_count(rows: DataFrame) -> int:
+    """How many buckets stored state gets: the shuffle width if one was set, or else one per core."""
+    spark = rows.sparkSession
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
+
+
 def with_group_aggregates(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Every row with the named aggregates of its whole group."""
     group = F.struct(*by).alias("_group")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +27,18 @@ NIGHT_OF = "night of "
 def traffic_source(spark: SparkSession, data_dir: str, warehouse: str | None) -> TrafficSource:
     """The hits by day if the warehouse keeps them, and otherwise the raw input.
 
-    Days for which the raw input holds hits that have not been ingested are refused.
+    Days for which the raw input holds hits that have not been ingested are refused. The input is
+    listed once for all the days and tables that a source serves.
     """
     if not _keeps_events(spark, warehouse):
         return partial(Traffic.read, spark, data_dir)
     table = EVENTS_BY_DAY.open(spark, warehouse)
     stored = stored_traffic(table, read_input(spark, data_dir, "devices"))
+    latest_night = last_night(table)
+    waiting_rows = cache(partial(Deliveries(table).waiting_rows, data_dir, "web_events"))
 
     def between(first: date | None, last: date) -> Traffic:
-        waiting = Deliveries(table).waiting_rows(data_dir, "web_events", last > last_night(table))
-        if not dated_between(waiting, first, last).isEmpty():
+        if not dated_between(waiting_rows(last > latest_night), first, last).isEmpty():
             raise LoadRefused(f"{table.spec.name}: ingest the new files before loading {last}")
         return stored(first, last)
 
@@ -45,9 +47,9 @@ def traffic_source(spark: SparkSession, data_dir: str, warehouse: str | None) ->
 
 def last_night(events: Table) -> date:
     """The latest night whose delivery the table of hits by day has taken in."""
-    names = Deliveries(events).taken()
-    nights = (name.removeprefix(NIGHT_OF) for name in names if name.startswith(NIGHT_OF))
-    return max(map(date.fromisoformat, nights), default=date.min)
+    nights = Deliveries(events).taken().where(F.col("name").startswith(NIGHT_OF))
+    latest = nights.agg(F.max("name")).first()[0]
+    return date.fromisoformat(latest.removeprefix(NIGHT_OF)) if latest else date.min
 
 
 def stored_traffic(table: Table, devices: DataFrame) -> TrafficSource:

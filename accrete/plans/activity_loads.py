@@ -178,7 +178,7 @@ def late_events_repair(
 
     A table that doesn't exist yet is first stored from the on-time hits through ``last``. Visitors
     can't be added up, so each host and day with a late hit is counted again in full; that also
-    makes the repair safe to repeat. Only the months with such days are rewritten, and days before
+    makes the repair safe to repeat. Only the files with such hosts are rewritten, and days before
     ``first`` aren't read.
     """
     reduced = HOST_ACTIVITY_REDUCED
@@ -186,7 +186,6 @@ def late_events_repair(
     table = reduced.spec.open(spark, warehouse)
     corrections = HOST_ACTIVITY_CORRECTIONS.open(spark, warehouse)
     reduced.refuse_if_behind(table, last)
-    through = reduced.loaded_through(table) or last
     traffic = traffic_source(spark, data_dir, warehouse)
 
     def seed() -> None:
@@ -197,9 +196,9 @@ def late_events_repair(
         corrections.overwrite(_late_days(traffic(first, last).events))
 
     run_together(spark, seed, recount)
-    months, corrected = corrections.latest_load()
+    corrected = corrections.read()
     daily = corrected.withColumnsRenamed({"hits_after": "hits", "visitors_after": "visitors"})
-    table.overwrite(reduced.arrays.patch(table.read(months), daily, through), months)
+    reduced.set_days(table, daily)
     return corrected.drop("month_start")
 
 
@@ -282,11 +281,9 @@ def _backfill(
     first: date,
     last: date,
 ) -> DataFrame:
-    activity = kind.daily(traffic_source(spark, data_dir, warehouse)(None, last))
-    table, days = kind.spec.open(spark, warehouse), day_range(first, last)
-    # Tasks are sized by their lists, so each writes one well-filled file per day without a shuffle.
-    table.overwrite(kind.lists.backfill(activity, first, last), days)
-    return table.read(days)
+    table = kind.spec.open(spark, warehouse)
+    kind.backfill(table, traffic_source(spark, data_dir, warehouse)(None, last), first, last)
+    return table.read(day_range(first, last))
 
 
 def _user_metrics_until(

@@ -3,22 +3,26 @@
 A table is seeded once from all the traffic up to some day. From then on a load reads only the
 stored state and one day's traffic. Any loaded day may be loaded again, but none may be skipped.
 Each date-list snapshot builds on the one before, so reload the days after a changed one too.
+All five lie in buckets of their key, so a day's load shuffles that day and none of the state.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accrete.functions.periods import month_start
+from accrete.functions.periods import day_range, month_start
 from accrete.operators.datelists import DateLists
 from accrete.operators.monthly import MonthlyArrays
 from accrete.plans.traffic import Traffic
+from accrete.plans.traffic_summaries import TrafficSummaries
+from accrete.sources.by_key import merge_into
+from accrete.sources.layouts import Bucketed
 from accrete.sources.tables import LoadRefused, Table, TableSpec
 
 ONE_DAY = timedelta(days=1)
@@ -65,8 +69,11 @@ class ActivityTable(ABC):
         """Store what loading every day up to ``through`` would have left."""
 
     @abstractmethod
-    def take_in_late(self, table: Table, traffic: Traffic, days: Sequence[date]) -> None:
-        """Bring the latest state in line with the whole ``traffic`` of some earlier ``days``."""
+    def take_in_late(self, table: Table, late: Traffic, summaries: TrafficSummaries) -> None:
+        """Bring hits of earlier days into the latest state. Doing so again changes nothing.
+
+        The ``summaries`` must already cover them. No other hit of those days is read.
+        """
 
     @abstractmethod
     def loaded_through(self, table: Table) -> date | None: ...
@@ -102,14 +109,21 @@ class DateListTable(ActivityTable):
     def seed(self, table: Table, traffic: Traffic, through: date) -> None:
         table.overwrite(self.snapshot(traffic, through), [through])
 
+    def backfill(self, table: Table, traffic: Traffic, first: date, last: date) -> None:
+        """Store a range of snapshots. The lists go to their buckets once, and are cut up there."""
+        days, lists = day_range(first, last), self.spec.files.deal(self.snapshot(traffic, last), [])
+        table.overwrite(self.lists.as_they_stood(lists, days), days)
+
     def snapshot(self, traffic: Traffic, day: date) -> DataFrame:
         """A day's snapshot as it would be stored, straight from the traffic."""
         return self.spec.conform(self.lists.snapshot(self.daily(traffic), day))
 
-    def take_in_late(self, table: Table, traffic: Traffic, days: Sequence[date]) -> None:
-        latest = self.loaded_through(table)
-        merged = self.lists.merge(table.read([latest]), self.lists.collect(self.daily(traffic)))
-        table.overwrite(merged.withColumn(self.lists.as_of, F.lit(latest)), [latest])
+    def take_in_late(self, table: Table, late: Traffic, summaries: TrafficSummaries) -> None:
+        self.add_days(table, self.snapshot(late, self.loaded_through(table)))
+
+    def add_days(self, table: Table, gained: DataFrame) -> None:
+        """Merge lists into the snapshots that they are dated by, in the files that hold their keys."""
+        merge_into(table, gained, self.spec.key, replace(self.lists, keys=self.spec.key).merge)
 
     def loaded_through(self, table: Table) -> date | None:
         return max(stored_days(table), default=None)
@@ -128,7 +142,7 @@ class DateListTable(ActivityTable):
         return self.totals(table, stored_days(table)[-1:]).select("total")
 
     def _advance(self, table: Table, rows: DataFrame, day: date) -> None:
-        table.overwrite(self.lists.step(table.read([day - ONE_DAY]), rows, day), [day])
+        table.overwrite(self.lists.step(table.read_by_key([day - ONE_DAY]), rows, day), [day])
 
     def _cut_back(self, table: Table, day: date) -> None:
         later = [stored for stored in stored_days(table) if stored > day]
@@ -142,21 +156,34 @@ class MonthlyTable(ActivityTable):
     """Monthly arrays, marked with the last loaded day.
 
     ``owned`` gives the column values of the rows that this load maintains, where a table is shared
-    between several metrics. Other rows are left as they are.
+    between several metrics. Other rows are left as they are. ``summarised`` gives the whole daily
+    rows of the keys and days that some late hits touch.
     """
 
     arrays: MonthlyArrays
+    summarised: Callable[[TrafficSummaries, DataFrame], DataFrame]
     owned: Mapping[str, str] = field(default_factory=dict)
 
     def seed(self, table: Table, traffic: Traffic, through: date) -> None:
         months = self.arrays.build(self.daily(traffic), through)
-        table.overwrite(self._claimed(months), mark=through)
+        table.overwrite(self.claimed(months), mark=through)
 
-    def take_in_late(self, table: Table, traffic: Traffic, days: Sequence[date]) -> None:
-        months = {day.replace(day=1) for day in days}
-        own_rows, other_rows = self._split(table.read(months))
-        patched = self.arrays.patch(own_rows, self.daily(traffic), self.loaded_through(table))
-        table.overwrite(self._claimed(patched).unionByName(other_rows), months)
+    def take_in_late(self, table: Table, late: Traffic, summaries: TrafficSummaries) -> None:
+        self.set_days(table, self.summarised(summaries, late.events))
+
+    def set_days(self, table: Table, daily: DataFrame) -> None:
+        """Set just the given keys and days, in the files that hold them."""
+        through = self.loaded_through(table)
+
+        def patched(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            return self.claimed(self.arrays.patch(stored, changes, through))
+
+        dated = daily.withColumn(self.arrays.month, month_start(F.col(self.arrays.day)))
+        merge_into(table, self.claimed(dated), self.spec.key, patched)
+
+    def claimed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the values that mark them as this load's own."""
+        return rows.withColumns({name: F.lit(value) for name, value in self.owned.items()})
 
     def loaded_through(self, table: Table) -> date | None:
         return date.fromisoformat(mark) if (mark := table.mark()) else None
@@ -168,11 +195,11 @@ class MonthlyTable(ActivityTable):
         return self._split(table.read())[0].select(self._main_array().alias("entries"))
 
     def latest_totals(self, table: Table) -> DataFrame:
-        return self.arrays_of(table).select(_sum_of(F.col("entries")).alias("total"))
+        return self.arrays_of(table).select(sum_of(F.col("entries")).alias("total"))
 
     def totals(self, table: Table, days: Sequence[date]) -> DataFrame:
         load_date = F.col("load_date")
-        total = _sum_of(F.slice(self._main_array(), 1, F.dayofmonth(load_date)))
+        total = sum_of(F.slice(self._main_array(), 1, F.dayofmonth(load_date)))
         own_rows, _ = self._split(table.read({day.replace(day=1) for day in days}))
         return (
             own_rows.withColumn("load_date", F.explode(F.lit(list(days))))
@@ -183,8 +210,8 @@ class MonthlyTable(ActivityTable):
 
     def _advance(self, table: Table, rows: DataFrame, day: date) -> None:
         month, through = day.replace(day=1), max(day, self.loaded_through(table))
-        own_rows, other_rows = self._split(table.read([month]))
-        updated = self._claimed(self.arrays.load_day(own_rows, rows, day, through))
+        own_rows, other_rows = self._split(table.read_by_key([month]))
+        updated = self.claimed(self.arrays.load_day(own_rows, rows, day, through))
         table.overwrite(updated.unionByName(other_rows), [month], mark=through)
 
     def _cut_back(self, table: Table, day: date) -> None:
@@ -196,9 +223,6 @@ class MonthlyTable(ActivityTable):
     def _main_array(self) -> Column:
         return F.col(next(iter(self.arrays.arrays)))
 
-    def _claimed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: F.lit(value) for name, value in self.owned.items()})
-
     def _split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         is_own = F.lit(True)
         for name, value in self.owned.items():
@@ -211,7 +235,8 @@ def stored_days(table: Table) -> list[date]:
     return list(map(date.fromisoformat, table.partitions()))
 
 
-def _sum_of(array: Column) -> Column:
+def sum_of(array: Column) -> Column:
+    """The total of an array of counts."""
     return F.aggregate(array, F.lit(0.0), F.try_add).cast("bigint")
 
 
@@ -221,6 +246,7 @@ USERS_CUMULATED = DateListTable(
         "user_id string, dates_active array<date>, snapshot_date date",
         key=["user_id", "snapshot_date"],
         partition="snapshot_date",
+        layout=Bucketed(["user_id"]),
     ),
     Traffic.signed_in,
     ["user_id"],
@@ -232,6 +258,7 @@ USER_DEVICES_CUMULATED = DateListTable(
         "user_id string, browser_type string, active_days array<date>, snapshot_date date",
         key=["user_id", "browser_type", "snapshot_date"],
         partition="snapshot_date",
+        layout=Bucketed(["user_id"]),
     ),
     Traffic.user_browser_days,
     ["user_id", "device_id"],
@@ -243,6 +270,7 @@ HOSTS_CUMULATED = DateListTable(
         "host string, active_days array<date>, snapshot_date date",
         key=["host", "snapshot_date"],
         partition="snapshot_date",
+        layout=Bucketed(["host"]),
     ),
     Traffic.signed_in,
     ["host", "user_id"],
@@ -254,10 +282,12 @@ LONG_ARRAY_METRICS = MonthlyTable(
         "user_id decimal(20,0), month_start date, metric_name string, metric_array array<double>",
         key=["user_id", "month_start", "metric_name"],
         partition="month_start",
+        layout=Bucketed(["user_id"]),
     ),
     Traffic.signed_in,
     ["user_id"],
     MonthlyArrays(["user_id"], {"metric_array": "hits"}, "double"),
+    TrafficSummaries.of_users,
     owned={"metric_name": "site_hits"},
 )
 HOST_ACTIVITY_REDUCED = MonthlyTable(
@@ -266,10 +296,12 @@ HOST_ACTIVITY_REDUCED = MonthlyTable(
         "month_start date, host string, hit_array array<int>, unique_visitors_array array<int>",
         key=["host", "month_start"],
         partition="month_start",
+        layout=Bucketed(["host"]),
     ),
     Traffic.host_hits,
     ["host", "user_id"],
     MonthlyArrays(["host"], {"hit_array": "hits", "unique_visitors_array": "visitors"}, "int"),
+    TrafficSummaries.of_hosts,
 )
 
 ACTIVITY_TABLES = (

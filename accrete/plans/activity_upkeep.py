@@ -42,9 +42,11 @@ from accrete.plans.traffic import (
     days_of,
     is_on_time,
     may_share_day_with,
+    tally,
 )
+from accrete.plans.traffic_summaries import TrafficSummaries
 from accrete.sources.deliveries import Deliveries
-from accrete.sources.folders import materialize, new_folder
+from accrete.sources.folders import materialize, new_folder, scratch
 from accrete.sources.inputs import read_input
 from accrete.sources.tables import LoadRefused, Table, TableSpec
 
@@ -54,12 +56,16 @@ NIGHTLY_COUNTS = TableSpec(
     partition="night",
 )
 
+# All that the activity tables can tell hits apart by.
+_VISIT = ["user_id", "device_id", "host", "event_date"]
+
 
 def run_night(night: date, delivery: DataFrame, devices: DataFrame, warehouse: str) -> DataFrame:
     """Store a night's raw hits by day, bring the five activity tables up to date, and count them.
 
-    Besides the stored state, the tables read only the night's own day and the earlier days that the
-    delivery has late hits for. A stopped night goes on, and a finished one changes nothing.
+    Of the stored hits, only the night's own day is read. Late hits reach the date lists straight
+    from the delivery, and the monthly arrays through the daily summaries. A stopped night goes on,
+    and a finished one changes nothing.
     """
     spark = delivery.sparkSession
     events, counts = EVENTS_BY_DAY.open(spark, warehouse), NIGHTLY_COUNTS.open(spark, warehouse)
@@ -68,18 +74,23 @@ def run_night(night: date, delivery: DataFrame, devices: DataFrame, warehouse: s
         return counts.read([night])
     for kind, table in tables:
         kind.refuse_if_behind(table, night - ONE_DAY)
-    _store_once(events, f"{NIGHT_OF}{night}", delivery)
-    late_days = days_of(dated_between(delivery, None, night - ONE_DAY))
-
-    def update(kind: ActivityTable, table: Table) -> DataFrame:
-        kind.load(table, stored_traffic(events, devices), night)
-        if late_days:
-            kind.take_in_late(table, Traffic.stored(events, devices, late_days), late_days)
-        return _counted(kind.latest_totals(table), table)
-
-    counted = run_together(spark, *(partial(update, *pair) for pair in tables))
-    so_far = stored_traffic(events, devices)(None, night).events
-    counted.append(_counted(so_far.groupBy("event_date").agg(F.count("*").alias("total")), events))
+    is_latest = Deliveries(events).take_once(f"{NIGHT_OF}{night}", by_day(delivery))
+    summaries = TrafficSummaries(spark, warehouse)
+    summaries.catch_up(delivery if is_latest else None)
+
+    with scratch(spark) as store:
+        late = store(tally(dated_between(delivery, None, night - ONE_DAY), _VISIT))
+        has_late_hits = not late.isEmpty()
+
+        def update(kind: ActivityTable, table: Table) -> DataFrame:
+            kind.load(table, stored_traffic(events, devices), night)
+            if has_late_hits:
+                kind.take_in_late(table, Traffic(late, devices), summaries)
+            return _counted(kind.latest_totals(table), table)
+
+        counted = run_together(spark, *(partial(update, *pair) for pair in tables))
+    so_far = summaries.of_days().where(F.datediff(F.lit(night), "event_date") >= 0)
+    counted.append(_counted(so_far.withColumnRenamed("hits", "total"), events))
     counts.overwrite(_stacked(counted).withColumn("night", F.lit(night)), [night])
     return counts.read([night])
 
@@ -101,7 +112,8 @@ def activity_nightly_run(
     raw, devices = (read_input(spark, data_dir, name) for name in ("web_events", "devices"))
     received, events = F.col("received_date"), EVENTS_BY_DAY.open(spark, warehouse)
     if not events.exists():
-        _store_once(events, f"before {first}", raw.where(received.isNull() | (received < first)))
+        earlier = raw.where(received.isNull() | (received < first))
+        Deliveries(events).take_once(f"before {first}", by_day(earlier))
     waiting = Deliveries(events).waiting_rows(data_dir, "web_events")
     closed = max(last_night(events), first - ONE_DAY)
     if not waiting.where(received.isNull() | (received <= closed)).isEmpty():
@@ -134,7 +146,7 @@ def date_lists_late_replay(
     """
     warehouse = warehouse or new_folder(spark)
     source = traffic_source(spark, data_dir, warehouse)(None, last)
-    visits = source.signed_in().groupBy("user_id", "device_id", "host", "event_date")
+    visits = source.signed_in().groupBy(_VISIT)
     traffic = Traffic(materialize(visits.agg(F.max(is_on_time()).alias("on_time"))), source.devices)
     on_time, late = traffic.where(F.col("on_time")), traffic.where(~F.col("on_time"))
     on_late_days = on_time.where(may_share_day_with(late.events))
@@ -142,8 +154,7 @@ def date_lists_late_replay(
     def replay(kind: DateListTable) -> DataFrame:
         table, lists, keys = kind.spec.open(spark, warehouse), kind.lists, list(kind.lists.keys)
         if not kind.loaded_through(table):
-            snapshots = lists.backfill(kind.daily(on_time), first, last)
-            table.overwrite(snapshots, day_range(first, last))
+            kind.backfill(table, on_time, first, last)
         kind.refuse_if_behind(table, last)
         latest = kind.loaded_through(table)
         known = kind.snapshot(on_late_days, latest).withColumnRenamed(lists.column, "known")
@@ -153,7 +164,7 @@ def date_lists_late_replay(
 
         earliest = gained.agg(F.min(F.array_min(lists.column))).first()[0] or date.max
         if days := [day for day in stored_days(table) if day >= earliest]:
-            table.overwrite(lists.amend(table.read(days), gained, days), days)
+            kind.add_days(table, lists.as_they_stood(gained, days))
 
         added_days = F.sort_array(gained[lists.column])
         after = table.read([latest]).select(*keys, F.size(lists.column).alias("days_after"))
@@ -222,11 +233,6 @@ def activity_tables_rewind(
     return _stacked(run_together(spark, *(partial(pass_stages, *pair) for pair in tables)))
 
 
-def _store_once(events: Table, name: str, delivery: DataFrame) -> None:
-    if receipt := Deliveries(events).receipt_if_new(name, delivery):
-        events.append(by_day(delivery), mark=receipt)
-
-
 def _size_report(kind: ActivityTable, table: Table) -> DataFrame:
     return kind.arrays_of(table).agg(
         F.lit(kind.spec.name).alias("table_name"),

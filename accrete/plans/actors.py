@@ -14,6 +14,7 @@ from accrete.jobs import job
 from accrete.operators.cumulative import LatestSummary, collect_sorted
 from accrete.operators.scd import Type2History
 from accrete.sources.inputs import read_input
+from accrete.sources.layouts import Bucketed
 from accrete.sources.literals import period_spine
 from accrete.sources.tables import TableSpec
 
@@ -57,6 +58,7 @@ ACTORS = TableSpec(
     key=["actor_name", "actor_id", "current_year"],
     partition="current_year",
     labels={"quality_class": QUALITY_CLASSES.labels},
+    layout=Bucketed(["actor_name"]),
 )
 ACTORS_HISTORY_SCD = TableSpec(
     "actors_history_scd",
@@ -65,6 +67,7 @@ ACTORS_HISTORY_SCD = TableSpec(
     key=["actor_name", "actor_id", "start_date", "current_year"],
     partition="current_year",
     labels={"quality_class": QUALITY_CLASSES.labels},
+    layout=Bucketed(["actor_name"]),
 )
 
 
@@ -88,7 +91,7 @@ def actors_yearly_load(
 def actors_backfill(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the snapshots of all the years that the credits span, in one run."""
     table = ACTORS.open(spark, warehouse)
-    table.overwrite(table.regrouped(FILMOGRAPHIES.backfill(_credits(spark, data_dir))))
+    table.overwrite(FILMOGRAPHIES.backfill(_credits(spark, data_dir)))
     return table.read()
 
 
@@ -98,7 +101,7 @@ def actors_scd_backfill(
 ) -> DataFrame:
     """Store the whole history of quality class and activity as of a year."""
     table = ACTORS_HISTORY_SCD.open(spark, warehouse)
-    table.overwrite(_class_history(_credits(spark, data_dir), year), [year])
+    table.overwrite(history_of(_credits(spark, data_dir), year), [year])
     return table.read([year])
 
 
@@ -113,9 +116,10 @@ def actors_scd_incremental(
     """
     credits = _credits(spark, data_dir)
     table = ACTORS_HISTORY_SCD.open(spark, warehouse)
-    previous = table.read_or_seed(year - 1, lambda: _class_history(credits, year - 1))
-    snapshot = ACTORS.find(spark, warehouse, year)
-    if snapshot is None:
+    previous = table.read_or_seed(year - 1, lambda: history_of(credits, year - 1))
+    if (snapshots := ACTORS.open(spark, warehouse)).has_partition(year):
+        snapshot = snapshots.read_by_key([year])
+    else:
         snapshot = _classes(credits.where(F.col("film_year") == year), year)
     table.overwrite(CLASS_HISTORY.step(previous, snapshot, year, is_active=False), [year])
     return table.read([year])
@@ -126,7 +130,7 @@ def actors_scd_changes(spark: SparkSession, data_dir: str, year: int = LAST_YEAR
     """Preview a year's increment: which actors are unchanged, changed or new."""
     credits = _credits(spark, data_dir)
     snapshot = _classes(credits, year)
-    return CLASS_HISTORY.changes(_class_history(credits, year - 1), snapshot, year)
+    return CLASS_HISTORY.changes(history_of(credits, year - 1), snapshot, year)
 
 
 @job
@@ -166,18 +170,21 @@ def film_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return years.join(yearly, "film_year", "left").fillna(0, ["n_credits", "n_actors"])
 
 
+def credited(films: DataFrame) -> DataFrame:
+    """The raw credits that name an actor and a year, under the dimension's keys."""
+    known = films.where(F.isnotnull("actor") & F.isnotnull("film_year"))
+    return known.withColumnsRenamed({"actor": "actor_name", "actorid": "actor_id"})
+
+
+def history_of(credits: DataFrame, year: int) -> DataFrame:
+    """The type-2 history as of a year, straight from the credits."""
+    return CLASS_HISTORY.from_spans(FILMOGRAPHIES.spans(FILMOGRAPHIES.states(credits), year), year)
+
+
 def _credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (
-        read_input(spark, data_dir, "actor_films")
-        .where(F.isnotnull("actor") & F.isnotnull("film_year"))
-        .withColumnsRenamed({"actor": "actor_name", "actorid": "actor_id"})
-    )
+    return credited(read_input(spark, data_dir, "actor_films"))
 
 
 def _classes(credits: DataFrame, year: int) -> DataFrame:
     """A year's snapshot without the films, so that only sums and counts are shuffled."""
     return FILMOGRAPHIES.state_at(FILMOGRAPHIES.states(credits).drop("films"), year)
-
-
-def _class_history(credits: DataFrame, year: int) -> DataFrame:
-    return CLASS_HISTORY.from_spans(FILMOGRAPHIES.spans(FILMOGRAPHIES.states(credits), year), year)

@@ -12,7 +12,7 @@ _ACTIVE_YEARS = """
     GROUP BY actor, actorid, film_year"""
 
 
-def _states(through: int | str) -> str:
+def states(through: int | str) -> str:
     return f"""
     WITH active AS ({_ACTIVE_YEARS}),
     years AS (SELECT actor_name, actor_id, unnest(generate_series(min(film_year), {through})) AS y
@@ -31,13 +31,13 @@ def _history(through: int) -> str:
     FROM (SELECT *, current_year AS y, current_year - row_number() OVER (
                      PARTITION BY actor_name, actor_id, quality_class, is_active
                      ORDER BY current_year) AS island
-          FROM ({_states(through)}))
+          FROM ({states(through)}))
     GROUP BY actor_name, actor_id, quality_class, is_active, island"""
 
 
-ACTORS_YEARLY_LOAD = f"SELECT * FROM ({_states(2021)}) WHERE current_year = 2021"
+ACTORS_YEARLY_LOAD = f"SELECT * FROM ({states(2021)}) WHERE current_year = 2021"
 
-ACTORS_BACKFILL = _states("(SELECT max(film_year) FROM active)")
+ACTORS_BACKFILL = states("(SELECT max(film_year) FROM active)")
 
 ACTORS_SCD_BACKFILL = _history(2020)
 
@@ -55,7 +55,7 @@ LEFT JOIN (SELECT * FROM ({_history(2020)}) WHERE end_date = 2020) was USING (ac
 """
 
 ACTOR_CLASS_TRANSITIONS = f"""
-WITH states AS ({_states(2021)}),
+WITH states AS ({states(2021)}),
 moves AS (
     SELECT was.quality_class AS from_class, was.is_active AS from_active,
            now.quality_class AS to_class, now.is_active AS to_active, count(*) AS n_moves
@@ -67,7 +67,7 @@ SELECT *, n_moves / sum(n_moves) OVER (PARTITION BY from_class, from_active) AS
 
 ACTORS_SNAPSHOT_LOOKUP = f"""
 SELECT actor_name, actor_id, quality_class, current_year, is_active
-FROM ({_states(2004)}) WHERE current_year = 2004
+FROM ({states(2004)}) WHERE current_year = 2004
 """
 
 FILM_YEAR_COVERAGE = """

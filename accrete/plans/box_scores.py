@@ -21,11 +21,13 @@ from accrete.operators.keyed import deduplicate, enrich
 from accrete.operators.ordering import leaderboard
 from accrete.operators.quality import count_rows, duplicate_report, key_violations, label_report
 from accrete.plans import players
-from accrete.sources.folders import new_folder
+from accrete.sources.by_key import look_up, merge_into
+from accrete.sources.folders import materialize, new_folder
 from accrete.sources.inputs import SCHEMAS, read_input
 from accrete.sources.tables import TableSpec
 
 LINE_KEY = ("game_id", "team_id", "player_id")
+FACT_KEY = ["dim_game_id", "dim_team_id", "dim_player_id"]
 
 # The key that readers would expect of the facts. A team with two games on one date breaks it.
 CALENDAR_KEY = ("dim_game_date", "dim_player_id", "dim_team_id")
@@ -38,7 +40,8 @@ START_POSITIONS = ("G", "F", "C")
 
 COUNTING_STATS = "fgm fga fg3m fg3a oreb dreb reb ast stl blk turnovers pts plus_minus".split()
 
-# No key is declared, since the load has just deduplicated on it and an audit would shuffle again.
+_FACT_SOURCES = ["player_name", "start_position", "comment_text", "min_played", *COUNTING_STATS]
+
 FACT_GAME_DETAILS = TableSpec(
     "fact_game_details",
     """dim_game_date date, dim_season int, dim_team_id bigint, dim_game_id bigint,
@@ -46,6 +49,7 @@ FACT_GAME_DETAILS = TableSpec(
     dim_start_position string, dim_did_not_play boolean, dim_did_not_dress boolean,
     dim_not_with_team boolean, m_minutes double, """
     + ", ".join(f"m_{name} int" for name in COUNTING_STATS),
+    key=FACT_KEY,
     partition="dim_season",
 )
 LINES_WITHOUT_DATED_GAME = TableSpec("game_details_without_dated_game", SCHEMAS["game_details"])
@@ -106,23 +110,67 @@ def fact_game_details_load(
     Two tables go with it: the raw lines that have no dated game, and a report of the facts that
     share a date, player and team. Those facts are real games and stay in the table.
     """
-    warehouse = warehouse or new_folder(spark)
+    lines, games = (read_input(spark, data_dir, name) for name in ("game_details", "games"))
+    return load_facts(lines, games, warehouse or new_folder(spark))
+
+
+def load_facts(lines: DataFrame, games: DataFrame, warehouse: str) -> DataFrame:
+    """Replace the fact table and the two that go with it by what these lines give."""
+    spark = lines.sparkSession
     table = FACT_GAME_DETAILS.open(spark, warehouse)
 
-    def load_facts() -> None:
-        texts = ["player_name", "start_position", "comment_text", "min_played"]
-        table.overwrite(table.regrouped(_build_facts(spark, data_dir, [*texts, *COUNTING_STATS])))
+    def store_facts() -> None:
+        table.overwrite(_facts_of(lines, games, _FACT_SOURCES))
         FACT_KEY_REPORT.open(spark, warehouse).overwrite(key_violations(table.read(), CALENDAR_KEY))
 
     def set_aside_undated() -> None:
-        lines = read_input(spark, data_dir, "game_details")
-        undated = lines.join(dated_games(spark, data_dir), "game_id", "left_anti")
-        LINES_WITHOUT_DATED_GAME.open(spark, warehouse).overwrite(undated)
+        LINES_WITHOUT_DATED_GAME.open(spark, warehouse).overwrite(_undated(lines, games))
 
-    run_together(spark, load_facts, set_aside_undated)
+    run_together(spark, store_facts, set_aside_undated)
     return table.read()
 
 
+def merge_delivery(lines: DataFrame, games: DataFrame, warehouse: str) -> DataFrame:
+    """Upsert new and corrected lines into the fact table, rewriting only the files with their keys.
+
+    The delivered line with the most points becomes its key's whole fact, whatever was stored, and
+    moves it if its game has changed season. Lines without a dated game are set aside, and the key
+    report is kept current. A stopped or finished merge can be run again. Returns the facts written,
+    each with its ``change_type``, ``inserted`` or ``replaced``, and the ``old`` fact as a struct.
+    """
+    spark = lines.sparkSession
+    table, report, set_aside = (
+        spec.open(spark, warehouse)
+        for spec in (FACT_GAME_DETAILS, FACT_KEY_REPORT, LINES_WITHOUT_DATED_GAME)
+    )
+    facts = materialize(FACT_GAME_DETAILS.conform(_facts_of(lines, games, _FACT_SOURCES)))
+
+    def audited(_: DataFrame, keys: DataFrame) -> DataFrame:
+        return key_violations(look_up(table, keys), CALENDAR_KEY)
+
+    def upsert_facts() -> DataFrame:
+        before = merge_into(table, facts, FACT_KEY)
+        # A game that got another date may have ended a clash, so these players' are looked at too.
+        clashes = report.read().join(facts, ["dim_player_id", "dim_team_id"], "left_semi")
+        in_doubt = facts.select(*CALENDAR_KEY).union(clashes.select(*CALENDAR_KEY))
+        merge_into(report, in_doubt, CALENDAR_KEY, audited)
+        return before.select(*FACT_KEY, F.struct(*before.columns).alias("old"))
+
+    def set_aside_undated() -> None:
+        undated = _undated(lines, games)
+        merge_into(set_aside, undated, LINE_KEY, lambda old, new: old.union(new.exceptAll(old)))
+
+    before, _ = run_together(spark, upsert_facts, set_aside_undated)
+    change_type = F.when(F.isnull("old"), "inserted").otherwise("replaced")
+    return facts.join(before, FACT_KEY, "left").withColumn("change_type", change_type)
+
+
+def merge_facts(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """Merge a folder's box-score lines into the stored fact table, and list the facts written."""
+    lines, games = (read_input(spark, data_dir, name) for name in ("game_details", "games"))
+    return merge_delivery(lines, games, warehouse)
+
+
 @job
 def fact_primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counted lines that a key of date, player and team would reject, undated ones included."""
@@ -177,7 +225,7 @@ def fact_points_by_scoring_class(
         .groupBy(*grain)
         .agg(F.count("*").alias("n_facts"), F.sum("m_pts").alias("total_points"))
     )
-    history = players.class_history(spark, data_dir, _NO_END)
+    history = players.class_history(spark, data_dir, _NO_END, warehouse)
     return (
         players.CLASS_HISTORY.look_up(player_totals, history, "season")
         .groupBy("season", F.coalesce("scoring_class", F.lit("unknown")).alias("scoring_class"))
@@ -205,13 +253,19 @@ def _facts(
 ) -> DataFrame:
     if (stored := FACT_GAME_DETAILS.find(spark, warehouse)) is not None:
         return stored
-    return _build_facts(spark, data_dir, line_columns)
+    lines, games = (read_input(spark, data_dir, name) for name in ("game_details", "games"))
+    return _facts_of(lines, games, line_columns)
+
+
+def _undated(lines: DataFrame, games: DataFrame) -> DataFrame:
+    undated = lines.join(games.where(F.isnotnull("game_date_est")), "game_id", "left_anti")
+    return LINES_WITHOUT_DATED_GAME.conform(undated)
 
 
-def _build_facts(spark: SparkSession, data_dir: str, line_columns: Sequence[str]) -> DataFrame:
+def _facts_of(lines: DataFrame, games: DataFrame, line_columns: Sequence[str]) -> DataFrame:
     """The facts' keys and game columns, and whatever derives from the given raw columns."""
-    lines = _counted_lines(spark, data_dir, line_columns)
-    return lines.join(dated_games(spark, data_dir), "game_id").select(
+    counted = deduplicate(lines, LINE_KEY, highest=["pts"], columns=line_columns)
+    return counted.join(games.where(F.isnotnull("game_date_est")), "game_id").select(
         F.col("game_date_est").alias("dim_game_date"),
         *(F.col(name).alias(f"dim_{name}") for name in ("season", *LINE_KEY)),
         (F.col("team_id") == F.col("home_team_id")).alias("dim_is_playing_home"),

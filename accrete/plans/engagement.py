@@ -12,14 +12,14 @@ from accrete.functions.entropy import binary_class_gain
 from accrete.functions.numeric import rounded
 from accrete.jobs import job
 from accrete.operators.ordering import top_rows
-from accrete.plans.activity_inputs import loaded_table
+from accrete.plans.activity_inputs import loaded_table, traffic_source
 from accrete.plans.activity_tables import (
     ONE_DAY,
     USERS_CUMULATED,
     USER_DEVICES_CUMULATED,
     DateListTable,
 )
-from accrete.plans.traffic import FIRST_DAY, LAST_DAY, Traffic
+from accrete.plans.traffic import FIRST_DAY, LAST_DAY
 from accrete.sources.literals import period_spine
 
 DAYS_IN_MONTH = 31
@@ -178,4 +178,4 @@ def _snapshot(
 ) -> DataFrame:
     if (stored := kind.spec.find(spark, warehouse, day)) is not None:
         return stored
-    return kind.snapshot(Traffic.read(spark, data_dir, needed_from, day), day)
+    return kind.snapshot(traffic_source(spark, data_dir, warehouse)(needed_from, day), day)

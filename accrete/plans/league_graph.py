@@ -3,11 +3,15 @@
 A player counts once per game, by the line with the most points. Two players in a game are
 teammates if their lines carry the same team abbreviation, and opponents otherwise. Vertices are
 stored by type and edges by edge type, so each type can be loaded on its own.
+
+Player vertices and pair edges hold totals. The ledger of each table names the games that those
+totals include, since neither a game's vertex nor its other edges prove that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +31,12 @@ from accrete.operators.graph import (
 )
 from accrete.operators.keyed import deduplicate
 from accrete.operators.quality import count_rows
+from accrete.sources.by_key import look_up, merge_into
+from accrete.sources.deliveries import Ledger
 from accrete.sources.folders import materialize, new_folder
 from accrete.sources.inputs import read_input
-from accrete.sources.tables import TableSpec
+from accrete.sources.layouts import Ranged
+from accrete.sources.tables import Table, TableSpec
 
 # The declared types of vertices and edges.
 VERTEX_TYPES = ("player", "team", "game")
@@ -49,6 +56,7 @@ EDGES = TableSpec(
     key=EDGE_KEY,
     partition="edge_type",
     labels={"subject_type": VERTEX_TYPES, "object_type": VERTEX_TYPES, "edge_type": EDGE_TYPES},
+    layout=Ranged(["object_identifier", "subject_identifier"]),
 )
 
 _PLAYER = ("player_id", "player")
@@ -84,8 +92,9 @@ def graph_player_vertices(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Load a vertex for every player, with career totals and the teams played for."""
-    appearances = _appearances(spark, data_dir, ["team_id", "player_name", "pts"])
-    return _load(VERTICES, warehouse, _player_vertices(appearances), ["player"])
+    lines = read_input(spark, data_dir, "game_details")
+    vertices = _player_vertices(_counted(lines, ["team_id", "player_name", "pts"]))
+    return _load(VERTICES, warehouse, vertices, ["player"], totals_of=lines)
 
 
 @job
@@ -112,8 +121,9 @@ def graph_player_pair_edges(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Load the teammate and opponent edges between players, with games and points in that role."""
-    edges = _pair_edges(_appearances(spark, data_dir, ["team_abbreviation", "pts"]))
-    return _load(EDGES, warehouse, edges, _PAIR_TYPES)
+    lines = read_input(spark, data_dir, "game_details")
+    edges = _pair_edges(_counted(lines, ["team_abbreviation", "pts"]))
+    return _load(EDGES, warehouse, edges, _PAIR_TYPES, totals_of=lines)
 
 
 @job
@@ -127,8 +137,8 @@ def property_graph_build(
     games = read_input(spark, data_dir, "games")
     run_together(
         spark,
-        lambda: vertices.overwrite(_all_vertices(data_dir, games, appearances)),
-        lambda: edges.overwrite(_game_edges(appearances), _GAME_EDGE_TYPES),
+        lambda: _load_vertices(data_dir, warehouse, games, appearances),
+        lambda: _load_game_edges(warehouse, appearances),
     )
     vertex_types = vertices.read().select(F.lit("vertex"), "type")
     edge_types = edges.read().select(F.lit("edge"), "edge_type")
@@ -142,8 +152,9 @@ def property_graph_season_load(
 ) -> DataFrame:
     """Merge a season's games into the stored graph, and report the pair edges that they add to.
 
-    A graph that doesn't exist yet is first built from all other games. Each of the two tables takes
-    only the games that it lacks, so no stop or repeat counts a game twice.
+    A graph that doesn't exist yet is first built from all other games. Each of the two tables adds
+    to its totals only the games that its ledger lacks, so no stop or repeat counts a game twice.
+    Only the files that hold a changed vertex or edge are rewritten.
     """
     warehouse = warehouse or new_folder(spark)
     vertices, edges = VERTICES.open(spark, warehouse), EDGES.open(spark, warehouse)
@@ -153,34 +164,28 @@ def property_graph_season_load(
     appearances = materialize(_counted(new_lines, _LINE_COLUMNS))
     earlier = _counted(lines.join(new_games, "game_id", "left_anti"), _LINE_COLUMNS)
 
-    def not_among(rows: DataFrame, stored: DataFrame, identifier: str) -> DataFrame:
-        known = stored.select(F.col(identifier).cast("bigint").alias("game_id")).distinct()
-        return rows.join(known, "game_id", "left_anti")
-
-    def load_vertices() -> None:
+    def merge_vertices() -> None:
         if not vertices.exists():
             other_games = games.join(new_games, "game_id", "left_anti")
-            vertices.overwrite(_all_vertices(data_dir, other_games, earlier), VERTEX_TYPES)
-        known, players = (VERTICES.require(spark, warehouse, name) for name in ("game", "player"))
-        careers = materialize(_player_vertices(not_among(appearances, known, "identifier")))
-        rows = add_up(players, careers, VERTEX_KEY, _CAREER_PROPERTIES, _career_totals())
-        added_games = _game_vertices(not_among(new_games, known, "identifier"))
-        vertices.append(rows.unionByName(added_games), dropping=["player"])
-
-    def load_edges() -> None:
+            _load_vertices(data_dir, warehouse, other_games, earlier)
+        vertices.require("game")
+        totals = _Totals(["player"], _player_vertices, _CAREER_PROPERTIES, _career_totals())
+        totals.add_games(vertices, appearances, beside=_game_vertices(new_games))
+
+    def merge_edges() -> None:
         if not edges.exists():
-            edges.overwrite(_game_edges(earlier), _GAME_EDGE_TYPES)
-        plays_in, *_ = (EDGES.require(spark, warehouse, name) for name in _GAME_EDGE_TYPES)
-        unseen = materialize(not_among(appearances, plays_in, "object_identifier"))
-        totals = [F.sum(name).alias(name) for name in _PAIR_TOTALS]
-        pairs = materialize(_pair_edges(unseen))
-        rows = add_up(edges.read(_PAIR_TYPES), pairs, EDGE_KEY, _PAIR_PROPERTIES, totals)
-        edges.append(rows.unionByName(_plays_in_edges(unseen)), dropping=_PAIR_TYPES)
-
-    run_together(spark, load_vertices, load_edges)
+            _load_game_edges(warehouse, earlier)
+        edges.require("plays_in")
+        sums = [F.sum(name).alias(name) for name in _PAIR_TOTALS]
+        totals = _Totals(_PAIR_TYPES, _pair_edges, _PAIR_PROPERTIES, sums)
+        totals.add_games(edges, appearances, beside=_plays_in_edges(appearances))
+
+    run_together(spark, merge_vertices, merge_edges)
     totals = F.from_json("properties", _PAIR_PROPERTIES)
     in_season = _pair_edges(appearances).select(*EDGE_KEY, totals["num_games"].alias("new_games"))
-    met = edges.read(_PAIR_TYPES).join(in_season, list(EDGE_KEY)).withColumn("totals", totals)
+    in_season = materialize(in_season)
+    stored = look_up(edges, in_season.select(*EDGE_KEY))
+    met = stored.join(in_season, list(EDGE_KEY)).withColumn("totals", totals)
     before = (F.col("totals.num_games") - F.col("new_games")).alias("games_before")
     return met.select("subject_identifier", "object_identifier", "edge_type", before, "totals.*")
 
@@ -226,14 +231,60 @@ def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_components(players, links, "player_id")
 
 
+@dataclass(frozen=True)
+class _Totals:
+    """The ``types`` of a table whose properties add up over games, and how they are made and added."""
+
+    types: Sequence[str]
+    of: Callable[[DataFrame], DataFrame]
+    properties: str
+    sums: Sequence[Column]
+
+    def add_games(self, table: Table, appearances: DataFrame, beside: DataFrame) -> None:
+        """Add the games that are not counted yet, and upsert rows of other types in the same step."""
+        for name in self.types:
+            table.require(name)
+        ledger, key = Ledger(table), table.spec.key
+        counted = ledger.taken().select(F.col("name").cast("bigint").alias("game_id"))
+        unseen = appearances.join(counted, "game_id", "left_anti")
+        is_total = F.col(table.spec.partition).isin(*self.types)
+
+        def merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            parts = stored.unionByName(changes).where(is_total)
+            totals = add_up(parts, key, self.properties, self.sums)
+            return totals.unionByName(changes.where(~is_total))
+
+        changes = self.of(unseen).unionByName(beside)
+        merge_into(table, changes, key, merged, mark=ledger.receipt(_games_in(unseen)))
+
+
+def _games_in(lines: DataFrame) -> DataFrame:
+    return lines.select("game_id").distinct().selectExpr("string(game_id) AS name", "'' AS version")
+
+
 def _load(
-    spec: TableSpec, warehouse: str | None, rows: DataFrame, types: Sequence[str]
+    spec: TableSpec,
+    warehouse: str | None,
+    rows: DataFrame,
+    types: Sequence[str],
+    totals_of: DataFrame | None = None,
 ) -> DataFrame:
     table = spec.open(rows.sparkSession, warehouse)
-    table.overwrite(rows, types)
+    mark = None if totals_of is None else Ledger(table).receipt(_games_in(totals_of), afresh=True)
+    table.overwrite(rows, types, mark)
     return table.read(types)
 
 
+def _load_vertices(data_dir: str, warehouse: str, games: DataFrame, appearances: DataFrame) -> None:
+    vertices = _fixture_vertices(data_dir, games).union(_player_vertices(appearances))
+    _load(VERTICES, warehouse, vertices, VERTEX_TYPES, totals_of=appearances)
+
+
+def _load_game_edges(warehouse: str, appearances: DataFrame) -> None:
+    edges = _plays_in_edges(appearances).union(_pair_edges(appearances))
+    _load(EDGES, warehouse, edges, _GAME_EDGE_TYPES, totals_of=appearances)
+
+
 def _appearances(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     return _counted(read_input(spark, data_dir, "game_details"), columns)
 
@@ -242,18 +293,10 @@ def _counted(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return deduplicate(lines, ["game_id", "player_id"], highest=["pts"], columns=columns)
 
 
-def _all_vertices(data_dir: str, games: DataFrame, appearances: DataFrame) -> DataFrame:
-    return _fixture_vertices(data_dir, games).union(_player_vertices(appearances))
-
-
 def _fixture_vertices(data_dir: str, games: DataFrame) -> DataFrame:
     return _game_vertices(games).union(_team_vertices(games.sparkSession, data_dir))
 
 
-def _game_edges(appearances: DataFrame) -> DataFrame:
-    return _plays_in_edges(appearances).union(_pair_edges(appearances))
-
-
 def _game_vertices(games: DataFrame) -> DataFrame:
     home_won = F.col("home_team_wins") == 1
     winner = F.when(home_won, F.col("home_team_id")).otherwise(F.col("visitor_team_id"))

@@ -6,6 +6,9 @@ points per game of their latest season.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,10 @@ from accrete.operators.cumulative import GrowingHistory
 from accrete.operators.keyed import deduplicate
 from accrete.operators.ordering import top_rows
 from accrete.operators.scd import Type2History
-from accrete.sources.folders import materialize
-from accrete.sources.inputs import read_input
+from accrete.sources.by_key import merge_into
+from accrete.sources.folders import materialize, new_folder
+from accrete.sources.inputs import SCHEMAS, read_input
+from accrete.sources.layouts import Bucketed
 from accrete.sources.literals import period_spine
 from accrete.sources.tables import LoadRefused, Table, TableSpec
 
@@ -54,6 +59,7 @@ PLAYERS = TableSpec(
     key=["player_name", "current_season"],
     partition="current_season",
     labels={"scoring_grade": SCORING_GRADES.labels},
+    layout=Bucketed(["player_name"]),
 )
 PLAYERS_CLASSIFIED = TableSpec(
     "players_classified",
@@ -62,6 +68,7 @@ PLAYERS_CLASSIFIED = TableSpec(
     key=["player_name", "current_season"],
     partition="current_season",
     labels={"scoring_class": SCORING_CLASSES.labels},
+    layout=Bucketed(["player_name"]),
 )
 PLAYERS_SCD = TableSpec(
     "players_scd",
@@ -70,6 +77,16 @@ PLAYERS_SCD = TableSpec(
     key=["player_name", "start_season", "current_season"],
     partition="current_season",
     labels={"scoring_class": SCORING_CLASSES.labels},
+    layout=Bucketed(["player_name"]),
+)
+
+# The seasons as they were first delivered, and the correction that is in force for each.
+SEASON_KEY = ["player_name", "season"]
+SEASON_RECORDS = TableSpec(
+    "player_season_records", SCHEMAS["player_seasons"], key=SEASON_KEY, partition="season"
+)
+SEASON_CORRECTIONS = TableSpec(
+    "player_season_corrections_in_force", SCHEMAS["player_season_corrections"], key=SEASON_KEY
 )
 
 
@@ -85,7 +102,7 @@ def players_cumulative_load(
     seasons = read_input(spark, data_dir, "player_seasons")
     table = PLAYERS.open(spark, warehouse)
     previous = _stored_snapshot(table, seasons, season - 1)
-    table.overwrite(_graded(CAREERS.step(previous, seasons, season)), [season])
+    table.overwrite(graded(CAREERS.step(previous, seasons, season)), [season])
     return table.read([season])
 
 
@@ -99,7 +116,7 @@ def players_cumulative_backfill(
     """
     snapshots = CAREERS.backfill(_tracked_seasons(spark, data_dir), season, attributes="greatest")
     table = PLAYERS_CLASSIFIED.open(spark, warehouse)
-    table.overwrite(table.regrouped(_classified(snapshots)))
+    table.overwrite(classified(snapshots))
     return table.read()
 
 
@@ -171,10 +188,12 @@ def players_scd_incremental(
     """
     table = PLAYERS_SCD.open(spark, warehouse)
     previous = _stored_history(table, data_dir, season - 1)
-    snapshot = PLAYERS_CLASSIFIED.find(spark, warehouse, season)
-    if snapshot is None:
+    kept = (spec.open(spark, warehouse) for spec in (PLAYERS_CLASSIFIED, PLAYERS))
+    if snapshots := next((it for it in kept if it.has_partition(season)), None):
+        snapshot = classified(snapshots.read_by_key([season])).where("is_active")
+    else:
         played = _tracked_seasons(spark, data_dir).where(F.col("season") == season)
-        snapshot = _classified(CAREERS.snapshot(played, season))
+        snapshot = classified(CAREERS.snapshot(played, season))
     table.overwrite(CLASS_HISTORY.step(previous, snapshot, season, is_active=False), [season])
     return table.read([season])
 
@@ -185,31 +204,30 @@ def players_scd_restatement(
 ) -> DataFrame:
     """Apply corrected past seasons to the stored history, and flag the runs that they changed.
 
-    The latest delivery for a player and season replaces it, adds it or withdraws it. Only players
-    with a correction are rebuilt, and the raw rows must still hold their whole careers.
+    The latest delivery for a player and season replaces it, adds it or withdraws it. Corrections
+    are kept in the warehouse, so later ones don't undo them. Only players with a correction are
+    rebuilt, and the raw rows must still hold their whole careers.
     """
-    table, key = PLAYERS_SCD.open(spark, warehouse), ["player_name", "season"]
+    warehouse = warehouse or new_folder(spark)
+    table, key = PLAYERS_SCD.open(spark, warehouse), SEASON_KEY
     stored = _stored_history(table, data_dir, season)
-    delivered = read_input(spark, data_dir, "player_season_corrections")
-    delivered = delivered.where(F.col("season").between(FIRST_SEASON, season))
-    corrections = materialize(
-        deduplicate(delivered, key, ["delivered_date", "correction_id"], ["pts", "is_withdrawn"])
-    )
+    in_history = F.col("season").between(FIRST_SEASON, season)
+    delivered = read_input(spark, data_dir, "player_season_corrections").where(in_history)
+    corrections = keep_corrections(delivered, warehouse).read().where(in_history)
 
     def of_corrected(rows: DataFrame) -> DataFrame:
         return rows.join(corrections, "player_name", "left_semi")
 
     original = materialize(of_corrected(_tracked_seasons(spark, data_dir)).select(*key, "pts"))
-    known = original.join(corrections, key, "left_anti")
-    known = known.unionByName(corrections, allowMissingColumns=True)
+    known = with_corrections(original, corrections)
     each_season = F.explode(F.sequence("start_season", "end_season"))
     played = of_corrected(stored.where("is_active")).withColumn("season", each_season)
     if lacking := played.join(known, key, "left_anti").select(*key).take(3):
         raise LoadRefused(f"{table.spec.name}: the raw rows lack seasons such as {lacking}")
 
-    rebuilt = _history_of(known.where("is_withdrawn IS NOT TRUE"), season)
+    rebuilt = history_of(known.where("is_withdrawn IS NOT TRUE"), season)
     table.overwrite(stored.join(corrections, "player_name", "left_anti").union(rebuilt), [season])
-    restated = rebuilt.subtract(_history_of(original, season))
+    restated = rebuilt.subtract(history_of(original, season))
     flags = restated.select("player_name", "start_season", F.lit(True).alias("is_restated"))
     flagged = table.read([season]).join(flags, ["player_name", "start_season"], "left")
     return flagged.select(*stored.columns, F.isnotnull("is_restated").alias("is_restated"))
@@ -256,27 +274,52 @@ def top_scoring_seasons(spark: SparkSession, data_dir: str, count: int = 100) ->
     return best.select("place", *seasons.columns)
 
 
-def class_history(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
-    """The type-2 history as of a season, straight from the raw rows."""
-    return _history_of(_tracked_seasons(spark, data_dir), season)
+def class_history(
+    spark: SparkSession, data_dir: str, season: int, warehouse: str | None = None
+) -> DataFrame:
+    """The type-2 history as of a season, from the latest stored snapshot and the raw rows after it."""
+    seasons = _tracked_seasons(spark, data_dir)
+    if warehouse and (stored := PLAYERS.open(spark, warehouse).partitions()):
+        latest = max(map(int, stored))
+        played = tracked(CAREERS.unnest(PLAYERS.require(spark, warehouse, latest)))
+        later = seasons.where(F.col("season") > latest)
+        seasons = played.unionByName(later, allowMissingColumns=True)
+    return history_of(seasons, season)
+
+
+def history_of(seasons: DataFrame, season: int) -> DataFrame:
+    """The type-2 history as of a season, straight from season rows."""
+    return CLASS_HISTORY.from_spans(CAREERS.spans(_classes(seasons), season), season)
 
 
-def _history_of(seasons: DataFrame, season: int) -> DataFrame:
-    return CLASS_HISTORY.from_spans(CAREERS.spans(_classes(seasons), season), season)
+def tracked(seasons: DataFrame) -> DataFrame:
+    """The rows from the first season on that histories and corrections cover."""
+    return seasons.where(F.col("season") >= FIRST_SEASON)
 
 
-def _tracked_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "player_seasons").where(F.col("season") >= FIRST_SEASON)
+def record_seasons(rows: DataFrame, warehouse: str, seasons: Sequence[int]) -> None:
+    """Keep the raw rows of some seasons. Two different ones for a player and season are refused."""
+    recorded = rows.where(F.col("season").isin(*seasons)).select(SEASON_RECORDS.schema.names)
+    SEASON_RECORDS.open(rows.sparkSession, warehouse).overwrite(recorded.distinct(), seasons)
 
 
-def _classes(seasons: DataFrame) -> DataFrame:
-    """The scoring class of every player and season played."""
-    scoring_class = SCORING_CLASSES.classify(F.col("pts")).alias("scoring_class")
-    played = CAREERS.distinct_periods(seasons, ["pts"])
-    return played.select("player_name", "season", scoring_class)
+def keep_corrections(delivery: DataFrame, warehouse: str) -> Table:
+    """Merge a delivery into the corrections in force: the latest wins, and then the greatest id."""
+    table = SEASON_CORRECTIONS.open(delivery.sparkSession, warehouse)
+    winners = partial(deduplicate, keys=SEASON_KEY, highest=["delivered_date", "correction_id"])
+    delivered = winners(table.spec.conform(delivery))
+    merge_into(table, delivered, SEASON_KEY, lambda old, new: winners(old.unionByName(new)))
+    return table
+
 
+def with_corrections(seasons: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Season rows, replaced or added to by corrections. Withdrawn ones are still among them."""
+    uncorrected = seasons.join(corrections, SEASON_KEY, "left_anti")
+    return uncorrected.unionByName(corrections, allowMissingColumns=True)
 
-def _graded(snapshot: DataFrame) -> DataFrame:
+
+def graded(snapshot: DataFrame) -> DataFrame:
+    """A snapshot with each player's grade and idle years."""
     return snapshot.withColumns(
         {
             "scoring_grade": SCORING_GRADES.classify(CAREERS.latest("pts")),
@@ -285,7 +328,8 @@ def _graded(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def _classified(snapshot: DataFrame) -> DataFrame:
+def classified(snapshot: DataFrame) -> DataFrame:
+    """A snapshot with each player's scoring class, idle years and activity."""
     return snapshot.withColumns(
         {
             "scoring_class": SCORING_CLASSES.classify(CAREERS.latest("pts")),
@@ -295,14 +339,25 @@ def _classified(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def _tracked_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracked(read_input(spark, data_dir, "player_seasons"))
+
+
+def _classes(seasons: DataFrame) -> DataFrame:
+    """The scoring class of every player and season played."""
+    scoring_class = SCORING_CLASSES.classify(F.col("pts")).alias("scoring_class")
+    played = CAREERS.distinct_periods(seasons, ["pts"])
+    return played.select("player_name", "season", scoring_class)
+
+
 def _snapshot(spark: SparkSession, data_dir: str, warehouse: str | None, season: int) -> DataFrame:
     if (stored := PLAYERS.find(spark, warehouse, season)) is not None:
         return stored
-    return _graded(CAREERS.snapshot(read_input(spark, data_dir, "player_seasons"), season))
+    return graded(CAREERS.snapshot(read_input(spark, data_dir, "player_seasons"), season))
 
 
 def _stored_snapshot(table: Table, seasons: DataFrame, season: int) -> DataFrame:
-    return table.read_or_seed(season, lambda: _graded(CAREERS.snapshot(seasons, season)))
+    return table.read_or_seed(season, lambda: graded(CAREERS.snapshot(seasons, season)))
 
 
 def _stored_history(table: Table, data_dir: str, season: int) -> DataFrame:

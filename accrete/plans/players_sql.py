@@ -11,21 +11,25 @@ def scoring_class(pts: str) -> str:
         WHEN {pts} > 15 THEN 'good' WHEN {pts} > 10 THEN 'average' ELSE 'bad' END"""
 
 
-def _snapshot(season: int) -> str:
+def _snapshots(first: int, last: int, seasons: str = "player_seasons") -> str:
     return f"""
-    SELECT * EXCLUDE (pts, last_season),
+    SELECT * EXCLUDE (y, pts, last_season),
            CASE WHEN isnan(pts) THEN 'F' WHEN pts > 25 THEN 'A' WHEN pts > 20 THEN 'B'
                 WHEN pts > 15 THEN 'C' WHEN pts > 10 THEN 'D' WHEN pts > 5 THEN 'E'
                 ELSE 'F' END AS scoring_grade,
-           {season} - last_season AS years_since_last_season,
-           {season} AS current_season
-    FROM (SELECT player_name, {_LATEST_ATTRIBUTES}, {_SEASON_STATS} AS season_stats,
+           y::INT - last_season AS years_since_last_season, y::INT AS current_season
+    FROM (SELECT player_name, y, {_LATEST_ATTRIBUTES}, {_SEASON_STATS} AS season_stats,
                  last(pts ORDER BY season) AS pts, max(season) AS last_season
-          FROM (SELECT DISTINCT * FROM player_seasons WHERE season <= {season})
-          GROUP BY player_name)"""
+          FROM (SELECT DISTINCT * FROM {seasons})
+          JOIN generate_series({first}, {last}) years(y) ON season <= y
+          GROUP BY player_name, y)"""
+
+
+def _snapshot(season: int) -> str:
+    return _snapshots(season, season)
 
 
-def _states(through: int, seasons: str = "player_seasons") -> str:
+def states(through: int, seasons: str = "player_seasons") -> str:
     return f"""
     SELECT player_name, y::INT AS current_season, {_SEASON_STATS} AS season_stats,
            {scoring_class("last(pts ORDER BY season)")} AS scoring_class,
@@ -42,7 +46,7 @@ def _history(through: int, seasons: str = "player_seasons") -> str:
     FROM (SELECT *, current_season AS y, current_season - row_number() OVER (
                      PARTITION BY player_name, scoring_class, is_active ORDER BY current_season
                  ) AS island
-          FROM ({_states(through, seasons)}))
+          FROM ({states(through, seasons)}))
     GROUP BY player_name, scoring_class, is_active, island"""
 
 
@@ -50,7 +54,7 @@ PLAYERS_CUMULATIVE_LOAD = _snapshot(2022)
 
 PLAYERS_CUMULATIVE_BACKFILL = f"""
 SELECT fixed.*, season_stats, scoring_class, years_since_last_season, current_season, is_active
-FROM ({_states(2022)})
+FROM ({states(2022)})
 JOIN (SELECT player_name, {_GREATEST_ATTRIBUTES}
       FROM player_seasons WHERE season BETWEEN 1996 AND 2022 GROUP BY 1) fixed USING (player_name)
 """
@@ -75,7 +79,7 @@ FROM (SELECT DISTINCT * FROM player_seasons WHERE season <= 2022)
 """
 
 PLAYERS_STREAKS = f"""
-WITH states AS ({_states(2021)}),
+WITH states AS ({states(2021)}),
 compared AS (
     SELECT now.player_name, now.current_season, now.scoring_class, now.is_active,
            was.scoring_class AS previous_scoring_class, was.is_active AS previous_is_active,
@@ -92,14 +96,27 @@ PLAYERS_SCD_BACKFILL = _history(2021)
 
 PLAYERS_SCD_INCREMENTAL = _history(2022)
 
-PLAYERS_SCD_RESTATEMENT = f"""
-WITH winners AS (
+_CORRECTED = """winners AS (
     FROM player_season_corrections QUALIFY row_number() OVER (
         PARTITION BY player_name, season
         ORDER BY delivered_date DESC NULLS LAST, correction_id DESC) = 1),
 corrected AS (
     FROM player_seasons ANTI JOIN winners USING (player_name, season)
-    UNION ALL BY NAME FROM winners WHERE is_withdrawn IS NOT TRUE),
+    UNION ALL BY NAME FROM winners WHERE is_withdrawn IS NOT TRUE)"""
+
+PLAYERS_CORRECTIONS_RUN = f"""
+WITH {_CORRECTED},
+was AS ({_snapshots(1996, 2022, "player_seasons WHERE season >= 1996")}),
+now AS ({_snapshots(1996, 2022, "corrected WHERE season >= 1996")})
+SELECT player_name, current_season,
+       CASE WHEN was.scoring_grade IS NULL THEN 'inserted'
+            WHEN now.scoring_grade IS NULL THEN 'deleted' ELSE 'updated' END AS change_type,
+       now.* EXCLUDE (player_name, current_season)
+FROM was FULL JOIN now USING (player_name, current_season) WHERE was IS DISTINCT FROM now
+"""
+
+PLAYERS_SCD_RESTATEMENT = f"""
+WITH {_CORRECTED},
 was AS ({_history(2022)}), now AS ({_history(2022, "corrected")})
 SELECT *, false AS is_restated FROM (FROM now INTERSECT FROM was)
 UNION ALL SELECT *, true FROM (FROM now EXCEPT FROM was)

@@ -19,10 +19,11 @@ from accrete.jobs import job
 from accrete.operators.datelists import pack_days, packed_days
 from accrete.operators.information import column_entropy, mix_drift, value_distribution
 from accrete.operators.sketches import DailySketches
+from accrete.sources.compaction import DEFAULT_FILE_BYTES, compact
 from accrete.sources.deliveries import Deliveries
 from accrete.sources.folders import materialize
 from accrete.sources.inputs import read_input
-from accrete.sources.tables import Table, TableSpec
+from accrete.sources.tables import LoadRefused, Table, TableSpec
 
 # The month that reports cover unless they are given another.
 FIRST_DAY = date(2023, 1, 1)
@@ -67,17 +68,21 @@ def dated(events: DataFrame) -> DataFrame:
     return events.select("*", day, F.lit(1).alias("hits")).where(F.isnotnull("event_date"))
 
 
-def by_day(events: DataFrame) -> DataFrame:
-    """Raw hits as they are stored, brought together by day so that each day gets few files."""
+def as_stored(events: DataFrame) -> DataFrame:
+    """Raw hits in the columns of the table of hits by day."""
     text, is_valid = F.col("event_time"), F.isnotnull("event_date")
     return (
         events.withColumn("event_date", parse_day(text))
         .withColumn("bad_time", F.when(~is_valid, text))
         .withColumn("event_time", F.when(is_valid, text.cast("timestamp_ntz")))
-        .hint("rebalance", "event_date")
     )
 
 
+def by_day(events: DataFrame) -> DataFrame:
+    """Raw hits as they are stored, brought together by day so that each day gets few files."""
+    return as_stored(events).hint("rebalance", "event_date")
+
+
 def hits_with_bad_time(table: Table) -> DataFrame:
     """The hits that were set aside for want of a valid time, exactly as they came."""
     set_aside = table.read([None]).withColumn("event_time", F.col("bad_time"))
@@ -160,6 +165,45 @@ def host_hits(events: DataFrame) -> DataFrame:
     )
 
 
+def ingest_new_files(table: Table, data_dir: str) -> DataFrame | None:
+    """Add the raw files that the table of hits by day lacks. Returns their rows, if there were any."""
+    deliveries = Deliveries(table)
+    if not (files := deliveries.new_files(data_dir, "web_events")):
+        return None
+    events = deliveries.read(files, data_dir, "web_events")
+    table.append(by_day(events), mark=deliveries.receipt(files))
+    return events
+
+
+def compact_events(
+    spark: SparkSession, warehouse: str, target_bytes: int = DEFAULT_FILE_BYTES
+) -> DataFrame:
+    """Merge each day's small files in the table of hits by day, and report the days as they are.
+
+    No raw row is read, and later loads go on from the compacted table. Files that earlier runs
+    wrote are never deleted here: the table's ``unused_paths`` lists the replaced ones to expire.
+    """
+    table = EVENTS_BY_DAY.open(spark, warehouse)
+    if not table.exists():
+        raise LoadRefused(f"{table.spec.name}: the table has not been loaded")
+    return compact_days(table, target_bytes)
+
+
+def compact_days(table: Table, target_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+    """``compact_events`` for an open table, which frees the replaced files of its own loads."""
+    day = F.col("partition").try_cast("date").alias("event_date")
+    before = materialize(table.files().groupBy(day).agg(F.count("*").alias("files_before")))
+    compact(table, target_bytes)
+    table.free_own_replaced()
+    sizes = F.count("*").alias("files_after"), F.sum("bytes").alias("bytes_after")
+    days = table.read(table.partitions()).groupBy("event_date")
+    return (
+        days.agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"), *_span())
+        .join(before, "event_date")
+        .join(table.files().groupBy(day).agg(*sizes), "event_date")
+    )
+
+
 @job
 def web_events_day_load(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
@@ -184,10 +228,7 @@ def web_events_daily_ingest(
     Without new files nothing changes, and the latest load is reported again.
     """
     table = EVENTS_BY_DAY.open(spark, warehouse)
-    deliveries = Deliveries(table)
-    if files := deliveries.new_files(data_dir, "web_events"):
-        events = deliveries.read(files, data_dir, "web_events")
-        table.append(by_day(events), mark=deliveries.receipt(files))
+    ingest_new_files(table, data_dir)
     return _day_report(table.latest_load()[1])
 
 
@@ -252,7 +293,7 @@ def rolling_active_users_approx(
         arrived = materialize(VISITOR_SKETCHES.build(events.dropna(subset=["host", "user_id"])))
         touched = days_of(arrived)
         merged = VISITOR_SKETCHES.merge(table.read(touched), arrived)
-        table.overwrite(table.regrouped(merged), touched, mark=deliveries.receipt(files))
+        table.overwrite(merged, touched, mark=deliveries.receipt(files))
 
     spans = {"weekly_users": 7, "monthly_users": 31}
     days = day_range(first - timedelta(days=max(spans.values()) - 1), last)
@@ -263,6 +304,9 @@ def _day_report(stored: DataFrame) -> DataFrame:
     return stored.groupBy("event_date").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.isnull("user_id")).alias("n_anonymous"),
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
+        *_span(),
     )
+
+
+def _span() -> tuple[Column, Column]:
+    return F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")

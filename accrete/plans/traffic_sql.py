@@ -64,3 +64,9 @@ JOIN generate_series(DATE '2023-01-01', DATE '2023-01-31', INTERVAL 1 DAY) dates
   ON day BETWEEN d::DATE - 30 AND d::DATE
 WHERE host IS NOT NULL AND user_id IS NOT NULL GROUP BY host, d
 """
+
+HOST_PERIOD_VISITORS = f"""
+SELECT host, day - (isodow(day) - 1)::INT AS period_start, count(*) AS hits,
+       count(DISTINCT user_id) AS visitors
+FROM ({HITS}) WHERE host IS NOT NULL GROUP BY ALL
+"""

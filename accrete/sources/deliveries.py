@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import json
-import uuid
+import re
 from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
@@ -13,29 +12,50 @@ from pyspark.sql import functions as F
 from accrete.sources.folders import Folder
 from accrete.sources.inputs import SCHEMAS, input_path
 from accrete.sources.literals import literal_rows
-from accrete.sources.tables import LoadRefused, Table
+from accrete.sources.tables import LoadRefused, Table, TableSpec
 
+_ENTRY = "name string, version string"
+_RECEIPTS = TableSpec("_ledger", f"{_ENTRY}, load int", partition="load")
 _IN_PART = "in part"
 
 
-class Deliveries:
-    """What a table has taken in: files by their path, or any other delivery by a name.
+class Ledger:
+    """What a table has taken in, as a table of its own with a ``name`` and ``version`` for each.
 
-    A receipt lists them all. A load leaves the receipt's name as the table's mark, which is
-    published together with the rows, so the two agree wherever a job stops.
+    Every load adds one numbered receipt, of just what it brings. It then leaves the range of valid
+    receipts as the table's mark, which is published together with the rows. So the two agree
+    wherever a job stops, and the receipt of a load that never finished is replaced by the next.
     """
 
     def __init__(self, table: Table):
         self._table, self._spark = table, table.spark
-        self._receipts = Folder(table.spark, f"{table.path}/_receipts")
+        self._receipts = _RECEIPTS.open(table.spark, table.path)
 
-    def taken(self) -> dict[str, str]:
-        """Each delivery with its version, which for a file is its size and time."""
-        if not self._table.exists():
-            return {}
-        if not ((mark := self._table.mark()) and self._receipts.contains(mark)):
-            raise LoadRefused(f"{self._table.spec.name}: it is not known which files it came from")
-        return json.loads(self._receipts.read_text(mark))
+    def loads(self) -> range:
+        """The numbers of the loads that make up the table."""
+        bounds = re.fullmatch(r"loads (\d+) to (\d+)", self._table.mark() or "")
+        return range(int(bounds[1]), int(bounds[2]) + 1) if bounds else range(0)
+
+    def taken(self) -> DataFrame:
+        """Every entry, with the number of its ``load``."""
+        if self._table.exists() and not self.loads():
+            raise LoadRefused(f"{self._table.spec.name}: it is not known what it was loaded from")
+        return self._receipts.read(self.loads())
+
+    def receipt(self, added: DataFrame | Mapping[str, str], afresh: bool = False) -> str:
+        """The mark for a load that adds these entries, or starts ``afresh`` with them alone."""
+        if not isinstance(added, DataFrame):
+            added = literal_rows(self._spark, added.items(), _ENTRY).coalesce(1)
+        loads = self.loads()
+        self._receipts.overwrite(added.withColumn("load", F.lit(loads.stop)), [loads.stop])
+        return f"loads {loads.stop if afresh else loads.start} to {loads.stop}"
+
+
+class Deliveries(Ledger):
+    """A ledger of files, by path with their size and time, and of other deliveries by a name.
+
+    Listings are compared with it in Spark, and only the paths that a load has to read come back.
+    """
 
     def new_files(self, data_dir: str, name: str, or_rewritten: bool = False) -> dict[str, str]:
         """The files of a raw input that the table lacks, for a load that takes them whole.
@@ -43,22 +63,22 @@ class Deliveries:
         Nothing tells which rows are new in a file that was rewritten or taken in part. It is
         refused, unless the caller takes it ``or_rewritten`` because repeated rows do no harm.
         """
-        taken = self.taken()
-        files = dict(self._files(data_dir, name).items() - taken.items())
-        if not or_rewritten and (unclear := sorted(files.keys() & taken.keys())):
+        files = self._lacking(data_dir, name).collect()
+        if not or_rewritten and (unclear := [file.name for file in files if file.taken_as]):
             raise LoadRefused(f"{self._table.spec.name}: holds other rows of {unclear[0]} already")
-        return files
+        return {file.name: file.version for file in files}
 
     def waiting_rows(self, data_dir: str, name: str, or_in_part: bool = False) -> DataFrame:
         """The rows of the files that no load has seen as they are now, ``or_in_part`` only."""
-        taken, files = self.taken(), self.new_files(data_dir, name, or_rewritten=True)
-        waiting = [path for path in files if or_in_part or taken.get(path) != _IN_PART]
-        return self.read(waiting, data_dir, name)
+        files = self._lacking(data_dir, name)
+        if not or_in_part:
+            files = files.where(~F.col("taken_as").eqNullSafe(_IN_PART))
+        return self.read([file.name for file in files.collect()], data_dir, name)
 
     def everything(self, data_dir: str, name: str) -> tuple[DataFrame, str]:
         """All rows of a raw input, and the receipt for a table that holds those alone."""
-        files = self._listing(input_path(data_dir, name))
-        return self.read(files, data_dir, name), self._publish(files)
+        files = dict(self._listing([input_path(data_dir, name)]).collect())
+        return self.read(files, data_dir, name), self.receipt(files, afresh=True)
 
     def read(self, files: Collection[str], data_dir: str, name: str) -> DataFrame:
         """Some files of a raw input, with any columns that the names of its subfolders hold."""
@@ -67,33 +87,33 @@ class Deliveries:
         reader = self._spark.read.schema(SCHEMAS[name]).option("basePath", data_dir)
         return reader.parquet(*sorted(files))
 
-    def receipt(self, added: Mapping[str, str]) -> str:
-        """The mark for a load that adds these deliveries."""
-        return self._publish({**self.taken(), **added})
+    def take_once(self, name: str, rows: DataFrame) -> bool:
+        """Append rows that go by a name, such as a night's, unless they are there.
 
-    def receipt_if_new(self, name: str, rows: DataFrame) -> str | None:
-        """The mark for adding rows that go by a name, such as a night's, unless they are there.
-
-        Their files count as taken in part, so that no row comes in both by name and by file.
+        Returns whether they are the table's latest load. Their files count as taken in part, so
+        that no row comes in both by name and by file.
         """
         taken = self.taken()
-        if name in taken:
-            return None
-        files = self._listing(*paths) if (paths := list(map(unquote, rows.inputFiles()))) else {}
-        if whole := sorted(path for path in files if taken.get(path, _IN_PART) != _IN_PART):
-            raise LoadRefused(f"{self._table.spec.name}: {whole[0]} has been loaded as a whole")
-        return self.receipt(dict.fromkeys([name, *files], _IN_PART))
-
-    def _files(self, data_dir: str, name: str) -> dict[str, str]:
-        path = input_path(data_dir, name)
-        return self._listing(path) if Folder(self._spark, path).exists() else {}
-
-    def _listing(self, *paths: str) -> dict[str, str]:
+        if earlier := taken.where(F.col("name") == name).first():
+            return earlier.load == self.loads()[-1]
+        files = self._listing(list(map(unquote, rows.inputFiles()))).select("name")
+        if whole := taken.where(F.col("version") != _IN_PART).join(files, "name").first():
+            raise LoadRefused(f"{self._table.spec.name}: {whole.name} has been loaded as a whole")
+        names = literal_rows(self._spark, [[name]], "name string")
+        names = names.union(files.join(taken, "name", "left_anti")).hint("rebalance")
+        self._table.append(rows, mark=self.receipt(names.withColumn("version", F.lit(_IN_PART))))
+        return True
+
+    def _lacking(self, data_dir: str, name: str) -> DataFrame:
+        """The files that the ledger lacks as they are now, and what they were last ``taken_as``."""
+        path, taken = input_path(data_dir, name), self.taken()
+        files = self._listing([path] if Folder(self._spark, path).exists() else [])
+        latest = taken.groupBy("name").agg(F.max_by("version", "load").alias("taken_as"))
+        return files.join(taken, ["name", "version"], "left_anti").join(latest, "name", "left")
+
+    def _listing(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return literal_rows(self._spark, [], _ENTRY)
         version = F.concat_ws(" ", "length", F.unix_millis("modificationTime"))
-        files = self._spark.read.format("binaryFile").load(list(paths))
-        return dict(files.select("path", version).collect())
-
-    def _publish(self, deliveries: Mapping[str, str]) -> str:
-        name = f"{uuid.uuid4().hex}.json"
-        self._receipts.publish_text(name, json.dumps(deliveries))
-        return name
+        files = self._spark.read.format("binaryFile").load(paths)
+        return files.select("path", version).toDF("name", "version")

@@ -1,7 +1,7 @@
 """Stored Parquet tables with a declared schema, a checked key and all-or-nothing loads.
 
-A load goes through three steps: Spark writes the rows to a new folder, the key is audited there,
-and a small version file then makes the folder part of the table::
+Spark writes a load's rows to a new folder and audits their key on the way. A small version file
+then makes the folder part of the table::
 
     players/write=3f9c.../current_season=2021/part-....parquet
     players/write=a71e.../current_season=2022/part-....parquet
@@ -15,25 +15,31 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from accrete.functions.labels import require_label
-from accrete.operators.quality import key_violations
+from accrete.operators.quality import KeyAudit
 from accrete.sources.folders import Folder, new_folder
+from accrete.sources.layouts import Layout, Ranged
 from accrete.sources.literals import literal_rows
 
 # The folder name that Spark gives to a null partition value. An unpartitioned table counts as one
 # such partition.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Folders, relative to the table, by the name of their partition.
+# The column that names a file, relative to its table.
+FILE = "_file"
+
+# Folders relative to the table, by the name of their partition. Of a folder that has been replaced
+# in part, the remaining files are listed.
 _Folders = dict[str, list[str]]
 
 
@@ -47,7 +53,7 @@ class TableSpec:
 
     ``key`` columns are never null and never repeat together. Only the partitions that a load
     touches are audited, so the key has to determine the ``partition``. ``labels`` lists the only
-    values that a text column may hold.
+    values that a text column may hold. Without a ``layout``, files hold ranges of the key, if any.
     """
 
     name: str
@@ -55,6 +61,12 @@ class TableSpec:
     key: Sequence[str] = ()
     partition: str | None = None
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    layout: Layout | None = None
+
+    @cached_property
+    def files(self) -> Layout:
+        order = [name for name in self.key if name != self.partition]
+        return self.layout or (Ranged(order) if order else Layout())
 
     @cached_property
     def schema(self) -> StructType:
@@ -75,13 +87,20 @@ class TableSpec:
     def find(
         self, spark: SparkSession, warehouse: str | None, partition: object = None
     ) -> DataFrame | None:
-        """The table's rows, or one partition's, if there is a warehouse and it holds them."""
+        """The table's rows, or one partition's. None if there is no warehouse or it lacks the table.
+
+        A table that is kept but lacks the partition is refused. The raw input may then hold no
+        more than the latest period, so that nothing can stand in for it.
+        """
         if warehouse is None:
             return None
         table = self.open(spark, warehouse)
         if partition is None:
             return table.read() if table.exists() else None
-        return table.read([partition]) if table.has_partition(partition) else None
+        if not table.partitions():
+            return None
+        table.require(partition)
+        return table.read([partition])
 
     def require(self, spark: SparkSession, warehouse: str, partition: object = None) -> DataFrame:
         """Like ``find``, for a job that must not answer from anything else."""
@@ -113,6 +132,7 @@ class Table:
         self.path = path
         self._versions = Folder(spark, f"{path}/_versions")
         self._seen: _Version | None = None
+        self._own_folders: list[str] = []
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -125,6 +145,10 @@ class Table:
         """Whether that partition was loaded, even if with no rows."""
         return _partition_name(value) in self._current().folders
 
+    def require(self, partition: object) -> None:
+        if not self.has_partition(partition):
+            raise LoadRefused(f"{self.spec.name}: {partition} has not been loaded")
+
     def partitions(self) -> list[str]:
         """The loaded partitions other than null, as sorted text."""
         return sorted(self._current().folders.keys() - {_NULL_PARTITION})
@@ -137,21 +161,43 @@ class Table:
         """
         if not self.partitions():
             self.overwrite(seed(), [partition])
-        if not self.has_partition(partition):
-            raise LoadRefused(f"{self.spec.name}: {partition} has not been loaded")
-        return self.read([partition])
+        self.require(partition)
+        return self.read_by_key([partition])
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows of some or all partitions. Later loads don't change what the result shows."""
-        folders = self._current().folders
-        if partitions is not None:
-            folders = {name: folders.get(name, []) for name in map(_partition_name, partitions)}
-        return self._scan(folders)
+        return self._scan(self._entries(partitions))
+
+    def read_by_key(self, partitions: Iterable | None = None) -> DataFrame:
+        """Like ``read``, for rows that will be joined or filtered by key: buckets stay buckets."""
+        return self._scan(self._entries(partitions), self.spec.files)
+
+    def read_with_files(self, partitions: Iterable | None = None) -> DataFrame:
+        """Like ``read``, with the ``FILE`` that each row lies in."""
+        return self.read_files(self._entries(partitions))
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some files, each with its ``FILE``."""
+        # The path is a URI, in which a plus sign stands for itself.
+        path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))" if files else "''")
+        return self._scan(files).withColumn(FILE, _relative(path))
+
+    def files(self) -> DataFrame:
+        """Each ``FILE`` of the table with its ``bytes``, and its ``partition`` as text."""
+        if not (paths := self.paths()):
+            return literal_rows(self.spark, [], f"{FILE} string, bytes bigint, partition string")
+        listed = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        file = _relative(F.col("path"))
+        partition = F.regexp_extract(file, "/[^/=]+=([^/]*)/", 1)
+        return listed.select(file, "length", partition).toDF(FILE, "bytes", "partition")
 
     def latest_load(self) -> tuple[list[str], DataFrame]:
-        """The partitions that the latest load wrote rows to, as text, and those rows."""
+        """The partitions that the latest load wrote rows to, as text, and those rows.
+
+        There are none once files have been replaced, which mixes the rows of several loads.
+        """
         written = self._current().written
-        return list(written), self._scan(written)
+        return list(written), self._scan(_flat(written))
 
     def overwrite(
         self, rows: DataFrame, partitions: Iterable | None = None, mark: object = None
@@ -173,9 +219,29 @@ class Table:
         written = self._write(rows)
         dropped = set(map(_partition_name, dropping))
         kept = {name: held for name, held in current.folders.items() if name not in dropped}
+        if self.spec.key and (beside := _flat({name: kept.get(name, []) for name in written})):
+            key, added = list(self.spec.key), self._scan(_flat(written))
+            stored = self._scan(beside, self.spec.files)
+            if repeated := stored.join(added, key, "left_semi").select(key).first():
+                raise LoadRefused(f"{self.spec.name}: holds keys such as {repeated} already")
         grown = {name: kept.get(name, []) + added for name, added in written.items()}
         self._publish(current, kept | grown, written, mark)
 
+    def replace_files(self, files: Collection[str], rows: DataFrame, mark: object = None) -> None:
+        """Exchange some files for new rows in one step. No other file may hold one of their keys."""
+        current, replaced = self._current(), set(files)
+        opened, written = {_parent(file) for file in files}, self._write(rows)
+
+        def remaining(entries: list[str]) -> list[str]:
+            listed = (self._inside(entry) if entry in opened else [entry] for entry in entries)
+            return [entry for some in listed for entry in some if entry not in replaced]
+
+        folders = {
+            name: remaining(current.folders.get(name, [])) + written.get(name, [])
+            for name in current.folders | written
+        }
+        self._publish(current, folders, {}, mark)
+
     def regrouped(self, rows: DataFrame) -> DataFrame:
         """Rows brought together by partition, for a load whose every task would write to them all.
 
@@ -184,38 +250,55 @@ class Table:
         return rows.hint("rebalance", self.spec.partition)
 
     def paths(self) -> list[str]:
-        """The folders that hold the table's rows now, for tools that read plain Parquet."""
-        return self._paths(self._current().folders)
+        """The folders and files that hold the rows now, for tools that read plain Parquet."""
+        return [f"{self.path}/{entry}" for entry in self._entries()]
 
     def unused_paths(self) -> list[str]:
-        """Folders of replaced or failed loads, for a retention policy to expire between runs."""
-        folders = self._current().folders.values()
-        used = {folder.split("/")[0] for partition in folders for folder in partition}
-        unused = sorted(set(Folder(self.spark, self.path).names()) - used)
-        return [f"{self.path}/{name}" for name in unused if name.startswith("write=")]
+        """What replaced or failed loads left behind, for a retention policy to expire between runs."""
+        loads = [name for name in Folder(self.spark, self.path).names() if name.startswith("write=")]
+        return self._unused_in(loads)
+
+    def free_own_replaced(self) -> None:
+        """Delete the files that were written through this very object and have been replaced since.
+
+        Results that were read before the replacement can no longer be computed.
+        """
+        for path in self._unused_in(self._own_folders):
+            Folder(self.spark, path).remove()
+
+    def _unused_in(self, loads: Iterable[str]) -> list[str]:
+        used = set(self._entries())
+        in_part = {str(parent) for entry in used for parent in PurePosixPath(entry).parents}
+
+        def unused(entries: Iterable[str]) -> Iterator[str]:
+            for entry in entries:
+                if entry in in_part:
+                    yield from unused(self._inside(entry))
+                elif entry not in used:
+                    yield f"{self.path}/{entry}"
+
+        return list(unused(loads))
 
     def _write(self, rows: DataFrame) -> _Folders:
-        folder = f"write={uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        writer = self.spec.conform(rows).write
-        if self.spec.partition is None:
-            writer.parquet(path)
+        spec, partition = self.spec, [self.spec.partition] if self.spec.partition else []
+        # In the order that the files will have, so that the audit needs no sort of its own.
+        audit = KeyAudit(spec.key, within=[*partition, *spec.files.columns])
+        dealt = audit.watch(spec.files.deal(spec.conform(rows), partition))
+        folder = spec.files.write(dealt, self.path, partition)
+        self._own_folders.append(folder)
+        if broken := audit.broken_key():
+            raise LoadRefused(f"{spec.name}: null or repeated keys, such as {broken}")
+        if not partition:
             return {_NULL_PARTITION: [folder]}
-        writer.partitionBy(self.spec.partition).parquet(path)
-        prefix = f"{self.spec.partition}="
-        return {
-            unquote(name.removeprefix(prefix)): [f"{folder}/{name}"]
-            for name in Folder(self.spark, path).names()
-            if name.startswith(prefix)
-        }
+        return {unquote(entry.rpartition("=")[2]): [entry] for entry in self._inside(folder)}
+
+    def _inside(self, folder: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/{folder}").names()
+        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
 
     def _publish(
         self, current: _Version, folders: _Folders, written: _Folders, mark: object
     ) -> None:
-        if self.spec.key and written:
-            touched = self._scan({name: folders[name] for name in written})
-            if broken := key_violations(touched, self.spec.key).sort(*self.spec.key).take(3):
-                raise LoadRefused(f"{self.spec.name}: null or repeated keys, such as {broken}")
         mark = current.mark if mark is None else str(mark)
         version = _Version(current.number + 1, mark, folders, written)
         self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
@@ -232,14 +315,29 @@ class Table:
     def _read_version(self, name: str) -> _Version:
         return _Version(**json.loads(self._versions.read_text(name)))
 
-    def _paths(self, folders: _Folders) -> list[str]:
-        return [f"{self.path}/{folder}" for partition in folders.values() for folder in partition]
+    def _entries(self, partitions: Iterable | None = None) -> list[str]:
+        folders = self._current().folders
+        if partitions is not None:
+            folders = {name: folders.get(name, []) for name in map(_partition_name, partitions)}
+        return _flat(folders)
 
-    def _scan(self, folders: _Folders) -> DataFrame:
-        if not (paths := self._paths(folders)):
+    def _scan(self, entries: Sequence[str], layout: Layout = Layout()) -> DataFrame:
+        if not entries:
             return literal_rows(self.spark, [], self.spec.columns)
-        reader = self.spark.read.schema(f"{self.spec.columns}, write string")
-        return reader.option("basePath", self.path).parquet(*paths).select(*self.spec.schema.names)
+        rows = layout.scan(self.spark, self.spec.columns, self.path, entries)
+        return rows.select(*self.spec.schema.names)
+
+
+def _flat(folders: _Folders) -> list[str]:
+    return [entry for entries in folders.values() for entry in entries]
+
+
+def _parent(entry: str) -> str:
+    return entry.rpartition("/")[0]
+
+
+def _relative(path: Column) -> Column:
+    return F.concat(F.lit("write="), F.substring_index(path, "/write=", -1))
 
 
 def _partition_name(value: object) -> str:

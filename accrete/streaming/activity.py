@@ -13,7 +13,8 @@ from accrete.jobs import job
 from accrete.operators.skew import in_groups_of
 from accrete.plans.activity_tables import HOST_ACTIVITY_REDUCED, USER_DEVICES_CUMULATED
 from accrete.plans.traffic import Traffic, dated, host_hits, may_share_day_with, tally
-from accrete.sources.folders import new_folder, scratch
+from accrete.sources.by_key import merge_into
+from accrete.sources.folders import new_folder
 from accrete.sources.inputs import read_input
 from accrete.sources.tables import TableSpec
 from accrete.streaming.replay import DEFAULT_BATCHES, replay_input, run_until_caught_up
@@ -21,13 +22,14 @@ from accrete.streaming.sinks import DEFAULT_PARTS, Journal, part_of, to_table
 
 LIVE_USER_DEVICES = TableSpec(
     "user_devices_cumulated_live",
-    "user_id string, browser_type string, active_days array<date>, part string",
-    partition="part",
+    "user_id string, browser_type string, active_days array<date>",
+    key=["user_id", "browser_type"],
 )
 LIVE_HOST_ACTIVITY = TableSpec(
     "host_activity_reduced_live",
-    f"{HOST_ACTIVITY_REDUCED.spec.columns}, part string",
-    partition="part",
+    HOST_ACTIVITY_REDUCED.spec.columns,
+    key=["host", "month_start"],
+    partition="month_start",
 )
 HOST_VISITS = TableSpec(
     "host_visits_journal",
@@ -36,19 +38,14 @@ HOST_VISITS = TableSpec(
 )
 
 
-def maintain_user_devices(
-    events: DataFrame, devices: DataFrame, warehouse: str, parts: int = DEFAULT_PARTS
-) -> DataStreamWriter:
+def maintain_user_devices(events: DataFrame, devices: DataFrame, warehouse: str) -> DataStreamWriter:
     """Merge each batch's days into the stored lists, of which every user and browser has one."""
     table = LIVE_USER_DEVICES.open(events.sparkSession, warehouse)
-    lists, part = USER_DEVICES_CUMULATED.lists, part_of(table, parts, "user_id")
+    lists = USER_DEVICES_CUMULATED.lists
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with scratch(batch.sparkSession) as store:
-            arrived = store(lists.collect(Traffic(dated(batch), devices).user_browser_days()))
-            touched = [name for (name,) in arrived.select(part).distinct().collect()]
-            merged = lists.merge(table.read(touched), arrived).select("*", part)
-            table.overwrite(table.regrouped(merged), touched, mark=batch_id)
+        arrived = lists.collect(Traffic(dated(batch), devices).user_browser_days())
+        merge_into(table, arrived, lists.keys, lists.merge, mark=batch_id)
 
     return to_table(events.select("user_id", "device_id", "event_time"), table, load)
 
@@ -62,18 +59,18 @@ def maintain_host_activity(
     host_day = ["host", "event_date"]
     by_visit = partial(tally, by=[*host_day, "user_id", "part"])
     visits = Journal(HOST_VISITS.open(spark, warehouse), by_visit)
-    part = part_of(table, parts, "host", F.col("month_start"))
+    month = month_start(F.col("event_date"))
+    part = part_of(visits.table, parts, "host", month)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         touched, arrived = visits.record(visits.merge(batch), batch_id)
         # Most of the journal's files hold few days, so a filter on the days skips nearly all.
         on_those_days = visits.table.read(touched).where(may_share_day_with(arrived))
         recounted = host_hits(in_groups_of(on_those_days, arrived, host_day))
-        patched = HOST_ACTIVITY_REDUCED.arrays.patch(table.read(touched), recounted)
-        table.overwrite(table.regrouped(patched.select("*", part)), touched, mark=batch_id)
+        changes = recounted.withColumn("month_start", month)
+        merge_into(table, changes, table.spec.key, HOST_ACTIVITY_REDUCED.arrays.patch, batch_id)
 
     hosted = dated(events).where(F.isnotnull("host"))
-    hosted = hosted.withColumn("month_start", month_start(F.col("event_date")))
     return to_table(hosted.select(*host_day, "user_id", "hits", part), table, load)
 
 
@@ -87,7 +84,7 @@ def stream_user_devices_cumulated(
     events = replay_input(spark, data_dir, "web_events", columns, warehouse, batches)
     devices = read_input(spark, data_dir, "devices")
     run_until_caught_up(maintain_user_devices(events, devices, warehouse))
-    return LIVE_USER_DEVICES.open(spark, warehouse).read().drop("part")
+    return LIVE_USER_DEVICES.open(spark, warehouse).read()
 
 
 @job
@@ -99,4 +96,4 @@ def stream_host_activity_reduced(
     columns = ["user_id", "host", "event_time"]
     events = replay_input(spark, data_dir, "web_events", columns, warehouse, batches)
     run_until_caught_up(maintain_host_activity(events, warehouse))
-    return LIVE_HOST_ACTIVITY.open(spark, warehouse).read().drop("part")
+    return LIVE_HOST_ACTIVITY.open(spark, warehouse).read()

@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from accrete.jobs import job
-from accrete.operators.keyed import upsert
 from accrete.operators.skew import in_groups_of
 from accrete.plans.box_scores import LINE_KEY, dated_games
+from accrete.sources.by_key import merge_into
 from accrete.sources.folders import new_folder
+from accrete.sources.layouts import Ranged
 from accrete.sources.tables import TableSpec
 from accrete.streaming.replay import DEFAULT_BATCHES, replay_input, run_until_caught_up
 from accrete.streaming.sinks import DEFAULT_PARTS, Journal, part_of, to_table
 
 SEASON_POINTS = TableSpec(
     "player_season_points",
-    "player_id bigint, season int, n_facts bigint, total_points bigint, part string",
-    partition="part",
+    "player_id bigint, season int, n_facts bigint, total_points bigint",
+    partition="season",
+    layout=Ranged(["player_id"]),
 )
 FACT_POINTS = TableSpec(
     "fact_points_journal",
@@ -41,7 +43,7 @@ def maintain_season_points(
     spark = lines.sparkSession
     table = SEASON_POINTS.open(spark, warehouse)
     facts = Journal(FACT_POINTS.open(spark, warehouse), _best_versions)
-    part = part_of(table, parts, "player_id", F.col("season"))
+    part = part_of(facts.table, parts, "player_id", F.col("season"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         best = batch.groupBy(*LINE_KEY).agg(F.max("pts").alias("pts"))
@@ -51,8 +53,7 @@ def maintain_season_points(
             .groupBy(*_TOTALS_KEY)
             .agg(F.count("*").alias("n_facts"), F.sum("pts").alias("total_points"))
         )
-        updated = upsert(table.read(touched), totals.select("*", part), _TOTALS_KEY)
-        table.overwrite(table.regrouped(updated), touched, mark=batch_id)
+        merge_into(table, totals, _TOTALS_KEY, mark=batch_id)
 
     return to_table(lines.select(*LINE_KEY, "pts"), table, load)
 
@@ -65,7 +66,7 @@ def stream_player_season_points(
     warehouse = warehouse or new_folder(spark)
     lines = replay_input(spark, data_dir, "game_details", [*LINE_KEY, "pts"], warehouse, batches)
     run_until_caught_up(maintain_season_points(lines, dated_games(spark, data_dir), warehouse))
-    return SEASON_POINTS.open(spark, warehouse).read().drop("part")
+    return SEASON_POINTS.open(spark, warehouse).read()
 
 
 def _best_versions(lines: DataFrame) -> DataFrame:

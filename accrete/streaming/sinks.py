@@ -40,15 +40,15 @@ def to_table(
     return writer.option("checkpointLocation", f"{table.path}/_checkpoint")
 
 
-def part_of(table: Table, parts: int, key: str, period: Column | None = None) -> Column:
-    """The partition of a live table that a row lies in: its period, if any, and a hash of its key.
+def part_of(table: Table, parts: int, key: str, period: Column) -> Column:
+    """The partition of a journal that a row lies in: its period, and a hash of its key.
 
-    A batch then rewrites only the parts that it touches. Choose ``parts`` so that each is of a size
-    worth rewriting; the first stream into a table settles their number.
+    A batch then counts again from only the parts that it touches. The first stream into a table
+    settles their number.
     """
     settled = Folder(table.spark, table.path).settled("parts", parts)
     hashed = F.pmod(F.xxhash64(key), F.lit(settled))
-    return F.concat_ws("_", F.lit(period), F.lit("hash"), hashed).alias("part")
+    return F.concat_ws("_", period, F.lit("hash"), hashed).alias("part")
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@ import os
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from accrete.session import LOCAL_JVM_OPTIONS, local_session, session_setting
 from tests import awkward_inputs
@@ -77,3 +78,29 @@ def configure(spark):
                 restore.enter_context(session_setting(spark, name, value))
 
         yield change
+
+
+@pytest.fixture
+def on_write(monkeypatch):
+    """Call a function with the DataFrame of every write."""
+
+    def watch(observer):
+        def watched(write):
+            def observing(writer, *arguments, **options):
+                observer(writer._df)
+                write(writer, *arguments, **options)
+
+            return observing
+
+        for name in ("parquet", "saveAsTable"):
+            monkeypatch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+
+    return watch
+
+
+@pytest.fixture
+def files_read(on_write):
+    """The input files of every write, once for each write that reads them."""
+    read = []
+    on_write(lambda rows: read.extend(rows.inputFiles()))
+    return read

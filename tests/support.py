@@ -42,6 +42,11 @@ def write_inputs(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def add_hits(data_dir, file, rows) -> str:
+    write_input(Path(data_dir, f"web_events.parquet/{file}.parquet"), "web_events", rows)
+    return str(data_dir)
+
+
 def files_in(folder) -> dict:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
 
@@ -75,6 +80,26 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scans(rows: DataFrame) -> list[tuple[str, int, int]]:
+    """Run a plan. For each file scan: its paths, the shuffles above it, and the rows it read."""
+
+    def below(node, shuffles):
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            paths = node.relation().location().rootPaths().mkString(" ")
+            yield paths, shuffles, node.metrics().apply("numOutputRows").value()
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        if kind == "AdaptiveSparkPlanExec":
+            children = [node.executedPlan()]
+        elif kind.endswith("QueryStageExec"):
+            children = [node.plan()]
+        for child in children:
+            yield from below(child, shuffles + (kind == "ShuffleExchangeExec"))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan(), 0))
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

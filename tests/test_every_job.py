@@ -37,10 +37,11 @@ class Run:
 def stored_tables(warehouse: Path) -> dict:
     """The rows of every table and partition, read without Spark."""
     tables = {}
-    for versions in warehouse.rglob("_versions"):
+    for versions in warehouse.glob("*/_versions"):
         current = json.loads(max(versions.glob("*.json")).read_text())
         for partition, folders in current["folders"].items():
-            parts = (rows_of(pq.read_table(versions.parent / folder)) for folder in folders)
+            paths = (versions.parent / folder for folder in folders)
+            parts = (rows_of(pq.read_table(path, partitioning=None)) for path in paths)
             tables[versions.parent.name, partition] = [row for part in parts for row in part]
     return tables
 

@@ -6,7 +6,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from accrete.jobs import all_jobs
 from accrete.plans import activity_loads, activity_loads_sql, activity_upkeep, league_graph, players
@@ -23,6 +22,7 @@ from accrete.sources.tables import LoadRefused, Table
 from tests.awkward_inputs import TABLES
 from tests.rows import day, days, hit
 from tests.support import (
+    add_hits,
     assert_same_rows,
     files_in,
     rows_of,
@@ -56,15 +56,26 @@ STORING = [
 # These rely on loads by other jobs, or on deliveries that come in their turn.
 REFUSING = """activity_nightly_run date_lists_late_replay graph_dangling_edges late_events_repair
     players_history_unnest players_scd_audit players_scd_restatement site_hits_daily_rollup
-    site_hits_monthly_totals user_growth_accounting user_retention_cohorts""".split()
+    site_hits_monthly_totals user_growth_accounting user_retention_cohorts
+    players_corrections_run""".split()
+# The load whose table each report answers from.
+REPORTS = {
+    report: load
+    for load, reports in {
+        "players_cumulative_load": """players_grade_distribution players_snapshot_lookup
+            players_improvement_ratio""",
+        "actors_yearly_load": "actors_snapshot_lookup",
+        "users_cumulated_load": """user_activity_bitmap rolling_active_users user_activity_runs
+            activity_day_information_gain""",
+        "user_devices_cumulated_load": "user_devices_datelist_int user_devices_datelist_map",
+    }.items()
+    for report in reports.split()
+}
+# These make a table anew from whatever input they are given, or report on such a table.
+REBUILDING = re.compile("_backfill$|^graph_|^fact_|_build$|_day_load$|_enum_check$")
 NEW_GAMES = {row[0] for row in TABLES["games"] if row[2] == 2022}
 
 
-def add_hits(data_dir, file, rows):
-    write_input(Path(data_dir, f"web_events.parquet/{file}.parquet"), "web_events", rows)
-    return str(data_dir)
-
-
 def earlier_run(job):
     """Arguments for the period before a job's own, and the raw rows that were there by then."""
     defaults = {name: it.default for name, it in inspect.signature(job).parameters.items()}
@@ -112,6 +123,40 @@ def test_more_input_gives_the_fresh_result_or_a_refusal(spark, second_runs, awkw
         assert_same_rows(second_runs[name].result(), JOBS[name](spark, awkward_dir))
 
 
+@pytest.fixture(scope="module")
+def runs_on_new_rows(request, spark, tmp_path_factory):
+    def run(name, home):
+        load = JOBS[REPORTS.get(name, name)]
+        options, was_there = earlier_run(JOBS[name])
+        if name in REPORTS and "last" in options:
+            options = {"day": options["last"]}
+        for is_earlier, job, arguments in ((True, load, options), (False, JOBS[name], {})):
+            split = {
+                table: [row for row in TABLES[table] if test(row) == is_earlier]
+                for table, test in was_there.items()
+            }
+            data_dir = write_inputs(home / str(is_earlier), **TABLES | split)
+            result = job(spark, data_dir, str(home / "warehouse"), **arguments)
+        return rows_of(result)
+
+    items = (item for item in request.session.items if "runs_on_new_rows" in item.fixturenames)
+    selected = [item.callspec.params["name"] for item in items]
+    with ThreadPoolExecutor(8) as pool:
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in selected}
+
+
+@pytest.mark.parametrize("name", [name for name in STORING if not REBUILDING.search(name)])
+def test_only_the_new_rows_give_the_full_result_or_a_refusal(
+    spark, runs_on_new_rows, awkward_dir, name
+):
+    if name in REFUSING or name in REPORTS:
+        assert isinstance(runs_on_new_rows[name].exception(), LoadRefused)
+    elif name in STATED:
+        assert_same_rows(runs_on_new_rows[name].result(), run_sql(STATED[name], awkward_dir))
+    else:
+        assert_same_rows(runs_on_new_rows[name].result(), JOBS[name](spark, awkward_dir))
+
+
 @pytest.mark.parametrize("name, year", YEARLY_STEPS.items())
 def test_a_year_may_not_be_skipped_and_needs_only_its_own_rows(
     spark, awkward_dir, tmp_path, warehouse, name, year
@@ -160,19 +205,6 @@ def test_the_files_of_a_day_do_not_multiply_with_the_input_files(spark, tmp_path
     assert len(EVENTS_BY_DAY.open(spark, warehouse).read().inputFiles()) == 10
 
 
-@pytest.fixture
-def files_read(monkeypatch):
-    """The input files of every write, once for each write that reads them."""
-    read, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *arguments, **options):
-        read.extend(writer._df.inputFiles())
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return read
-
-
 def test_a_daily_step_opens_only_its_own_day(spark, awkward_dir, tmp_path, warehouse, files_read):
     without_hits = write_inputs(tmp_path, devices=TABLES["devices"])
     web_events_day_load(spark, awkward_dir, warehouse)
@@ -295,15 +327,15 @@ def test_replaying_late_hits_leaves_the_snapshots_of_all_hits(spark, awkward_dir
 
 
 def test_a_season_load_equals_a_full_build_after_a_stop(spark, data_dir, tmp_path, monkeypatch):
-    merged, built, append = str(tmp_path / "merged"), str(tmp_path / "built"), Table.append
+    merged, built, publish = str(tmp_path / "merged"), str(tmp_path / "built"), Table.replace_files
 
     def only_edges(table, *arguments, **options):
         if table.spec is league_graph.VERTICES:
             raise InterruptedError
-        append(table, *arguments, **options)
+        publish(table, *arguments, **options)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Table, "append", only_edges)
+        patched.setattr(Table, "replace_files", only_edges)
         league_graph.property_graph_season_load(spark, data_dir, merged)
     league_graph.property_graph_season_load(spark, data_dir, merged)
     league_graph.property_graph_build(spark, data_dir, built)

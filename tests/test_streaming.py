@@ -14,7 +14,7 @@ from accrete.sources.literals import literal_rows
 from accrete.sources.tables import Table, TableSpec
 from accrete.streaming.activity import LIVE_HOST_ACTIVITY, LIVE_USER_DEVICES
 from accrete.streaming.box_scores import SEASON_POINTS
-from accrete.streaming.sinks import DEFAULT_PARTS, Journal
+from accrete.streaming.sinks import Journal
 from tests.awkward_inputs import TABLES
 from tests.rows import hit, line
 from tests.support import assert_same_rows, run_sql, stated_results, write_input, write_inputs
@@ -68,7 +68,8 @@ def test_asking_for_other_batches_later_repeats_no_row(spark, awkward_dir, wareh
 def test_stops_just_before_and_just_after_publishing(
     spark, awkward_dir, warehouse, monkeypatch, name, table_name
 ):
-    publish, published = Table.overwrite, []
+    method = "overwrite" if table_name == "feature_gains" else "replace_files"
+    publish, published = getattr(Table, method), []
     stops = [("before", 1), ("after", 1)]
 
     def stop_if_due(moment, table, batch_id):
@@ -81,7 +82,7 @@ def test_stops_just_before_and_just_after_publishing(
         published.extend([mark] if table.spec.name == table_name else [])
         stop_if_due("after", table, mark)
 
-    monkeypatch.setattr(Table, "overwrite", unreliable)
+    monkeypatch.setattr(Table, method, unreliable)
     for _ in range(len(stops)):
         with pytest.raises(StreamingQueryException):
             JOBS[name](spark, awkward_dir, warehouse)
@@ -111,16 +112,19 @@ def test_both_price_outputs_survive_a_batch_delivered_again(spark, awkward_dir,
         ("stream_player_season_points", SEASON_POINTS, lambda key: line(1, key, pts=key)),
     ],
 )
-def test_a_batch_for_one_key_rewrites_one_part(spark, tmp_path, warehouse, name, spec, row):
+def test_a_small_batch_rewrites_only_the_files_with_its_keys(
+    spark, tmp_path, warehouse, configure, name, spec, row
+):
+    configure({"spark.sql.files.maxRecordsPerFile": 50})
     data_dir = write_inputs(tmp_path / "in", devices=[(1, "Fox")], games=TABLES["games"])
     streamed, table, files = STREAMED_INPUTS[name], spec.open(spark, warehouse), []
-    for number, keys in enumerate([range(30), [7]]):
+    for number, keys in enumerate([range(1000, 2000), range(1500, 1530)]):
         file = Path(data_dir, f"{streamed}.parquet/{number}.parquet")
         write_input(file, streamed, map(row, keys))
         JOBS[name](spark, data_dir, warehouse, batches=1)
         files.append(set(table.read().inputFiles()))
-    assert len(files[0]) == DEFAULT_PARTS and len(files[0] - files[1]) == 1
-    assert_same_rows(table.read().drop("part"), run_sql(STATED[name], data_dir))
+    assert len(files[0]) >= 20 and 1 <= len(files[0] - files[1]) <= 3
+    assert_same_rows(table.read(), run_sql(STATED[name], data_dir))
 
 
 def test_a_journal_merges_its_files_without_changing_its_totals(spark, warehouse):

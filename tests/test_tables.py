@@ -101,11 +101,12 @@ def test_a_load_that_fails_while_writing_changes_nothing(table, rows):
 
 
 def test_unused_paths_are_exactly_those_no_partition_needs(spark, table, rows):
+    (first,) = [path for path in table.paths() if path.endswith("2001")]
     table.overwrite(rows(("z", "A", 2001)), [2001])
-    assert table.unused_paths() == []
-    (replaced,) = [path for path in table.paths() if path.endswith("2001")]
+    assert table.unused_paths() == [first]
+    (second,) = [path for path in table.paths() if path.endswith("2001")]
     table.overwrite(rows(("z", "B", 2001)), [2001])
-    assert table.unused_paths() == [str(Path(replaced).parent)]
+    assert sorted(table.unused_paths()) == sorted([first, str(Path(second).parent)])
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
