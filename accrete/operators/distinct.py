@@ -27,7 +27,7 @@ class DistinctBitmaps:
         """The bitmaps of rows that are already tallied by key and number."""
         block = F.zeroifnull(F.bitmap_bucket_number(self.number))
         bitmap = F.bitmap_construct_agg(F.bitmap_bit_position(self.number))
-        # A bitmap is 4 KB however few bits it has, so the numbers are moved and not partial bitmaps.
+        # A bitmap is 4 KB however few bits it has, so numbers are moved, not partial bitmaps.
         dealt = rows.withColumn("block", block).repartition(*self.keys, "block")
         return dealt.groupBy(*self.keys, "block").agg(bitmap.alias("bitmap"), self._total())
 

@@ -40,7 +40,9 @@ def as_edges(
     return edges.toDF(*EDGE_KEY, "properties")
 
 
-def add_up(parts: DataFrame, key: Sequence[str], schema: str, totals: Sequence[Column]) -> DataFrame:
+def add_up(
+    parts: DataFrame, key: Sequence[str], schema: str, totals: Sequence[Column]
+) -> DataFrame:
     """One vertex or edge per key, whose properties, declared by ``schema``, are ``totals``."""
     return (
         parts.select(*key, F.inline(F.array(F.from_json("properties", schema))))

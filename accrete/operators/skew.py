@@ -20,7 +20,7 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def bucket_count(rows: DataFrame) -> int:
-    """How many buckets stored state gets: the shuffle width if one was set, or else one per core."""
+    """How many buckets stored state gets: the shuffle width if it was set, else one per core."""
     spark = rows.sparkSession
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return int(configured or spark.sparkContext.defaultParallelism)

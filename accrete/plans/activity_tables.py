@@ -122,7 +122,7 @@ class DateListTable(ActivityTable):
         self.add_days(table, self.snapshot(late, self.loaded_through(table)))
 
     def add_days(self, table: Table, gained: DataFrame) -> None:
-        """Merge lists into the snapshots that they are dated by, in the files that hold their keys."""
+        """Merge lists into the snapshots that they are dated by, in the files with their keys."""
         merge_into(table, gained, self.spec.key, replace(self.lists, keys=self.spec.key).merge)
 
     def loaded_through(self, table: Table) -> date | None:

@@ -39,7 +39,6 @@ from accrete.plans.traffic import (
     Traffic,
     by_day,
     dated_between,
-    days_of,
     is_on_time,
     may_share_day_with,
     tally,

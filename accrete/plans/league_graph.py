@@ -233,7 +233,7 @@ def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Totals:
-    """The ``types`` of a table whose properties add up over games, and how they are made and added."""
+    """The ``types`` of a table whose properties add up over games, and how to make and add them."""
 
     types: Sequence[str]
     of: Callable[[DataFrame], DataFrame]
@@ -241,7 +241,7 @@ class _Totals:
     sums: Sequence[Column]
 
     def add_games(self, table: Table, appearances: DataFrame, beside: DataFrame) -> None:
-        """Add the games that are not counted yet, and upsert rows of other types in the same step."""
+        """Add the games not counted yet, and upsert rows of other types in the same step."""
         for name in self.types:
             table.require(name)
         ledger, key = Ledger(table), table.spec.key

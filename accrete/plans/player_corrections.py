@@ -58,7 +58,7 @@ def apply_corrections(delivery: DataFrame, warehouse: str) -> None:
 
 
 def corrected_rows(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The stored rows that corrections have ``inserted`` or ``updated``, and the keys ``deleted``."""
+    """The stored rows that corrections ``inserted`` or ``updated``, and the keys ``deleted``."""
     table, key = PLAYERS.open(spark, warehouse), list(PLAYERS.key)
     names = SEASON_CORRECTIONS.open(spark, warehouse).read().select("player_name")
     recorded = look_up(SEASON_RECORDS.open(spark, warehouse), names)

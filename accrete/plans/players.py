@@ -277,7 +277,7 @@ def top_scoring_seasons(spark: SparkSession, data_dir: str, count: int = 100) ->
 def class_history(
     spark: SparkSession, data_dir: str, season: int, warehouse: str | None = None
 ) -> DataFrame:
-    """The type-2 history as of a season, from the latest stored snapshot and the raw rows after it."""
+    """The type-2 history as of a season, from the latest stored snapshot and later raw rows."""
     seasons = _tracked_seasons(spark, data_dir)
     if warehouse and (stored := PLAYERS.open(spark, warehouse).partitions()):
         latest = max(map(int, stored))

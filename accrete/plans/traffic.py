@@ -166,7 +166,7 @@ def host_hits(events: DataFrame) -> DataFrame:
 
 
 def ingest_new_files(table: Table, data_dir: str) -> DataFrame | None:
-    """Add the raw files that the table of hits by day lacks. Returns their rows, if there were any."""
+    """Add the raw files that the table of hits by day lacks. Returns their rows, if any."""
     deliveries = Deliveries(table)
     if not (files := deliveries.new_files(data_dir, "web_events")):
         return None
@@ -196,9 +196,10 @@ def compact_days(table: Table, target_bytes: int = DEFAULT_FILE_BYTES) -> DataFr
     compact(table, target_bytes)
     table.free_own_replaced()
     sizes = F.count("*").alias("files_after"), F.sum("bytes").alias("bytes_after")
-    days = table.read(table.partitions()).groupBy("event_date")
     return (
-        days.agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"), *_span())
+        table.read(table.partitions())
+        .groupBy("event_date")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"), *_span())
         .join(before, "event_date")
         .join(table.files().groupBy(day).agg(*sizes), "event_date")
     )

@@ -69,6 +69,10 @@ class _Summary:
         table.overwrite(self.of(visits), mark=load)
 
 
+def _host_visitors(visits: DataFrame) -> DataFrame:
+    return VISITORS.build(visits.where(F.isnotnull("host")))
+
+
 def _user_hits(rows: DataFrame) -> DataFrame:
     return tally(rows.where(F.isnotnull("user_id")), USER_HITS.key)
 
@@ -78,7 +82,7 @@ def _daily_hits(rows: DataFrame) -> DataFrame:
 
 
 _SUMMARIES = (
-    _Summary(HOST_VISITORS, lambda rows: VISITORS.build(rows.dropna(subset="host")), VISITORS.merge),
+    _Summary(HOST_VISITORS, _host_visitors, VISITORS.merge),
     _Summary(USER_HITS, _user_hits, _user_hits),
     _Summary(DAILY_HITS, _daily_hits, _daily_hits),
 )
@@ -92,7 +96,7 @@ class TrafficSummaries:
     warehouse: str
 
     def catch_up(self, latest: DataFrame | None = None) -> None:
-        """Cover every stored hit. ``latest`` are the raw rows of the last load, if they are at hand.
+        """Cover every stored hit. ``latest`` are the raw rows of the last load, if at hand.
 
         Summaries that lack only that load read nothing else. If they are new or have missed one,
         they are made again from all stored hits.

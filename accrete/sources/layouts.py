@@ -38,7 +38,7 @@ class Layout:
         return folder
 
     def scan(self, spark: SparkSession, schema: str, root: str, paths: Sequence[str]) -> DataFrame:
-        """Some folders and files below ``root``, with all that the planner can use of the layout."""
+        """Some folders and files below ``root``, with what the planner can use of the layout."""
         reader = spark.read.schema(f"{schema}, write string").option("basePath", root)
         return reader.parquet(*(f"{root}/{path}" for path in paths))
 

@@ -14,7 +14,6 @@ fails or is stopped leaves the table as it was. A table takes one writer at a ti
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -87,7 +86,7 @@ class TableSpec:
     def find(
         self, spark: SparkSession, warehouse: str | None, partition: object = None
     ) -> DataFrame | None:
-        """The table's rows, or one partition's. None if there is no warehouse or it lacks the table.
+        """The table's rows, or one partition's. None without a warehouse that keeps the table.
 
         A table that is kept but lacks the partition is refused. The raw input may then hold no
         more than the latest period, so that nothing can stand in for it.
@@ -228,7 +227,7 @@ class Table:
         self._publish(current, kept | grown, written, mark)
 
     def replace_files(self, files: Collection[str], rows: DataFrame, mark: object = None) -> None:
-        """Exchange some files for new rows in one step. No other file may hold one of their keys."""
+        """Exchange some files for new rows in one step. No other file may hold their keys."""
         current, replaced = self._current(), set(files)
         opened, written = {_parent(file) for file in files}, self._write(rows)
 
@@ -254,9 +253,9 @@ class Table:
         return [f"{self.path}/{entry}" for entry in self._entries()]
 
     def unused_paths(self) -> list[str]:
-        """What replaced or failed loads left behind, for a retention policy to expire between runs."""
-        loads = [name for name in Folder(self.spark, self.path).names() if name.startswith("write=")]
-        return self._unused_in(loads)
+        """What replaced or failed loads left, for a retention policy to expire between runs."""
+        names = Folder(self.spark, self.path).names()
+        return self._unused_in(name for name in names if name.startswith("write="))
 
     def free_own_replaced(self) -> None:
         """Delete the files that were written through this very object and have been replaced since.

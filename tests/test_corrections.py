@@ -21,7 +21,7 @@ from tests.support import assert_same_rows, files_in, rows_of, run_sql, write_in
 def raw(spark):
     def rows(name, records):
         names = literal_rows(spark, [], SCHEMAS[name]).columns
-        return literal_rows(spark, ([row.get(it) for it in names] for row in records), SCHEMAS[name])
+        return literal_rows(spark, (map(row.get, names) for row in records), SCHEMAS[name])
 
     return rows
 
@@ -66,9 +66,9 @@ def test_a_fact_merge_equals_a_full_load_and_leaves_other_files(
     games = raw("games", [*games[:29], game(30, "01-01", season=None), game(40, None)])
     winners = [line(1, 0, pts=3), line(30, 1), line(1, 77, pts=5), *[line(40, 2)] * 2, line(50, 1)]
     delivery = raw("game_details", [*winners, line(1, 0, pts=2, reb=1)])
-    written, _ = stopped_once(table.spec, lambda: box_scores.merge_delivery(delivery, games, merged))
+    facts, _ = stopped_once(table.spec, lambda: box_scores.merge_delivery(delivery, games, merged))
 
-    assert rows_of(written.select("dim_player_id", "change_type", "old.m_pts", "m_pts", "m_reb")) == [
+    assert rows_of(facts.select("dim_player_id", "change_type", "old.m_pts", "m_pts", "m_reb")) == [
         (0, "replaced", 9, 3, None),
         (1, "replaced", 9, None, None),
         (77, "inserted", None, 5, None),
@@ -91,8 +91,9 @@ def test_corrections_reach_every_snapshot_and_are_not_undone(
     table = players.PLAYERS.open(spark, warehouse)
     earlier_files = set(table.read(range(2000, 2020)).inputFiles())
 
-    second = [correction(9, "A", 2021, 30), correction(3, "A", 2022, 21), correction(4, "D", 2022, 6)]
-    second += [correction(5, "B", 2021, 1, is_withdrawn=True), correction(6, "C", 2023, 30)]
+    second = [correction(9, "A", 2021, 30), correction(3, "A", 2022, 21)]
+    second += [correction(4, "D", 2022, 6), correction(6, "C", 2023, 30)]
+    second += [correction(5, "B", 2021, 1, is_withdrawn=True)]
     delivery = raw("player_season_corrections", second)
     stopped_once(table.spec, lambda: apply_corrections(delivery, warehouse))
 
@@ -131,8 +132,9 @@ def test_two_deliveries_restate_the_history_as_one_would(spark, awkward_dir, tmp
 def test_fixtures_followed_by_their_lines_equal_a_full_graph(spark, tmp_path):
     merged, built = str(tmp_path / "merged"), str(tmp_path / "built")
     lines = [line(number, player, pts=5) for number in (1, 2) for player in (1, 2, number + 2)]
+    earlier = game(1, season=2021)
     fixtures, played = (
-        write_inputs(tmp_path / name, games=[game(1, season=2021), new], game_details=rows, teams=[])
+        write_inputs(tmp_path / name, games=[earlier, new], game_details=rows, teams=[])
         for name, new, rows in (("a", game(2), lines[:3]), ("b", game(2, pts_home=15), lines))
     )
     league_graph.property_graph_build(spark, fixtures, merged)
