@@ -50,10 +50,13 @@ class Dimension:
         """Only the year's raw rows are shuffled: both tables lie in the same buckets."""
         snapshots = self.snapshots.open(rows.sparkSession, warehouse)
         history = self.history.open(rows.sparkSession, warehouse)
-        snapshot = self.timeline.step(snapshots.read_by_key([year - 1]), self.counted(rows), year)
-        snapshots.overwrite(self.labelled(snapshot), [year])
-        stored = self.labelled(snapshots.read_by_key([year]))
-        history.overwrite(self.states.step(history.read_by_key([year - 1]), stored, year), [year])
+        if not snapshots.has_partition(year):
+            before = snapshots.read_by_key([year - 1])
+            snapshot = self.timeline.step(before, self.counted(rows), year)
+            snapshots.overwrite(self.labelled(snapshot), [year])
+        if not history.has_partition(year):
+            before, stored = history.read_by_key([year - 1]), snapshots.read_by_key([year])
+            history.overwrite(self.states.step(before, self.labelled(stored), year), [year])
 
     def require(self, spark: SparkSession, warehouse: str, year: int) -> None:
         for spec in (self.snapshots, self.history):
@@ -106,15 +109,17 @@ ACTORS = Dimension(
 def run_year(year: int, seasons: DataFrame, films: DataFrame, warehouse: str) -> DataFrame:
     """Advance both dimensions by a year from its raw rows alone, even if there are none.
 
-    Nothing is written unless all four tables hold the year before. That year stays as it is, so a
-    stopped or finished one can simply be run again. Returns the ``year_report``.
+    Nothing is written unless all four tables hold the year before. A table that has the year keeps
+    it, so a stopped run goes on and a finished one changes nothing, whatever rows it is then
+    given. Returns the ``year_report``.
     """
     spark = seasons.sparkSession
     for dimension in (PLAYERS, ACTORS):
         dimension.require(spark, warehouse, year - 1)
 
     def advance_players() -> None:
-        players.record_seasons(seasons, warehouse, [year])
+        if not PLAYERS.snapshots.open(spark, warehouse).has_partition(year):
+            players.record_seasons(seasons, warehouse, [year])
         PLAYERS.advance(seasons, warehouse, year)
 
     run_together(spark, advance_players, partial(ACTORS.advance, films, warehouse, year))
