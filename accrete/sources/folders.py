@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from accrete.session import session_setting
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TRANSIENT_FOLDER: ContextVar[str | None] = ContextVar("transient_folder", default=None)
 
 # Computes rows once, and gives them back from storage.
 Store = Callable[[DataFrame], DataFrame]
@@ -108,7 +110,20 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 
     The result has no lineage, survives the loss of executors, and gives the planner its true size.
     """
-    return _stored(rows, new_folder(rows.sparkSession, "rows"), *partition_by)
+    home = _TRANSIENT_FOLDER.get() or shared_folder(rows.sparkSession)
+    return _stored(rows, f"{home}/rows-{uuid.uuid4().hex}", *partition_by)
+
+
+@contextmanager
+def transient(spark: SparkSession) -> Iterator[None]:
+    """Whatever this thread materializes inside the block, however deep in, is freed at its end."""
+    path = new_folder(spark, "scratch")
+    outside = _TRANSIENT_FOLDER.set(path)
+    try:
+        yield
+    finally:
+        _TRANSIENT_FOLDER.reset(outside)
+        Folder(spark, path).remove()
 
 
 @contextmanager

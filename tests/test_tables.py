@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accrete.sources.catalog import sandbox_table
-from accrete.sources.folders import Folder, materialize, scratch, shared_folder
+from accrete.sources.folders import Folder, materialize, scratch, shared_folder, transient
 from accrete.sources.literals import literal_rows, period_spine
 from accrete.sources.tables import LoadRefused, TableSpec
 from tests.support import assert_same_rows, rows_of
@@ -156,3 +156,10 @@ def test_scratch_frees_what_it_stored_and_nothing_else(spark):
         raise InterruptedError
     assert not Path(urlparse(file).path).exists()
     assert lasting.count() == 3
+
+
+def test_a_transient_block_frees_what_was_materialized_inside_it(spark):
+    with transient(spark):
+        [file] = materialize(spark.range(3, numPartitions=1)).inputFiles()
+    assert not Path(urlparse(file).path).exists()
+    assert materialize(spark.range(3)).count() == 3
