@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of raw
 inputs. Whatever a stage learns, it learns from those documents. All stages but the last return the
 columns that they were given, whatever else is among them, and none fails on an empty table.
+Every stage reads a very long text whole. Repeated rows are treated alike, and all stay or all go,
+except that the removal of near duplicates keeps one of them.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from accrete.llm.packing import place_pieces
 from accrete.llm.quality import QualityRules, domain
 from accrete.llm.secret_samples import labelled_samples
 from accrete.llm.secret_scan import SecretScanner
-from accrete.sources.folders import materialize
+from accrete.sources.folders import Folder, materialize, new_folder, transient
 from accrete.sources.inputs import read_input
 
 
@@ -63,8 +65,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written to the shared folder and read back."""
-    docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``. Each is written to the shared folder and read back.
+
+    A stage's files are freed once the next is stored, so that only the result is left.
+    """
+    docs, previous = read_input(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        path = new_folder(spark, name)
+        with transient(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(kept.schema).parquet(path), Folder(spark, path)
     return docs
