@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -5,7 +6,7 @@ import numpy as np
 import corpus_pipeline
 from accrete.sources.folders import materialize
 from tests.llm.corpus import document_rows, documents, library_ids, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of, write_inputs
 
 
 def test_each_stage_removes_or_mends_its_own_cases_and_leaves_the_rest(spark):
@@ -41,5 +42,18 @@ def test_each_stage_removes_or_mends_its_own_cases_and_leaves_the_rest(spark):
     }
 
 
+def test_a_run_packs_what_the_stages_keep_and_leaves_only_its_result(spark, tmp_path):
+    chance, shared = random.Random(1), spark.conf.get("spark.checkpoint.dir")
+    texts = [prose(chance, 60) for _ in range(20)]
+    data_dir = write_inputs(tmp_path, documents=document_rows([*texts, texts[3], "kalo", None]))
+    os.makedirs(shared, exist_ok=True)
+    before = set(os.listdir(shared))
+    packed = corpus_pipeline.run(spark, data_dir)
+    assert [name.split("-")[0] for name in set(os.listdir(shared)) - before] == ["packing"]
+    assert rows_of(packed.select("doc_id", "length")) == [
+        (n, len(library_ids("word_bpe_49k.json", text)) + 1) for n, text in enumerate(texts)
+    ]
+
+
 def test_no_documents_pass_through_all_stages(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).count() == 0
