@@ -10,8 +10,9 @@ several blocks, as are the queries of a popular bin, so every task multiplies tw
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, sqrt
 
 import numpy as np
@@ -25,7 +26,7 @@ from accrete.llm.kmeans_tree import KMeansTree
 from accrete.llm.sampling import sample_by_hash
 from accrete.operators.keyed import deduplicate
 from accrete.operators.skew import shuffle_width
-from accrete.sources.folders import materialize
+from accrete.sources.folders import Store, materialize, scratch
 from accrete.sources.literals import literal_rows
 
 _WIDENING = 1.1
@@ -35,12 +36,9 @@ _FOUND = "query_id long, vec_id long, leaf int, score double"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable rows of a table as ``vec_id``, ``vector`` and ``leaf``, and the tree over them."""
+    """A table's usable rows, in one part for each length, as only equal lengths have a product."""
 
-    rows: DataFrame
-    dimension: int
-    tree: KMeansTree | None
-    leaf_sizes: np.ndarray
+    parts: Mapping[int, TreeIndex]
 
     @classmethod
     def build(
@@ -50,27 +48,18 @@ class VectorIndex:
         branching: int = 32,
         leaf_rows: int = 48,
     ) -> VectorIndex:
-        """Index ``vec_id`` and ``embedding``, under a tree fitted on at most ``sample_rows``.
+        """Index ``vec_id`` and ``embedding``, under trees fitted on at most ``sample_rows`` each.
 
         Other columns are ignored. A row takes no part if its id is null, or its vector is null, all
-        zero, holds a null or non-finite number, or is not of the most common length. Of rows with
-        the same id, the one with the least vector stays.
+        zero, or holds a null or non-finite number. Of rows with the same id, the one with the least
+        vector stays.
         """
-        usable = materialize(_usable(embeddings))
-        lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-        if not count:
-            return cls(usable.withColumn("leaf", F.lit(0)), 0, None, np.zeros(0, np.int64))
-        usable = usable.where(F.size("vector") == dimension)
-        sample = sample_by_hash(usable, "vec_id", sample_rows).toArrow()
-        tree = KMeansTree(_matrix(sample["vector"]), branching, leaf_rows)
-
-        @F.arrow_udf("int")
-        def find_leaf(vectors: pa.Array) -> pa.Array:
-            return pa.array(tree.leaves_of(_matrix(vectors)))
-
-        rows = materialize(usable.withColumn("leaf", find_leaf("vector")))
-        return cls(rows, dimension, tree, _counts(rows, "leaf", tree.leaf_count))
+        with scratch(embeddings.sparkSession) as store:
+            parts = {
+                length: TreeIndex.build(rows, sample_rows, branching, leaf_rows)
+                for length, rows in _by_length(store(_usable(embeddings))).items()
+            }
+        return cls(parts)
 
     def search(
         self,
@@ -82,19 +71,54 @@ class VectorIndex:
     ) -> DataFrame:
         """Each query's nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-        ``queries`` are read by the rules of ``build``, and never find the row with their own id.
-        Scores are exact inner products in double precision, and ties go to the smaller id. A query
-        gets fewer than ``neighbours`` only if the index holds fewer. ``recall`` is the share of the
-        true neighbours to be found, as measured on at most ``calibration_queries``.
+        ``queries`` are read by the rules of ``build``. They search all rows of their own length but
+        the one with their own id, and get fewer than ``neighbours`` only if those are fewer. Scores
+        are exact inner products in double precision, and ties go to the smaller id. ``recall`` is
+        the share of the true neighbours to be found, measured on at most ``calibration_queries``.
         """
-        queries = materialize(_usable(queries).where(F.size("vector") == self.dimension))
-        if queries.isEmpty():
-            return _ranked(literal_rows(queries.sparkSession, [], _FOUND), neighbours).drop("leaf")
+        found = [_ranked(literal_rows(queries.sparkSession, [], _FOUND), neighbours)]
+        settings = neighbours, recall, calibration_queries, block_rows
+        with scratch(queries.sparkSession) as store:
+            for length, asked in _by_length(store(_usable(queries))).items():
+                if length in self.parts:
+                    found.append(self.parts[length].search(asked, *settings, store))
+            return materialize(reduce(DataFrame.union, found).drop("leaf"))
+
+
+@dataclass(frozen=True)
+class TreeIndex:
+    """Vectors of one length as ``vec_id``, ``vector`` and ``leaf``, and the tree over them."""
+
+    rows: DataFrame
+    tree: KMeansTree
+    leaf_sizes: np.ndarray
+
+    @classmethod
+    def build(cls, rows: DataFrame, sample_rows: int, branching: int, leaf_rows: int) -> TreeIndex:
+        sample = sample_by_hash(rows, "vec_id", sample_rows).toArrow()
+        tree = KMeansTree(_matrix(sample["vector"]), branching, leaf_rows)
+
+        @F.arrow_udf("int")
+        def find_leaf(vectors: pa.Array) -> pa.Array:
+            return pa.array(tree.leaves_of(_matrix(vectors)))
+
+        rows = materialize(rows.withColumn("leaf", find_leaf("vector")))
+        return cls(rows, tree, _counts(rows, "leaf", tree.leaf_count))
+
+    def search(
+        self,
+        queries: DataFrame,
+        neighbours: int,
+        recall: float,
+        calibration_queries: int,
+        block_rows: int,
+        store: Store,
+    ) -> DataFrame:
         sample = sample_by_hash(queries, "vec_id", calibration_queries).toArrow()
         visits = self.calibrate(sample, neighbours, recall)
 
         bin_of_leaf = _bins(self.leaf_sizes, block_rows)
-        routed = materialize(self._route(queries, visits, neighbours, bin_of_leaf))
+        routed = store(self._route(queries, visits, neighbours, bin_of_leaf))
         bin_rows = np.bincount(bin_of_leaf, self.leaf_sizes)
         row_blocks, query_blocks = (
             _by_number(np.maximum(np.ceil(counts / block_rows), 1), "bin")
@@ -109,7 +133,7 @@ class VectorIndex:
             return _best_rows(asking, rows, neighbours)
 
         found = askers.groupBy(blocks).cogroup(candidates.groupBy(blocks))
-        return _ranked(found.applyInArrow(search_block, _FOUND), neighbours).drop("leaf")
+        return _ranked(found.applyInArrow(search_block, _FOUND), neighbours)
 
     def calibrate(self, queries: pa.Table, neighbours: int, recall: float) -> int:
         """The leaves to visit for ``recall`` on these queries, with two standard errors spare."""
@@ -175,6 +199,12 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return deduplicate(rows.where(F.isnotnull("vec_id") & is_finite & has_direction), ["vec_id"])
 
 
+def _by_length(rows: DataFrame) -> dict[int, DataFrame]:
+    size = F.size("vector")
+    lengths = rows.select(size).distinct().collect()
+    return {length: rows.where(size == length) for (length,) in lengths}
+
+
 def _counts(rows: DataFrame, column: str, size: int) -> np.ndarray:
     numbers, counts = (values.to_numpy() for values in rows.groupBy(column).count().toArrow())
     return np.bincount(numbers, counts, size).astype(np.int64)

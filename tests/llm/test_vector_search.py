@@ -54,12 +54,15 @@ def test_clusters_of_uneven_length_need_few_leaves_even_beside_a_crowd_of_copies
     vectors = dict(enumerate(points.tolist()))
     rows = table(spark, vectors.items())
     index = VectorIndex.build(rows, sample_rows=1500, branching=8, leaf_rows=20)
-    assert index.leaf_sizes.sum() == 3000
-
-    some = index.rows.where("vec_id % 20 = 0").select("vec_id", "vector").toArrow()
-    for_half, for_most = (index.calibrate(some, 10, share) for share in (0.5, 0.95))
-    assert for_half < for_most < len(index.leaf_sizes) / 3
-    found = answers(index.search(rows.where("vec_id % 10 = 0"), 10, block_rows=64))
+    [part] = index.parts.values()
+    assert part.leaf_sizes.sum() == 3000
+
+    some = part.rows.where("vec_id % 20 = 0").select("vec_id", "vector").toArrow()
+    for_half, for_most = (part.calibrate(some, 10, share) for share in (0.5, 0.95))
+    assert for_half < for_most < len(part.leaf_sizes) / 3
+    # Five in six of these queries are held out from the calibration.
+    queries = rows.where("vec_id % 10 = 0")
+    found = answers(index.search(queries, 10, calibration_queries=50, block_rows=64))
     assert recall(found, vectors, 10) >= 0.9
 
 
@@ -73,7 +76,7 @@ def test_traversal_yields_every_leaf_once_and_starts_near_the_query():
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), *[(3, [2.0, -1.0])] * 2, (4, [-1.0, 0.0])]
-    vectors = [None, [], [0.0, -0.0], [None, 9.0], [float("nan"), 9.0], [float("inf"), 9.0], [9.0]]
+    vectors = [None, [], [0.0, -0.0], [None, 9.0], [float("nan"), 9.0], [float("inf"), 9.0]]
     rows = table(spark, [*usable, *enumerate(vectors, 20), (None, [9.0, 9.0])])
     rows = with_clashing_columns(rows)
     found = answers(VectorIndex.build(rows).search(rows, 20))
@@ -81,6 +84,15 @@ def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert found[0] == [(3, 2.0), (5, 2.0), (4, -1.0)]
 
 
+def test_each_length_is_searched_apart_and_an_id_keeps_its_least_vector(spark):
+    short = [(0, [1.0, 2.0]), (1, [3.0, 4.0]), (1, [5.0, 0.0])]
+    rows = table(spark, [*short, *((n, [float(n), 0.0, 0.0]) for n in (2, 3, 4)), (5, [1.0])])
+    assert answers(VectorIndex.build(rows).search(rows.where("vec_id IN (0, 2, 5)"), 20)) == {
+        0: [(1, 11.0)],
+        2: [(4, 8.0), (3, 6.0)],
+    }
+
+
 def test_no_rows_or_a_single_row_give_no_neighbours(spark, empty_dir):
     assert jobs.nearest_embeddings(spark, empty_dir).count() == 0
     alone = table(spark, [(0, [1.0])])
