@@ -2,7 +2,8 @@
 
 Groups are laid end to end in the order of a 64-bit key, and the row is cut into contiguous shards
 so that the largest is as small as possible. The capacity is found by binary search, and a capacity
-is checked by filling shards greedily.
+is checked by filling shards greedily. Greedy cuts would leave all the slack to the last shards, so
+of the cuts that fit the capacity, those nearest an even share are taken.
 
 Spark computes where every group begins and ends. A greedy check needs only the few groups around
 its cuts, so the search asks for just those, narrowing in on them with a bounded number of probes
@@ -19,6 +20,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accrete.functions.planning import array_literal
 from accrete.llm.columns import unwrap, wrap
 from accrete.operators.ordering import bounds_passed, with_total_before
 from accrete.sources.folders import scratch
@@ -103,22 +105,49 @@ class _Line:
             self._narrow(earliest, latest)
 
     def first_keys(self, capacity: int) -> tuple[int, ...]:
-        """The greedy cuts, drawn back where a later shard would be left without a group."""
-        while (bounds := self._greedy_ends(capacity))[0] != bounds[1]:
-            self._narrow(*bounds)
+        """Even cuts, moved as far as it takes for every shard to fit and to have a group."""
+        flipped = self._spans.select("key", *(self._total - F.col(it) for it in ("end", "begin")))
+        mirror = _Line(flipped.toDF("key", "begin", "end"), self._total, self._shards, self._probes)
+        # Filling greedily from the far end shows how early each cut may lie.
+        floors = [self._total - end for end in reversed([0, *mirror._cuts(capacity)[:-1]])]
+        cuts = self._cuts(capacity, list(map(max, self._even_cuts(capacity), floors)))
         last_begins = self._fetch(self._spans.orderBy(F.desc("begin")).limit(self._shards))
-        return tuple(self._key_from[cut] for cut in map(min, bounds[0], last_begins[1:]))
+        return tuple(self._key_from[cut] for cut in map(min, cuts, last_begins[1:]))
+
+    def _even_cuts(self, capacity: int) -> list[int]:
+        """The boundaries nearest to equal shares. A group counts for no more than the capacity."""
+        oversized = self._spans.where(f"end - begin > {capacity}").select("begin", "end").collect()
+        excesses = sorted((begin, end - begin - capacity) for begin, end in oversized)
+        counted = self._total - sum(excess for _, excess in excesses)
+        shares = [counted * number // self._shards for number in range(1, self._shards)]
+        for begin, excess in excesses:
+            shares = [share + excess * (2 * (share - begin) > capacity) for share in shares]
+        before, through = (bounds_passed(F.col(it) - 1, shares, "long") for it in ("begin", "end"))
+        self._fetch(self._spans.where(before < through))
+
+        def nearest(share: int) -> int:
+            after = bisect_right(self._boundaries, share)
+            return min(self._boundaries[after - 1 : after + 1], key=lambda cut: abs(cut - share))
+
+        return [*map(nearest, shares), self._total]
+
+    def _cuts(self, capacity: int, ceilings: list[int] | None = None) -> list[int]:
+        while (bounds := self._greedy_ends(capacity, ceilings))[0] != bounds[1]:
+            self._narrow(*bounds)
+        return bounds[0]
 
-    def _greedy_ends(self, capacity: int) -> tuple[list[int], list[int]]:
-        """The earliest and the latest place at which each greedy shard can end."""
+    def _greedy_ends(
+        self, capacity: int, ceilings: list[int] | None = None
+    ) -> tuple[list[int], list[int]]:
+        """The earliest and the latest end of each shard, if it is filled up to its ceiling."""
         earliest, latest = [0], [0]
-        for _ in range(self._shards):
-            earliest.append(self._shard_end(earliest[-1], capacity)[0])
-            latest.append(self._shard_end(latest[-1], capacity)[1])
+        for ceiling in ceilings or [self._total] * self._shards:
+            earliest.append(self._shard_end(earliest[-1], capacity, ceiling)[0])
+            latest.append(self._shard_end(latest[-1], capacity, ceiling)[1])
         return earliest[1:], latest[1:]
 
-    def _shard_end(self, start: int, capacity: int) -> tuple[int, int]:
-        reach = start + capacity
+    def _shard_end(self, start: int, capacity: int, ceiling: int) -> tuple[int, int]:
+        reach = max(start, min(start + capacity, ceiling))
         if reach >= self._total:
             return self._total, self._total
         after = bisect_right(self._boundaries, reach)
@@ -130,12 +159,12 @@ class _Line:
 
     def _narrow(self, earliest: list[int], latest: list[int]) -> None:
         """Fetch the groups at evenly spaced points wherever a cut is still in doubt."""
-        wanted = set()
-        for low, high in zip(earliest, latest):
-            if low < high:
-                step = max(1, (high - low) // self._probes)
-                wanted.add(f"end > {low} AND begin < {high} AND end DIV {step} > begin DIV {step}")
-        self._fetch(self._spans.where(" OR ".join(sorted(wanted))))
+        lows, highs = zip(*((low, high) for low, high in zip(earliest, latest) if low < high))
+        steps = [max(1, (high - low) // self._probes) for low, high in zip(lows, highs)]
+        doubt = bounds_passed(F.col("begin"), highs, "long")
+        low, step = (F.get(array_literal(values, "long"), doubt) for values in (lows, steps))
+        probed = self._spans.withColumns({"low": low, "step": step})
+        self._fetch(probed.where("end > low AND end DIV step > begin DIV step").drop("low", "step"))
 
     def _fetch(self, spans: DataFrame) -> list[int]:
         fetched = spans.collect()

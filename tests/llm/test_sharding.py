@@ -48,10 +48,14 @@ def test_a_huge_group_stands_alone_and_the_others_stay_even(spark):
 
 
 def test_equal_sizes_leave_no_shard_empty_unless_groups_are_too_few(spark):
-    assert shard_sizes(spark, [5] * 6, 5) == [10, 5, 5, 5, 5]
+    assert shard_sizes(spark, [5] * 6, 5) == [5, 5, 10, 5, 5]
     assert shard_sizes(spark, [3, 1, 1], 5) == [3, 1, 1, 0, 0]
 
 
+def test_the_slack_is_shared_and_not_left_to_the_last_shards(spark):
+    assert sorted(shard_sizes(spark, [100] * 401, 40)) == [1000] * 39 + [1100]
+
+
 def test_every_document_has_one_slot_and_equal_texts_share_a_shard(spark, odd_dir, odd_rows):
     result = jobs.document_shards(spark, odd_dir)
     placed = result.collect()
