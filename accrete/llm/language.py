@@ -24,6 +24,7 @@ from accrete.functions.planning import array_literal
 from accrete.llm.batches import (
     Words,
     keep_batches_small,
+    offsets,
     owners,
     record_slices,
     scramble,
@@ -38,6 +39,7 @@ MAX_LANGUAGES = 256
 
 # The n-grams of a text take nearly a hundred times its bytes.
 _SLICE_BYTES = 1 << 20
+_STRETCH = 1 << 20
 _LONGEST_NGRAM = 5
 _HASHES = 3
 _CELL_BITS = 21
@@ -103,9 +105,10 @@ class LanguageFilters:
     def identify(self, documents: DataFrame) -> DataFrame:
         """The rows with ``lang_pred`` and ``score``, which replace any columns of those names.
 
-        Only the whole ``text`` counts. The score is the corrected share of its n-grams that
-        the language contains, from 0 to 1. A tie goes to the more frequent language. A text that is
-        null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
+        Only the whole ``text`` counts; a very long one is read in stretches, and takes a few times
+        its size in memory. The score is the corrected share of its n-grams that the language
+        contains, from 0 to 1. A tie goes to the more frequent language. A text that is null or has
+        no letter is ``und`` with score 0, as is every text if nothing was learned.
         """
         model = (self.languages, self.cells, self.false_positive_rates())
 
@@ -132,29 +135,38 @@ def _predict(
 ) -> pa.Array:
     """Each distinct word is looked up once, and a text adds up the counts of its words."""
     words = Words(texts)
-    hashes, per_word = _ngrams(words.vocabulary)
-    ngram_counts = totals(per_word[words.codes], words.counts)
-    places = [(hashes >> n * _CELL_BITS & _CELLS - 1).view(np.int64) for n in range(_HASHES)]
-
-    shares = np.zeros((max(len(languages), 1), len(texts)))
-    for number, rate in enumerate(chance):
-        plane, bit = divmod(number, 8)
-        if bit == 0:
-            masks = np.bitwise_and.reduce(list(map(cells[plane].take, places)))
-        hits = totals(totals(masks >> bit & 1, per_word)[words.codes], words.counts)
-        shares[number] = (hits / np.maximum(ngram_counts, 1) - rate) / (1 - rate)
-
-    shares = shares.clip(0, 1)
+    ngram_counts, hits = np.zeros(len(texts)), np.zeros((len(languages), len(texts)))
+    for hashes, per_word in _ngrams(words.vocabulary):
+        ngram_counts += totals(per_word[words.codes], words.counts)
+        places = [(hashes >> n * _CELL_BITS & _CELLS - 1).view(np.int64) for n in range(_HASHES)]
+        for number in range(len(languages)):
+            plane, bit = divmod(number, 8)
+            if bit == 0:
+                masks = np.bitwise_and.reduce(list(map(cells[plane].take, places)))
+            hits[number] += totals(totals(masks >> bit & 1, per_word)[words.codes], words.counts)
+
+    shares, rates = np.zeros((max(len(languages), 1), len(texts))), chance[:, None]
+    shares[: len(hits)] = ((hits / np.maximum(ngram_counts, 1) - rates) / (1 - rates)).clip(0, 1)
     best = np.where(ngram_counts > 0, shares.argmax(axis=0), len(languages))
     names = pa.array([*languages, UNDETERMINED]).take(best)
     return pa.StructArray.from_arrays([names, shares.max(axis=0)], ["lang_pred", "score"])
 
 
-def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all n-grams, word after word, and how many each word has."""
+def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of all n-grams, word after word, and how many of them each word has.
+
+    They come in stretches of characters, which bound the memory however long a word is.
+    """
     words = pc.utf8_lower(words)
     joined = " ".join(["", *words.to_numpy(zero_copy_only=False), " " * _LONGEST_NGRAM])
-    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    bounds = offsets(pc.utf8_length(words).to_numpy() + 1)
+    for start in range(0, bounds[-1] + 1, _STRETCH):
+        stretch = joined[start : start + _STRETCH + _LONGEST_NGRAM + 1]
+        yield _stretch_ngrams(stretch, np.diff(bounds.clip(start, start + _STRETCH)))
+
+
+def _stretch_ngrams(stretch: str, starts_per_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    points = np.frombuffer(stretch.encode("utf-32-le"), np.uint32)
     present = np.flatnonzero(np.bincount(points))
     letters = np.zeros(present[-1] + 1, np.uint64)
     letters[present] = [point * chr(point).isalpha() for point in present.tolist()]
@@ -175,8 +187,7 @@ def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for last in range(2, _LONGEST_NGRAM):
         unbroken &= is_letter[last - 1 : last - 1 + starts]
         is_ngram[:, last] = unbroken
-    cells_per_word = (pc.utf8_length(words).to_numpy().astype(np.int64) + 1) * _LONGEST_NGRAM
-    return scramble(hashes[is_ngram]), totals(is_ngram.ravel(), cells_per_word)
+    return scramble(hashes[is_ngram]), totals(is_ngram.ravel(), starts_per_word * _LONGEST_NGRAM)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,9 +197,10 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             counted = []
             for rows in record_slices([own], "text", _SLICE_BYTES):
                 words = Words(rows["text"])
-                hashes, per_word = _ngrams(words.vocabulary)
-                uses = np.bincount(words.codes, minlength=len(per_word))[owners(per_word)]
-                counted.append(_summed(pa.table({"ngram": hashes.view(np.int64), "uses": uses})))
+                uses = np.bincount(words.codes, minlength=len(words.vocabulary))
+                for hashes, per_word in _ngrams(words.vocabulary):
+                    found = {"ngram": hashes.view(np.int64), "uses": uses[owners(per_word)]}
+                    counted.append(_summed(pa.table(found)))
             ngrams = _summed(pa.concat_tables(counted))
             numbers = pa.repeat(language, len(ngrams))
             yield from ngrams.append_column("language", numbers).to_batches()

@@ -1,12 +1,14 @@
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from accrete.llm import jobs
+from accrete.llm import jobs, language
 from accrete.llm.language import LanguageFilters
 from accrete.sources.inputs import read_input
 from tests.llm.corpus import SYLLABLES, document_rows, documents, prose, with_clashing_columns
@@ -17,8 +19,8 @@ from tests.support import assert_same_rows, write_inputs
 def filters(spark):
     chance = random.Random(0)
     rows = [
-        (number, prose(chance, 200, language), language, None, None)
-        for count, language in zip((30, 20, 10), SYLLABLES)
+        (number, prose(chance, 200, name), name, None, None)
+        for count, name in zip((30, 20, 10), SYLLABLES)
         for number in range(count)
     ]
     return LanguageFilters.fit(with_clashing_columns(documents(spark, rows)))
@@ -99,3 +101,30 @@ def test_without_labels_nothing_is_learned(spark, empty_dir):
     unlabelled = documents(spark, document_rows(["kalo"])).withColumn("lang", F.lit(None))
     assert predictions(spark, LanguageFilters.fit(unlabelled), ["kalo"]) == [("und", 0.0)]
     assert jobs.document_languages(spark, empty_dir).collect() == []
+
+
+def test_the_choice_equals_exact_sets_in_stretches_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(language, "_STRETCH", 3)
+    learned = {"zz": "kalo mira", "aa": "kalo netu"}
+    rows = document_rows(learned["zz"].split(), lang="zz") + document_rows([learned["aa"]])
+    texts = ["kalo", "netuka lo", "miranet", "mi tu tu"]
+
+    def plainly(text):
+        shares = {
+            name: np.mean([ngram in ngrams(known) for ngram in ngrams(text)])
+            for name, known in learned.items()
+        }
+        # The first of equal shares wins, which is the language with more documents.
+        return max(shares, key=shares.get), pytest.approx(max(shares.values()))
+
+    filters = LanguageFilters.fit(documents(spark, rows))
+    assert predictions(spark, filters, texts) == list(map(plainly, texts))
+
+
+def test_a_very_long_word_takes_little_memory(filters):
+    text = pa.array(["kalomira" * 2_500_000])
+    tracemalloc.start()
+    [found] = language._predict(text, filters.languages, filters.cells, np.zeros(3)).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["lang_pred"] == "aa" and peak < 500 << 20
