@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from base64 import b64decode
 from collections.abc import Sequence
-from itertools import chain, pairwise
+from functools import cache, partial
+from itertools import chain, groupby, pairwise
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,7 +93,8 @@ class BytePairCodec:
     """Column functions that encode and decode by the ranks in ``rank_file``."""
 
     def __init__(self, spark: SparkSession, rank_file: Path):
-        self._database = per_worker(spark, _Database, Path(rank_file).read_bytes())
+        build = partial(_Database, pattern=_pinned_pattern())
+        self._database = per_worker(spark, build, Path(rank_file).read_bytes())
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length, without special tokens; none if null or empty."""
@@ -125,17 +128,34 @@ class BytePairCodec:
         return sliced_udf(encode_and_decode, both)(whole_text(text))
 
 
+@cache
+def _pinned_pattern() -> str:
+    """The split pattern, less the letters and numbers that tiktoken's Unicode version lacks."""
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    pattern, single_bytes = SPLIT_PATTERN, {bytes([byte]): byte for byte in range(256)}
+    for kind in (r"\p{L}", r"\p{N}"):
+        probe = tiktoken.Encoding("", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        known = probe.decode(probe.encode_ordinary(characters))
+        newer = sorted(set(regex.findall(kind, characters)) - set(known))
+        runs = (list(run) for _, run in groupby(enumerate(newer), lambda it: ord(it[1]) - it[0]))
+        if listed := "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs):
+            # Most characters lie below all of these, which the first range settles at once.
+            pattern = pattern.replace(kind, f"[{kind}--[[{newer[0]}-{newer[-1]}]&&[{listed}]]]")
+    return pattern
+
+
 class _Database:
     """An in-process DuckDB that holds the vocabulary and the merge table."""
 
-    def __init__(self, rank_file: bytes):
+    def __init__(self, rank_file: bytes, pattern: str):
         entries = (line.split() for line in rank_file.splitlines() if line)
         ranks = {b64decode(spelling): int(rank) for spelling, rank in entries}
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], ID_TYPE)
         adjacent = {pair for spelling in ranks for pair in pairwise(spelling)}
         self._never_adjacent = np.ones((256, 256), bool)
         self._never_adjacent[tuple(zip(*adjacent))] = False
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        plain, pinned = regex.compile(SPLIT_PATTERN), regex.compile(pattern, regex.VERSION1)
+        self._split = lambda text: (plain if text.isascii() else pinned).findall(text)
         self._connection = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         listed = {"spelling": list(ranks), "token": np.array(list(ranks.values()), ID_TYPE)}
         self._connection.register("listed", pa.table(listed))

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -85,3 +86,14 @@ def test_the_job_reports_digests_without_a_shuffle(spark, library, odd_dir, odd_
 
 def test_no_documents_give_no_rows(spark, empty_dir):
     assert jobs.byte_pair_round_trip(spark, empty_dir).collect() == []
+
+
+def test_every_assigned_code_point_is_split_as_tiktoken_does(spark, library):
+    every = "".join(map(chr, range(0x110000)))
+    # A contraction is cut off after a letter or number, and its apostrophe joins anything else.
+    probes = [f"{character}'s " for character in regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", every)]
+    texts = ["".join(probes[at : at + 500]) for at in range(0, len(probes), 500)]
+    ids = BytePairCodec(spark, vocabulary_file(RANKS)).encode("text")
+    rows = literal_rows(spark, zip(texts), "text string").coalesce(2)
+    for text, packed in rows.select("text", ids).collect():
+        assert np.frombuffer(packed, "<u4").tolist() == library.encode_ordinary(text)
