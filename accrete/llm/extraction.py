@@ -4,13 +4,18 @@ A page is a sequence of leaf blocks. Each is described by the tags and names on
 hashed words and by a few numbers on its shape, and a bidirectional LSTM labels it in the light of
 the whole page. See Leonhardt, Anand and Khosla, "Boilerplate removal using a neural sequence
 labeling model" (2020). The model is fitted on a bounded sample; extracting shuffles nothing.
+
+A name counts for less the further up the path it is. It also counts apart on an element that frames
+the page and on one that is a part of it: "sidebar" on the body tells that a sidebar is somewhere,
+and on a small box that this is it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -25,13 +30,15 @@ from accrete.llm.columns import whole_text
 from accrete.llm.page_blocks import Block, Element, read_page
 from accrete.llm.sampling import sample_by_hash
 
-_PATH_NAMES = 320
 _MIN_PAGES_PER_NAME = 5
 _STEM_LETTERS = 5
+_FADING = 0.85
+# A name has three features: on the block itself, on a part around it, and on a frame around it.
+_OWN, _PART, _FRAME = _ROLES = range(3)
 _WORD_BUCKETS = 256
 _BORROWED_WORDS = 0.3
 _SHAPES = 9
-_FEATURES = 2 * _PATH_NAMES + _WORD_BUCKETS + _SHAPES
+_FIRST_NAME = _WORD_BUCKETS + _SHAPES
 _WIDTH = 32
 _PAGES_PER_BATCH = 32
 _BLOCKS_AT_ONCE = 4096
@@ -39,7 +46,7 @@ _BLOCKS_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class BlockLabeller:
-    """``names`` gives the bit of each tag and class word that the model knows."""
+    """``names`` gives the first feature of each tag and class word that the model knows."""
 
     names: Mapping[str, int]
     weights: lstm.Weights
@@ -57,10 +64,11 @@ class BlockLabeller:
         uses = Counter(
             name
             for elements, _ in pages
-            for name in sorted({name for element in elements for name in _with_stems(element)})
+            for name in sorted(set().union(*(_with_stems(element.names) for element in elements)))
         )
-        common = (name for name, n in uses.most_common(_PATH_NAMES) if n >= _MIN_PAGES_PER_NAME)
-        names = {name: 1 << bit for bit, name in enumerate(common)}
+        common = (name for name, count in uses.items() if count >= _MIN_PAGES_PER_NAME)
+        names = {name: _FIRST_NAME + len(_ROLES) * number for number, name in enumerate(common)}
+        size = _FIRST_NAME + len(_ROLES) * len(names)
 
         # Pages of like length share a batch, so that few steps are taken for one page alone.
         sequences = sorted((_leaves(*page, names) for page in pages), key=len)
@@ -68,7 +76,7 @@ class BlockLabeller:
         for first in range(0, len(sequences), _PAGES_PER_BATCH):
             leaves, lengths = _flat(sequences[first : first + _PAGES_PER_BATCH])
             labels = np.array([leaf.is_main for leaf in leaves], np.float32)
-            features = _features(leaves)
+            features = _features(leaves, size)
             cells = np.flatnonzero(features)
             batches.append((cells, features.take(cells), lengths, labels))
 
@@ -78,15 +86,15 @@ class BlockLabeller:
             for _ in range(epochs):
                 for number in chance.permutation(len(batches)):
                     cells, values, lengths, labels = batches[number]
-                    features = np.zeros((len(labels), _FEATURES), np.float32)
+                    features = np.zeros((len(labels), size), np.float32)
                     features.put(cells, values)
                     # Blocks that borrow another's words teach the model not to lean on words alone.
-                    hashed = features[:, 2 * _PATH_NAMES : -_SHAPES]
+                    hashed = features[:, :_WORD_BUCKETS]
                     borrowing = np.flatnonzero(chance.random(len(labels)) < _BORROWED_WORDS)
                     hashed[borrowing] = hashed[chance.permutation(borrowing)]
                     yield features, lengths, labels
 
-        weights = lstm.initial_weights(_FEATURES, _WIDTH, chance)
+        weights = lstm.initial_weights(size, _WIDTH, chance)
         lstm.train(weights, shuffled(), epochs * len(batches))
         return cls(names, weights)
 
@@ -113,25 +121,32 @@ class BlockLabeller:
 
 class _Leaf(NamedTuple):
     text: str
-    own_names: int
-    path_names: int
+    path: dict[int, float]
     shape: tuple[float, ...]
     is_main: bool
 
 
-def _with_stems(element: Element) -> list[str]:
-    """An element's names, and the stems by which compounds such as "commentlist" are recognised."""
-    compounds = (word for word in element.names[1:] if len(word) > _STEM_LETTERS)
-    return element.names + [f"{word[:_STEM_LETTERS]}-" for word in compounds]
+def _with_stems(names: Collection[str]) -> list[str]:
+    """Names, and the stems by which compounds such as "commentlist" are recognised."""
+    compounds = (name for name in names if len(name) > _STEM_LETTERS and name.isalpha())
+    return [*names, *(f"{name[:_STEM_LETTERS]}-" for name in compounds)]
 
 
 def _leaves(elements: list[Element], blocks: list[Block], names: Mapping[str, int]) -> list[_Leaf]:
-    own, path = {}, {None: 0}
-    for element in elements:
-        own[element] = sum({names.get(name, 0) for name in _with_stems(element)})
-        path[element] = own[element] | path[element.parent]
+    def known(own: Collection[str]) -> list[int]:
+        return [names[name] for name in _with_stems(own) if name in names]
 
-    leaves, depth_before, prose = [], 0, max(elements[0].prose, 1)
+    paths, prose = {None: {}}, max(elements[0].prose, 1)
+    for element in elements:
+        path = {feature: weight * _FADING for feature, weight in paths[element.parent].items()}
+        # An element is a frame as far as it holds the page's prose, and sooner with a headline.
+        framing = (element.prose / prose) ** (0.5 if element.has_headline else 3)
+        for first in known(element.names):
+            for feature, weight in ((first + _PART, 1 - framing), (first + _FRAME, framing)):
+                path[feature] = max(weight, path.get(feature, 0))
+        paths[element] = path
+
+    leaves, depth_before = [], 0
     for block in blocks:
         element = block.element
         parent = element.parent or element
@@ -144,7 +159,9 @@ def _leaves(elements: list[Element], blocks: list[Block], names: Mapping[str, in
             block.text[-1] in ".!?",
             len(element.names) == 1,
         )
-        leaves.append(_Leaf(block.text, own[element], path[element], shape, block.is_main))
+        own = {first + _OWN: 1 for first in known([*element.names, *block.inline_names])}
+        own |= {first + _PART: 1 for first in known(block.inline_names)}
+        leaves.append(_Leaf(block.text, paths[element] | own, shape, block.is_main))
         depth_before = element.depth
     return leaves
 
@@ -153,12 +170,10 @@ def _flat(sequences: Sequence[list[_Leaf]]) -> tuple[list[_Leaf], np.ndarray]:
     return [leaf for leaves in sequences for leaf in leaves], np.array(list(map(len, sequences)))
 
 
-def _features(leaves: Sequence[_Leaf]) -> np.ndarray:
-    masks = b"".join(
-        (leaf.own_names << _PATH_NAMES | leaf.path_names).to_bytes(_PATH_NAMES // 4)
-        for leaf in leaves
-    )
-    paths = np.unpackbits(np.frombuffer(masks, np.uint8)).reshape(len(leaves), -1)
+def _features(leaves: Sequence[_Leaf], size: int) -> np.ndarray:
+    features, paths = np.zeros((len(leaves), size), np.float32), [leaf.path for leaf in leaves]
+    cells = owners(list(map(len, paths))), np.fromiter(chain.from_iterable(paths), np.int64)
+    features[cells] = list(chain.from_iterable(path.values() for path in paths))
 
     words = Words(pc.ascii_lower(pa.array([leaf.text for leaf in leaves], pa.large_string())))
     spellings = words.vocabulary.to_numpy(zero_copy_only=False)
@@ -172,12 +187,13 @@ def _features(leaves: Sequence[_Leaf]) -> np.ndarray:
 
     sizes = np.column_stack([np.log1p(words.counts) / 2, np.ones(len(leaves))])
     shapes = np.array([leaf.shape for leaf in leaves])
-    return np.concatenate([paths, hashed, shapes, sizes], axis=1, dtype=np.float32)
+    features[:, :_FIRST_NAME] = np.concatenate([hashed, shapes, sizes], axis=1)
+    return features
 
 
 def _logits(weights: lstm.Weights, leaves: Sequence[_Leaf], lengths: np.ndarray) -> list[float]:
     embedded = np.empty((len(leaves), _WIDTH), np.float32)
     for first in range(0, len(leaves), _BLOCKS_AT_ONCE):
         part = slice(first, first + _BLOCKS_AT_ONCE)
-        embedded[part] = lstm.embed(weights, _features(leaves[part]))
+        embedded[part] = lstm.embed(weights, _features(leaves[part], len(weights["embed"])))
     return lstm.logits(weights, embedded, lengths).tolist()

@@ -48,6 +48,8 @@ class Element:
     in_link: bool = False
     is_unread: bool = False
     is_main: bool = False
+    inline_names: frozenset[str] = frozenset()
+    has_headline: bool = False
     prose: int = 0
 
 
@@ -56,6 +58,7 @@ class Block:
     """A run of text, with the element it lies in and how many of its characters are in links.
 
     ``shared_depth`` is the depth down to which its path is that of the block before it.
+    ``inline_names`` are those of the nearest named inline element, if it encloses all the text.
     """
 
     text: str
@@ -63,6 +66,7 @@ class Block:
     linked: int
     shared_depth: int
     is_main: bool
+    inline_names: frozenset[str]
 
 
 def read_page(html: str) -> tuple[list[Element], list[Block]]:
@@ -75,6 +79,7 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
     reader.end_block()
     for element in reversed(reader.elements[1:]):
         element.parent.prose += element.prose
+        element.parent.has_headline |= element.has_headline or element.tag == "h1"
     return reader.elements, reader.blocks
 
 
@@ -88,6 +93,7 @@ class _Reader(HTMLParser):
         self._pieces: list[str] = []
         self._linked = self._shared_depth = 0
         self._is_main = False
+        self._inline_names: frozenset[str] | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag not in _INLINE and not self._open[-1].is_unread
@@ -123,6 +129,8 @@ class _Reader(HTMLParser):
         self._open_tags[tag] += 1
         if is_block:
             self.elements.append(element)
+        else:
+            element.inline_names = frozenset(element.names[1:]) or outer.inline_names
 
     def handle_endtag(self, tag: str) -> None:
         while self._open_tags[tag]:
@@ -139,7 +147,10 @@ class _Reader(HTMLParser):
         if not element.is_unread:
             self._pieces.append(data)
             self._linked += element.in_link * len(data)
-            self._is_main = element.is_main
+            if not data.isspace():
+                self._is_main, names = element.is_main, element.inline_names
+                so_far = self._inline_names
+                self._inline_names = names if so_far is None else names & so_far
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Skip "<![...>" as browsers do, where the base class would raise an error."""
@@ -150,10 +161,11 @@ class _Reader(HTMLParser):
             return
         if text := " ".join("".join(self._pieces).split()):
             element, linked = self._container(), min(self._linked, len(text))
-            self.blocks.append(Block(text, element, linked, self._shared_depth, self._is_main))
+            marks = self._shared_depth, self._is_main, self._inline_names
+            self.blocks.append(Block(text, element, linked, *marks))
             element.prose += len(text) - linked
             self._shared_depth = element.depth
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._inline_names = [], 0, None
 
     def _container(self) -> Element:
         """The innermost open element that is a block."""

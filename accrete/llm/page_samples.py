@@ -2,7 +2,8 @@
 
 Passages from a bounded sample of the corpus are set into randomly composed pages, so it is known
 what their main text is. The same passages fill articles, sidebars, adverts and comments. The pages
-range from semantic markup through named ``div`` elements to markup without any telling name.
+range from semantic markup through named ``div`` elements to markup without any telling name. As on
+real sites, names also mislead: a body is classed by its sidebar, and a section by its subject.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from accrete.llm.columns import whole_text
 from accrete.llm.page_blocks import LABEL_ATTRIBUTE, read_page
 from accrete.llm.sampling import sample_by_hash
 
-_PASSAGES_PER_PAGE = 12
-_PASSAGE_WORDS = 200
 _ONLY_INLINE = re.compile("(?:[^<]|</?(?:a|span)>)+")
 
 # For each part of a page, the tags and the class names that sites commonly give it.
@@ -46,18 +45,29 @@ _MARKUP = {
     ),
     "footer": ("footer", "footer site-footer foot bottom copyright legal colophon contentinfo ftr"),
     "notice": (
-        "",
+        "dialog",
         "cookie-banner consent gdpr notice alert popup modal overlay dialog paywall hidden",
     ),
     "advert": (
         "",
-        "ad ad ads advert advertisement ad-slot banner sponsor sponsored promo promotion",
+        "ad ad ads advert advertisement ad-slot banner sponsor sponsored promo promotion"
+        " werbung anzeige publicite publicidad",
     ),
     "form": ("form", "newsletter subscribe signup search login form contact"),
     "tools": ("footer aside", "share social sharing tags byline meta post-meta author-bio toolbar"),
-    "comments": ("", "comments comment-list discussion responses replies reviews feedback thread"),
+    "comments": (
+        "",
+        "comments comments comment-list discussion responses replies reviews feedback thread"
+        " kommentare commentaires comentarios reacties",
+    ),
     "comment": ("article div li", "comment comment-body reply response review user-comment cmt"),
 }
+# Forms in which the name of a part appears on an element that is not that part.
+_MENTIONS = "has-{} no-{} with-{} tag-{} category-{} {}-open {}-left {}-right {}-fixed".split()
+_FURNITURE = "header menu sidebar footer notice advert form tools comments".split()
+# Ids that the sections of an article commonly take from their headings.
+_SUBJECTS = """introduction background methods results discussion conclusion related-work reviews
+    responses feedback social-impact legal-status popular-culture notes sources""".split()
 # What such parts commonly say.
 _WORDING = {
     "header": "Skip to content|Log in|Sign up|Welcome to our site|News and stories since 1998",
@@ -75,26 +85,28 @@ _WORDING = {
 }
 
 
-def labelled_pages(pages: DataFrame, count: int = 3_200, sample_pages: int = 200) -> DataFrame:
-    """``count`` labelled pages as ``html``, made of the text of at most ``sample_pages`` real ones.
+def labelled_pages(
+    pages: DataFrame, count: int = 3_200, sample_pages: int = 200, paragraph_words: int = 200
+) -> DataFrame:
+    """``count`` labelled pages as ``html``, made of all the text of at most ``sample_pages``.
 
-    They are the same on every run. Made-up words fill in for a corpus with little or no text.
+    They are the same on every run. Their paragraphs have up to ``paragraph_words``, from anywhere
+    in that text. Made-up words fill in for a corpus with little or none.
     """
 
     def pick_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for html in (html for batch in batches for html in batch["html"].to_pylist()):
             texts = [block.text for block in read_page(html)[1] if not block.linked]
-            picked = random.Random(0).sample(texts, min(len(texts), _PASSAGES_PER_PAGE))
-            short = (text[: 20 * _PASSAGE_WORDS].split()[:_PASSAGE_WORDS] for text in picked)
-            yield to_batch("passage string", passage=list(map(" ".join, short)))
+            yield to_batch("passage string", passage=texts)
 
     sample = sample_by_hash(pages.select(whole_text("html").alias("html")), "html", sample_pages)
     passages = sorted(sample.mapInArrow(pick_passages, "passage string").toArrow()[0].to_pylist())
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = list(map(str.split, passages))
         for batch in batches:
-            seeds = batch["id"].to_pylist()
-            yield to_batch("html string", html=[_Composer(seed, passages).page() for seed in seeds])
+            composers = (_Composer(seed.as_py(), split, paragraph_words) for seed in batch["id"])
+            yield to_batch("html string", html=[composer.page() for composer in composers])
 
     return pages.sparkSession.range(count).mapInArrow(compose, "html string")
 
@@ -102,8 +114,9 @@ def labelled_pages(pages: DataFrame, count: int = 3_200, sample_pages: int = 200
 class _Composer:
     """One page. How often it uses semantic tags and telling names is drawn once, as for a site."""
 
-    def __init__(self, seed: int, passages: Sequence[str]):
+    def __init__(self, seed: int, passages: Sequence[list[str]], paragraph_words: int):
         self._chance, self._passages = random.Random(seed), passages
+        self._paragraph_words = paragraph_words
         styles = [(1, 0), (1, 0.5), (1, 1), (0.5, 1), (0, 1), (0, 1), (0, 0), (0, 0), (0.5, 0.3)]
         self._semantic, self._named = self._chance.choice(styles)
         self._is_telling = self._semantic + self._named >= 1
@@ -124,10 +137,14 @@ class _Composer:
             cells = (*zip(top), columns, *zip(bottom))
             rows = ["".join(f"<td>{cell}" for cell in row) for row in cells]
             body = f"<table><tr>{'<tr>'.join(rows)}</table>"
+        elif self._roll(0.08):
+            body = centre
         else:
             body = "".join([*top, self._wrapped("".join(columns)), *bottom])
         body = self._wrapped(body + self._some(0.15, self._notice))
-        return f"<html><body>{body}</body></html>" if self._roll(0.9) else body
+        body = f"<form>{body}</form>" if self._roll(0.12) else body
+        classes = " ".join(self._mentions())
+        return f'<html><body class="{classes}">{body}</body></html>' if self._roll(0.9) else body
 
     def _article(self) -> str:
         inserts = (self._advert, self._sidebar, self._form, self._tools, self._notice, self._menu)
@@ -135,9 +152,10 @@ class _Composer:
         tag = self._chance.choice(["p"] * 9 + ["div"])
         text = "".join(
             (self._paragraph(tag) if self._roll(0.8) else self._feature())
-            + self._some(0.02, *inserts)
+            + self._some(0.025, *inserts)
             for _ in range(self._chance.choice([1, 1, 2, 3, 4, 5, 6, 8, 12, 30]))
         )
+        text += self._some(0.2 * self._is_telling, self._sources)
         text = self._part("text", text) if self._roll(0.3) else text
         title = self._line(self._chance.choice(["h1"] * 5 + ["h2"]), 14) * self._roll(0.9)
         title = self._part("title", title) if self._roll(0.15) else title
@@ -145,7 +163,7 @@ class _Composer:
         return self._part("article", title + text + ending)
 
     def _feature(self) -> str:
-        kinds = "h2 h2 h3 h4 pre ul ol blockquote section table figure dl".split()
+        kinds = "h2 h2 h3 h4 pre ul ol blockquote section section table figure dl".split()
         kind = self._chance.choice(kinds)
         content = {
             "ul": lambda: self._several(5, lambda: self._line("li", 20)),
@@ -156,7 +174,13 @@ class _Composer:
             "table": lambda: self._several(3, self._table_row),
             "figure": lambda: "<img>" + self._line("figcaption", 15),
         }.get(kind, lambda: self._words(10))
-        return f"<{kind}>{content()}</{kind}>"
+        subject = self._chance.choice(_SUBJECTS) * (kind in ("section", "h2") and self._roll(0.7))
+        return f'<{kind} id="{subject}">{content()}</{kind}>'
+
+    def _sources(self) -> str:
+        tag, heading = self._chance.choice(["ul", "ol"]), self._line("h2", 2) * self._roll(0.5)
+        links = self._several(5, lambda: f"<li><a>{self._words(10)}</a></li>")
+        return f"{heading}<{tag}>{links}</{tag}>{self._paragraph('p') * self._roll(0.3)}"
 
     def _table_row(self) -> str:
         tag = self._chance.choice(["td", "td", "th"])
@@ -223,16 +247,27 @@ class _Composer:
         tags, names = map(str.split, _MARKUP[kind])
         is_semantic = tags and self._roll(self._semantic)
         plain = ["div"] * 9 + ["section"] + ["p"] * 4 * bool(_ONLY_INLINE.fullmatch(content))
-        tag = self._chance.choice(tags if is_semantic else plain)
         is_named = self._roll(self._named) or self._is_telling and not is_semantic
-        classes = [self._chance.choice(names)] * is_named
+        plain += ["span", "ins"] * 3 * (is_named and "p" in plain)
+        tag = self._chance.choice(tags if is_semantic else plain)
+        ending = self._chance.choice(["list", "area", "wrap", self._made_up()]) * self._roll(0.15)
+        name = self._chance.choice(names)
+        classes = [name + ending * (len(name) > 4)] * is_named
+        if kind in ("wrapper", "main", "article"):
+            classes += self._mentions()
         if self._roll(0.25):
             classes.append(self._chance.choice([self._made_up(), "box", "block", "item", "col"]))
         label = f' {LABEL_ATTRIBUTE}="{int(kind in ("article", "text", "title"))}"'
         if not (is_semantic or is_named) and self._roll(0.3):
-            # A part need not have an element of its own, and a span is on no block's path.
+            # A part need not have an element of its own, and a span without a name tells nothing.
             return f"<hr><span{label}>{content}</span><hr>"
-        return f'<{tag} class="{" ".join(classes)}"{label}>{content}</{tag}>'
+        element = f'<{tag} class="{" ".join(classes)}"{label}>{content}</{tag}>'
+        return f"<hr>{element}<hr>" if tag in ("span", "ins") else element
+
+    def _mentions(self) -> list[str]:
+        kinds = self._chance.choices(_FURNITURE, k=self._chance.choice([0, 0, 0, 1, 2, 4]))
+        names = (self._chance.choice(_MARKUP[kind][1].split()) for kind in kinds)
+        return [self._chance.choice(_MENTIONS).format(name) for name in names]
 
     def _wrapped(self, content: str) -> str:
         return self._wrapped(self._part("wrapper", content)) if self._roll(0.35) else content
@@ -252,7 +287,7 @@ class _Composer:
 
     def _paragraph(self, tag: str) -> str:
         link = f" <a>{self._words(6)}</a>" * self._roll(0.15)
-        most = 5 if self._roll(self._terse) else _PASSAGE_WORDS
+        most = 5 if self._roll(self._terse) else self._paragraph_words
         return f"<{tag}>{self._words(most, self._roll(0.7))}{link}</{tag}>"
 
     def _line(self, tag: str, most_words: int) -> str:
@@ -265,11 +300,13 @@ class _Composer:
 
     def _words(self, most: int, whole: bool = False) -> str:
         if self._roll(min(len(self._passages) / 500, 0.9)):
-            words = self._chance.choice(self._passages).split()
+            words = self._chance.choice(self._passages)
         else:
             words = [self._made_up() for _ in range(self._chance.choice([2, 8, 20, 40, 70]))]
             words[-1] += "."
-        return escape(" ".join(words[: most if whole else self._chance.randint(1, most)]))
+        count = most if whole else self._chance.randint(1, most)
+        first = self._chance.randrange(len(words)) * (len(words) > self._paragraph_words)
+        return escape(" ".join(words[first : first + count]))
 
     def _made_up(self) -> str:
         return "".join(self._chance.choices(ascii_lowercase, k=5))

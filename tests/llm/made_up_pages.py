@@ -48,3 +48,61 @@ LAYOUTS = {
         <p><b>{FIRST.replace(" ", " <i></i>  ", 3)}<br><p>{SECOND}</div><p>{THIRD}""",
     "bare": _HEADING + _PARAGRAPHS,
 }
+
+_ARTICLE = f"<article>{_HEADING}{_PARAGRAPHS}</article>"
+_FRAMED = f"<nav>{_LINKS}</nav>{{}}<footer>Printed on the quay.</footer>"
+
+
+def _interrupted(insert: str) -> str:
+    return f"<article>{_HEADING}<p>{FIRST}</p>{insert}<p>{SECOND}</p><p>{THIRD}</p></article>"
+
+
+# Names that mislead, and furniture that is easily taken for text.
+LAYOUTS |= {
+    "in one form": f"<html><body><form>{_FRAMED.format(_ARTICLE)}</form></body></html>",
+    "classed body": f"""<body class="single sidebar-right menu-open header-fixed cookie-consent">
+        {_FRAMED.format(_ARTICLE)}</body>""",
+    "classed article": _FRAMED.format(
+        f"""<article class="post type-post tag-social category-related comments-open">
+        {_HEADING}{_PARAGRAPHS}</article>"""
+    ),
+    "discussion": f"""<article>{_HEADING}<p>{FIRST}</p>
+        <section id="discussion"><p>{SECOND}</p><p>{THIRD}</p></section></article>""",
+    "inserted advert": _FRAMED.format(_interrupted(f'<ins class="advert">{_BLURB}</ins>')),
+    "advert in a span": _FRAMED.format(_interrupted(f'<span class="ad">{_BLURB}</span>')),
+    "dialog": _FRAMED.format(f"{_ARTICLE}<dialog open><p>{_BLURB}</p></dialog>"),
+    "German comments": _FRAMED.format(f'{_ARTICLE}<div class="kommentare"><p>{_OPINION}</p></div>'),
+}
+SOURCES = ["Report of the harbour board", "Survey of the oyster beds, second edition"]
+WITH_SOURCES = _FRAMED.format(
+    f"""<article>{_HEADING}{_PARAGRAPHS}
+    <ul>{"".join(f"<li><a href=/>{source}</a></li>" for source in SOURCES)}</ul></article>"""
+)
+
+# Six sites, each with five kinds of furniture. These measure the model, and are not for tuning it.
+_SITES = [
+    """<body class="home blog has-footer-widgets"><div id="page" class="hfeed site">
+    <div id="primary"><div class="hentry post-77 tag-cookies">{text}</div>{after}</div></div>""",
+    """<body><form id="aspnetForm"><div id="ctl00_nav">{links}</div>
+    <div id="ctl00_ContentPlaceHolder">{text}</div>{after}</form>""",
+    """<body><div id="root"><div class="flex min-h-screen"><nav class="sticky top-0">{links}</nav>
+    <main class="mx-auto max-w-prose"><div class="space-y-4">{text}</div></main>{after}</div>""",
+    """<body class="path-node layout-one-sidebar"><div class="dialog-off-canvas-main-canvas">
+    <article class="node node--promoted"><div class="field--name-body">{text}</div></article>
+    {after}</div>""",
+    """<body><center><div id="kopf">{links}</div><div id="inhalt">{text}</div>{after}</center>""",
+    """<body class="wy-body-for-nav"><div class="wy-grid-for-nav"><nav>{links}</nav>
+    <section class="wy-nav-content-wrap"><div role="main">{text}</div>{after}</section></div>""",
+]
+_AFTER = [
+    f'<ol class="comment-thread"><li><cite>Gull</cite><p>{_OPINION}</p><li><p>{_OPINION}</p></ol>',
+    f'<div role="complementary" class="widget-area"><h2>About</h2><p>{_BLURB}</p>{_LINKS}</div>',
+    f'<div id="consent-manager"><p>{_BLURB}</p><button>Agree</button></div>',
+    f'<div class="ad-container"><small class="sponsored-label">{_BLURB}</small></div>',
+    f'<div role="contentinfo">{_LINKS}<address>1 Quay Street. {_BLURB}</address></div>',
+]
+UNSEEN_LAYOUTS = [
+    site.format(text=_HEADING + _PARAGRAPHS, links=_LINKS, after=after)
+    for site in _SITES
+    for after in _AFTER
+]

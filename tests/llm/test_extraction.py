@@ -11,7 +11,15 @@ from accrete.llm.page_samples import labelled_pages
 from accrete.sources.inputs import input_path
 from accrete.sources.literals import literal_rows
 from tests.llm.corpus import with_clashing_columns
-from tests.llm.made_up_pages import FIRST, LAYOUTS, MAIN_TEXT, SECOND
+from tests.llm.made_up_pages import (
+    FIRST,
+    LAYOUTS,
+    MAIN_TEXT,
+    SECOND,
+    SOURCES,
+    UNSEEN_LAYOUTS,
+    WITH_SOURCES,
+)
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +50,16 @@ def test_the_article_is_found_in_hand_written_layouts(spark, labeller, layout):
     assert extracted(spark, labeller, [LAYOUTS[layout]]) == [MAIN_TEXT]
 
 
+def test_the_job_finds_the_articles_of_all_layouts_and_most_unseen_ones(spark, tmp_path):
+    pages = [*LAYOUTS.values(), WITH_SOURCES, None, *UNSEEN_LAYOUTS]
+    rows = literal_rows(spark, [(n, None, page) for n, page in enumerate(pages)], jobs.PAGE_COLUMNS)
+    rows.write.parquet(input_path(str(tmp_path), "pages"))
+    found = [row.text for row in sorted(jobs.page_texts(spark, str(tmp_path)).collect())]
+    known, unseen = found[: -len(UNSEEN_LAYOUTS)], found[-len(UNSEEN_LAYOUTS) :]
+    assert known == [*[MAIN_TEXT] * len(LAYOUTS), "\n".join([MAIN_TEXT, *SOURCES]), ""]
+    assert unseen.count(MAIN_TEXT) >= 0.7 * len(unseen)
+
+
 def test_odd_pages_have_defined_results(spark, labeller):
     menu = "<nav><a>Home</a></nav>"
     long_page = f"{menu}<article>{f'<p>{FIRST}<p>{SECOND}' * 5000}</article><footer>End</footer>"
@@ -63,6 +81,22 @@ def test_blocks_are_decoded_and_split_at_block_tags_only():
     ]
 
 
+def test_logits_equal_those_of_a_plain_lstm():
+    chance, lengths = np.random.default_rng(2), np.array([3, 0, 5, 1])
+    weights, items = lstm.initial_weights(1, 4, chance), chance.normal(size=(9, 4))
+    expected = items @ weights["readout"][2] + weights["bias"]
+    for sequence in np.split(np.arange(9), np.cumsum(lengths)):
+        for way, order in enumerate([sequence, sequence[::-1]]):
+            hidden = cell = np.zeros(4)
+            for at in order:
+                gates = [*items[at], *hidden] @ weights["gates"][way] + weights["gate_bias"][way, 0]
+                admit, retain, reveal, _ = np.split(1 / (1 + np.exp(-2 * gates)), 4)
+                cell = retain * cell + admit * np.tanh(gates[12:])
+                hidden = reveal * np.tanh(cell)
+                expected[at] += hidden @ weights["readout"][way]
+    assert lstm.logits(weights, items, lengths) == pytest.approx(expected)
+
+
 def test_gradients_equal_finite_differences():
     chance, lengths = np.random.default_rng(0), np.array([3, 0, 5, 1])
     weights = {name: it.astype(float) for name, it in lstm.initial_weights(6, 4, chance).items()}
