@@ -15,7 +15,8 @@ from accrete.llm.batches import Words, offsets, owners, pack, ranges, run_starts
 
 # Each byte as it stands in a term: A to Z lowered, and other ASCII but letters and digits a space.
 _TERM_BYTES = np.frombuffer(
-    bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower(), np.uint8
+    bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower(),
+    np.uint8,
 )
 _CELLS_AT_ONCE = 1 << 20
 _LAST_ID = np.iinfo(np.int64).max
@@ -28,7 +29,7 @@ def terms_of(texts: pa.Array) -> Words:
 
 
 class TermCounts(NamedTuple):
-    """Some texts' distinct ``terms`` by number with their ``counts``, and how many each text has."""
+    """Some texts' distinct ``terms`` by number with their ``counts``, and how many each has."""
 
     terms: np.ndarray
     counts: np.ndarray
@@ -44,7 +45,7 @@ class TermCounts(NamedTuple):
 
 
 class InvertedIndex(NamedTuple):
-    """For each of ``terms``, from ``starts`` on, the ``items`` that hold it and their ``repeats``."""
+    """For each of ``terms``, from ``starts`` on, the ``items`` that hold it, and ``repeats``."""
 
     item_ids: pa.Array
     terms: np.ndarray
@@ -80,7 +81,7 @@ class InvertedIndex(NamedTuple):
 
 
 class BestDocuments:
-    """For each item, a heap of at most ``size`` documents with a score above 0, the worst on top."""
+    """For each item, a heap of at most ``size`` documents that score above 0, the worst on top."""
 
     def __init__(self, item_ids: pa.Array, size: int):
         self._item_ids, self._size = item_ids, size

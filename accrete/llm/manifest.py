@@ -23,9 +23,7 @@ from accrete.llm.columns import unwrap, wrap
 from accrete.operators.ordering import with_total_before
 from accrete.operators.skew import shuffle_width
 from accrete.session import session_setting
-from accrete.sources.folders import materialize, scratch
-
-Store = Callable[[DataFrame], DataFrame]
+from accrete.sources.folders import Store, materialize, scratch
 
 # Without this, Spark shuffles by all the keys of a join even if its sides agree on some of them.
 _ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
@@ -33,7 +31,7 @@ _NO_PARENT = -1
 
 
 def leaf_digest(*fields: Column | str) -> Column:
-    """The digest of a row: each field as ``-`` if null, or else its UTF-8 size, ``:`` and itself."""
+    """The digest of a row: each field as ``-`` if null, else its UTF-8 size, ``:`` and itself."""
     texts = [(F.col(it) if isinstance(it, str) else it).cast("string") for it in fields]
     framed = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
     return _digest(*(F.coalesce(field, F.lit("-")) for field in framed))

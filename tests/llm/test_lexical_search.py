@@ -87,7 +87,7 @@ def test_of_items_with_one_id_the_least_text_is_searched(spark):
     assert [row[:3] for row in rows_of(found)] == [(1, 1, 0)]
 
 
-@pytest.mark.parametrize("asked, texts", [([], ["a"]), ([(1, "a")], []), ([(1, None)], ["a", None])])
+@pytest.mark.parametrize("asked, texts", [([], ["a"]), ([(1, "a")], []), ([(1, "")], ["a", None])])
 def test_empty_tables_and_texts_give_no_rows(spark, asked, texts):
     found = LexicalSearch().search(items(spark, asked), documents(spark, document_rows(texts)))
     assert found.columns == ["item_id", "rank", "doc_id", "score"] and found.isEmpty()

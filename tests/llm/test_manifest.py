@@ -96,7 +96,8 @@ def test_the_job_equals_plain_trees_on_odd_rows_and_a_hot_source(
 
     expected = [reported(*entry) for entry in plain_entries(rows, 16)]
     assert 100 < sum(not row[-1] for row in expected) < 300
-    assert_same_rows(jobs.document_manifest(spark, write_inputs(tmp_path, documents=rows)), expected)
+    data_dir = write_inputs(tmp_path, documents=rows)
+    assert_same_rows(jobs.document_manifest(spark, data_dir), expected)
 
 
 def test_extra_columns_are_carried_and_a_missing_leaf_is_not_verified(spark):
