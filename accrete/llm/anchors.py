@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from accrete.llm.batches import Words, offsets, ranges, run_starts, scramble
+from accrete.llm.batches import Words, offsets, owners, ranges, run_starts, scramble
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 2**64)
@@ -71,9 +71,12 @@ def winnow(words: Words, anchor_words: int, window_words: int) -> Anchors:
 def extend(words: Words, own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many words agree before each pair of places, and how many from there on.
 
-    Places count through all the texts, and no match passes the end of either of its two.
+    Places count through all the texts, and no match passes the end of either of its two. A match
+    that reaches the next seed on its diagonal takes over that seed's result, so a long one is
+    compared once and not once for each of its seeds.
     """
-    bounds, places = offsets(words.counts), np.stack([own, other])
+    bounds, order = offsets(words.counts), np.lexsort((own, other - own))
+    places = np.stack([own, other])[:, order]
     texts = np.searchsorted(bounds, places, "right") - 1
 
     def agreeing(starts: np.ndarray, room: np.ndarray, direction: int) -> np.ndarray:
@@ -84,10 +87,16 @@ def extend(words: Words, own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray
             lengths[active] = taken
         return lengths
 
-    return (
-        agreeing(places - 1, (places - bounds[texts]).min(axis=0), -1),
-        agreeing(places, (bounds[texts + 1] - places).min(axis=0), 1),
-    )
+    is_last = np.roll(run_starts(places[1] - places[0]) | run_starts(texts[0]), -1)
+    to_next = np.where(is_last, len(words.codes) + 1, np.diff(places[0], append=0))
+    forward = agreeing(places, np.minimum((bounds[texts + 1] - places).min(axis=0), to_next), 1)
+    lasts = np.flatnonzero(forward < to_next)
+    sizes = np.diff(lasts, prepend=-1)
+    firsts = lasts - sizes + 1
+    backward = agreeing(places[:, firsts] - 1, (places - bounds[texts]).min(axis=0)[firsts], -1)
+
+    match = owners(sizes)[np.argsort(order)]
+    return own - (places[0, firsts] - backward)[match], (places[0] + forward)[lasts][match] - own
 
 
 def word_offsets(text: bytes) -> np.ndarray:

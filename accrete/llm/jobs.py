@@ -164,18 +164,20 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 50 words that an earlier one also holds."""
     documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
-    words = F.regexp_extract_all(whole_text("text"), F.lit(r"[^\x20\x09-\x0D]+"), 0)
-    cleaned = SubstringDedup().remove(documents).withColumn("kept", words)
+    # Most gaps are one space already, so only the others are matched.
+    spaced = F.regexp_replace(whole_text("text"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    cleaned = SubstringDedup().remove(documents).withColumn("kept", F.trim(spaced))
+    size, gapless = F.octet_length("kept"), F.octet_length(F.replace("kept", F.lit(" ")))
     return cleaned.select(
         "doc_id",
-        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        (size - gapless + F.least(size, F.lit(1)) + F.col("n_removed")).alias("n_words"),
         "n_removed",
-        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str, results: int = 10) -> DataFrame:
-    """The documents that rank highest by BM25 for each benchmark item, and so may have leaked it."""
+    """The documents that rank highest by BM25 for each benchmark item, and so may hold it."""
     items = spark.read.schema(BENCHMARK_COLUMNS).parquet(input_path(data_dir, "benchmark"))
     return LexicalSearch(results).search(items, read_input(spark, data_dir, "documents"))
 

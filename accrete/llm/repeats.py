@@ -31,6 +31,7 @@ from accrete.llm.batches import (
     owners,
     ranges,
     record_slices,
+    run_starts,
     to_batch,
 )
 from accrete.llm.columns import unwrap, whole_text, wrap
@@ -131,7 +132,8 @@ class SubstringDedup:
             for text, listed in zip(rows["text"].cast(pa.binary()).to_pylist(), lists):
                 starts, blocks = word_offsets(text), listed.values.to_numpy().astype(np.int64)
                 ends = starts.take((blocks + 1) * self.block_words + self.min_words, mode="clip")
-                passages += map(text.__getitem__, map(slice, starts[self._first_word(blocks)], ends))
+                bounds = zip(starts[self._first_word(blocks)], ends)
+                passages += [text[start:end] for start, end in bounds]
             holders = rows.select(_TEXT).take(owners(lists.value_lengths().to_numpy()))
             columns = [*holders.columns, lists.flatten(), pa.array(passages, pa.string())]
             yield pa.record_batch(columns, [*_PASSAGE, "passage"])
@@ -150,8 +152,10 @@ class SubstringDedup:
             before, after = extend(words, origin + at, source_origin + source_at)
             start, end = at - before, at + after
             is_repeat = (end - start >= self.min_words) & (of["source_id"] < of["doc_id"])
-            matches = to_batch(_EXTENDED, **of, start=start, end=end, shift=source_at - at)
-            yield matches.filter(is_repeat)
+            shift = source_at - at
+            is_new = run_starts(pair) | run_starts(start) | run_starts(shift)
+            matches = to_batch(_EXTENDED, **of, start=start, end=end, shift=shift)
+            yield matches.filter(is_repeat & is_new)
 
             seed, window = owners(windows), ranges(first, windows)
             is_open = (window < start[seed]) | (window + self.min_words > end[seed])
@@ -204,8 +208,8 @@ def _blocks_in(seeds: DataFrame) -> DataFrame:
 
 def _with_passages(seeds: DataFrame, passages: DataFrame) -> DataFrame:
     """The ``seeds`` between each two passages, with both. A popular source is sent to each salt."""
-    seed = F.struct("at", "first", "windows", "source_at")
-    pairs = seeds.groupBy(*_PASSAGE, *_SOURCE).agg(F.collect_set(seed).alias("seeds"))
+    listed = F.sort_array(F.collect_set(F.struct("at", "first", "windows", "source_at")))
+    pairs = seeds.groupBy(*_PASSAGE, *_SOURCE).agg(listed.alias("seeds"))
     asked = seeds.select(*_SOURCE, _salt()).distinct()
     sources = asked.join(passages.toDF(*_SOURCE, "source_passage"), _SOURCE)
     return pairs.join(passages, _PASSAGE).select("*", _salt()).join(sources, [*_SOURCE, "salt"])

@@ -48,7 +48,8 @@ def few_word_rows(count=150):
     """Texts of two words, in which nearly every anchor meets others in many different contexts."""
     chance = random.Random(3)
     texts = [" ".join(chance.choices("ab", k=chance.randrange(90))) for _ in range(count)]
-    return document_rows([*texts, "a " * 200, "a " * 13], [*chance.choices(range(99), k=count), 7, 8])
+    ids = [*chance.choices(range(99), k=count), 7, 8]
+    return document_rows([*texts, "a " * 200, "a " * 13], ids)
 
 
 @pytest.mark.parametrize("anchor_words, block_words", [(1, 7), (5, 512), (13, 16)])
