@@ -1,8 +1,8 @@
 """Labelled strings for training the secret scanner, where no hand-labelled ones are at hand.
 
 Ordinary identifiers are put together from the corpus's own words and from common programming terms,
-so that long words of the corpus's languages look ordinary. Random strings are digests in the
-alphabets that keys are written in.
+so that long words of the corpus's languages look ordinary. So do dates, versions and public ids.
+Random strings are digests in the alphabets that keys are written in.
 """
 
 from __future__ import annotations
@@ -60,9 +60,10 @@ def labelled_samples(
     )
 
     phrases = _phrases(from_corpus).unionByName(_phrases(from_terms))
+    ordinary = [*_identifiers(), _public_id()]
     labelled = [
         F.struct(value.alias("value"), F.lit(is_random).alias("is_random"))
-        for is_random, values in ((False, _identifiers()), (True, _random_strings()))
+        for is_random, values in ((False, ordinary), (True, _random_strings()))
         for value in values
     ]
     return phrases.select(F.inline(F.array(*labelled)))
@@ -93,6 +94,24 @@ def _identifiers() -> list[Column]:
     ]
 
 
+def _public_id() -> Column:
+    """A date, version, advisory number or UUID: full of digits, and no secret."""
+    word, draw = F.col("words")[0], F.col("draw")
+    number = F.pmod(F.hash(draw), F.lit(100_000))
+    since, until = (F.date_from_unix_date(number % 25_000 + days) for days in (0, number % 400))
+    digest = F.md5(draw.cast("string"))
+    uuid = F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    kinds = [
+        F.concat_ws("/", since, until),
+        F.format_string("%sT%02d-%02d", since.cast("string"), number % 24, number % 60),
+        F.format_string("%s-v%d-%d-rc%d", word, number % 9, number % 31, number % 4),
+        F.format_string("CVE-%d-%d-%s", F.year(since), number, word),
+        uuid,
+        F.when(number % 3 == 0, F.upper(uuid)).otherwise(uuid),
+    ]
+    return F.get(F.array(*kinds), F.pmod(draw, F.lit(len(kinds))).cast("int"))
+
+
 def _random_strings() -> list[Column]:
     digest = F.sha2(F.col("draw").cast("string"), 256)
     base64 = F.base64(F.unhex(digest))

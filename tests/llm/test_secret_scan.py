@@ -4,6 +4,9 @@ import random
 import re
 import string
 from hashlib import sha256
+from itertools import pairwise
+from math import log
+from uuid import UUID
 
 import numpy as np
 import pytest
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from accrete.llm import jobs
 from accrete.llm.secret_samples import labelled_samples
-from accrete.llm.secret_scan import BASE_KINDS, SecretScanner
+from accrete.llm.secret_scan import BASE_KINDS, KEY_CHARACTERS, SecretScanner
 from accrete.sources.inputs import read_input
 from accrete.sources.literals import literal_rows
 from tests.llm.corpus import document_rows, documents, with_clashing_columns
@@ -111,3 +114,24 @@ def test_redaction_replaces_overlapping_spans_once_and_changes_nothing_else(spar
 
 def test_no_documents_give_no_rows(spark, empty_dir):
     assert jobs.document_secrets(spark, empty_dir).collect() == []
+
+
+def test_dates_advisories_and_nearly_all_uuids_are_no_secrets(spark, scanner):
+    chance = random.Random(6)
+    uuids = [str(UUID(int=chance.getrandbits(128), version=4)) for _ in range(200)]
+    found = spans_of(spark, scanner, ["2023-01-31/2023-02-28", "CVE-2021-44228-fix", *uuids])
+    assert found[:2] == [[], []] and sum(map(len, found)) <= 2
+
+
+def test_randomness_is_the_plain_likelihood_ratio(spark):
+    labelled = [("abab", False), ("aab", False), ("ba9a", True), ("ab99", True)]
+    scanner = SecretScanner.fit(literal_rows(spark, labelled, "value string, is_random boolean"))
+
+    def chance_of(step, label):
+        seen = [it for value, is_random in labelled if is_random == label for it in pairwise(value)]
+        from_same = sum(first == step[0] for first, _ in seen)
+        return (seen.count(step) + 0.5) / (from_same + 0.5 * len(KEY_CHARACTERS))
+
+    ratios = [log(chance_of(step, True) / chance_of(step, False)) for step in pairwise("ab9aZ")]
+    [(found,)] = spark.range(1).select(scanner.randomness(F.lit("ab9aZ"))).collect()
+    assert found == pytest.approx(np.mean(ratios))
