@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accrete.plans import actors, box_scores, league_graph, players, traffic
+from accrete.plans import actors, box_scores, league_graph, players, traffic, traffic_summaries
 from accrete.plans.activity_tables import ACTIVITY_TABLES
 from accrete.sources.folders import Folder
 from accrete.sources.inputs import SCHEMAS, read_input
@@ -19,6 +19,8 @@ MODELLED_TABLES = (
     league_graph.VERTICES,
     league_graph.EDGES,
     traffic.EVENTS_BY_DAY,
+    traffic_summaries.HOST_VISITORS,
+    traffic_summaries.USER_HITS,
     *(kind.spec for kind in ACTIVITY_TABLES),
 )
 
