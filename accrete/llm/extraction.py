@@ -13,8 +13,9 @@ and on a small box that this is it.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -68,10 +69,10 @@ class BlockLabeller:
         )
         common = (name for name, count in uses.items() if count >= _MIN_PAGES_PER_NAME)
         names = {name: _FIRST_NAME + len(_ROLES) * number for number, name in enumerate(common)}
-        size = _FIRST_NAME + len(_ROLES) * len(names)
+        size, known = _FIRST_NAME + len(_ROLES) * len(names), _lookup(names)
 
         # Pages of like length share a batch, so that few steps are taken for one page alone.
-        sequences = sorted((_leaves(*page, names) for page in pages), key=len)
+        sequences = sorted((_leaves(*page, known) for page in pages), key=len)
         batches = []
         for first in range(0, len(sequences), _PAGES_PER_BATCH):
             leaves, lengths = _flat(sequences[first : first + _PAGES_PER_BATCH])
@@ -108,7 +109,8 @@ class BlockLabeller:
         names, weights = self.names, self.weights
 
         def extract_main_text(pages: pa.Array) -> pa.Array:
-            sequences = [_leaves(*read_page(page), names) for page in pages.to_pylist()]
+            known = _lookup(names)
+            sequences = [_leaves(*read_page(page), known) for page in pages.to_pylist()]
             leaves, lengths = _flat(sequences)
             kept, logits = [[] for _ in sequences], _logits(weights, leaves, lengths)
             for leaf, page, logit in zip(leaves, owners(lengths), logits):
@@ -132,16 +134,18 @@ def _with_stems(names: Collection[str]) -> list[str]:
     return [*names, *(f"{name[:_STEM_LETTERS]}-" for name in compounds)]
 
 
-def _leaves(elements: list[Element], blocks: list[Block], names: Mapping[str, int]) -> list[_Leaf]:
-    def known(own: Collection[str]) -> list[int]:
-        return [names[name] for name in _with_stems(own) if name in names]
+def _lookup(names: Mapping[str, int]) -> Callable[..., list[int]]:
+    """The first features of those of some names that the model knows. Sites repeat their names."""
+    return cache(lambda *own: [names[name] for name in _with_stems(own) if name in names])
 
+
+def _leaves(elements: list[Element], blocks: list[Block], known: Callable) -> list[_Leaf]:
     paths, prose = {None: {}}, max(elements[0].prose, 1)
     for element in elements:
         path = {feature: weight * _FADING for feature, weight in paths[element.parent].items()}
         # An element is a frame as far as it holds the page's prose, and sooner with a headline.
         framing = (element.prose / prose) ** (0.5 if element.has_headline else 3)
-        for first in known(element.names):
+        for first in known(*element.names):
             for feature, weight in ((first + _PART, 1 - framing), (first + _FRAME, framing)):
                 path[feature] = max(weight, path.get(feature, 0))
         paths[element] = path
@@ -159,8 +163,8 @@ def _leaves(elements: list[Element], blocks: list[Block], names: Mapping[str, in
             block.text[-1] in ".!?",
             len(element.names) == 1,
         )
-        own = {first + _OWN: 1 for first in known([*element.names, *block.inline_names])}
-        own |= {first + _PART: 1 for first in known(block.inline_names)}
+        own = {first + _OWN: 1 for first in known(*element.names, *block.inline_names)}
+        own |= {first + _PART: 1 for first in known(*block.inline_names)}
         leaves.append(_Leaf(block.text, paths[element] | own, shape, block.is_main))
         depth_before = element.depth
     return leaves

@@ -250,9 +250,9 @@ class _Composer:
         is_named = self._roll(self._named) or self._is_telling and not is_semantic
         plain += ["span", "ins"] * 3 * (is_named and "p" in plain)
         tag = self._chance.choice(tags if is_semantic else plain)
-        ending = self._chance.choice(["list", "area", "wrap", self._made_up()]) * self._roll(0.15)
         name = self._chance.choice(names)
-        classes = [name + ending * (len(name) > 4)] * is_named
+        # Compounds that no vocabulary holds teach the model to go by their stems.
+        classes = [name + self._made_up() * (len(name) > 4 and self._roll(0.15))] * is_named
         if kind in ("wrapper", "main", "article"):
             classes += self._mentions()
         if self._roll(0.25):
