@@ -93,7 +93,7 @@ class BytePairCodec:
     """Column functions that encode and decode by the ranks in ``rank_file``."""
 
     def __init__(self, spark: SparkSession, rank_file: Path):
-        build = partial(_Database, pattern=_pinned_pattern())
+        build = partial(_Database, newer=_newer_characters())
         self._database = per_worker(spark, build, Path(rank_file).read_bytes())
 
     def encode(self, text: Column | str) -> Column:
@@ -129,33 +129,36 @@ class BytePairCodec:
 
 
 @cache
-def _pinned_pattern() -> str:
-    """The split pattern, less the letters and numbers that tiktoken's Unicode version lacks."""
-    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
-    pattern, single_bytes = SPLIT_PATTERN, {bytes([byte]): byte for byte in range(256)}
-    for kind in (r"\p{L}", r"\p{N}"):
-        probe = tiktoken.Encoding("", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
-        known = probe.decode(probe.encode_ordinary(characters))
-        newer = sorted(set(regex.findall(kind, characters)) - set(known))
-        runs = (list(run) for _, run in groupby(enumerate(newer), lambda it: ord(it[1]) - it[0]))
-        if listed := "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs):
-            # Most characters lie below all of these, which the first range settles at once.
-            pattern = pattern.replace(kind, f"[{kind}--[[{newer[0]}-{newer[-1]}]&&[{listed}]]]")
-    return pattern
+def _newer_characters() -> frozenset[str]:
+    """The letters and numbers of a later Unicode version than the one that tiktoken knows."""
+    every, kinds = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000)))), r"[\p{L}\p{N}]"
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("", pat_str=kinds, mergeable_ranks=single_bytes, special_tokens={})
+    known = probe.decode(probe.encode_ordinary(every))
+    return frozenset(regex.findall(kinds, every)).difference(known)
+
+
+def _pattern_without(characters: frozenset[str]) -> regex.Pattern:
+    """The split pattern, in which some characters are neither letters nor numbers."""
+    numbered = enumerate(sorted(characters))
+    runs = (list(run) for _, run in groupby(numbered, lambda it: ord(it[1]) - it[0]))
+    listed = "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
+    pattern = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[ {listed}]]", SPLIT_PATTERN)
+    return regex.compile(pattern, regex.VERSION1)
 
 
 class _Database:
     """An in-process DuckDB that holds the vocabulary and the merge table."""
 
-    def __init__(self, rank_file: bytes, pattern: str):
+    def __init__(self, rank_file: bytes, newer: frozenset[str]):
         entries = (line.split() for line in rank_file.splitlines() if line)
         ranks = {b64decode(spelling): int(rank) for spelling, rank in entries}
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], ID_TYPE)
         adjacent = {pair for spelling in ranks for pair in pairwise(spelling)}
         self._never_adjacent = np.ones((256, 256), bool)
         self._never_adjacent[tuple(zip(*adjacent))] = False
-        plain, pinned = regex.compile(SPLIT_PATTERN), regex.compile(pattern, regex.VERSION1)
-        self._split = lambda text: (plain if text.isascii() else pinned).findall(text)
+        self._newer, self._pinned = newer, _pattern_without(newer)
+        self._plain = regex.compile(SPLIT_PATTERN)
         self._connection = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         listed = {"spelling": list(ranks), "token": np.array(list(ranks.values()), ID_TYPE)}
         self._connection.register("listed", pa.table(listed))
@@ -177,7 +180,9 @@ class _Database:
         return pa.array(decoded, pa.binary())
 
     def _encode_fragments(self, fragments: Sequence[str]) -> Encoded:
-        matches = list(map(self._split, fragments))
+        # The plain pattern is faster, and splits alike where no newer character occurs.
+        pattern = self._plain if self._newer.isdisjoint("".join(fragments)) else self._pinned
+        matches = list(map(pattern.findall, fragments))
         words = pa.array(chain.from_iterable(matches), pa.binary())
         data, lengths = unpack(words, np.uint8)
         bounds = offsets(lengths)
