@@ -5,14 +5,18 @@ See Muja and Lowe, "Scalable nearest neighbor algorithms for high dimensional da
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from copy import copy
 from heapq import heappop, heappush
-from math import ceil, log, sqrt
+from math import ceil
 
 import numpy as np
 
 _LLOYD_STEPS = 12
 
+# The children, centre and variance of each node, the root first.
+Nodes = tuple[list[range], np.ndarray, np.ndarray]
+
 
 class KMeansTree:
     """Splits a sample ``branching`` ways, again and again, until at most ``leaf_rows`` are left.
@@ -23,15 +27,35 @@ class KMeansTree:
     def __init__(self, sample: np.ndarray, branching: int, leaf_rows: int):
         self._branching, self._leaf_rows = branching, leaf_rows
         self._children: list[range] = []
-        self._leaf_of: dict[int, int] = {}
-        self._centres, self._reach = [], []
+        self._centres, self._variances = [], []
         self._split(self._add_node(sample), sample, np.random.default_rng(0))
-        self._centres, self._reach = np.array(self._centres), np.array(self._reach)
+        self._centres, self._variances = np.array(self._centres), np.array(self._variances)
+        self._number_leaves()
 
     @property
     def leaf_count(self) -> int:
         return len(self._leaf_of)
 
+    @property
+    def nodes(self) -> Nodes:
+        return self._children, self._centres, self._variances
+
+    def grafted(self, subtrees: Mapping[int, Nodes]) -> KMeansTree:
+        """This tree with a subtree in place of each of the given leaves, all numbered anew."""
+        tree, node_of = copy(self), list(self._leaf_of)
+        tree._children = list(self._children)
+        centres, variances = [self._centres], [self._variances]
+        for leaf, (children, its_centres, its_variances) in sorted(subtrees.items()):
+            shift = len(tree._children) - 1
+            top, *below = (range(it.start + shift, it.stop + shift) for it in children)
+            tree._children[node_of[leaf]] = top
+            tree._children += below
+            centres.append(its_centres[1:])
+            variances.append(its_variances[1:])
+        tree._centres, tree._variances = np.concatenate(centres), np.concatenate(variances)
+        tree._number_leaves()
+        return tree
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always going to the nearest centre."""
         leaves = np.empty(len(vectors), np.int32)
@@ -51,20 +75,33 @@ class KMeansTree:
         Branches wait in a priority queue under the best inner product that one of their leaves can
         be expected to have: that of their centre, and more the wider the leaves are spread.
         """
-        priority = -(self._centres @ query + self._reach * np.linalg.norm(query))
-        queue = [(0.0, 0)]
+        queue, length = [(0.0, 0)], np.linalg.norm(query)
         while queue:
             _, node = heappop(queue)
             if children := self._children[node]:
-                for entry in zip(priority[children.start : children.stop].tolist(), children):
+                below = slice(children.start, children.stop)
+                priority = -(self._centres[below] @ query + self._reach[below] * length)
+                for entry in zip(priority.tolist(), children):
                     heappush(queue, entry)
             else:
                 yield self._leaf_of[node]
 
-    def _add_node(self, points: np.ndarray) -> int:
+    def _number_leaves(self) -> None:
+        self._leaf_of, waiting = {}, [0]
+        while waiting:
+            node = waiting.pop()
+            waiting += reversed(self._children[node])
+            if not self._children[node]:
+                self._leaf_of[node] = len(self._leaf_of)
+        leaves_below = np.ones(len(self._children))
+        for node, children in reversed(list(enumerate(self._children))):
+            if children:
+                leaves_below[node] = leaves_below[children.start : children.stop].sum()
         # The largest of n normal draws lies about sqrt(2 ln n) deviations above their mean.
-        leaves_below = max(len(points) / self._leaf_rows, 1)
-        self._reach.append(sqrt(points.var(axis=0).mean() * 2 * log(leaves_below)))
+        self._reach = np.sqrt(self._variances * 2 * np.log(leaves_below))
+
+    def _add_node(self, points: np.ndarray) -> int:
+        self._variances.append(points.var(axis=0).mean())
         self._centres.append(points.mean(axis=0))
         self._children.append(range(0))
         return len(self._children) - 1
@@ -73,7 +110,6 @@ class KMeansTree:
         ways = min(self._branching, ceil(len(points) / self._leaf_rows))
         clusters = _k_means(points, ways, chance) if ways > 1 else []
         if len(clusters) < 2:
-            self._leaf_of[node] = len(self._leaf_of)
             return
         children = list(map(self._add_node, clusters))
         self._children[node] = range(children[0], children[-1] + 1)

@@ -1,7 +1,8 @@
 """Approximate search for the embeddings with the largest inner product.
 
-A k-means tree is fitted on a bounded sample, and every row is filed under one of its leaves. A
-query visits leaves best bin first. How many is calibrated: a bounded sample of the queries is
+A k-means tree is fitted on a bounded sample, and every row is filed under one of its leaves. Tasks
+split the overfull leaves again, each from a sample of its own, so the tree grows with the table.
+A query visits leaves best bin first. How many is calibrated: a bounded sample of the queries is
 answered by brute force, and the visits are widened until they find enough of those neighbours.
 
 Neighbouring leaves form bins of about a block of rows. A leaf larger than that is dealt over
@@ -10,6 +11,7 @@ several blocks, as are the queries of a popular bin, so every task multiplies tw
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from accrete.functions.planning import array_literal
 from accrete.llm.batches import owners, pack, ranges, run_starts, to_batch, unpack
-from accrete.llm.kmeans_tree import KMeansTree
+from accrete.llm.kmeans_tree import KMeansTree, Nodes
 from accrete.llm.sampling import sample_by_hash
 from accrete.operators.keyed import deduplicate
 from accrete.operators.skew import shuffle_width
@@ -30,6 +32,8 @@ from accrete.sources.folders import Store, materialize, scratch
 from accrete.sources.literals import literal_rows
 
 _WIDENING = 1.1
+# A leaf is split again once it holds this many times the rows that it should.
+_OVERFULL = 4
 _QUERIES_AT_ONCE = 256
 _FOUND = "query_id long, vec_id long, leaf int, score double"
 
@@ -47,16 +51,20 @@ class VectorIndex:
         sample_rows: int = 32_768,
         branching: int = 32,
         leaf_rows: int = 48,
+        tree_bytes: int = 64 << 20,
     ) -> VectorIndex:
         """Index ``vec_id`` and ``embedding``, under trees fitted on at most ``sample_rows`` each.
 
         Other columns are ignored. A row takes no part if its id is null, or its vector is null, all
         zero, or holds a null or non-finite number. Of rows with the same id, the one with the least
         vector stays.
+
+        Every task holds the tree, so its centres grow to about ``tree_bytes`` and no further.
+        Beyond that all leaves fill up evenly; every row is indexed either way.
         """
         with scratch(embeddings.sparkSession) as store:
             parts = {
-                length: TreeIndex.build(rows, sample_rows, branching, leaf_rows)
+                length: TreeIndex.build(rows, sample_rows, branching, leaf_rows, tree_bytes)
                 for length, rows in _by_length(store(_usable(embeddings))).items()
             }
         return cls(parts)
@@ -94,16 +102,25 @@ class TreeIndex:
     leaf_sizes: np.ndarray
 
     @classmethod
-    def build(cls, rows: DataFrame, sample_rows: int, branching: int, leaf_rows: int) -> TreeIndex:
-        sample = sample_by_hash(rows, "vec_id", sample_rows).toArrow()
-        tree = KMeansTree(_matrix(sample["vector"]), branching, leaf_rows)
-
-        @F.arrow_udf("int")
-        def find_leaf(vectors: pa.Array) -> pa.Array:
-            return pa.array(tree.leaves_of(_matrix(vectors)))
-
-        rows = materialize(rows.withColumn("leaf", find_leaf("vector")))
-        return cls(rows, tree, _counts(rows, "leaf", tree.leaf_count))
+    def build(
+        cls, rows: DataFrame, sample_rows: int, branching: int, leaf_rows: int, tree_bytes: int
+    ) -> TreeIndex:
+        sample = _matrix(sample_by_hash(rows, "vec_id", sample_rows).toArrow()["vector"])
+        tree = KMeansTree(sample, branching, leaf_rows)
+        most_leaves = ceil(tree_bytes / sample[0].nbytes)
+        while True:
+            filed = _filed(rows, tree)
+            sizes = _counts(filed, "leaf", tree.leaf_count)
+            # Leaves come out about half full, so one row in this many makes all that there may be.
+            stride = ceil(2 * sizes.sum() / (most_leaves * leaf_rows))
+            overfull = sizes > _OVERFULL * leaf_rows * stride
+            if tree.leaf_count >= most_leaves or not overfull.any():
+                break
+            strides = np.maximum(np.ceil(sizes / sample_rows), stride) * overfull
+            if not (subtrees := _subtrees(filed, strides, branching, leaf_rows)):
+                break
+            tree = tree.grafted(subtrees)
+        return cls(materialize(filed), tree, sizes)
 
     def search(
         self,
@@ -147,7 +164,7 @@ class TreeIndex:
             return 1
         asker, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
         turns = [
-            np.argsort(list(self.tree.best_bins(vector)))[leaves[asker == query_id]]
+            _turns(self.tree.best_bins(vector), leaves[asker == query_id].tolist())
             for query_id, vector in zip(queries["vec_id"].to_numpy(), _matrix(queries["vector"]))
             if query_id in asker
         ]
@@ -205,6 +222,42 @@ def _by_length(rows: DataFrame) -> dict[int, DataFrame]:
     return {length: rows.where(size == length) for (length,) in lengths}
 
 
+def _filed(rows: DataFrame, tree: KMeansTree) -> DataFrame:
+    @F.arrow_udf("int")
+    def find_leaf(vectors: pa.Array) -> pa.Array:
+        return pa.array(tree.leaves_of(_matrix(vectors)))
+
+    # A filter on the leaf must not be pushed below it, where it would be found again.
+    return rows.withColumn("leaf", find_leaf.asNondeterministic()("vector"))
+
+
+def _subtrees(
+    filed: DataFrame, strides: np.ndarray, branching: int, leaf_rows: int
+) -> dict[int, Nodes]:
+    """A tree for each leaf with a stride, from one row in that many, unless those are all alike."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        tree = KMeansTree(_matrix(sample.sort_by("vec_id")["vector"]), branching, leaf_rows)
+        fitted = pa.table({"leaf": sample["leaf"][:1], "tree": [pickle.dumps(tree.nodes)]})
+        return fitted.filter([tree.leaf_count > 1])
+
+    stride = F.nullif(_by_number(strides, "leaf"), F.lit(0))
+    samples = filed.where(F.pmod(F.xxhash64("vec_id"), stride) == 0).groupBy("leaf")
+    fitted = samples.applyInArrow(fit, "leaf int, tree binary").collect()
+    return {leaf: pickle.loads(tree) for leaf, tree in fitted}
+
+
+def _turns(order: Iterator[int], leaves: list[int]) -> np.ndarray:
+    """Where each leaf comes in the order, which is followed no further than the last of them."""
+    wanted, turn_of = set(leaves), {}
+    for turn, leaf in enumerate(order):
+        if leaf in wanted:
+            turn_of[leaf] = turn
+            if len(turn_of) == len(wanted):
+                break
+    return np.array([turn_of[leaf] for leaf in leaves])
+
+
 def _counts(rows: DataFrame, column: str, size: int) -> np.ndarray:
     numbers, counts = (values.to_numpy() for values in rows.groupBy(column).count().toArrow())
     return np.bincount(numbers, counts, size).astype(np.int64)
@@ -252,9 +305,10 @@ def _best_rows(queries: pa.Table, rows: pa.Table, neighbours: int) -> pa.Table:
         allowed = query_ids[:, None] != ids
         if "leaves" in some.column_names:
             visited, counts = unpack(some["leaves"], np.int32)
-            visits = np.zeros((len(some), max(visited.max(), leaves.max()) + 1), bool)
-            visits[owners(counts), visited] = True
-            allowed &= visits[:, leaves]
+            first, last = min(visited.min(), leaves.min()), max(visited.max(), leaves.max())
+            visits = np.zeros((len(some), last - first + 1), bool)
+            visits[owners(counts), visited - first] = True
+            allowed &= visits[:, leaves - first]
         rough = np.where(allowed, asked @ vectors.T, -np.inf)
         last_place = -min(neighbours, len(ids))
         floor = np.partition(rough, last_place)[:, last_place]

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import islice
 
 import numpy as np
 
@@ -66,6 +67,54 @@ def test_clusters_of_uneven_length_need_few_leaves_even_beside_a_crowd_of_copies
     assert recall(found, vectors, 10) >= 0.9
 
 
+def clustered(size):
+    """Unit vectors in tight clusters of about forty."""
+    chance = np.random.default_rng(2)
+    points = chance.normal(size=(size // 40, 16))[chance.integers(size // 40, size=size)]
+    points += 0.05 * chance.normal(size=points.shape)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def test_a_query_scores_about_as_many_rows_in_a_table_ten_times_as_large(spark):
+    scored = []
+    for size in (4_000, 40_000):
+        points = clustered(size)
+        vectors = dict(enumerate(points.tolist()))
+        rows = table(spark, vectors.items())
+        index = VectorIndex.build(rows, sample_rows=1_000)
+        [part] = index.parts.values()
+        assert part.leaf_sizes.sum() == size
+        assert part.leaf_sizes.max() <= 4 * 48
+
+        visits = part.calibrate(part.rows.where("vec_id < 100").drop("leaf").toArrow(), 10, 0.95)
+        visited = [list(islice(part.tree.best_bins(point), visits)) for point in points[100:300]]
+        scored.append(part.leaf_sizes[visited].sum(axis=1).mean())
+        # Three in four of these queries are held out from the calibration.
+        found = answers(index.search(rows.where("vec_id < 400"), 10, calibration_queries=100))
+        assert recall(found, vectors, 10) >= 0.9
+    assert scored[1] <= 1.5 * scored[0]
+
+
+def test_the_tree_stops_growing_at_its_size_and_still_holds_every_row(spark):
+    rows = table(spark, enumerate(clustered(8_000).tolist()))
+    index = VectorIndex.build(rows, sample_rows=100, leaf_rows=20, tree_bytes=100 * 16 * 8)
+    [part] = index.parts.values()
+    assert 20 < part.tree.leaf_count <= 100
+    assert part.leaf_sizes.sum() == part.rows.count() == 8_000
+
+
+def test_a_graft_divides_its_leaf_and_keeps_the_others_in_order():
+    points = np.random.default_rng(3).normal(size=(2000, 4))
+    tree = KMeansTree(points[:200], branching=4, leaf_rows=25)
+    before = tree.leaves_of(points)
+    subtree = KMeansTree(points[before == 3], branching=4, leaf_rows=25)
+    grown = tree.grafted({3: subtree.nodes})
+    shift = np.where(before == 3, subtree.leaves_of(points), subtree.leaf_count - 1) * (before >= 3)
+    assert (grown.leaves_of(points) == before + shift).all()
+    assert sorted(grown.best_bins(points[0])) == list(range(grown.leaf_count))
+    assert (tree.leaves_of(points) == before).all()
+
+
 def test_traversal_yields_every_leaf_once_and_starts_near_the_query():
     points = np.random.default_rng(1).normal(size=(2000, 4))
     tree = KMeansTree(points, branching=4, leaf_rows=25)
