@@ -41,7 +41,7 @@ _RECORD_OVERHEAD_BYTES = 16
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component of near copies: those that share 75% of their 5-word shingles."""
-    return JaccardJoin().groups(read_input(spark, data_dir, "documents"))
+    return JaccardJoin().components(read_input(spark, data_dir, "documents"))
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
@@ -99,7 +99,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_ids(
     spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents' ids to Huffman-coded files in order of id, and report what they hold."""
+    """Write all documents' ids to Huffman-coded files in order of id, and report what they hold.
+
+    A null id comes last. Texts under one id are all stored, in the order of their hashes.
+    """
     folder = folder or new_folder(spark, "tokens")
     ids = token_ids(spark, "text", vocabulary_file("byte_bpe_50k.json", tokenizer_dir), END_ID)
     # Texts are smaller than their ids, so they are put in order first.

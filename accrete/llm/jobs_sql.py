@@ -20,10 +20,9 @@ links AS (
 reached(doc_id, origin) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT other, origin FROM reached JOIN links USING (doc_id))
-SELECT doc_id, coalesce(len(own), 0) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
+SELECT doc_id, coalesce(len(own), 0) AS n_shingles, component_id
 FROM (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY doc_id)
 LEFT JOIN listed USING (doc_id)
-LEFT JOIN (SELECT doc_id, count(*) AS n_links FROM links GROUP BY doc_id) USING (doc_id)
 """
 
 DOCUMENTS_WITHOUT_REPEATS = r"""

@@ -8,6 +8,7 @@
 3. Allocate. Each node learns how many others share each of its segments, and chooses its levels.
 4. Block. Nodes that probe the same lists form a crowd, which is cut into blocks of bounded size.
    Those close enough to the crowd's centre form its core, and need no comparing with one another.
+   Unless links are counted, cores then grow and merge through a few comparisons for each block.
 5. Probe. The probes join the index block by block, with a whole core standing in for its blocks.
    Near copies thus make pairs of blocks, never pairs of documents.
 6. Verify. A task compares a block with a bounded share of its partners, on the words themselves,
@@ -40,17 +41,18 @@ from accrete.llm.segments import Segments
 from accrete.llm.shingles import Shingles, intersections, overlaps
 from accrete.operators.components import connected_components
 from accrete.operators.skew import with_group_aggregates
-from accrete.sources.folders import materialize, scratch
+from accrete.sources.folders import Store, materialize, scratch, transient
 
 # A node weighs its shingles and this much more, which bounds the nodes of a block as well.
 _NODE_WEIGHT = 400
+# With fewer nodes than this, comparing a crowd outright is cheaper than growing its core first.
+_CROWD_NODES = 16
 
 _ALLOCATED = """node long, text string, copies long, weight long, unshared double, leader long,
     levels binary"""
+_MARKED = "node long, copies long, weight long, leader long, in_core boolean"
 _VERIFIED = "node long, root long, n_links long"
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -69,15 +71,22 @@ class JaccardJoin:
         if self.shingle_words < 1 or not 1 <= self.similarity <= 100:
             raise ValueError("A shingle has at least one word, and a similarity is 1 to 100")
 
+    def components(self, documents: DataFrame) -> DataFrame:
+        """For each row: ``doc_id``, ``n_shingles`` and ``component_id``.
+
+        The component is named by the smallest id that links reach. A repeated row is a copy like
+        any other. A row without an id takes part but names no component. No rows give no rows.
+        """
+        linked = self._linked(documents, count_links=False)
+        return linked.select("doc_id", "n_shingles", "component_id")
+
     def groups(self, documents: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+        """The ``components`` with ``n_links``, the number of other rows linked directly.
 
-        The component is named by the smallest id that links reach, and ``n_links`` counts the other
-        rows that are linked directly. A repeated row is a copy like any other. A row without an id
-        takes part but names no component. An empty table gives no rows.
+        Counting also compares texts that are known to be connected, so a loose crowd of near
+        copies costs the square of its size.
         """
-        # Jaccard distance is a metric: texts within half the distance of a centre are all linked.
-        linked = self._linked(documents, core_similarity=(100 + self.similarity) / 2)
+        linked = self._linked(documents, count_links=True)
         return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
@@ -86,15 +95,14 @@ class JaccardJoin:
         A null id comes last, and a tie goes to the text with the smaller digest. Of rows with the
         same id and text one stays, chosen by its other columns.
         """
-        # Links needn't be counted here, so it is enough for a core that its centre connects it.
-        linked = self._linked(documents, core_similarity=self.similarity)
+        linked = self._linked(documents, count_links=False)
         kept = linked.where("is_first").select(_identity("text_key"))
         other_columns = F.col("row").dropFields("text").cast("string")
         place = F.row_number().over(Window.partitionBy("identity").orderBy(other_columns))
         rows = wrap(documents, identity=_identity(_text_key())).withColumn("place", place)
         return unwrap(rows.where("place = 1").join(kept, "identity", "left_semi"))
 
-    def _linked(self, documents: DataFrame, core_similarity: float) -> DataFrame:
+    def _linked(self, documents: DataFrame, count_links: bool) -> DataFrame:
         texts = documents.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             whole_text("text").alias("text"),
@@ -105,7 +113,13 @@ class JaccardJoin:
         with scratch(documents.sparkSession) as store:
             nodes = store(_merge_copies(texts, screened.where("may_link")))
             allocated = store(self._allocate(nodes, store))
-            members = store(self._in_blocks(store(self._with_cores(allocated, core_similarity))))
+            if count_links:
+                # Jaccard distance is a metric: texts within half of it from a centre all link.
+                marked = store(self._with_cores(allocated, (100 + self.similarity) / 2))
+            else:
+                marked = store(self._with_cores(allocated, self.similarity))
+                marked = self._grow_cores(marked, allocated, store)
+            members = store(_with_texts(self._in_blocks(marked), allocated))
             in_cores = members.where("in_core").selectExpr("node", "root", "all_copies - copies")
             found = store(self._verify(members, store(self._unit_pairs(members))).union(in_cores))
             link_counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -174,11 +188,52 @@ class JaccardJoin:
             for rows in record_slices(batches, "text"):
                 common, union = overlaps(rows["text"], rows["centre"], width)
                 is_close = pa.array(100 * common >= core_similarity * union)
-                yield rows.drop_columns("centre").append_column("in_core", is_close)
+                yield rows.drop_columns(["text", "centre"]).append_column("in_core", is_close)
 
         centre = F.min_by("text", F.struct("unshared", "node"))
         crowds = with_group_aggregates(allocated, ["leader"], centre=centre)
-        return crowds.mapInArrow(mark, f"{_ALLOCATED}, in_core boolean")
+        compared = crowds.select("node", "copies", "weight", "leader", "text", "centre")
+        return compared.mapInArrow(mark, _MARKED)
+
+    def _grow_cores(self, marked: DataFrame, allocated: DataFrame, store: Store) -> DataFrame:
+        """The nodes, with each large group that is found to be connected as one core.
+
+        A block is a random sample of its crowd, so a node with many links has one into any block.
+        One block inside each core and one outside it serve as the crowd's hubs. The other blocks
+        outside meet only these, and hubs meet where their probes do, which merges crowds. Whatever
+        this leaves apart is verified in full afterwards, so no link is lost.
+        """
+        crowds = with_group_aggregates(marked, ["leader"], size=F.count("*"), total=F.sum("weight"))
+        crowds = crowds.where(F.col("size") >= _CROWD_NODES)
+        if crowds.where(F.col("total") > self.block_shingles).isEmpty():
+            return marked
+
+        blocks = store(self._in_blocks(crowds).withColumn("unit", F.col("block")))
+        members = store(_with_texts(blocks, allocated))
+        hubs = blocks.groupBy("leader", "in_core").agg(F.min("unit").alias("hub")).drop("in_core")
+        is_hub = F.col("unit") == F.col("hub")
+        outside = blocks.where("NOT in_core").select("leader", "unit").distinct()
+        spokes = outside.join(hubs.select("hub"), is_hub, "left_anti").join(hubs, "leader")
+        between_hubs = self._unit_pairs(members.join(hubs.select("hub"), is_hub, "left_semi"))
+        found = self._verify(members, store(between_hubs.union(spokes.select("unit", "hub"))))
+        links = found.drop("n_links").union(blocks.where("in_core").select("node", "root"))
+        with transient(marked.sparkSession):
+            # Nodes are numbered from 0, so a negative leader is that of no other crowd.
+            connected = connected_components(
+                blocks.select("node"),
+                links.toDF("source", "target"),
+                "node",
+                core=-1 - F.min("node"),
+                size=F.count("*"),
+            )
+            cores = connected.where(F.col("size") >= _CROWD_NODES)
+            grown = marked.join(cores, "node", "left").withColumns(
+                {
+                    "leader": F.coalesce("core", "leader"),
+                    "in_core": F.col("in_core") | F.isnotnull("core"),
+                }
+            )
+            return store(grown.select(*marked.columns))
 
     def _in_blocks(self, nodes: DataFrame) -> DataFrame:
         """The nodes with their ``block``, and their ``unit``, which is their core or else that."""
@@ -189,12 +244,8 @@ class JaccardJoin:
             root=F.min("node"),
             all_copies=F.sum("copies"),
         )
-        return (
-            crowds.withColumn("block", F.xxhash64("root", self._share("node", "load")))
-            .withColumn("unit", F.expr("if(in_core, root, block)"))
-            .repartition("block")
-            .sortWithinPartitions("unit")
-        )
+        blocks = crowds.withColumn("block", F.xxhash64("root", self._share("node", "load")))
+        return blocks.withColumn("unit", F.expr("if(in_core, root, block)"))
 
     def _share(self, item: str, load: str) -> Column:
         """Deal items into as many shares as it takes to bring their load down to a block's."""
@@ -277,6 +328,12 @@ def _merge_copies(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
+def _with_texts(blocks: DataFrame, allocated: DataFrame) -> DataFrame:
+    """The nodes with their ``text`` and ``levels``, those of one block side by side."""
+    members = blocks.join(allocated.select("node", "text", "levels"), "node")
+    return members.repartition("block").sortWithinPartitions("unit")
+
+
 def _allocate_slice(rows: pa.RecordBatch, segments: Segments) -> pa.RecordBatch:
     shared = rows["shared"].flatten()
     texts = owners(rows["shared"].value_lengths().fill_null(0).to_numpy())

@@ -87,6 +87,44 @@ def test_a_crowd_far_too_large_to_pair_has_all_its_links_counted(spark):
     assert_same_rows(found, [(37, 0, 49_999, 50_000)])
 
 
+def loose_crowd(chance, size, changes=(2,), places=range(100)):
+    """Copies of one text of 100 words, each with a few words changed. Most pairs don't link."""
+    original, texts = words(chance, 100), []
+    for number in range(size):
+        changed = chance.sample(places, chance.choice(changes))
+        texts.append([f"x{number}" if n in changed else word for n, word in enumerate(original)])
+    return list(map(" ".join, texts))
+
+
+def test_grown_cores_give_the_components_of_all_pairs(spark, planted):
+    chance = random.Random(5)
+    texts = loose_crowd(chance, 400, (2, 2, 3, 4)) + loose_crowd(chance, 200, (1, 3, 5))
+    rows = [*planted, *document_rows(texts, range(1000, 1600))]
+    found = JaccardJoin(block_shingles=20_000).components(documents(spark, rows))
+    assert_same_rows(found, [row[:3] for row in groups_by_brute_force(rows)])
+
+
+@pytest.mark.parametrize("places", [range(100), range(5, 95)], ids=["centred", "centreless"])
+def test_comparisons_grow_in_step_with_a_loose_crowd(spark, monkeypatch, places):
+    """A text changed at its very ends links with all others. Without one, the core has to grow."""
+    verify, comparisons = JaccardJoin._verify, []
+
+    def counted(join, members, pairs):
+        units = {row.unit: row for row in members.groupBy("unit", "in_core").count().collect()}
+        for low, high in pairs.collect():
+            if low != high or not units[low].in_core:
+                comparisons[-1] += units[low]["count"] * units[high]["count"]
+        return verify(join, members, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counted)
+    for size in (5_000, 20_000):
+        comparisons.append(0)
+        rows = documents(spark, document_rows(loose_crowd(random.Random(6), size, places=places)))
+        found = JaccardJoin().components(rows).groupBy("component_id").count()
+        assert_same_rows(found, [(0, size)])
+    assert comparisons[1] <= 5 * comparisons[0]
+
+
 def test_the_job_returns_what_its_sql_states(spark, small_dir):
     expected = run_sql(jobs_sql.NEAR_DUPLICATE_GROUPS, small_dir)
     assert_same_rows(jobs.near_duplicate_groups(spark, small_dir), expected)
