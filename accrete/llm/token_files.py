@@ -10,6 +10,9 @@ to the dataset, so a task that is lost or run twice does no harm. A file holds,
     code          one uint8 length per token id, from which the canonical code follows
     checkpoints   the uint64 bit offset of each block
     stream        the codes of all ids in order, in big-endian 32-bit words
+
+Tasks open the ``.ids`` files through PyArrow, which doesn't see the session's Hadoop settings. On
+an object store, the executors' own environment must therefore give access to the folder.
 """
 
 from __future__ import annotations

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from statistics import fmean, variance
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,27 @@ def test_the_prior_recovers_the_spread_of_the_hosts(spark):
         assert host.host_failure_rate == pytest.approx((host.failed + 2) / 20, abs=0.04)
 
 
+def test_verdicts_equal_a_beta_posterior_worked_by_hand(spark):
+    hosts = [(1, 20), (2, 20), (0, 10), (5, 40), (3, 30), (1, 15), (45, 50), (2, 2), (11, 20)]
+    hosts += [(3, 25)] * 20
+    rates = [failed / size for failed, size in hosts]
+    mean, by_chance = fmean(rates), fmean(1 / size for _, size in hosts)
+    weight = (1 - by_chance) / (variance(rates) / (mean * (1 - mean)) - by_chance) - 1
+    assert 2 < weight < QualityRules().max_prior_documents
+    expected = []
+    for site, (failed, size) in enumerate(hosts):
+        a, b = mean * weight + failed, (1 - mean) * weight + size - failed
+        rate, deviation = a / (a + b), (a * b / (a + b + 1)) ** 0.5 / (a + b)
+        expected.append((site, pytest.approx(rate), rate <= 0.5 or rate - 2 * deviation <= mean))
+    assert [site for site, _, kept in expected if not kept] == [6, 8]
+
+    rows = [(site, 30 * (n >= bad)) for site, (bad, size) in enumerate(hosts) for n in range(size)]
+    measured = literal_rows(spark, rows, "site int, n_words long")
+    measured = measured.withColumns(dict.fromkeys(SIGNALS[1:], F.lit(0)))
+    verdicts = QualityRules().host_verdicts(measured, F.col("site"))
+    assert sorted(verdicts.select("host", "host_failure_rate", "host_kept").collect()) == expected
+
+
 def test_a_lone_host_is_not_worse_than_the_others(spark):
     rows = documents(spark, host_rows(random.Random(3), "only.org", 2, 20))
     assert QualityRules().keep(rows, domain("source")).count() == 2

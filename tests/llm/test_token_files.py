@@ -9,8 +9,8 @@ from accrete.llm import jobs
 from accrete.llm.huffman import HuffmanCode, code_lengths
 from accrete.llm.token_files import TokenFile, read_token_files, write_token_files
 from accrete.sources.literals import literal_rows
-from tests.llm.corpus import ids_crc32, library_ids, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.llm.corpus import document_rows, ids_crc32, library_ids, with_clashing_columns
+from tests.support import assert_same_rows, write_inputs
 
 
 @settings(deadline=None)
@@ -54,6 +54,19 @@ def test_the_files_give_back_every_document_in_order_of_id(spark, odd_dir, odd_r
     assert_same_rows(jobs.stored_token_ids(spark, odd_dir), expected)
 
 
+def test_texts_under_one_id_are_all_stored_in_an_order_of_their_own(spark, tmp_path_factory):
+    rows = document_rows(["first", "one text", "quite another text", None, "last"], [1, 2, 2, 2, 3])
+    stored = []
+    for given_rows in (rows, rows[::-1]):
+        folder = write_inputs(tmp_path_factory.mktemp("ties"), documents=given_rows)
+        stored.append(jobs.stored_token_ids(spark, folder).orderBy("start").collect())
+    assert stored[0] == stored[1]
+    assert [row.doc_id for row in stored[0]] == [1, 2, 2, 2, 3]
+    assert {row.ids_crc32 for row in stored[0]} == {
+        ids_crc32([*library_ids("byte_bpe_50k.json", row[1]), 2]) for row in rows
+    }
+
+
 def test_a_dataset_of_many_files_is_compact_and_readable_at_any_place(spark, tmp_path):
     chance, folder = np.random.default_rng(1), tmp_path / "token files"
     lists = [(chance.zipf(1.5, size) % 500).astype("<u4") for size in chance.integers(0, 900, 200)]
