@@ -30,7 +30,7 @@ def traffic_source(spark: SparkSession, data_dir: str, warehouse: str | None) ->
     Days for which the raw input holds hits that have not been ingested are refused. The input is
     listed once for all the days and tables that a source serves.
     """
-    if not _keeps_events(spark, warehouse):
+    if not keeps_events(spark, warehouse):
         return partial(Traffic.read, spark, data_dir)
     table = EVENTS_BY_DAY.open(spark, warehouse)
     stored = stored_traffic(table, read_input(spark, data_dir, "devices"))
@@ -72,7 +72,7 @@ def traffic_for_loads(
     """
     spark = tables[0][1].spark
     seeds = not all(kind.loaded_through(table) for kind, table in tables)
-    if _keeps_events(spark, warehouse) or len(tables) * len(days) + seeds == 1:
+    if keeps_events(spark, warehouse) or len(tables) * len(days) + seeds == 1:
         return traffic_source(spark, data_dir, warehouse)
 
     raw = Traffic.read(spark, data_dir, None if seeds else days[0], days[-1])
@@ -100,5 +100,6 @@ def loaded_table(
     return table
 
 
-def _keeps_events(spark: SparkSession, warehouse: str | None) -> bool:
+def keeps_events(spark: SparkSession, warehouse: str | None) -> bool:
+    """Whether the warehouse has a table of hits by day."""
     return warehouse is not None and EVENTS_BY_DAY.open(spark, warehouse).exists()

@@ -13,7 +13,12 @@ from accrete.functions.periods import day_range, month_start
 from accrete.jobs import job
 from accrete.operators.quality import array_lengths
 from accrete.operators.skew import in_groups_of
-from accrete.plans.activity_inputs import loaded_table, traffic_for_loads, traffic_source
+from accrete.plans.activity_inputs import (
+    keeps_events,
+    loaded_table,
+    traffic_for_loads,
+    traffic_source,
+)
 from accrete.plans.activity_tables import (
     ACTIVITY_TABLES,
     HOSTS_CUMULATED,
@@ -26,6 +31,7 @@ from accrete.plans.activity_tables import (
     DateListTable,
 )
 from accrete.plans.traffic import FIRST_DAY, LAST_DAY, Traffic, is_on_time, may_share_day_with
+from accrete.plans.traffic_summaries import TrafficSummaries
 from accrete.sources.catalog import sandbox_table
 from accrete.sources.folders import materialize, new_folder
 from accrete.sources.literals import literal_rows, period_spine
@@ -176,10 +182,11 @@ def late_events_repair(
 ) -> DataFrame:
     """Bring hits that arrived after their day into the hosts' arrays, and report the corrections.
 
-    A table that doesn't exist yet is first stored from the on-time hits through ``last``. Visitors
-    can't be added up, so each host and day with a late hit is counted again in full; that also
-    makes the repair safe to repeat. Only the files with such hosts are rewritten, and days before
-    ``first`` aren't read.
+    A table that doesn't exist yet is first stored from the on-time hits through ``last``. Each host
+    and day with a late hit is set to its full counts, so the repair is safe to repeat. A warehouse
+    that keeps the hits by day gives those from its visitor bitmaps, which take in just the hits
+    ingested since they were last used. Without one, they are counted from the raw input. Only the
+    files with such hosts are rewritten, and days before ``first`` are left as they are.
     """
     reduced = HOST_ACTIVITY_REDUCED
     warehouse = warehouse or new_folder(spark)
@@ -193,7 +200,15 @@ def late_events_repair(
             reduced.seed(table, traffic(None, last).where(is_on_time()), last)
 
     def recount() -> None:
-        corrections.overwrite(_late_days(traffic(first, last).events))
+        # Asking for the hits opens none, but refuses days that still wait to be ingested.
+        events = traffic(first, last).events
+        if keeps_events(spark, warehouse):
+            summaries = TrafficSummaries(spark, warehouse)
+            summaries.catch_up()
+            late = summaries.of_late_days(first, last)
+        else:
+            late = _late_days(events)
+        corrections.overwrite(late.withColumn("month_start", month_start(F.col("event_date"))))
 
     run_together(spark, seed, recount)
     corrected = corrections.read()
@@ -312,5 +327,4 @@ def _late_days(events: DataFrame) -> DataFrame:
             F.count_if(F.isnotnull("user_id") & (on_time > 0)).alias("visitors_before"),
             F.count("user_id").alias("visitors_after"),
         )
-        .withColumn("month_start", month_start(F.col("event_date")))
     )

@@ -1,13 +1,15 @@
 """Daily summaries of the stored hits, which take in a late hit without going back to its day.
 
-Hits add up. Visitors don't, so each host and day keeps the exact set of them as bitmaps. A summary
-is marked with the last load of hits that it covers, and so takes each load exactly once.
+Hits add up. Visitors don't, so each host and day keeps the exact set of them as bitmaps, for the
+hits that came on time and for the late ones apart. A summary is marked with the last load of hits
+that it covers, and so takes each load exactly once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +18,17 @@ from pyspark.sql import functions as F
 from accrete.concurrency import run_together
 from accrete.jobs import job
 from accrete.operators.distinct import DistinctBitmaps
-from accrete.operators.ordering import with_positions
-from accrete.plans.traffic import EVENTS_BY_DAY, dated, ingest_new_files, tally
+from accrete.operators.skew import in_groups_of
+from accrete.plans.traffic import EVENTS_BY_DAY, dated, ingest_new_files, is_on_time, tally
 from accrete.sources.by_key import look_up, merge_into
 from accrete.sources.deliveries import Ledger
-from accrete.sources.folders import Store, new_folder, scratch
+from accrete.sources.folders import new_folder, scratch
 from accrete.sources.layouts import Bucketed
+from accrete.sources.numbering import with_stored_numbers
 from accrete.sources.tables import Table, TableSpec
 
-VISITORS = DistinctBitmaps(["host", "event_date"], number="user_no", total="hits")
+HOST_DAY = ["host", "event_date"]
+VISITORS = DistinctBitmaps([*HOST_DAY, "on_time"], number="user_no", total="hits")
 
 # Marked with the number of users, which is the last number given out.
 USER_NUMBERS = TableSpec(
@@ -35,8 +39,8 @@ USER_NUMBERS = TableSpec(
 )
 HOST_VISITORS = TableSpec(
     "host_visitor_bitmaps",
-    "host string, block bigint, bitmap binary, hits bigint, event_date date",
-    key=["host", "block", "event_date"],
+    "host string, block bigint, on_time boolean, bitmap binary, hits bigint, event_date date",
+    key=["host", "block", "on_time", "event_date"],
     partition="event_date",
 )
 USER_HITS = TableSpec(
@@ -69,6 +73,11 @@ class _Summary:
         table.overwrite(self.of(visits), mark=load)
 
 
+def _visits(hits: DataFrame) -> DataFrame:
+    valid = hits.where(F.isnotnull("event_date")).withColumn("on_time", is_on_time())
+    return valid.groupBy(*VISITORS.keys, "user_id").agg(F.count("*").alias("hits"))
+
+
 def _host_visitors(visits: DataFrame) -> DataFrame:
     return VISITORS.build(visits.where(F.isnotnull("host")))
 
@@ -98,30 +107,45 @@ class TrafficSummaries:
     def catch_up(self, latest: DataFrame | None = None) -> None:
         """Cover every stored hit. ``latest`` are the raw rows of the last load, if at hand.
 
-        Summaries that lack only that load read nothing else. If they are new or have missed one,
-        they are made again from all stored hits.
+        Only the hits of the loads that a summary lacks are read. It is made again from all stored
+        hits if it is new, or if a compaction has mixed those loads with earlier ones.
         """
-        events = self._open(EVENTS_BY_DAY)
-        if not (loads := Ledger(events).loads()):
+        events, numbers = self._open(EVENTS_BY_DAY), self._open(USER_NUMBERS)
+        ledger = Ledger(events)
+        if not (loads := ledger.loads()):
             return
         tables = [(summary, self._open(summary.spec)) for summary in _SUMMARIES]
-        if not (behind := [pair for pair in tables if pair[1].mark() != str(loads[-1])]):
-            return
-        marks = {table.mark() for _, table in behind}
-        if latest is not None and marks == set(map(str, loads[-2:-1])):
-            hits, update = dated(latest), _Summary.add
-        else:
-            stored = events.read(events.partitions())
-            hits, update = stored.withColumn("hits", F.lit(1)), _Summary.rebuild
-        with scratch(self.spark) as store:
-            visits = self._numbered(store(tally(hits, ["host", "event_date", "user_id"])), store)
-            updates = (partial(update, *pair, visits, loads[-1]) for pair in behind)
-            run_together(self.spark, *updates)
+        for mark in {table.mark() for _, table in tables} - {str(loads[-1])}:
+            behind = [pair for pair in tables if pair[1].mark() == mark]
+            if latest is not None and mark in map(str, loads[-2:-1]):
+                hits, update = dated(latest), _Summary.add
+            elif mark and (missed := ledger.rows_after(int(mark))) is not None:
+                hits, update = missed, _Summary.add
+            else:
+                hits, update = events.read(events.partitions()), _Summary.rebuild
+            with scratch(self.spark) as store:
+                visits = store(with_stored_numbers(store(_visits(hits)), numbers, "host", store))
+                updates = (partial(update, *pair, visits, loads[-1]) for pair in behind)
+                run_together(self.spark, *updates)
 
     def of_hosts(self, hits: DataFrame) -> DataFrame:
         """All ``hits`` and ``visitors`` of each host and day that occur among some hits."""
-        wanted = hits.select(*VISITORS.keys).dropna()
-        return VISITORS.counts(look_up(self._open(HOST_VISITORS), wanted), "visitors")
+        wanted = hits.select(*HOST_DAY).dropna()
+        return VISITORS.counts(look_up(self._open(HOST_VISITORS), wanted), "visitors", HOST_DAY)
+
+    def of_late_days(self, first: date | None, last: date) -> DataFrame:
+        """Each host and day with a late hit: its hits and visitors before those, and after."""
+        table = self._open(HOST_VISITORS)
+        days = map(date.fromisoformat, table.partitions())
+        bitmaps = table.read(day for day in days if (first or day) <= day <= last)
+        touched = in_groups_of(bitmaps, bitmaps.where("NOT on_time"), HOST_DAY)
+
+        def counted(rows: DataFrame, when: str) -> DataFrame:
+            counts = VISITORS.counts(rows, f"visitors_{when}", HOST_DAY)
+            return counts.withColumnRenamed("hits", f"hits_{when}")
+
+        before = counted(touched.where("on_time"), "before")
+        return counted(touched, "after").join(before, HOST_DAY, "left").fillna(0)
 
     def of_users(self, hits: DataFrame) -> DataFrame:
         """All ``hits`` of each user and day that occur among some hits."""
@@ -137,18 +161,6 @@ class TrafficSummaries:
         bitmaps = self._open(HOST_VISITORS).read().withColumn("period_start", start)
         return VISITORS.counts(bitmaps, "visitors", ["host", "period_start"])
 
-    def _numbered(self, visits: DataFrame, store: Store) -> DataFrame:
-        """The visits with ``user_no``. New users are numbered by host, to share few bitmaps."""
-        numbers = self._open(USER_NUMBERS)
-        users = visits.dropna(subset="user_id").groupBy("user_id").agg(F.min("host").alias("host"))
-        unknown = users.join(numbers.read_by_key(), "user_id", "left_anti")
-        new = with_positions(unknown, ["host", "user_id"], "position", store)
-        if count := new.count():
-            given = int(numbers.mark() or 0)
-            user_no = F.col("position") + given + 1
-            numbers.append(new.withColumn("user_no", user_no), mark=given + count)
-        return store(visits.join(numbers.read_by_key(), "user_id", "left"))
-
     def _open(self, spec: TableSpec) -> Table:
         return spec.open(self.spark, self.warehouse)
 

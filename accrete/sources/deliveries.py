@@ -48,7 +48,11 @@ class Ledger:
             added = literal_rows(self._spark, added.items(), _ENTRY).coalesce(1)
         loads = self.loads()
         self._receipts.overwrite(added.withColumn("load", F.lit(loads.stop)), [loads.stop])
-        return f"loads {loads.stop if afresh else loads.start} to {loads.stop}"
+        return _mark(loads.stop if afresh else loads.start, loads.stop)
+
+    def rows_after(self, load: int) -> DataFrame | None:
+        """The table's rows from later loads, unless they can no longer be told from the others."""
+        return self._table.appended_since(_mark(self.loads().start, load))
 
 
 class Deliveries(Ledger):
@@ -117,3 +121,7 @@ class Deliveries(Ledger):
         version = F.concat_ws(" ", "length", F.unix_millis("modificationTime"))
         files = self._spark.read.format("binaryFile").load(paths)
         return files.select("path", version).toDF("name", "version")
+
+
+def _mark(first: int, last: int) -> str:
+    return f"loads {first} to {last}"

@@ -198,6 +198,18 @@ class Table:
         written = self._current().written
         return list(written), self._scan(_flat(written))
 
+    def appended_since(self, mark: str) -> DataFrame | None:
+        """The rows added since the table last bore a mark. Only their own files are opened.
+
+        None if that cannot be told: the mark is unknown, or rows of that time have been rewritten.
+        """
+        earlier = range(self._current().number, 0, -1)
+        versions = (self._read_version(_version_file(number)) for number in earlier)
+        if not (marked := next((version for version in versions if version.mark == mark), None)):
+            return None
+        then, now = set(_flat(marked.folders)), set(self._entries())
+        return self._scan(sorted(now - then)) if then <= now else None
+
     def overwrite(
         self, rows: DataFrame, partitions: Iterable | None = None, mark: object = None
     ) -> None:

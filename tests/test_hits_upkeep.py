@@ -94,6 +94,42 @@ def test_summaries_take_each_load_once_even_if_they_missed_one(spark, tmp_path,
     assert rows_of(USER_NUMBERS.open(spark, warehouse).read()) == [(n, n) for n in range(1, 5)]
 
 
+def test_appended_rows_are_told_apart_until_they_are_compacted(spark, warehouse):
+    table = NUMBERS.open(spark, warehouse)
+    for value, mark in enumerate("abc"):
+        table.append(literal_rows(spark, [(value, value % 2)], NUMBERS.columns), mark=mark)
+    assert rows_of(table.appended_since("a")) == [(1, 1), (2, 0)]
+    assert table.appended_since("no such mark") is None
+
+    compact(table)
+    table.append(literal_rows(spark, [(3, 0)], NUMBERS.columns), mark="d")
+    assert table.appended_since("a") is None
+    assert rows_of(table.appended_since("c")) == [(3, 0)]
+
+
+def test_a_repair_opens_only_the_hits_ingested_since_the_last(
+    spark, tmp_path, warehouse, files_read
+):
+    data_dir, hits = write_inputs(tmp_path, devices=TABLES["devices"]), TABLES["web_events"]
+    events = EVENTS_BY_DAY.open(spark, warehouse)
+    traffic.ingest_new_files(events, add_hits(data_dir, 0, [*hits, hit(1, "01-05")]))
+    activity_loads.late_events_repair(spark, data_dir, warehouse)
+
+    earlier_files = set(events.read().inputFiles())
+    same_day = [hit(user, "01-05", received="01-07") for user in (1, 1, None, 4711)]
+    elsewhere = [hit(1, "01-06", "new.test", received="01-08"), hit(2, "01-05"), hit(2, None)]
+    for number, rows in enumerate([same_day, elsewhere], start=1):
+        traffic.ingest_new_files(events, add_hits(data_dir, number, rows))
+    files_read.clear()
+    report = activity_loads.late_events_repair(spark, data_dir, warehouse)
+
+    assert set(files_read) >= set(events.read(events.partitions()).inputFiles()) - earlier_files
+    assert earlier_files.isdisjoint(files_read)
+    assert_same_rows(report, run_sql(activity_loads_sql.LATE_EVENTS_REPAIR, data_dir))
+    recount = run_sql(activity_loads_sql.HOST_ACTIVITY_REDUCED_LOAD, data_dir)
+    assert_same_rows(HOST_ACTIVITY_REDUCED.spec.open(spark, warehouse).read(), recount)
+
+
 def test_thirty_nights_compact_to_a_file_a_day_and_loads_go_on(spark, tmp_path, warehouse):
     table = EVENTS_BY_DAY.open(spark, warehouse)
     for night in range(1, 31):
