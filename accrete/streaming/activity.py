@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from accrete.functions.periods import month_start
 from accrete.jobs import job
-from accrete.operators.skew import in_groups_of
 from accrete.plans.activity_tables import HOST_ACTIVITY_REDUCED, USER_DEVICES_CUMULATED
-from accrete.plans.traffic import Traffic, dated, host_hits, may_share_day_with, tally
-from accrete.sources.by_key import merge_into
-from accrete.sources.folders import new_folder
+from accrete.plans.traffic import Traffic, dated, tally
+from accrete.plans.traffic_summaries import HOST_DAY, USER_NUMBERS, VISITORS
+from accrete.sources.by_key import look_up, merge_into
+from accrete.sources.folders import new_folder, scratch
 from accrete.sources.inputs import read_input
-from accrete.sources.tables import TableSpec
+from accrete.sources.numbering import with_stored_numbers
+from accrete.sources.tables import LoadRefused, TableSpec
 from accrete.streaming.replay import DEFAULT_BATCHES, replay_input, run_until_caught_up
-from accrete.streaming.sinks import DEFAULT_PARTS, Journal, part_of, to_table
+from accrete.streaming.sinks import has_batch, to_table
 
 LIVE_USER_DEVICES = TableSpec(
     "user_devices_cumulated_live",
@@ -31,12 +32,17 @@ LIVE_HOST_ACTIVITY = TableSpec(
     key=["host", "month_start"],
     partition="month_start",
 )
-HOST_VISITS = TableSpec(
-    "host_visits_journal",
-    "host string, user_id decimal(20,0), hits bigint, event_date date, part string",
-    partition="part",
+LIVE_USER_NUMBERS = replace(USER_NUMBERS, name="user_numbers_live")
+LIVE_HOST_VISITORS = TableSpec(
+    "host_visitor_bitmaps_live",
+    "host string, block bigint, bitmap binary, hits bigint, event_date date",
+    key=["host", "block", "event_date"],
+    partition="event_date",
 )
 
+# A stream has no deadline, so its hits are neither on time nor late.
+_VISITORS = replace(VISITORS, keys=HOST_DAY)
+
 
 def maintain_user_devices(
     events: DataFrame, devices: DataFrame, warehouse: str
@@ -52,28 +58,33 @@ def maintain_user_devices(
     return to_table(events.select("user_id", "device_id", "event_time"), table, load)
 
 
-def maintain_host_activity(
-    events: DataFrame, warehouse: str, parts: int = DEFAULT_PARTS
-) -> DataStreamWriter:
-    """Recount the hosts and days that each batch touches, and set them in the monthly arrays."""
+def maintain_host_activity(events: DataFrame, warehouse: str) -> DataStreamWriter:
+    """Merge each batch into the daily visitor bitmaps, and set their counts in the monthly arrays.
+
+    No hit is kept or read again: a visitor costs a bit for each host and day. The bitmaps and the
+    arrays are each marked with their last batch, so a stop between the two counts nothing twice.
+    """
     spark = events.sparkSession
-    table = LIVE_HOST_ACTIVITY.open(spark, warehouse)
-    host_day = ["host", "event_date"]
-    by_visit = partial(tally, by=[*host_day, "user_id", "part"])
-    visits = Journal(HOST_VISITS.open(spark, warehouse), by_visit)
-    month = month_start(F.col("event_date"))
-    part = part_of(visits.table, parts, "host", month)
+    specs = (LIVE_HOST_ACTIVITY, LIVE_HOST_VISITORS, LIVE_USER_NUMBERS)
+    table, bitmaps, numbers = (spec.open(spark, warehouse) for spec in specs)
+    if not has_batch(bitmaps, int(table.mark() or -1)):
+        raise LoadRefused(f"{bitmaps.spec.name}: lacks the visitors that {table.spec.name} counts")
+
+    def united(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return _VISITORS.merge(stored.unionByName(arrived))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        touched, arrived = visits.record(visits.merge(batch), batch_id)
-        # Most of the journal's files hold few days, so a filter on the days skips nearly all.
-        on_those_days = visits.table.read(touched).where(may_share_day_with(arrived))
-        recounted = host_hits(in_groups_of(on_those_days, arrived, host_day))
-        changes = recounted.withColumn("month_start", month)
-        merge_into(table, changes, table.spec.key, HOST_ACTIVITY_REDUCED.arrays.patch, batch_id)
+        with scratch(spark) as store:
+            visits = store(tally(batch, [*HOST_DAY, "user_id"]))
+            if not has_batch(bitmaps, batch_id):
+                arrived = _VISITORS.build(with_stored_numbers(visits, numbers, "host", store))
+                merge_into(bitmaps, arrived, bitmaps.spec.key, united, batch_id)
+            counts = _VISITORS.counts(look_up(bitmaps, visits.select(HOST_DAY)), "visitors")
+            changes = counts.withColumn("month_start", month_start(F.col("event_date")))
+            merge_into(table, changes, table.spec.key, HOST_ACTIVITY_REDUCED.arrays.patch, batch_id)
 
     hosted = dated(events).where(F.isnotnull("host"))
-    return to_table(hosted.select(*host_day, "user_id", "hits", part), table, load)
+    return to_table(hosted.select(*HOST_DAY, "user_id", "hits"), table, load)
 
 
 @job

@@ -30,7 +30,7 @@ def to_table(
     """
 
     def load_once(batch: DataFrame, batch_id: int) -> None:
-        if _has_batch(table, batch_id):
+        if has_batch(table, batch_id):
             # A stateful stream commits its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
@@ -66,7 +66,7 @@ class Journal:
 
     def record(self, rows: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
         """Store a batch's rows unless they already are. Returns their partitions, and them."""
-        if not _has_batch(self.table, batch_id):
+        if not has_batch(self.table, batch_id):
             if batch_id and batch_id % self.compact_every == 0:
                 busy, _ = self.table.latest_load()
                 self.table.overwrite(self.merge(self.table.read(busy)), busy)
@@ -74,5 +74,6 @@ class Journal:
         return self.table.latest_load()
 
 
-def _has_batch(table: Table, batch_id: int) -> bool:
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether a table that is marked with batch ids has taken that batch."""
     return batch_id <= int(table.mark() or -1)

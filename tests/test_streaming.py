@@ -11,13 +11,20 @@ from accrete.concurrency import run_together
 from accrete.jobs import all_jobs
 from accrete.plans.traffic import tally
 from accrete.sources.literals import literal_rows
-from accrete.sources.tables import Table, TableSpec
-from accrete.streaming.activity import LIVE_HOST_ACTIVITY, LIVE_USER_DEVICES
+from accrete.sources.tables import LoadRefused, Table, TableSpec
+from accrete.streaming.activity import LIVE_HOST_ACTIVITY, LIVE_HOST_VISITORS, LIVE_USER_DEVICES
 from accrete.streaming.box_scores import SEASON_POINTS
 from accrete.streaming.sinks import Journal
 from tests.awkward_inputs import TABLES
 from tests.rows import hit, line
-from tests.support import assert_same_rows, run_sql, stated_results, write_input, write_inputs
+from tests.support import (
+    add_hits,
+    assert_same_rows,
+    run_sql,
+    stated_results,
+    write_input,
+    write_inputs,
+)
 
 JOBS, STATED = all_jobs(), stated_results()
 STREAMED_INPUTS = {
@@ -127,6 +134,29 @@ def test_a_small_batch_rewrites_only_the_files_with_its_keys(
     assert_same_rows(table.read(), run_sql(STATED[name], data_dir))
 
 
+def test_a_late_batch_meets_only_the_bitmaps_of_its_day(spark, tmp_path, warehouse, files_read):
+    name = "stream_host_activity_reduced"
+    early = [hit(user, day) for user in (None, *range(300)) for day in ("01-05", "01-06")]
+    JOBS[name](spark, add_hits(tmp_path, 0, early), warehouse, batches=1)
+    files_read.clear()
+    data_dir = add_hits(tmp_path, 1, [hit(user, "01-05") for user in (None, 7, 7, 300)])
+    result = JOBS[name](spark, data_dir, warehouse, batches=1)
+
+    assert_same_rows(result, run_sql(STATED[name], data_dir))
+    opened = {Path(file).parent.name for file in files_read if LIVE_HOST_VISITORS.name in file}
+    assert opened == {"event_date=2023-01-05"}
+    # Each day has one row for its anonymous hits and one for all its visitors.
+    state = LIVE_HOST_VISITORS.open(spark, warehouse).read().select("block", "hits")
+    assert_same_rows(state, [(0, 2), (1, 303), (0, 1), (1, 300)])
+
+
+def test_host_arrays_without_their_bitmaps_are_refused(spark, awkward_dir, warehouse):
+    table = LIVE_HOST_ACTIVITY.open(spark, warehouse)
+    table.overwrite(table.read(), mark=0)
+    with pytest.raises(LoadRefused, match="lacks the visitors"):
+        JOBS["stream_host_activity_reduced"](spark, awkward_dir, warehouse, batches=1)
+
+
 def test_a_journal_merges_its_files_without_changing_its_totals(spark, warehouse):
     spec = TableSpec("journal", "key int, hits bigint, day int", partition="day")
     journal = Journal(spec.open(spark, warehouse), lambda rows: tally(rows, ["key", "day"]), 3)
