@@ -110,10 +110,16 @@ class QualityRules:
         return unwrap(assessed, "base_failed", "kept", "host_failure_rate")
 
     def keep(self, documents: DataFrame, host: Column) -> DataFrame:
-        """The rows that are kept, unchanged. Texts are measured twice rather than stored."""
+        """The rows that are kept, unchanged.
+
+        Each text is measured once. Its signals are stored, and beside them the row if it passes the
+        base rules, so that no text has to be shuffled to meet its verdict.
+        """
         measured = measure(wrap(documents, text=F.col("text"), host=host))
-        rejected = self.host_verdicts(measured, F.col("host")).where("NOT host_kept").select("host")
-        passed = measured.where(~self.base_failed())
+        if_passed = F.when(~self.base_failed(), F.col("row")).alias("row")
+        stored = materialize(measured.select(if_passed, "host", *SIGNALS))
+        rejected = self.host_verdicts(stored, F.col("host")).where("NOT host_kept").select("host")
+        passed = stored.where(~self.base_failed())
         return unwrap(passed.join(materialize(rejected), "host", "left_anti"))
 
     def _prior(self, hosts: DataFrame) -> tuple[float, float]:

@@ -10,7 +10,7 @@ from accrete.llm import jobs
 from accrete.llm.quality import SIGNALS, QualityRules, domain, measure
 from accrete.sources.literals import literal_rows
 from tests.llm.corpus import document_rows, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 WORD = re.compile(r"[^\x20\x09-\x0d]+")
 
@@ -107,5 +107,13 @@ def test_a_lone_host_is_not_worse_than_the_others(spark):
     assert QualityRules().keep(rows, domain("source")).count() == 2
 
 
+def test_filtering_measures_each_text_once(spark, on_write):
+    plans = []
+    on_write(lambda rows: plans.append(physical_plan(rows)))
+    rows = documents(spark, host_rows(random.Random(4), "only.org", 3, 2))
+    plans.append(physical_plan(QualityRules().keep(rows, domain("source"))))
+    assert sum("ArrowEvalPython" in plan for plan in plans) == 1
+
+
 def test_no_documents_give_no_verdicts(spark, empty_dir):
     assert jobs.document_quality(spark, empty_dir).collect() == []
