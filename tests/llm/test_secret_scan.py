@@ -36,7 +36,7 @@ def scanner(spark, small_dir):
 
 def base_report(text):
     spans = sorted(
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, (pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -68,6 +68,17 @@ def test_base_spans_equal_a_plain_search(spark, odd_rows, tmp_path):
     assert not re.search("Python|Arrow|Exchange", physical_plan(result))
 
 
+def test_an_assignment_spans_its_whole_match_but_only_its_value_must_be_long(spark, scanner):
+    expected = {
+        '😀 Token = "0123456789abcdef"': [("assign", 2, 27), ("hex", 11, 27)],
+        "passwd:AKIA00000000000000": [("assign", 0, 25), ("access", 7, 25)],
+        "0123456789abcdefapikey=not.a.real.1": [("hex", 0, 17), ("assign", 16, 35)],
+        "password = not.real.11": [],
+    }
+    found = spans_of(spark, scanner, list(expected))
+    assert [[it for it in spans if it[0] in BASE_KINDS] for spans in found] == [*expected.values()]
+
+
 @pytest.mark.parametrize(
     "alphabet",
     [
