@@ -1,4 +1,4 @@
-"""Exact distinct counts that can be stored and merged, as bitmaps over densely numbered values."""
+"""Exact distinct counts that can be stored and merged, as sparse bitmaps of numbered values."""
 
 from __future__ import annotations
 
@@ -14,9 +14,12 @@ class DistinctBitmaps:
     """For each of ``keys``, the set of its values of ``number`` and the sum of a ``total``.
 
     Numbers count from 1. A set takes one row, with a ``bitmap``, for each ``block`` of 32,768
-    numbers that it uses. A large set is thus spread over many rows and tasks, and sets are smallest
+    numbers that it uses. A large set is thus spread over many rows and tasks, and rows are fewest
     if values that occur together are numbered together. Rows without a number add to the total
     alone, in block 0.
+
+    A bitmap is the sorted array of its set positions, at two bytes each. Spark's own take 4 KB
+    however few bits they have, and the more numbers there are, the fewer of a set share a block.
     """
 
     keys: Sequence[str]
@@ -26,20 +29,25 @@ class DistinctBitmaps:
     def build(self, rows: DataFrame) -> DataFrame:
         """The bitmaps of rows that are already tallied by key and number."""
         block = F.zeroifnull(F.bitmap_bucket_number(self.number))
-        bitmap = F.bitmap_construct_agg(F.bitmap_bit_position(self.number))
-        # A bitmap is 4 KB however few bits it has, so numbers are moved, not partial bitmaps.
-        dealt = rows.withColumn("block", block).repartition(*self.keys, "block")
-        return dealt.groupBy(*self.keys, "block").agg(bitmap.alias("bitmap"), self._total())
+        position = F.bitmap_bit_position(self.number).cast("smallint")
+        return self._collect(rows.withColumns({"block": block, "_position": position}), self.keys)
 
     def merge(self, bitmaps: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """The union of all bitmaps with the same keys, or with the same coarser ones."""
-        groups = bitmaps.groupBy(*(self.keys if by is None else by), "block")
-        return groups.agg(F.bitmap_or_agg("bitmap").alias("bitmap"), self._total())
+        # Taken position by position, a union never holds more than a block, however many it unites.
+        rows = bitmaps.select("*", F.posexplode_outer("bitmap").alias("_place", "_position"))
+        total_once = F.when(F.zeroifnull("_place") == 0, F.col(self.total))
+        rows = rows.withColumn(self.total, total_once)
+        return self._collect(rows, self.keys if by is None else by)
 
     def counts(self, bitmaps: DataFrame, name: str, by: Sequence[str] | None = None) -> DataFrame:
         """The total and the number of distinct values for each key, or for each coarser one."""
         merged, by = (bitmaps, self.keys) if by is None else (self.merge(bitmaps, by), by)
-        return merged.groupBy(*by).agg(self._total(), F.sum(F.bitmap_count("bitmap")).alias(name))
+        return merged.groupBy(*by).agg(self._total(), F.sum(F.size("bitmap")).alias(name))
+
+    def _collect(self, positions: DataFrame, by: Sequence[str]) -> DataFrame:
+        bitmap = F.sort_array(F.collect_set("_position")).alias("bitmap")
+        return positions.groupBy(*by, "block").agg(bitmap, self._total())
 
     def _total(self) -> Column:
         return F.sum(self.total).alias(self.total)

@@ -38,8 +38,9 @@ USER_NUMBERS = TableSpec(
     layout=Bucketed(["user_id"]),
 )
 HOST_VISITORS = TableSpec(
-    "host_visitor_bitmaps",
-    "host string, block bigint, on_time boolean, bitmap binary, hits bigint, event_date date",
+    "host_visitor_sets",
+    """host string, block bigint, on_time boolean, bitmap array<smallint>, hits bigint,
+    event_date date""",
     key=["host", "block", "on_time", "event_date"],
     partition="event_date",
 )

@@ -50,9 +50,12 @@ def local_session(
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Change a setting for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -34,8 +34,8 @@ LIVE_HOST_ACTIVITY = TableSpec(
 )
 LIVE_USER_NUMBERS = replace(USER_NUMBERS, name="user_numbers_live")
 LIVE_HOST_VISITORS = TableSpec(
-    "host_visitor_bitmaps_live",
-    "host string, block bigint, bitmap binary, hits bigint, event_date date",
+    "host_visitor_sets_live",
+    "host string, block bigint, bitmap array<smallint>, hits bigint, event_date date",
     key=["host", "block", "event_date"],
     partition="event_date",
 )
@@ -61,8 +61,8 @@ def maintain_user_devices(
 def maintain_host_activity(events: DataFrame, warehouse: str) -> DataStreamWriter:
     """Merge each batch into the daily visitor bitmaps, and set their counts in the monthly arrays.
 
-    No hit is kept or read again: a visitor costs a bit for each host and day. The bitmaps and the
-    arrays are each marked with their last batch, so a stop between the two counts nothing twice.
+    No hit is kept or read again: a visitor costs two bytes for each host and day. The bitmaps and
+    the arrays are each marked with their last batch, so a stop between them counts nothing twice.
     """
     spark = events.sparkSession
     specs = (LIVE_HOST_ACTIVITY, LIVE_HOST_VISITORS, LIVE_USER_NUMBERS)

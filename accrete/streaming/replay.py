@@ -9,6 +9,7 @@ from contextlib import AbstractContextManager, ExitStack, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from accrete.session import session_setting
 from accrete.sources.folders import Folder
 from accrete.sources.inputs import input_path, read_input
 from accrete.streaming.sinks import to_folder
@@ -16,6 +17,9 @@ from accrete.streaming.sinks import to_folder
 DEFAULT_BATCHES = 3
 MAX_BATCH_BYTES = 8 << 30
 
+# A batch holds only a few pieces, and its tasks can share one only by whole row groups.
+_ROW_GROUP_ROWS = 50_000
+
 
 def replay_input(
     spark: SparkSession,
@@ -48,7 +52,10 @@ def replay_input(
     pieces = Folder(spark, f"{home}/pieces")
     pieces.create()
     copier = to_folder(arriving, f"{home}/pieces")
-    run_until_caught_up(copier.option("maxRecordsPerFile", math.ceil(rows.count() / batches)))
+    copier = copier.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+    # The file sink takes Parquet's settings from the session, not from its options.
+    small_groups = session_setting(spark, "parquet.block.row.count.limit", _ROW_GROUP_ROWS)
+    run_until_caught_up(copier, while_starting=small_groups)
     return follow(f"{home}/pieces", min(pieces.size() // batches + 1, MAX_BATCH_BYTES))
 
 

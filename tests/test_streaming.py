@@ -4,6 +4,7 @@ import os
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,6 +15,7 @@ from accrete.sources.literals import literal_rows
 from accrete.sources.tables import LoadRefused, Table, TableSpec
 from accrete.streaming.activity import LIVE_HOST_ACTIVITY, LIVE_HOST_VISITORS, LIVE_USER_DEVICES
 from accrete.streaming.box_scores import SEASON_POINTS
+from accrete.streaming.replay import replay_input
 from accrete.streaming.sinks import Journal
 from tests.awkward_inputs import TABLES
 from tests.rows import hit, line
@@ -150,6 +152,23 @@ def test_a_late_batch_meets_only_the_bitmaps_of_its_day(spark, tmp_path, warehou
     assert_same_rows(state, [(0, 2), (1, 303), (0, 1), (1, 300)])
 
 
+def test_the_state_of_quiet_hosts_takes_a_few_bytes_a_visitor(spark, tmp_path, warehouse):
+    name = "stream_host_activity_reduced"
+    data_dir = add_hits(tmp_path, 0, [hit(user, "01-05", f"{user}.test") for user in range(500)])
+    result = JOBS[name](spark, data_dir, warehouse, batches=1)
+
+    assert_same_rows(result, run_sql(STATED[name], data_dir))
+    state = LIVE_HOST_VISITORS.open(spark, warehouse).read().toArrow()
+    assert state.num_rows == 500 and state["bitmap"].nbytes < 16 * 500
+
+
+def test_a_large_piece_can_be_shared_between_tasks(spark, tmp_path, warehouse):
+    data_dir = add_hits(tmp_path, 0, [hit(1, "01-05")] * 120_000)
+    replay_input(spark, data_dir, "web_events", ["host"], warehouse, batches=2)
+    pieces = map(pq.read_metadata, Path(warehouse).rglob("pieces/part-*.parquet"))
+    assert [(piece.num_rows, piece.num_row_groups) for piece in pieces] == [(60_000, 2)] * 2
+
+
 def test_host_arrays_without_their_bitmaps_are_refused(spark, awkward_dir, warehouse):
     table = LIVE_HOST_ACTIVITY.open(spark, warehouse)
     table.overwrite(table.read(), mark=0)
