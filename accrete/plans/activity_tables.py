@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from accrete.functions.periods import day_range, month_start
 from accrete.operators.datelists import DateLists
 from accrete.operators.monthly import MonthlyArrays
+from accrete.operators.skew import bucket_count
 from accrete.plans.traffic import Traffic
 from accrete.plans.traffic_summaries import TrafficSummaries
 from accrete.sources.by_key import merge_into
-from accrete.sources.layouts import Bucketed
+from accrete.sources.folders import scratch
+from accrete.sources.layouts import Bucketed, rows_per_file
 from accrete.sources.tables import LoadRefused, Table, TableSpec
 
 ONE_DAY = timedelta(days=1)
+_FILES_PER_TASK = 2
 
 # Gives the traffic from a first day, or from the beginning if that is None, to a last day.
 TrafficSource = Callable[[date | None, date], Traffic]
@@ -110,9 +113,13 @@ class DateListTable(ActivityTable):
         table.overwrite(self.snapshot(traffic, through), [through])
 
     def backfill(self, table: Table, traffic: Traffic, first: date, last: date) -> None:
-        """Store a range of snapshots. The lists go to their buckets once, and are cut up there."""
-        days, lists = day_range(first, last), self.spec.files.deal(self.snapshot(traffic, last), [])
-        table.overwrite(self.lists.as_they_stood(lists, days), days)
+        """Store a range of snapshots, all or none. The lists are cut up in their buckets."""
+        days = day_range(first, last)
+        with scratch(table.spark) as store:
+            lists = store(self.snapshot(traffic, last))
+            dealt = self.spec.files.deal(lists, [])
+            parts = (self.lists.as_they_stood(dealt, some) for some in _in_groups(days, lists))
+            table.overwrite_in_parts(parts, days)
 
     def snapshot(self, traffic: Traffic, day: date) -> DataFrame:
         """A day's snapshot as it would be stored, straight from the traffic."""
@@ -125,6 +132,15 @@ class DateListTable(ActivityTable):
         """Merge lists into the snapshots that they are dated by, in the files with their keys."""
         merge_into(table, gained, self.spec.key, replace(self.lists, keys=self.spec.key).merge)
 
+    def add_to_snapshots(self, table: Table, gained: DataFrame, days: Sequence[date]) -> None:
+        """Merge lists into the snapshots of ``days``, each as far as they had come by then.
+
+        Many large snapshots take several merges. After a stop, merging again completes them.
+        """
+        largest = table.read([max(days)]).unionByName(gained, allowMissingColumns=True)
+        for some in _in_groups(days, largest):
+            self.add_days(table, self.lists.as_they_stood(gained, some))
+
     def loaded_through(self, table: Table) -> date | None:
         return max(stored_days(table), default=None)
 
@@ -235,6 +251,17 @@ def stored_days(table: Table) -> list[date]:
     return list(map(date.fromisoformat, table.partitions()))
 
 
+def _in_groups(days: Sequence[date], largest: DataFrame) -> list[Sequence[date]]:
+    """The days whose snapshots to write together, if none has more rows than ``largest``.
+
+    A task sorts its bucket of every snapshot in a write. It is given about as many rows as fill
+    ``_FILES_PER_TASK`` files at most, or else a single snapshot as in a daily load.
+    """
+    rows_per_write = bucket_count(largest) * rows_per_file(largest) * _FILES_PER_TASK
+    size = max(rows_per_write // max(largest.count(), 1), 1)
+    return [days[start : start + size] for start in range(0, len(days), size)]
+
+
 def sum_of(array: Column) -> Column:
     """The total of an array of counts."""
     return F.aggregate(array, F.lit(0.0), F.try_add).cast("bigint")

@@ -163,7 +163,7 @@ def date_lists_late_replay(
 
         earliest = gained.agg(F.min(F.array_min(lists.column))).first()[0] or date.max
         if days := [day for day in stored_days(table) if day >= earliest]:
-            kind.add_days(table, lists.as_they_stood(gained, days))
+            kind.add_to_snapshots(table, gained, days)
 
         added_days = F.sort_array(gained[lists.column])
         after = table.read([latest]).select(*keys, F.size(lists.column).alias("days_after"))

@@ -90,9 +90,14 @@ class Bucketed(Layout):
             return spark.table(name)
 
 
-def _skippable(rows: DataFrame, column: str) -> DataFrameWriter:
+def rows_per_file(rows: DataFrame) -> int:
+    """The most rows that the session puts in a file of a keyed layout."""
     configured = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
-    file_rows = configured if configured > 0 else DEFAULT_ROWS_PER_FILE
+    return configured if configured > 0 else DEFAULT_ROWS_PER_FILE
+
+
+def _skippable(rows: DataFrame, column: str) -> DataFrameWriter:
+    file_rows = rows_per_file(rows)
     group_rows = ceil(file_rows / _ROW_GROUPS_PER_FILE)
     options = {
         "maxRecordsPerFile": file_rows,

@@ -214,8 +214,20 @@ class Table:
         self, rows: DataFrame, partitions: Iterable | None = None, mark: object = None
     ) -> None:
         """Replace the named partitions, or else the whole table and its mark."""
-        current = self._current()
-        written = self._write(rows)
+        self.overwrite_in_parts([rows], partitions, mark)
+
+    def overwrite_in_parts(
+        self, parts: Iterable[DataFrame], partitions: Iterable | None = None, mark: object = None
+    ) -> None:
+        """Like ``overwrite``, for more rows than the tasks of one write should sort.
+
+        Each part holds whole partitions. They are written in turn, and published together.
+        """
+        current, written = self._current(), {}
+        for part in map(self._write, parts):
+            if split := sorted(part.keys() & written.keys()):
+                raise LoadRefused(f"{self.spec.name}: partitions in several parts: {split}")
+            written |= part
         if partitions is None:
             current, replaced = _Version(current.number), written
         else:
