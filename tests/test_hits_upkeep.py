@@ -14,7 +14,7 @@ from accrete.plans.activity_lookups import look_up_user, look_up_users
 from accrete.plans.activity_tables import HOST_ACTIVITY_REDUCED, LONG_ARRAY_METRICS
 from accrete.plans.activity_upkeep import run_night
 from accrete.plans.traffic import EVENTS_BY_DAY
-from accrete.plans.traffic_summaries import USER_NUMBERS, host_period_visitors
+from accrete.plans.traffic_summaries import HOST_VISITORS, USER_NUMBERS, host_period_visitors
 from accrete.sources.compaction import compact
 from accrete.sources.deliveries import Deliveries, Ledger
 from accrete.sources.inputs import SCHEMAS, read_input
@@ -94,6 +94,15 @@ def test_summaries_take_each_load_once_even_if_they_missed_one(spark, tmp_path,
     assert rows_of(USER_NUMBERS.open(spark, warehouse).read()) == [(n, n) for n in range(1, 5)]
 
 
+def test_summaries_of_quiet_hosts_take_a_few_bytes_a_visitor(spark, tmp_path, warehouse):
+    rows = [hit(user, on, f"{user}.test") for user in range(250) for on in ("01-02", "01-03")]
+    result = host_period_visitors(spark, add_hits(tmp_path, 0, rows), warehouse)
+
+    assert_same_rows(result, [(f"{user}.test", day("01-02"), 2, 1) for user in range(250)])
+    stored = HOST_VISITORS.open(spark, warehouse).read().toArrow()
+    assert stored.num_rows == 500 and stored["bitmap"].nbytes < 16 * 500
+
+
 def test_appended_rows_are_told_apart_until_they_are_compacted(spark, warehouse):
     table = NUMBERS.open(spark, warehouse)
     for value, mark in enumerate("abc"):
