@@ -30,24 +30,22 @@ class DistinctBitmaps:
         """The bitmaps of rows that are already tallied by key and number."""
         block = F.zeroifnull(F.bitmap_bucket_number(self.number))
         position = F.bitmap_bit_position(self.number).cast("smallint")
-        return self._collect(rows.withColumns({"block": block, "_position": position}), self.keys)
+        return self._collect(rows.withColumn("block", block), self.keys, F.collect_set(position))
 
     def merge(self, bitmaps: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """The union of all bitmaps with the same keys, or with the same coarser ones."""
-        # Taken position by position, a union never holds more than a block, however many it unites.
-        rows = bitmaps.select("*", F.posexplode_outer("bitmap").alias("_place", "_position"))
-        total_once = F.when(F.zeroifnull("_place") == 0, F.col(self.total))
-        rows = rows.withColumn(self.total, total_once)
-        return self._collect(rows, self.keys if by is None else by)
+        # Bitmaps stay whole: as a row of its own, each position would be sorted with all its keys.
+        positions = F.array_distinct(F.flatten(F.collect_list("bitmap")))
+        return self._collect(bitmaps, self.keys if by is None else by, positions)
 
     def counts(self, bitmaps: DataFrame, name: str, by: Sequence[str] | None = None) -> DataFrame:
         """The total and the number of distinct values for each key, or for each coarser one."""
         merged, by = (bitmaps, self.keys) if by is None else (self.merge(bitmaps, by), by)
         return merged.groupBy(*by).agg(self._total(), F.sum(F.size("bitmap")).alias(name))
 
-    def _collect(self, positions: DataFrame, by: Sequence[str]) -> DataFrame:
-        bitmap = F.sort_array(F.collect_set("_position")).alias("bitmap")
-        return positions.groupBy(*by, "block").agg(bitmap, self._total())
+    def _collect(self, rows: DataFrame, by: Sequence[str], positions: Column) -> DataFrame:
+        bitmap = F.sort_array(positions).alias("bitmap")
+        return rows.groupBy(*by, "block").agg(bitmap, self._total())
 
     def _total(self) -> Column:
         return F.sum(self.total).alias(self.total)

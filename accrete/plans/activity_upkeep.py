@@ -47,6 +47,7 @@ from accrete.plans.traffic_summaries import TrafficSummaries
 from accrete.sources.deliveries import Deliveries
 from accrete.sources.folders import materialize, new_folder, scratch
 from accrete.sources.inputs import read_input
+from accrete.sources.sizing import unsorted_writes
 from accrete.sources.tables import LoadRefused, Table, TableSpec
 
 NIGHTLY_COUNTS = TableSpec(
@@ -73,7 +74,8 @@ def run_night(night: date, delivery: DataFrame, devices: DataFrame, warehouse: s
         return counts.read([night])
     for kind, table in tables:
         kind.refuse_if_behind(table, night - ONE_DAY)
-    is_latest = Deliveries(events).take_once(f"{NIGHT_OF}{night}", by_day(delivery))
+    with unsorted_writes(spark):
+        is_latest = Deliveries(events).take_once(f"{NIGHT_OF}{night}", by_day(delivery))
     summaries = TrafficSummaries(spark, warehouse)
     summaries.catch_up(delivery if is_latest else None)
 
@@ -112,7 +114,8 @@ def activity_nightly_run(
     received, events = F.col("received_date"), EVENTS_BY_DAY.open(spark, warehouse)
     if not events.exists():
         earlier = raw.where(received.isNull() | (received < first))
-        Deliveries(events).take_once(f"before {first}", by_day(earlier))
+        with unsorted_writes(spark):
+            Deliveries(events).take_once(f"before {first}", by_day(earlier))
     waiting = Deliveries(events).waiting_rows(data_dir, "web_events")
     closed = max(last_night(events), first - ONE_DAY)
     if not waiting.where(received.isNull() | (received <= closed)).isEmpty():

@@ -23,6 +23,7 @@ from accrete.sources.compaction import DEFAULT_FILE_BYTES, compact
 from accrete.sources.deliveries import Deliveries
 from accrete.sources.folders import materialize
 from accrete.sources.inputs import read_input
+from accrete.sources.sizing import unsorted_writes
 from accrete.sources.tables import LoadRefused, Table, TableSpec
 
 # The month that reports cover unless they are given another.
@@ -171,7 +172,8 @@ def ingest_new_files(table: Table, data_dir: str) -> DataFrame | None:
     if not (files := deliveries.new_files(data_dir, "web_events")):
         return None
     events = deliveries.read(files, data_dir, "web_events")
-    table.append(by_day(events), mark=deliveries.receipt(files))
+    with unsorted_writes(table.spark):
+        table.append(by_day(events), mark=deliveries.receipt(files))
     return events
 
 
@@ -215,7 +217,8 @@ def web_events_day_load(
     """
     table = EVENTS_BY_DAY.open(spark, warehouse)
     events, receipt = Deliveries(table).everything(data_dir, "web_events")
-    table.overwrite(by_day(events), mark=receipt)
+    with unsorted_writes(spark):
+        table.overwrite(by_day(events), mark=receipt)
     return _day_report(table.read())
 
 

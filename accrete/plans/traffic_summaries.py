@@ -25,6 +25,7 @@ from accrete.sources.deliveries import Ledger
 from accrete.sources.folders import new_folder, scratch
 from accrete.sources.layouts import Bucketed
 from accrete.sources.numbering import with_stored_numbers
+from accrete.sources.sizing import task_count, tasks_sized_for
 from accrete.sources.tables import Table, TableSpec
 
 HOST_DAY = ["host", "event_date"]
@@ -124,7 +125,7 @@ class TrafficSummaries:
                 hits, update = missed, _Summary.add
             else:
                 hits, update = events.read(events.partitions()), _Summary.rebuild
-            with scratch(self.spark) as store:
+            with tasks_sized_for(hits), scratch(self.spark) as store:
                 visits = store(with_stored_numbers(store(_visits(hits)), numbers, "host", store))
                 updates = (partial(update, *pair, visits, loads[-1]) for pair in behind)
                 run_together(self.spark, *updates)
@@ -158,9 +159,11 @@ class TrafficSummaries:
 
     def by_period(self, period: str) -> DataFrame:
         """Each host's ``hits`` and exact ``visitors`` per week, month, quarter or year."""
-        start = F.trunc("event_date", period)
+        start, by = F.trunc("event_date", period), ["host", "period_start"]
         bitmaps = self._open(HOST_VISITORS).read().withColumn("period_start", start)
-        return VISITORS.counts(bitmaps, "visitors", ["host", "period_start"])
+        # There are no more bitmaps than hits, and no more positions in them.
+        tasks = task_count(bitmaps, self.of_days().agg(F.sum("hits")).first()[0] or 0)
+        return VISITORS.counts(bitmaps.repartition(tasks, *by, "block"), "visitors", by)
 
     def _open(self, spec: TableSpec) -> Table:
         return spec.open(self.spark, self.warehouse)
